@@ -1,0 +1,87 @@
+"""Gradient-boosted regression trees under squared error (Friedman, 2002), for many trials at once."""
+
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import replace
+from functools import partial
+
+import numpy as np
+
+from hearthcast.models.regressors import BoostedTrees, Tree
+from hearthcast.models.training_rows import Block, RowState, TrainingRows, Trial, sum_by_key
+from hearthcast.models.trees import Sample, Sapling, find_bins, grow_trees
+
+MIN_LEAF_HOMES = 5
+
+# Residuals are summed on a grid this much finer than the labels. Sums on a grid are exact, so near
+# ties between splits fall the same way however the rows are partitioned.
+GRID_BITS = 20
+
+Residuals = tuple[Block, dict[int, np.ndarray]]
+
+
+def fit_boosted_trees(rows: TrainingRows, trials: Sequence[Trial]) -> dict[int, BoostedTrees]:
+    """Fit the trials that have any rows.
+
+    Settings: ``n_trees``, ``max_depth``, ``learning_rate``, and the ``row_share`` and ``feature_share``
+    that each tree sees.
+    """
+    bins, starts = find_bins(rows), _starting_points(rows, trials)
+
+    def first_residuals(block: Block) -> Residuals:
+        residuals = {number: block.y - starts[number][0] for number, _ in block.own(trials) if number in starts}
+        return bins[block.group].of_block(block), residuals
+
+    widths = [len(steps.features) for steps in rows.encoder.steps]
+    grids = {number: grid for number, (_, grid) in starts.items()}
+    forests = {number: [] for number in starts}
+    with RowState(rows.blocks.map(first_residuals)) as state:
+        for tree_no in range(max((trials[number].settings["n_trees"] for number in starts), default=0)):
+            seed = [rows.seed % 2**64, tree_no]
+            ranks = {width: np.random.default_rng(seed).permutation(width) for width in set(widths)}
+            saplings = {
+                number: _sapling(trials[number], ranks[widths[trials[number].group]])
+                for number in starts
+                if tree_no < trials[number].settings["n_trees"]
+            }
+            grown = grow_trees(state.current, bins, saplings, partial(_samples, trials, grids, seed))
+            trees = {n: replace(tree, value=tree.value * trials[n].settings["learning_rate"]) for n, tree in grown.items()}
+            state.advance(partial(_subtract, trees))
+            for number, tree in trees.items():
+                forests[number].append(bins[trials[number].group].on_values(tree))
+    return {number: BoostedTrees(starts[number][0], trees) for number, trees in forests.items()}
+
+
+def _starting_points(rows: TrainingRows, trials: Sequence[Trial]) -> dict[int, tuple[float, float]]:
+    """Each trial's mean label and the spacing of its grid."""
+
+    def label_sums(block: Block):
+        for number, trial in block.own(trials):
+            labels = block.y[block.fitted_by(trial)]
+            if len(labels):
+                yield number, np.array([len(labels), labels.sum(), np.abs(labels).sum()])
+
+    def mean_and_grid(_, sums: np.ndarray) -> tuple[float, float]:
+        grid = 2.0 ** (math.frexp(sums[2] / sums[0])[1] - GRID_BITS)
+        return round(sums[1] / sums[0] / grid) * grid, grid
+
+    return sum_by_key(rows.blocks, label_sums, 256 * len(trials), mean_and_grid)
+
+
+def _sapling(trial: Trial, feature_ranks: np.ndarray) -> Sapling:
+    features = feature_ranks < max(1, round(trial.settings["feature_share"] * len(feature_ranks)))
+    return Sapling(trial.group, features, trial.settings["max_depth"], MIN_LEAF_HOMES)
+
+
+def _samples(trials: Sequence[Trial], grids: Mapping[int, float], seed: list[int], item: Residuals) -> Iterator[Sample]:
+    block, residuals = item
+    # A row's random key times a random odd number is a fresh random number for this tree.
+    chance = block.key * (np.random.SeedSequence(seed).generate_state(1, np.uint64) | np.uint64(1)) / 2.0**64
+    for number, residual in residuals.items():
+        chosen = block.fitted_by(trials[number]) & (chance <= trials[number].settings["row_share"])
+        yield Sample(number, block.x, chosen, np.rint(residual / grids[number]) * grids[number])
+
+
+def _subtract(trees: Mapping[int, Tree], item: Residuals) -> Residuals:
+    block, residuals = item
+    return block, {n: residual - trees[n].predict(block.x) for n, residual in residuals.items() if n in trees}

@@ -1,0 +1,51 @@
+"""Random forests, by Spark ML, which already grows all of a forest's trees in shared passes."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from hearthcast.models.search import Errors, TrialErrors
+from hearthcast.models.training_rows import TrainingRows, Trial
+from hearthcast.session import for_each
+
+
+def _is_fitted(trial: Trial) -> Column:
+    return ~F.col("fold").eqNullSafe(F.lit(trial.held_out))
+
+
+def fit_forests(rows: TrainingRows, trials: Sequence[Trial]) -> dict[int, RandomForestRegressionModel]:
+    """Fit the trials of a single group side by side.
+
+    Settings: ``n_trees``, ``max_depth``, ``min_leaf_homes``, ``features_per_split`` and ``row_share``.
+    """
+    vectors = rows.vectors
+    folds = {row.fold for row in vectors.select("fold").distinct().collect()}
+
+    def fit(number: int) -> RandomForestRegressionModel:
+        settings = trials[number].settings
+        forest = RandomForestRegressor(
+            labelCol="label_kwh",
+            predictionCol="predicted_kwh",
+            numTrees=settings["n_trees"],
+            maxDepth=settings["max_depth"],
+            minInstancesPerNode=settings["min_leaf_homes"],
+            featureSubsetStrategy=settings["features_per_split"],
+            subsamplingRate=settings["row_share"],
+            seed=rows.seed,
+        )
+        return forest.fit(vectors.where(_is_fitted(trials[number])))
+
+    return for_each(rows.spark, (number for number, trial in enumerate(trials) if folds - {trial.held_out}), fit)
+
+
+def forest_errors(rows: TrainingRows, trials: Sequence[Trial], models: Mapping[int, RandomForestRegressionModel]) -> TrialErrors:
+    vectors, miss = rows.vectors, F.col("label_kwh") - F.col("predicted_kwh")
+    sums = (F.count("*"), F.sum(miss * miss), F.avg("label_kwh"), F.var_pop("label_kwh") * F.count("*"))
+
+    def score(number: int) -> list:
+        return models[number].transform(vectors).groupBy(_is_fitted(trials[number])).agg(*sums).collect()
+
+    scored = for_each(rows.spark, (number for number in models if trials[number].held_out is not None), score)
+    return {(number, seen): Errors(*values) for number, halves in scored.items() for seen, *values in halves}

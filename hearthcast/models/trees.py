@@ -1,0 +1,171 @@
+"""Growing one regression tree for each of many fits, level by level, in shared passes.
+
+Each pass sums, per fit, open node and feature bin, the weights and targets of the rows; the best
+splits follow from these sums (Panda et al., PLANET, 2009).
+"""
+
+from collections import Counter
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass, replace
+from typing import Any, NamedTuple
+
+import numpy as np
+from pyspark import RDD
+
+from hearthcast.models.regressors import NO_SPLIT, Tree
+from hearthcast.models.training_rows import Block, TrainingRows, sum_by_key
+
+MAX_BINS = 32
+_HALF_FLOATS_UP_TO_ONE = 15_361
+
+
+@dataclass(frozen=True)
+class Bins:
+    """All bins of a group's features in one row: the ``feature`` of each and its ``upper`` edge."""
+
+    feature: np.ndarray
+    upper: np.ndarray
+
+    def of_block(self, block: Block) -> Block:
+        """The block with bin numbers in place of feature values."""
+        binned = np.empty(block.x.shape, np.uint16, order="F")
+        for feature, values in enumerate(block.x.T):
+            own = np.flatnonzero(self.feature == feature)
+            binned[:, feature] = own[0] + np.searchsorted(self.upper[own], values)
+        return replace(block, x=binned)
+
+    def on_values(self, tree: Tree) -> Tree:
+        """A tree grown on bin numbers, as a tree on feature values."""
+        splits = tree.threshold < NO_SPLIT
+        return replace(tree, threshold=np.where(splits, self.upper[np.where(splits, tree.threshold, 0).astype(int)], NO_SPLIT))
+
+
+def find_bins(rows: TrainingRows) -> dict[int, Bins]:
+    """Cut every feature into bins of about equal size.
+
+    Scaled features are counted at half precision: that bounds the counts' size and, unlike a sample
+    or a sketch, gives the same bins however the rows are partitioned.
+    """
+
+    def count_values(block: Block):
+        for feature, values in enumerate(block.x.T):
+            distinct, counts = np.unique(values.astype(np.float16), return_counts=True)
+            yield (block.group, feature), Counter(dict(zip(distinct.tolist(), counts.tolist())))
+
+    def upper_edges(_, counts: Counter) -> np.ndarray:
+        values, sizes = np.array(sorted(counts.items())).T
+        cuts = np.arange(len(values))
+        if len(values) > MAX_BINS:
+            cuts = np.unique(np.searchsorted(sizes.cumsum(), np.arange(1, MAX_BINS) * sizes.sum() / MAX_BINS))
+        cuts = cuts[cuts < len(values) - 1]
+        return np.append((values[cuts] + values[cuts + 1]) / 2, NO_SPLIT)
+
+    widths = [len(steps.features) for steps in rows.encoder.steps]
+    most_bytes = 16 * sum(width * min(size, _HALF_FLOATS_UP_TO_ONE) for width, size in zip(widths, rows.sizes))
+    edges = sum_by_key(rows.blocks, count_values, most_bytes, upper_edges)
+    by_group = {group: [edges[group, feature] for feature in range(widths[group])] for group, _ in edges}
+    return {
+        group: Bins(np.repeat(np.arange(len(uppers)), list(map(len, uppers))), np.concatenate(uppers))
+        for group, uppers in by_group.items()
+    }
+
+
+class Sample(NamedTuple):
+    """What one tree learns from a binned block: the ``chosen`` rows, with a target and maybe a weight each."""
+
+    trial: int
+    x: np.ndarray
+    chosen: np.ndarray
+    target: np.ndarray
+    weight: np.ndarray | None = None
+
+
+@dataclass(frozen=True)
+class Sapling:
+    """A tree that is still growing at its ``open_nodes``, on the bins in ``usable``."""
+
+    group: int
+    features: np.ndarray
+    max_depth: int
+    min_leaf_weight: float
+    tree: Tree = Tree(np.zeros(1, int), np.full(1, NO_SPLIT), np.zeros(1, int), np.zeros(1), 0)
+    open_nodes: tuple[int, ...] = (0,)
+
+    def usable_bins(self, bins: Bins) -> np.ndarray:
+        return np.flatnonzero(self.features[bins.feature])
+
+    def histogram(self, sample: Sample, bins: Bins) -> np.ndarray:
+        """The sums of weights and of weighted targets, by open node and usable bin."""
+        slot_of = np.full(len(self.tree.left), -1)
+        slot_of[list(self.open_nodes)] = np.arange(len(self.open_nodes))
+        slots = slot_of[self.tree.leaves(sample.x)]
+        rows = np.flatnonzero(sample.chosen & (slots >= 0))
+        cells = sample.x.T[self.features].take(rows, axis=1) + slots[rows] * len(bins.upper)
+
+        def total(values: np.ndarray | None) -> np.ndarray:
+            repeated = None if values is None else np.tile(values[rows], len(cells))
+            sums = np.bincount(cells.ravel(), repeated, len(self.open_nodes) * len(bins.upper))
+            return sums.reshape(len(self.open_nodes), -1)
+
+        weighted = sample.target if sample.weight is None else sample.target * sample.weight
+        return np.stack([total(sample.weight), total(weighted)]).take(self.usable_bins(bins), axis=2)
+
+    def grown(self, histogram: np.ndarray, bins: Bins) -> "Sapling":
+        """Split every open node where that lowers the squared error most."""
+        usable = self.usable_bins(bins)
+        feature_of = bins.feature[usable]
+        running = histogram.cumsum(axis=2, dtype=float)
+        left = running - (running - histogram)[:, :, np.searchsorted(feature_of, feature_of)]
+        whole = left[:, :, -1:]
+        right = whole - left
+        with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
+            left_mean, right_mean = left[1] / left[0], right[1] / right[0]
+            gain = left[0] / whole[0] * right[0] * (left_mean - right_mean) ** 2
+            node_mean = np.nan_to_num(whole[1] / whole[0]).ravel()
+        smaller = np.minimum(left[0], right[0])
+        gain[(smaller < self.min_leaf_weight) | (smaller <= 1e-9 * whole[0])] = 0
+
+        slots = np.flatnonzero(gain.max(axis=1) > 0)
+        best = gain[slots].argmax(axis=1)
+        parents = np.array(self.open_nodes)[slots]
+        children = len(self.tree.left) + np.arange(2 * len(slots))
+
+        def of_children(on_left: np.ndarray, on_right: np.ndarray) -> np.ndarray:
+            return np.column_stack([on_left[slots, best], on_right[slots, best]]).ravel()
+
+        tree = Tree(
+            np.append(self.tree.feature, np.zeros_like(children)),
+            np.append(self.tree.threshold, np.full(len(children), NO_SPLIT)),
+            np.append(self.tree.left, children),
+            np.append(self.tree.value, of_children(left_mean, right_mean)),
+            self.tree.depth + bool(len(slots)),
+        )
+        tree.value[list(self.open_nodes)] = node_mean
+        tree.feature[parents], tree.threshold[parents], tree.left[parents] = feature_of[best], usable[best], children[::2]
+        can_split = (of_children(left[0], right[0]) >= 2 * self.min_leaf_weight) & (tree.depth < self.max_depth)
+        return replace(self, tree=tree, open_nodes=tuple(children[can_split].tolist()))
+
+
+def grow_trees(
+    items: RDD, bins: Mapping[int, Bins], saplings: Mapping[int, Sapling], samples: Callable[[Any], Iterable[Sample]]
+) -> dict[int, Tree]:
+    """Grow the saplings, by trial number, with one pass over ``items`` per level. The trees work on bin numbers."""
+    saplings = dict(saplings)
+    while growing := {trial: sapling for trial, sapling in saplings.items() if sapling.open_nodes}:
+        saplings |= _grow_one_level(items, bins, growing, samples)
+    return {trial: sapling.tree for trial, sapling in saplings.items()}
+
+
+def _grow_one_level(
+    items: RDD, bins: Mapping[int, Bins], growing: Mapping[int, Sapling], samples: Callable[[Any], Iterable[Sample]]
+) -> dict[int, Sapling]:
+    def histograms(item):
+        for sample in samples(item):
+            if sapling := growing.get(sample.trial):
+                yield sample.trial, sapling.histogram(sample, bins[sapling.group])
+
+    def grown(trial: int, histogram: np.ndarray) -> Sapling:
+        return growing[trial].grown(histogram, bins[growing[trial].group])
+
+    size = sum(16 * len(sapling.open_nodes) * len(bins[sapling.group].upper) for sapling in growing.values())
+    return sum_by_key(items, histograms, size, grown)

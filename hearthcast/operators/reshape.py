@@ -1,0 +1,66 @@
+"""Stacking frames and turning columns into rows."""
+
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import NumericType, StructType
+
+from hearthcast.functions.text import quoted, sql_text
+
+
+def from_records(spark: SparkSession, records: Iterable[Mapping[str, object]], schema: str) -> DataFrame:
+    """A few records, such as a search's scores, as a frame. Going through Arrow starts no Python workers."""
+    declared = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(declared)), declared)
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """Stack frames by column name; a column that a frame lacks is null there."""
+    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+
+
+def stack_releases(frames: Mapping[str, DataFrame]) -> DataFrame:
+    """Stack one frame per release, with ``release_code`` in front."""
+    return union_all(frame.select(F.lit(release).alias("release_code"), "*") for release, frame in frames.items())
+
+
+def input_columns(frame: DataFrame) -> list[str]:
+    return [name for name in frame.columns if name.startswith("in_")]
+
+
+def result_columns(frame: DataFrame) -> list[str]:
+    return [name for name in frame.columns if name.startswith("out_")]
+
+
+def number_columns(frame: DataFrame) -> list[str]:
+    return [field.name for field in frame.schema if isinstance(field.dataType, NumericType)]
+
+
+def text_array(values: Iterable[str]) -> Column:
+    """A constant array of strings."""
+    return F.expr(f"CAST(array({', '.join(map(sql_text, values))}) AS array<string>)")
+
+
+def cells(columns: Sequence[str], as_type: str = "string", value_name: str = "value_text") -> Column:
+    """Generator: one row per column, with its ``position`` in ``columns`` and its value."""
+    values = ", ".join(f"CAST({quoted(name)} AS {as_type})" for name in columns)
+    return F.posexplode(F.expr(f"CAST(array({values}) AS array<{as_type}>)")).alias("position", value_name)
+
+
+def name_positions(frame: DataFrame, columns: Sequence[str], name: str = "column_name") -> DataFrame:
+    """Replace the ``position`` that ``cells`` gave by the column's name."""
+    return frame.withColumn("position", text_array(columns)[F.col("position")]).withColumnRenamed("position", name)
+
+
+def value_counts(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """How often each column holds each value, null included: ``column_name``, ``value_text``, ``n_homes``.
+
+    One scan serves all columns, and each task counts its own rows before the shuffle, so a value that
+    most homes share costs no more than a rare one.
+    """
+    counts = frame.select(*by, cells(columns)).groupBy(*by, "position", "value_text").agg(F.count("*").alias("n_homes"))
+    return name_positions(counts, columns)
