@@ -9,11 +9,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthcast.functions.text import quoted, sql_text
+from hearthcast.functions.text import quoted, remap_sql
 from hearthcast.operators.column_plan import ColumnPlan
 from hearthcast.operators.homes import is_training
 from hearthcast.operators.ranking import number_rows
-from hearthcast.operators.reshape import cells, name_positions, text_array
+from hearthcast.operators.reshape import array_of, cells, name_positions, text_array
 from hearthcast.operators.sizing import as_lookup
 from hearthcast.sources.storage import materialize
 
@@ -64,15 +64,14 @@ def choose_encodings(plan: ColumnPlan, prepared: DataFrame, encoder: str | None
 
 
 def _ordinal_sql(encoding: Encoding, value: str) -> str:
-    pairs = ", ".join(f"{sql_text(text)}, {number}" for text, number in encoding.ordinals.items())
-    mapped = f"map({pairs})[string({value})]" if pairs else "NULL"
+    mapped = remap_sql(f"string({value})", encoding.ordinals)
     return f"if({value} IS NULL, {NULL_ORDINAL}, coalesce({mapped}, {UNMAPPED_ORDINAL}))"
 
 
 def ordinal_codes(prepared: DataFrame, encodings: list[Encoding]) -> DataFrame:
     """One row per home and ordinal column, with its ``code``. Nothing is learned, so nothing is shuffled."""
-    codes = F.expr(f"array({', '.join(_ordinal_sql(encoding, quoted(encoding.column)) for encoding in encodings)})")
-    coded = prepared.select("bldg_id", F.posexplode(codes.cast("array<int>")).alias("position", "code"))
+    codes = array_of((_ordinal_sql(encoding, quoted(encoding.column)) for encoding in encodings), "int")
+    coded = prepared.select("bldg_id", F.posexplode(codes).alias("position", "code"))
     return name_positions(coded, [encoding.column for encoding in encodings])
 
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +26,7 @@ from hearthcast.functions.climate import WEATHER_FEATURES
 from hearthcast.functions.text import quoted, sql_text
 from hearthcast.operators.column_plan import ColumnPlan
 from hearthcast.operators.homes import is_training
-from hearthcast.operators.reshape import input_columns, number_columns, text_array, union_all
+from hearthcast.operators.reshape import array_of, input_columns, number_columns, text_array, union_all
 from hearthcast.operators.sizing import MAX_INLINE_VALUES, collect_settings, largest_group
 from hearthcast.session import side_by_side
 from hearthcast.sources.storage import read_text, scratch_folder, write_table, write_text
@@ -223,7 +223,7 @@ class FeatureEncoder:
                 code = f"coalesce({found}, {code})"
                 helpers += [number, text, found]
             codes.append(code)
-        return homes.withColumn(name, F.expr(f"CAST(array({', '.join(codes)}) AS array<double>)")).drop(*helpers)
+        return homes.withColumn(name, array_of(codes, "double")).drop(*helpers)
 
     def _inline_lookup(self, source: str, value: str, model_no: str) -> str:
         """SQL that finds the value's place in one word list, then its code in one table for all models."""
@@ -254,11 +254,7 @@ class FeatureEncoder:
                 value = f"coalesce({value}, {feature.mean!r}D)"
             return f"({value} - {feature.low!r}D) / {feature.span!r}D"
 
-        return F.expr(f"CAST(array({', '.join(map(scaled, self.steps[model_no].features))}) AS array<double>)")
-
-    def vector(self) -> Column:
-        """The first model's features with nulls filled, as Spark ML takes them."""
-        return array_to_vector(self.scaled(fill_nulls=True))
+        return array_of(map(scaled, self.steps[model_no].features), "double")
 
     def matrix(self, codes: np.ndarray, model_no: int = 0) -> np.ndarray:
         """``scaled`` with nulls filled, for a batch of codes inside a task."""
@@ -272,3 +268,8 @@ class FeatureEncoder:
                     value = value.astype(np.int64) >> feature.bit & 1
                 row[:] = (np.where(np.isnan(value), feature.mean, value) - feature.low) / feature.span
         return by_feature.T
+
+
+def as_matrix(codes: pa.Array) -> np.ndarray:
+    """A batch of equally long arrays as a matrix, with NaN for null."""
+    return codes.flatten().to_numpy(zero_copy_only=False).reshape(len(codes), -1)

@@ -16,8 +16,10 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def sql_text(text: str) -> str:
-    """``text`` as a Spark SQL string literal."""
+def sql_text(text: str | None) -> str:
+    """``text`` as a Spark SQL string literal, safe from variable substitution."""
+    if text is None:
+        return "CAST(NULL AS string)"
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
@@ -46,11 +48,15 @@ def whole_number(text: Column) -> Column:
     return F.when(text.rlike(r"\A[0-9]{1,9}\z"), text.try_cast("int"))
 
 
-def remap(text: Column, mapping: Mapping[str, object]) -> Column:
-    """Look the text up in a short mapping; null where it has no entry."""
-    if not mapping:
-        return F.lit(None)
-    return F.create_map(*(F.lit(item) for pair in mapping.items() for item in pair))[text]
+def remap_sql(text: str, mapping: Mapping[str, str | int]) -> str:
+    """SQL that looks an expression up in a short mapping; null where it has no entry."""
+    pairs = (f"{sql_text(key)}, {sql_text(value) if isinstance(value, str) else value}" for key, value in mapping.items())
+    return f"map({', '.join(pairs)})[{text}]" if mapping else "NULL"
+
+
+def remap(column: str, mapping: Mapping[str, str | int]) -> Column:
+    """``remap_sql`` for a column."""
+    return F.expr(remap_sql(quoted(column), mapping))
 
 
 def field_name(trait: Column) -> Column:

@@ -14,15 +14,16 @@ from hearthcast.models.search import Family
 class SearchSize:
     """How much work the iterative families may do. ``candidates`` of None means each search's full number."""
 
-    candidates: int | None
-    n_trees: int
-    deepest_boosted_tree: int
-    most_adaboost_rounds: int
+    candidates: int | None = None
+    n_trees: int = 100
+    deepest_boosted_tree: int = 12
+    deepest_forest_tree: int = 30
+    most_adaboost_rounds: int = 120
 
 
 SEARCH_SIZES = {
-    "production": SearchSize(candidates=None, n_trees=100, deepest_boosted_tree=12, most_adaboost_rounds=120),
-    "quick": SearchSize(candidates=2, n_trees=25, deepest_boosted_tree=4, most_adaboost_rounds=30),
+    "production": SearchSize(),
+    "quick": SearchSize(candidates=2, n_trees=25, deepest_boosted_tree=4, deepest_forest_tree=10, most_adaboost_rounds=30),
 }
 STUDY_CANDIDATES, MEASURE_CANDIDATES = 50, 200
 
@@ -70,8 +71,8 @@ def study_families(size: SearchSize, linear_candidates: int | None = None) -> di
 
     adaboost = {"n_rounds": range(30, size.most_adaboost_rounds + 1, 10), "learning_rate": strengths}
     forest = {
-        "n_trees": range(10, 100, 10),
-        "max_depth": [3, 5, 10, 20, 30],
+        "n_trees": range(10, size.n_trees, 10),
+        "max_depth": [depth for depth in (3, 5, 10, 20, 30) if depth <= size.deepest_forest_tree],
         "min_leaf_homes": [1, 3, 5, 7, 9],
         "features_per_split": ["0.5", "1", "sqrt", "log2"],
         "row_share": [0.1, 0.2, 0.3, 0.4],

@@ -2,8 +2,9 @@
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthcast.models.search import Errors, TrialErrors
@@ -11,6 +12,10 @@ from hearthcast.models.training_rows import TrainingRows, Trial
 from hearthcast.session import for_each
 
 
+def _vectors(rows: TrainingRows) -> DataFrame:
+    return rows.scaled.withColumn("features", array_to_vector("scaled"))
+
+
 def _is_fitted(trial: Trial) -> Column:
     return ~F.col("fold").eqNullSafe(F.lit(trial.held_out))
 
@@ -20,7 +25,7 @@ def fit_forests(rows: TrainingRows, trials: Sequence[Trial]) -> dict[int, Random
 
     Settings: ``n_trees``, ``max_depth``, ``min_leaf_homes``, ``features_per_split`` and ``row_share``.
     """
-    vectors = rows.vectors
+    vectors = _vectors(rows)
     folds = {row.fold for row in vectors.select("fold").distinct().collect()}
 
     def fit(number: int) -> RandomForestRegressionModel:
@@ -41,7 +46,7 @@ def fit_forests(rows: TrainingRows, trials: Sequence[Trial]) -> dict[int, Random
 
 
 def forest_errors(rows: TrainingRows, trials: Sequence[Trial], models: Mapping[int, RandomForestRegressionModel]) -> TrialErrors:
-    vectors, miss = rows.vectors, F.col("label_kwh") - F.col("predicted_kwh")
+    vectors, miss = _vectors(rows), F.col("label_kwh") - F.col("predicted_kwh")
     sums = (F.count("*"), F.sum(miss * miss), F.avg("label_kwh"), F.var_pop("label_kwh") * F.count("*"))
 
     def score(number: int) -> list:

@@ -5,6 +5,7 @@ pass sums those per fold; every candidate and fold is then solved from these sma
 whole search costs one scan.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -14,7 +15,7 @@ import numpy as np
 from hearthcast.models.regressors import Linear
 from hearthcast.models.training_rows import Block, TrainingRows, Trial, sum_by_key
 
-MAX_ITERATIONS = 50_000
+MAX_CHECKS, STEPS_PER_CHECK, TOLERANCE = 200, 100, 1e-5
 BOOSTING_STEP = 0.5
 
 
@@ -38,6 +39,7 @@ class Moments:
     mean_y: float
     xx: np.ndarray
     xy: np.ndarray
+    yy: float
 
     @classmethod
     def of(cls, sums: np.ndarray) -> "Moments":
@@ -45,7 +47,8 @@ class Moments:
         covariance = (raw - np.outer(raw[0], raw[0]))[1:-1]
         varying = np.diag(covariance[:, 1:-1]) > 1e-13 * np.diag(raw)[1:-1]
         xx = covariance[:, 1:-1][np.ix_(varying, varying)]
-        return cls(sums[0, 0], varying, raw[0, 1:-1][varying], raw[0, -1], xx, covariance[varying, -1])
+        yy = max(raw[-1, -1] - raw[0, -1] ** 2, 0.0)
+        return cls(sums[0, 0], varying, raw[0, 1:-1][varying], raw[0, -1], xx, covariance[varying, -1], yy)
 
     @property
     def spread(self) -> np.ndarray:
@@ -104,25 +107,32 @@ def _shrink(value: np.ndarray, amount: np.ndarray) -> np.ndarray:
 def elastic_net(moments: Moments, settings: Sequence[Mapping]) -> np.ndarray:
     """Minimise half the mean squared error plus ``alpha`` times a mix of the L1 and half the L2 penalty.
 
-    Without an ``l1_ratio`` this is the lasso. The method is the accelerated proximal gradient of Beck
-    and Teboulle (2009), restarted whenever its momentum points uphill.
+    Without an ``l1_ratio`` this is the lasso. A ridge fit of like strength settles the directions in
+    which features are nearly collinear; the accelerated proximal gradient of Beck and Teboulle (2009)
+    does the rest, for all settings at once.
     """
     alpha = np.array([[each["alpha"]] for each in settings])
     l1 = alpha * np.array([[each.get("l1_ratio", 1.0)] for each in settings])
+    l2 = alpha - l1
     step = 1 / (np.linalg.eigvalsh(moments.correlation).max(initial=1.0) * np.diag(moments.xx))
-    threshold, damping = step * l1, 1 + step * (alpha - l1)
-    tolerance = 1e-8 * np.abs(moments.xy / moments.spread).max(initial=0.0) / moments.spread
+    threshold, damping = step * l1, 1 + step * l2
 
-    weights = ahead = np.zeros((len(settings), len(step)))
+    def objective(w: np.ndarray) -> np.ndarray:
+        return moments.yy / 2 + (w * (w @ moments.xx / 2 - moments.xy + l2 * w / 2) + l1 * np.abs(w)).sum(axis=1)
+
+    like_strength = moments.n * (l2 + l1 / (math.sqrt(moments.yy) or 1.0))
+    weights = ahead = np.array(ridge(moments, [{"alpha": strength} for strength in like_strength.ravel()]))
     run = np.zeros((len(settings), 1))
-    for _ in range(MAX_ITERATIONS):
-        moved = _shrink(ahead + step * (moments.xy - ahead @ moments.xx), threshold) / damping
-        if (np.abs(moved - ahead) <= tolerance).all():
+    for _ in range(MAX_CHECKS):
+        before = objective(weights)
+        for _ in range(STEPS_PER_CHECK):
+            moved = _shrink(ahead + step * (moments.xy - ahead @ moments.xx), threshold) / damping
+            downhill = ((moved - ahead) / step * (moved - weights)).sum(axis=1, keepdims=True) > 0
+            run = (run + 1) * downhill
+            weights, ahead = moved, moved + run / (run + 3) * (moved - weights)
+        if (before - objective(weights) <= TOLERANCE * np.abs(before)).all():
             break
-        downhill = ((moved - ahead) / step * (moved - weights)).sum(axis=1, keepdims=True) > 0
-        run = (run + 1) * downhill
-        weights, ahead = moved, moved + run / (run + 3) * (moved - weights)
-    return moved
+    return weights
 
 
 def boosted(moments: Moments, settings: Sequence[Mapping]) -> np.ndarray:

@@ -7,12 +7,13 @@ from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthcast.domain import ELECTRICITY, FUELS, OTHER_FUEL, THERMS_PER_KWH
-from hearthcast.features.steps import FeatureEncoder, FeatureSteps
+from hearthcast.features.steps import FeatureEncoder, FeatureSteps, as_matrix
 from hearthcast.functions.text import remap
 from hearthcast.models.regressors import Regressor, from_document, to_document
 from hearthcast.session import ship_library
@@ -25,11 +26,6 @@ SCORES_FILE = "scores.csv"
 SEARCH_FILE = "search_results.csv"
 
 
-def as_matrix(codes: pa.Array) -> np.ndarray:
-    """A batch of equally long arrays as a matrix, with NaN for null."""
-    return codes.flatten().to_numpy(zero_copy_only=False).reshape(len(codes), -1)
-
-
 class Predictor:
     """Applies one of several models to each row, in one vectorised step without a shuffle.
 
@@ -70,7 +66,7 @@ class FittedModel:
         """Add ``predicted_kwh`` to prepared homes."""
         if isinstance(self.regressor, RandomForestRegressionModel):
             encoder = FeatureEncoder([self.steps])
-            vectors = encoder.with_codes(homes).withColumn("features", encoder.vector())
+            vectors = encoder.with_codes(homes).withColumn("features", array_to_vector(encoder.scaled(fill_nulls=True)))
             return self.regressor.transform(vectors).drop("codes", "features")
         return Predictor(homes.sparkSession, [self]).with_prediction(homes, "predicted_kwh")
 
@@ -120,6 +116,6 @@ class MeasureModels:
         """
         for fuel, name in ((ELECTRICITY, "electricity_kwh"), (OTHER_FUEL, "other_fuel_therms")):
             numbers = {code: number for number, code in enumerate(self._codes[fuel])}
-            numbered = homes.withColumn("model_no", remap(F.col("measure_code"), numbers).cast("int"))
+            numbered = homes.withColumn("model_no", remap("measure_code", numbers).cast("int"))
             homes = self._predictors[fuel].with_prediction(numbered, name, "model_no").drop("model_no")
         return homes.withColumn("other_fuel_therms", F.col("other_fuel_therms") * THERMS_PER_KWH)

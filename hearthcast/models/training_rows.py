@@ -105,15 +105,15 @@ class TrainingRows:
         return self.frame.rdd.mapPartitions(partial(_to_blocks, self.encoder)).persist(StorageLevel.MEMORY_AND_DISK)
 
     @computed_once
-    def vectors(self) -> DataFrame:
-        """A single group's rows for Spark ML: ``features``, ``label_kwh`` and ``fold``."""
-        return self.frame.select(self.encoder.vector().alias("features"), "label_kwh", "fold").persist()
+    def scaled(self) -> DataFrame:
+        """A single group's rows for Spark ML: the array ``scaled``, ``label_kwh`` and ``fold``."""
+        return self.frame.select(self.encoder.scaled(fill_nulls=True).alias("scaled"), "label_kwh", "fold").persist()
 
     def __enter__(self) -> "TrainingRows":
         return self
 
     def __exit__(self, *_) -> None:
-        for cached in vars(self).keys() & {"blocks", "vectors"}:
+        for cached in vars(self).keys() & {"blocks", "scaled"}:
             getattr(self, cached).unpersist()
 
 

@@ -1,82 +1,94 @@
 """How often upgrades apply across a housing stock.
 
-Each report is one scan per release with a counter per measure or option. Homes are never multiplied
-by measures, and only the counters are shuffled.
+Each report is one scan per release in which every task counts its own homes; only the counts are
+shuffled.
 """
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthcast.operators.reshape import union_all
+from hearthcast.operators.reshape import array_of, from_records, union_all
 from hearthcast.operators.rules import Measure, Rulebook, truth
 
-Counters = Callable[[Measure, set[str]], Iterable[Column]]
+# For a measure and its homes' columns: rows of SQL aggregates, one for each column of the report.
+Counters = Callable[[Measure, set[str]], Iterable[Sequence[str]]]
 
 
 def _count_by_measure(
     homes: Mapping[str, DataFrame], rules: Rulebook, schema: str, counters: Counters, by: Sequence[str] = ()
 ) -> DataFrame:
-    """One row of ``schema`` per group and struct of aggregates that ``counters`` gives for a measure."""
     no_homes = next(iter(homes.values())).limit(0)
 
+    def as_struct(measure: Measure, row: Sequence[str]) -> str:
+        return f"struct({measure.id}L, {', '.join(f'{value} AS c{number}' for number, value in enumerate(row))})"
+
     def of_release(release: str) -> DataFrame:
         stock = homes.get(release, no_homes)
-        rows = [row for measure in rules.of_release(release) for row in counters(measure, set(stock.columns))]
-        counted = stock.groupBy(*by).agg(F.array(*rows).cast(f"array<struct<{schema}>>").alias("rows"))
+        rows = (as_struct(m, row) for m in rules.of_release(release) for row in counters(m, set(stock.columns)))
+        counted = stock.groupBy(*by).agg(array_of(rows, f"struct<measure_id bigint, {schema}>").alias("rows"))
         return counted.select(*by, F.inline("rows"))
 
     return union_all(map(of_release, sorted({*homes, *(measure.release for measure in rules.measures)})))
 
 
+def _counts(*conditions: str) -> list[str]:
+    return [f"count_if({condition})" for condition in conditions]
+
+
 def share_by_state(homes: Mapping[str, DataFrame], rules: Rulebook) -> DataFrame:
     """Each measure's share of applicable homes in every state."""
 
-    def counters(measure: Measure, columns: set[str]) -> Iterable[Column]:
-        yield F.struct(F.lit(measure.id), F.count("*"), F.count_if(measure.applies(columns)))
+    def counters(measure: Measure, columns: set[str]) -> Iterable[Sequence[str]]:
+        yield _counts("true", measure.applies(columns))
 
-    schema = "measure_id: bigint, n_homes: bigint, n_applicable: bigint"
+    counts = _count_by_measure(homes, rules, "n_homes bigint, n_applicable bigint", counters, by=["in_state"])
     share = (F.col("n_applicable") / F.col("n_homes")).alias("applicability")
-    counts = _count_by_measure(homes, rules, schema, counters, by=["in_state"])
     return counts.select("measure_id", "in_state", "n_homes", "n_applicable", share)
 
 
 def option_hits(homes: Mapping[str, DataFrame], rules: Rulebook) -> DataFrame:
-    """How often each option is true, false or unknown, and how often it alone makes its measure apply."""
-
-    def outcome_column(measure: Measure, number: int) -> str:
-        return f"option_{rules.measures.index(measure)}_{number}"
-
-    def outcomes(release: str, stock: DataFrame) -> DataFrame:
-        columns = set(stock.columns)
-        measures = rules.of_release(release)
-        return stock.withColumns({outcome_column(m, o.number): o.truth(columns) for m in measures for o in m.options})
-
-    def counters(measure: Measure, columns: set[str]) -> Iterable[Column]:
-        names = [outcome_column(measure, option.number) for option in measure.options]
-        names = [name if name in columns else "false" for name in names]
-        n_true = " + ".join(f"int({name} IS TRUE)" for name in names)
-        for option, name in zip(measure.options, names):
-            conditions = (name, f"NOT {name}", f"{name} IS NULL", f"{name} AND {n_true} = 1")
-            counts = (F.expr(f"count_if({condition})") for condition in conditions)
-            yield F.struct(F.lit(measure.id), F.lit(option.number), F.lit(option.text).cast("string"), *counts)
-
-    schema = (
-        "measure_id: bigint, option_no: int, option_text: string, "
-        "n_true: bigint, n_false: bigint, n_unknown: bigint, n_sole: bigint"
+    """How often each option is true, false or unknown, and how often it alone makes its measure apply.
+
+    Homes are first counted by the pattern of outcomes that they give a measure's options, so each
+    option is evaluated once per home.
+    """
+
+    def pattern(measure: Measure, columns: set[str]) -> str:
+        letters = (f"coalesce(left(string({o.truth(columns)}), 1), 'u')" for o in measure.options)
+        return f"struct({measure.id}L, concat({', '.join(letters)}))"
+
+    def patterns(release: str, stock: DataFrame) -> DataFrame:
+        of_measures = (pattern(m, set(stock.columns)) for m in rules.of_release(release) if m.options)
+        return stock.select(F.inline(array_of(of_measures, "struct<measure_id bigint, outcomes string>")))
+
+    counted = union_all(patterns(release, stock) for release, stock in homes.items()).groupBy("measure_id", "outcomes").count()
+    records = (
+        {"measure_id": measure.id, "option_no": option.number, "option_text": option.text, "place": place}
+        for measure in rules.measures
+        for place, option in enumerate(measure.options, start=1)
+    )
+    options = from_records(counted.sparkSession, records, "measure_id bigint, option_no int, option_text string, place int")
+    outcome = F.substr("outcomes", "place", F.lit(1))
+    conditions = {
+        "n_true": outcome == "t",
+        "n_false": outcome == "f",
+        "n_unknown": outcome == "u",
+        "n_sole": (outcome == "t") & (F.regexp_count("outcomes", F.lit("t")) == 1),
+    }
+    return (
+        options.join(counted, "measure_id", "left")
+        .groupBy("measure_id", "option_no", "option_text")
+        .agg(*(F.sum(F.when(holds, F.col("count")).otherwise(0)).alias(name) for name, holds in conditions.items()))
     )
-    judged = {release: outcomes(release, stock) for release, stock in homes.items()}
-    return _count_by_measure(judged, rules, schema, counters)
 
 
 def reading_gap(homes: Mapping[str, DataFrame], rules: Rulebook) -> DataFrame:
     """Applicable homes when the first listed condition counts, when all do, and with package logic too."""
 
-    def counters(measure: Measure, columns: set[str]) -> Iterable[Column]:
+    def counters(measure: Measure, columns: set[str]) -> Iterable[Sequence[str]]:
         strictly = measure.applies(columns, whole_lists=True)
-        conditions = (measure.applies(columns), strictly, strictly & truth(measure.package_logic, columns))
-        yield F.struct(F.lit(measure.id), F.count("*"), *map(F.count_if, conditions))
+        yield _counts("true", measure.applies(columns), strictly, f"{strictly} AND {truth(measure.package_logic, columns)}")
 
-    schema = "measure_id: bigint, n_homes: bigint, n_first: bigint, n_all: bigint, n_package: bigint"
-    return _count_by_measure(homes, rules, schema, counters)
+    return _count_by_measure(homes, rules, "n_homes bigint, n_first bigint, n_all bigint, n_package bigint", counters)

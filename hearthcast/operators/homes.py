@@ -29,16 +29,16 @@ USAGE_BY_APPLIANCE = {
 
 def harmonise(old_homes: DataFrame) -> DataFrame:
     """Rewrite homes of the older release in the newer one's form."""
-    columns = set(old_homes.columns)
-    level = F.col("in_usage_level") if "in_usage_level" in columns else F.lit(None).cast("string")
-    appliances = {name: before(name, ", ") for name in USAGE_BY_APPLIANCE if name in columns}
-    usage = {f"{name}_usage_level": remap(level, levels) for name, levels in USAGE_BY_APPLIANCE.items()}
+    if "in_usage_level" not in old_homes.columns:
+        old_homes = old_homes.withColumn("in_usage_level", F.lit(None).cast("string"))
+    appliances = {name: before(name, ", ") for name in USAGE_BY_APPLIANCE if name in old_homes.columns}
+    usage = {f"{name}_usage_level": remap("in_usage_level", levels) for name, levels in USAGE_BY_APPLIANCE.items()}
     return old_homes.withColumns(appliances | usage).withColumnRenamed("in_ducts", "in_duct_leakage_and_insulation")
 
 
 def _model_inputs(name: str) -> dict[str, Column]:
     """The model inputs that a raw column gives."""
-    text = F.col(quoted(name))
+    text = F.expr(quoted(name))
     match name:
         case "in_duct_leakage_and_insulation":
             insulation = F.coalesce(F.get(F.split(text, ", "), 1), F.lit("None"))

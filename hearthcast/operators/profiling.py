@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthcast.domain import COUNTY_FIELD, NEW_RELEASE, OLD_RELEASE, STATE_FIELD, field_of
-from hearthcast.functions.text import joined_sorted, pipe_list, quoted, sql_text
+from hearthcast.functions.text import joined_sorted, pipe_list, quoted, remap_sql
 from hearthcast.operators.column_plan import is_kept
 from hearthcast.operators.quartiles import QUARTILES, quartiles
 from hearthcast.operators.ranking import number_rows
@@ -129,10 +129,10 @@ def apply_code_book(homes: DataFrame, book: DataFrame) -> DataFrame:
     Short lists of codes become constant maps, so the homes aren't shuffled. A long list is joined.
     """
     texts = [name for name in input_columns(homes) if name not in number_columns(homes)]
-    entries = {name: [] for name in texts}
+    entries = {name: {} for name in texts}
     opening = book.where(F.col("column_name").isin(texts) & (F.col("code") <= MAX_INLINE_VALUES))
     for row in collect_settings(opening, "the code book", len(texts) * (MAX_INLINE_VALUES + 1)):
-        entries[row.column_name].append(f"{sql_text(row.value_text)}, {row.code}")
+        entries[row.column_name][row.value_text] = row.code
 
     codes, coded = {}, homes
     for name, pairs in entries.items():
@@ -140,7 +140,7 @@ def apply_code_book(homes: DataFrame, book: DataFrame) -> DataFrame:
             own = book.where(F.col("column_name") == name).select("value_text", "code").toDF(name, f"code_{name}")
             coded, code = coded.join(own, name, "left"), quoted(f"code_{name}")
         else:
-            code = f"map({', '.join(pairs)})[{quoted(name)}]" if pairs else "NULL"
+            code = remap_sql(quoted(name), pairs)
         codes[name] = f"coalesce({code}, -1) AS {quoted(name)}"
     return coded.selectExpr(*(codes.get(name, quoted(name)) for name in homes.columns))
 

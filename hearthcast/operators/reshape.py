@@ -40,15 +40,20 @@ def number_columns(frame: DataFrame) -> list[str]:
     return [field.name for field in frame.schema if isinstance(field.dataType, NumericType)]
 
 
+def array_of(expressions: Iterable[str], element_type: str) -> Column:
+    """An array of SQL expressions, typed even if it is empty. Wide arrays are far cheaper to build as SQL."""
+    return F.expr(f"CAST(array({', '.join(expressions)}) AS array<{element_type}>)")
+
+
 def text_array(values: Iterable[str]) -> Column:
     """A constant array of strings."""
-    return F.expr(f"CAST(array({', '.join(map(sql_text, values))}) AS array<string>)")
+    return array_of(map(sql_text, values), "string")
 
 
 def cells(columns: Sequence[str], as_type: str = "string", value_name: str = "value_text") -> Column:
     """Generator: one row per column, with its ``position`` in ``columns`` and its value."""
-    values = ", ".join(f"CAST({quoted(name)} AS {as_type})" for name in columns)
-    return F.posexplode(F.expr(f"CAST(array({values}) AS array<{as_type}>)")).alias("position", value_name)
+    values = array_of((f"CAST({quoted(name)} AS {as_type})" for name in columns), as_type)
+    return F.posexplode(values).alias("position", value_name)
 
 
 def name_positions(frame: DataFrame, columns: Sequence[str], name: str = "column_name") -> DataFrame:

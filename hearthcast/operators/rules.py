@@ -8,9 +8,6 @@ import json
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_, or_
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -18,9 +15,12 @@ from pyspark.sql import functions as F
 from hearthcast.domain import BASELINE_NAME, column_of
 from hearthcast.functions.json_text import is_one_object, parse_tagged, string_values
 from hearthcast.functions.text import before, field_name, field_of_trait, joined_sorted, quoted, sql_text
+from hearthcast.operators.reshape import array_of
 from hearthcast.operators.sizing import collect_settings
 
 Statement = str | list | dict | None
+MEASURE_IDENTITY = "struct<measure_id: bigint, measure_code: string>"
+UNKNOWN = "CAST(NULL AS boolean)"
 
 
 def measure_blocks(measure_list: DataFrame, upgrade_rules: DataFrame) -> DataFrame:
@@ -88,8 +88,8 @@ def rule_traits(blocks: DataFrame) -> DataFrame:
     )
 
 
-def truth(statement: Statement, columns: Collection[str]) -> Column:
-    """A statement's truth for homes with these columns: true, false, or null for unknown.
+def truth(statement: Statement, columns: Collection[str]) -> str:
+    """The SQL condition for a statement on homes with these columns: true, false, or null for unknown.
 
     A leaf is unknown where its column is null or absent. A list means "and".
     """
@@ -105,39 +105,35 @@ def truth(statement: Statement, columns: Collection[str]) -> Column:
         case {"and": part} | {"or": part}:
             return truth(part, columns)
         case {"not": part}:
-            return ~truth(part, columns)
-    return _unknown()
+            return f"(NOT {truth(part, columns)})"
+    return UNKNOWN
 
 
-def _leaf_tests(leaves: list[str], columns: Collection[str]) -> Iterator[Column]:
+def _leaf_tests(leaves: list[str], columns: Collection[str]) -> Iterator[str]:
     """Alternative leaves as one ``IN`` test per column."""
     values = defaultdict(list)
     for leaf in leaves:
         trait, separator, value = leaf.partition("|")
-        values[column_of(field_of_trait(trait)) if separator else None].append(value)
+        values[column_of(field_of_trait(trait)) if separator else None].append(sql_text(value))
     for column, choices in values.items():
-        yield F.col(quoted(column)).isin(choices) if column in columns else _unknown()
+        yield f"{quoted(column)} IN ({', '.join(choices)})" if column in columns else UNKNOWN
 
 
-def _unknown() -> Column:
-    return F.lit(None).cast("boolean")
+def any_of(conditions: Iterable[str]) -> str:
+    return f"({' OR '.join(conditions) or 'false'})"
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(or_, list(conditions) or [F.lit(False)])
-
-
-def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(and_, list(conditions) or [F.lit(True)])
+def all_of(conditions: Iterable[str]) -> str:
+    return f"({' AND '.join(conditions) or 'true'})"
 
 
 @dataclass(frozen=True)
 class Option:
     number: int
     text: str | None
-    logic: Any
+    logic: Statement
 
-    def truth(self, columns: Collection[str], whole_lists: bool = False) -> Column:
+    def truth(self, columns: Collection[str], whole_lists: bool = False) -> str:
         """If the logic is a list only its first condition counts, unless ``whole_lists`` is set."""
         first_only = isinstance(self.logic, list) and not whole_lists
         return truth(self.logic[0] if first_only else self.logic, columns)
@@ -151,7 +147,7 @@ class Measure:
     name: str
     description: str | None
     options: tuple[Option, ...]
-    package_logic: Any
+    package_logic: Statement
 
     @classmethod
     def from_block(cls, row: Row) -> "Measure":
@@ -161,13 +157,18 @@ class Measure:
             row.measure_id, row.release_code, row.measure_code, row.measure_name, row.description, (*options,), package_logic
         )
 
+    @property
+    def identity(self) -> str:
+        """SQL for the measure's id and code, of type ``MEASURE_IDENTITY``."""
+        return f"struct({self.id}L, {sql_text(self.code)})"
+
     @property
     def flag_column(self) -> str:
         return f"measure_{self.id}_applies"
 
-    def applies(self, columns: Collection[str], whole_lists: bool = False) -> Column:
-        """True where any option's logic is true; never null."""
-        return any_of(option.truth(columns, whole_lists) for option in self.options).eqNullSafe(True)
+    def applies(self, columns: Collection[str], whole_lists: bool = False) -> str:
+        """The SQL condition that any option's logic is true; never null."""
+        return f"({any_of(option.truth(columns, whole_lists) for option in self.options)} IS TRUE)"
 
 
 @dataclass(frozen=True)
@@ -188,18 +189,18 @@ class Rulebook:
     def with_flags(self, homes: DataFrame, release: str) -> DataFrame:
         """Add one column ``measure_<id>_applies`` per measure of the homes' release."""
         columns = set(homes.columns)
-        return homes.withColumns({m.flag_column: m.applies(columns) for m in self.of_release(release)})
+        return homes.withColumns({m.flag_column: F.expr(m.applies(columns)) for m in self.of_release(release)})
 
     def flag_pairs(self, release: str) -> Column:
         """The columns of ``with_flags`` as an array of ``struct(measure_id, applies)``."""
-        pairs = ", ".join(f"struct({m.id}L, {quoted(m.flag_column)} AS applies)" for m in self.of_release(release))
-        return F.expr(f"CAST(array({pairs}) AS array<struct<measure_id: bigint, applies: boolean>>)")
+        pairs = (f"struct({m.id}L, {quoted(m.flag_column)} AS applies)" for m in self.of_release(release))
+        return array_of(pairs, "struct<measure_id: bigint, applies: boolean>")
 
     def with_applicable(self, homes: DataFrame, release: str) -> DataFrame:
         """Add ``applicable``: per measure its ``struct(measure_id, measure_code)``, or null if it doesn't apply."""
         columns = set(homes.columns)
-        upgrades = (F.when(m.applies(columns), F.expr(f"struct({m.id}L, {sql_text(m.code)})")) for m in self.of_release(release))
-        return homes.withColumn("applicable", F.array(*upgrades).cast("array<struct<measure_id: bigint, measure_code: string>>"))
+        upgrades = (f"if({m.applies(columns)}, {m.identity}, NULL)" for m in self.of_release(release))
+        return homes.withColumn("applicable", array_of(upgrades, MEASURE_IDENTITY))
 
 
 def one_row_per_upgrade(homes: DataFrame) -> DataFrame:

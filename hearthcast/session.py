@@ -21,6 +21,11 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Model searches run hundreds of short Python tasks, and over TCP each can stall for 40 ms.
+    "spark.python.unix.domain.socket.enabled": "true",
+    # Recording a Python call site for every column makes wide queries several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _supplied: WeakSet[SparkContext] = WeakSet()
