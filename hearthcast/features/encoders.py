@@ -15,6 +15,7 @@ from hearthcast.operators.homes import is_training
 from hearthcast.operators.ranking import number_rows
 from hearthcast.operators.reshape import array_of, cells, name_positions, text_array
 from hearthcast.operators.sizing import as_lookup
+from hearthcast.session import side_by_side
 from hearthcast.sources.storage import materialize
 
 ORDINAL, BINARY, TARGET = "ordinal", "binary", "target"
@@ -125,13 +126,17 @@ def training_tally(homes: DataFrame, encodings: list[Encoding]) -> DataFrame:
 def learned_codes(homes: DataFrame, encodings: list[Encoding]) -> DataFrame:
     """One row per home and column with the ``code`` (and its ``width``) that the training homes give its value."""
     counted, columns = training_tally(homes, encodings), [encoding.column for encoding in encodings]
-    book = learn_codes(counted, encodings).select(F.col("position").alias("at"), F.col("value_text").alias("value"), "code")
+    codes = learn_codes(counted, encodings).select("position", "value_text", "code").toDF("at", "value", "code")
     same_value = (F.col("position") == F.col("at")) & F.col("value_text").eqNullSafe(F.col("value"))
-    one_row_per_column = F.broadcast(column_facts(counted, encodings))
+    facts, book = side_by_side(
+        homes.sparkSession,
+        lambda: as_lookup(column_facts(counted, encodings), "column-facts"),
+        lambda: as_lookup(codes, "code-book"),
+    )
     coded = (
         homes.select("bldg_id", cells(columns))
-        .join(one_row_per_column, "position", "left")
-        .join(as_lookup(book, "code-book"), same_value, "left")
+        .join(facts, "position", "left")
+        .join(book, same_value, "left")
         .select("bldg_id", "position", F.coalesce("code", "unseen").alias("code"), "width")
     )
     return name_positions(coded, columns)

@@ -1,16 +1,9 @@
-"""Fitted feature steps: from a prepared home to the scaled numbers that a model reads.
-
-A home first becomes ``codes``, one number per input column. The features follow from the codes by
-arithmetic alone: binary codes are cut into digits, and everything is scaled to its training range.
-"""
+"""Fitting and saving the feature steps: each input's codes, and each feature's range in training."""
 
 import json
-from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hearthcast.features.encoders import (
@@ -23,10 +16,10 @@ from hearthcast.features.encoders import (
     tally,
 )
 from hearthcast.functions.climate import WEATHER_FEATURES
-from hearthcast.functions.text import quoted, sql_text
+from hearthcast.functions.text import quoted
 from hearthcast.operators.column_plan import ColumnPlan
 from hearthcast.operators.homes import is_training
-from hearthcast.operators.reshape import array_of, input_columns, number_columns, text_array, union_all
+from hearthcast.operators.reshape import input_columns, number_columns, text_array
 from hearthcast.operators.sizing import MAX_INLINE_VALUES, collect_settings, largest_group
 from hearthcast.session import side_by_side
 from hearthcast.sources.storage import read_text, scratch_folder, write_table, write_text
@@ -39,7 +32,7 @@ ONLY_MODEL = ""
 
 
 def source_of(encoder: str, column: str) -> str:
-    """The name of one entry of ``codes``."""
+    """The name of a column as one encoder reads it."""
     return f"{encoder}:{column}"
 
 
@@ -71,7 +64,11 @@ class Feature:
 
     @property
     def span(self) -> float:
-        return (self.high - self.low) or 1.0
+        return 1.0 if self.low == self.high else self.high - self.low
+
+    @property
+    def scaled_mean(self) -> float:
+        return 0.0 if self.low is None else (self.mean - self.low) / self.span
 
     @property
     def dropped(self) -> bool:
@@ -200,76 +197,3 @@ def _encoded_features(encoding: Encoding, summary: Row) -> list[Feature]:
         Feature(f"{column}_{digit}", BINARY, column, bit, float(share == 1), float(share > 0), share)
         for digit, (bit, share) in enumerate(reversed(shares))
     ]
-
-
-class FeatureEncoder:
-    """Applies the fitted steps of one or more models. With several, ``model_no`` picks each row's steps."""
-
-    def __init__(self, steps: Sequence[FeatureSteps]):
-        self.steps = list(steps)
-        self.sources = sorted({feature.source for fitted in steps for feature in fitted.features})
-
-    def with_codes(self, homes: DataFrame, name: str = "codes", model_no: str = "0") -> DataFrame:
-        """Add the array of codes: one projection for all columns and models, plus a join per long code list."""
-        codes, helpers = [], []
-        for position, source in enumerate(self.sources):
-            encoder, _, column = source.partition(":")
-            value = quoted(column) if column in homes.columns else "NULL"
-            code = f"double({value})" if encoder == NUMBER else self._inline_lookup(source, f"string({value})", model_no)
-            if stored := self._stored_lists(homes.sparkSession, source):
-                number, text, found = (f"_{part}_{position}" for part in ("number", "text", "code"))
-                match = F.expr(f"{number} = {model_no} AND {text} = string({value})")
-                homes = homes.join(union_all(stored).toDF(number, text, found), match, "left")
-                code = f"coalesce({found}, {code})"
-                helpers += [number, text, found]
-            codes.append(code)
-        return homes.withColumn(name, array_of(codes, "double")).drop(*helpers)
-
-    def _inline_lookup(self, source: str, value: str, model_no: str) -> str:
-        """SQL that finds the value's place in one word list, then its code in one table for all models."""
-        lists = [fitted.code_lists.get(source, CodeList({}, 0, 0)) for fitted in self.steps]
-        words = sorted({word for code_list in lists for word in code_list.codes})
-        table = [code for c in lists for code in (c.unseen, *(c.codes.get(word, c.unseen) for word in words), c.null)]
-        place = f"array_position(CAST(array({', '.join(map(sql_text, words))}) AS array<string>), {value})"
-        index = f"int({model_no} * {len(words) + 2} + coalesce({place}, {len(words) + 1}))"
-        return f"get(CAST(split('{' '.join(map(repr, table))}', ' ') AS array<double>), {index})"
-
-    def _stored_lists(self, spark: SparkSession, source: str) -> list[DataFrame]:
-        return [
-            fitted.book(spark).where(F.col("source") == source).select(F.lit(number).alias("number"), "value_text", "code")
-            for number, fitted in enumerate(self.steps)
-            if source in fitted.code_lists and fitted.code_lists[source].stored
-        ]
-
-    def scaled(self, fill_nulls: bool, model_no: int = 0) -> Column:
-        """One model's features as an array, from ``codes``. With ``fill_nulls``, null counts as the training mean."""
-
-        def scaled(feature: Feature) -> str:
-            if feature.low is None:
-                return "0D" if fill_nulls else "NULL"
-            value = f"get(codes, {self.sources.index(feature.source)})"
-            if feature.bit is not None:
-                value = f"getbit(bigint({value}), {feature.bit})"
-            if fill_nulls:
-                value = f"coalesce({value}, {feature.mean!r}D)"
-            return f"({value} - {feature.low!r}D) / {feature.span!r}D"
-
-        return array_of(map(scaled, self.steps[model_no].features), "double")
-
-    def matrix(self, codes: np.ndarray, model_no: int = 0) -> np.ndarray:
-        """``scaled`` with nulls filled, for a batch of codes inside a task."""
-        features = self.steps[model_no].features
-        by_source = np.ascontiguousarray(codes.T)
-        by_feature = np.zeros((len(features), len(codes)))
-        for row, feature in zip(by_feature, features):
-            if feature.low is not None:
-                value = by_source[self.sources.index(feature.source)]
-                if feature.bit is not None:
-                    value = value.astype(np.int64) >> feature.bit & 1
-                row[:] = (np.where(np.isnan(value), feature.mean, value) - feature.low) / feature.span
-        return by_feature.T
-
-
-def as_matrix(codes: pa.Array) -> np.ndarray:
-    """A batch of equally long arrays as a matrix, with NaN for null."""
-    return codes.flatten().to_numpy(zero_copy_only=False).reshape(len(codes), -1)

@@ -16,8 +16,3 @@ def per_fuel(electricity: Column, other_fuel: Column, name: str) -> Column:
     """Generator: two rows of ``fuel`` and ``name``, one for each kind of fuel."""
     pairs = ((ELECTRICITY, electricity), (OTHER_FUEL, other_fuel))
     return F.inline(F.array(*(F.struct(F.lit(fuel).alias("fuel"), value.alias(name)) for fuel, value in pairs)))
-
-
-def min_max_scaled(value: Column, low: Column, high: Column) -> Column:
-    """The value's place between ``low`` (0) and ``high`` (1), unclipped; only shifted if they are equal."""
-    return (value - low) / F.when(high == low, 1.0).otherwise(high - low)

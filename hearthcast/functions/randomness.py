@@ -4,10 +4,14 @@ Unlike ``rand()``, these give the same result however rows are ordered or partit
 when a lost task is retried.
 """
 
-from pyspark.sql import Column
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-_SHUFFLE_STEPS = 48
+from hearthcast.session import ship_library
+
+SHUFFLE_STEPS = 64
 
 
 def uniform_sql(seed: int, *key: str) -> str:
@@ -20,16 +24,28 @@ def uniform(seed: int, *key: str) -> Column:
     return F.expr(uniform_sql(seed, *key))
 
 
-def shuffled_position(position: Column, size: Column, shuffle_key: Column) -> Column:
+def scramble(keys: np.ndarray, step: np.ndarray | int) -> np.ndarray:
+    """The ``step``-th random 64-bit number of each key's own sequence (SplitMix64, Steele et al., 2014)."""
+    mixed = keys + np.array(step, np.uint64, ndmin=1) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = (mixed ^ (mixed >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    mixed = (mixed ^ (mixed >> 27)) * np.uint64(0x94D049BB133111EB)
+    return mixed ^ (mixed >> 31)
+
+
+def _swap_or_not(positions: pa.Array, sizes: pa.Array, keys: pa.Array) -> pa.Array:
+    place, size, key = (column.to_numpy().astype(np.uint64) for column in (positions, sizes, keys))
+    for step in range(SHUFFLE_STEPS):
+        step_key = scramble(key, step)
+        partner = (step_key % size + size - place) % size
+        place = np.where(scramble(step_key, np.maximum(place, partner)) & 1, partner, place)
+    return pa.array(place.astype(np.int64))
+
+
+def shuffled_position(spark: SparkSession, position: Column | str, size: Column | str, shuffle_key: Column) -> Column:
     """Where ``position`` lands in the random permutation of ``0 .. size-1`` that a bigint key names.
 
     This is the swap-or-not shuffle of Hoang, Morris and Rogaway (2012). Each row finds its own place
     without seeing any other row, so drawing without replacement needs neither a sort nor a group.
     """
-
-    def swap_or_not(place: Column, step: Column) -> Column:
-        partner = F.pmod(F.pmod(F.xxhash64(shuffle_key, step), size) - place, size)
-        swaps = F.xxhash64(shuffle_key, step, F.greatest(place, partner)) < 0
-        return F.when(swaps, partner).otherwise(place)
-
-    return F.aggregate(F.sequence(F.lit(1), F.lit(_SHUFFLE_STEPS)), position.cast("bigint"), swap_or_not)
+    ship_library(spark)
+    return F.arrow_udf(_swap_or_not, "bigint")(position, size, shuffle_key)

@@ -7,6 +7,7 @@ from functools import partial
 
 import numpy as np
 
+from hearthcast.functions.randomness import scramble
 from hearthcast.models.regressors import BoostedTrees, Tree
 from hearthcast.models.training_rows import Block, RowState, TrainingRows, Trial, sum_by_key
 from hearthcast.models.trees import Sample, Sapling, find_bins, grow_trees
@@ -44,7 +45,7 @@ def fit_boosted_trees(rows: TrainingRows, trials: Sequence[Trial]) -> dict[int,
                 for number in starts
                 if tree_no < trials[number].settings["n_trees"]
             }
-            grown = grow_trees(state.current, bins, saplings, partial(_samples, trials, grids, seed))
+            grown = grow_trees(state.current, bins, saplings, partial(_samples, trials, grids, tree_no))
             trees = {n: replace(tree, value=tree.value * trials[n].settings["learning_rate"]) for n, tree in grown.items()}
             state.advance(partial(_subtract, trees))
             for number, tree in trees.items():
@@ -73,10 +74,9 @@ def _sapling(trial: Trial, feature_ranks: np.ndarray) -> Sapling:
     return Sapling(trial.group, features, trial.settings["max_depth"], MIN_LEAF_HOMES)
 
 
-def _samples(trials: Sequence[Trial], grids: Mapping[int, float], seed: list[int], item: Residuals) -> Iterator[Sample]:
+def _samples(trials: Sequence[Trial], grids: Mapping[int, float], tree_no: int, item: Residuals) -> Iterator[Sample]:
     block, residuals = item
-    # A row's random key times a random odd number is a fresh random number for this tree.
-    chance = block.key * (np.random.SeedSequence(seed).generate_state(1, np.uint64) | np.uint64(1)) / 2.0**64
+    chance = scramble(block.key, tree_no) / 2.0**64
     for number, residual in residuals.items():
         chosen = block.fitted_by(trials[number]) & (chance <= trials[number].settings["row_share"])
         yield Sample(number, block.x, chosen, np.rint(residual / grids[number]) * grids[number])

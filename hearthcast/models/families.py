@@ -1,6 +1,6 @@
 """The model families and the settings that their searches draw from."""
 
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from functools import partial
 
 from hearthcast.models import linear
@@ -9,84 +9,83 @@ from hearthcast.models.boosting import fit_boosted_trees
 from hearthcast.models.forest import fit_forests, forest_errors
 from hearthcast.models.search import Family
 
-
-@dataclass(frozen=True)
-class SearchSize:
-    """How much work the iterative families may do. ``candidates`` of None means each search's full number."""
-
-    candidates: int | None = None
-    n_trees: int = 100
-    deepest_boosted_tree: int = 12
-    deepest_forest_tree: int = 30
-    most_adaboost_rounds: int = 120
-
-
-SEARCH_SIZES = {
-    "production": SearchSize(),
-    "quick": SearchSize(candidates=2, n_trees=25, deepest_boosted_tree=4, deepest_forest_tree=10, most_adaboost_rounds=30),
-}
-STUDY_CANDIDATES, MEASURE_CANDIDATES = 50, 200
-
-
-def search_size(name: str, candidates: int | None = None) -> SearchSize:
-    """A named size, with another number of candidates if one is given."""
-    if name not in SEARCH_SIZES:
-        raise ValueError(f"the search size must be one of {sorted(SEARCH_SIZES)}, not {name!r}")
-    if candidates is not None and candidates < 2:
-        raise ValueError("a search needs at least two candidates")
-    return replace(SEARCH_SIZES[name], candidates=candidates) if candidates else SEARCH_SIZES[name]
+PRODUCTION, QUICK = "production", "quick"
+MEASURE_TREES = "measure_trees"
 
 
 def _log_evenly(low_power: int, high_power: int, count: int = 50) -> list[float]:
     return [10.0 ** (low_power + (high_power - low_power) * step / (count - 1)) for step in range(count)]
 
 
-def _hundredths(first: int, last: int) -> list[float]:
-    return [step / 100 for step in range(first, last + 1)]
+def _steps(first: int, last: int, denominator: int) -> list[float]:
+    return [step / denominator for step in range(first, last + 1)]
 
 
-def _boosted_trees(size: SearchSize, shallowest: int, deepest: int, full_candidates: int) -> Family:
-    space = {
-        "n_trees": [size.n_trees],
-        "max_depth": range(shallowest, min(deepest, size.deepest_boosted_tree) + 1),
-        "learning_rate": [step / 2000 for step in range(1, 600)],
-        "row_share": _hundredths(1, 99),
-        "feature_share": _hundredths(10, 99),
-    }
-    return Family("boosted_trees", space, size.candidates or full_candidates, fit_boosted_trees, candidates_per_series=4)
+def _linear(name: str, solver: linear.Solver, **space: list) -> Family:
+    return Family(name, space, 50, partial(linear.fit_linear, solver), candidates_per_series=1_000)
 
 
-def measure_family(size: SearchSize) -> Family:
-    """The boosted trees that predict each measure's use or savings."""
-    return _boosted_trees(size, 3, 12, MEASURE_CANDIDATES)
-
+_STRENGTHS = _log_evenly(-4, 2)
+_PENALTIES = _log_evenly(-6, -1)
+_BOOSTING = {
+    "n_trees": [100],
+    "learning_rate": _steps(1, 599, 2000),
+    "row_share": _steps(1, 99, 100),
+    "feature_share": _steps(10, 99, 100),
+}
+_FOREST = {
+    "n_trees": range(10, 100, 10),
+    "max_depth": [3, 5, 10, 20, 30],
+    "min_leaf_homes": [1, 3, 5, 7, 9],
+    "features_per_split": ["0.5", "1", "sqrt", "log2"],
+    "row_share": [0.1, 0.2, 0.3, 0.4],
+}
+_ADABOOST = {"n_rounds": range(30, 130, 10), "learning_rate": _STRENGTHS}
+
+FAMILIES = {
+    family.name: family
+    for family in (
+        _linear("least_squares", linear.least_squares),
+        _linear("ridge", linear.ridge, alpha=_STRENGTHS),
+        _linear("lasso", linear.elastic_net, alpha=_STRENGTHS),
+        _linear("elastic_net", linear.elastic_net, alpha=_STRENGTHS, l1_ratio=_steps(1, 99, 100)),
+        _linear("boosted_linear", linear.boosted, n_rounds=[100], l1_penalty=_PENALTIES, l2_penalty=_PENALTIES),
+        Family("boosted_trees", {"max_depth": range(4, 9), **_BOOSTING}, 50, fit_boosted_trees),
+        Family(MEASURE_TREES, {"max_depth": range(3, 13), **_BOOSTING}, 200, fit_boosted_trees, candidates_per_series=4),
+        Family("random_forest", _FOREST, 50, fit_forests, forest_errors, candidates_per_series=2),
+        Family("adaboost_trees", _ADABOOST, 50, fit_adaboost_trees, candidates_per_series=25),
+        Family("adaboost_linear", _ADABOOST, 50, fit_adaboost_linear, candidates_per_series=25),
+    )
+}
 
-def study_families(size: SearchSize, linear_candidates: int | None = None) -> dict[str, Family]:
-    """The families of the extrapolation study. A linear search costs one scan whatever its size, so it stays full."""
-    candidates, strengths = size.candidates or STUDY_CANDIDATES, _log_evenly(-4, 2)
+# A quick search tries two small models, drawn from the part of the space where small models do well.
+# The linear families have no quick form: their search costs one scan whatever its size.
+QUICK_CANDIDATES = 2
+_QUICK_BOOSTING = {
+    "n_trees": [15],
+    "learning_rate": _steps(450, 599, 2000),
+    "row_share": _steps(60, 99, 100),
+    "feature_share": _steps(60, 99, 100),
+}
+_QUICK_ADABOOST = {"n_rounds": [30], "learning_rate": [rate for rate in _STRENGTHS if 0.1 < rate < 1.2]}
+QUICK_SPACES = {
+    "boosted_trees": {"max_depth": [4, 5], **_QUICK_BOOSTING},
+    MEASURE_TREES: {"max_depth": [3, 4], **_QUICK_BOOSTING},
+    "random_forest": {"n_trees": [10, 20], "max_depth": [5, 10], "features_per_split": ["0.5", "sqrt"]},
+    "adaboost_trees": _QUICK_ADABOOST,
+    "adaboost_linear": _QUICK_ADABOOST,
+}
 
-    def linear_family(name: str, solver: linear.Solver, **space: list) -> Family:
-        fit = partial(linear.fit_linear, solver)
-        return Family(name, space, linear_candidates or STUDY_CANDIDATES, fit, candidates_per_series=1_000)
 
-    adaboost = {"n_rounds": range(30, size.most_adaboost_rounds + 1, 10), "learning_rate": strengths}
-    forest = {
-        "n_trees": range(10, size.n_trees, 10),
-        "max_depth": [depth for depth in (3, 5, 10, 20, 30) if depth <= size.deepest_forest_tree],
-        "min_leaf_homes": [1, 3, 5, 7, 9],
-        "features_per_split": ["0.5", "1", "sqrt", "log2"],
-        "row_share": [0.1, 0.2, 0.3, 0.4],
-    }
-    penalties = _log_evenly(-6, -1)
-    families = [
-        linear_family("least_squares", linear.least_squares),
-        linear_family("ridge", linear.ridge, alpha=strengths),
-        linear_family("lasso", linear.elastic_net, alpha=strengths),
-        linear_family("elastic_net", linear.elastic_net, alpha=strengths, l1_ratio=_hundredths(1, 99)),
-        linear_family("boosted_linear", linear.boosted, n_rounds=[100], l1_penalty=penalties, l2_penalty=penalties),
-        _boosted_trees(size, 4, 8, STUDY_CANDIDATES),
-        Family("random_forest", forest, candidates, fit_forests, forest_errors),
-        Family("adaboost_trees", adaboost, candidates, fit_adaboost_trees, candidates_per_series=25),
-        Family("adaboost_linear", adaboost, candidates, fit_adaboost_linear, candidates_per_series=25),
-    ]
-    return {family.name: family for family in families}
+def sized_family(name: str, size: str = PRODUCTION, candidates: int | None = None, n_trees: int | None = None) -> Family:
+    """A family with its production or quick search, optionally with other numbers of candidates and trees."""
+    if size not in (PRODUCTION, QUICK):
+        raise ValueError(f"the search size must be {PRODUCTION!r} or {QUICK!r}, not {size!r}")
+    if candidates is not None and candidates < 2:
+        raise ValueError("a search needs at least two candidates")
+    family = FAMILIES[name]
+    if size == QUICK and name in QUICK_SPACES:
+        family = replace(family, space={**family.space, **QUICK_SPACES[name]}, n_candidates=QUICK_CANDIDATES)
+    if n_trees is not None:
+        family = replace(family, space={**family.space, "n_trees": [n_trees]})
+    return replace(family, n_candidates=candidates or family.n_candidates)

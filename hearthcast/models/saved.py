@@ -12,8 +12,9 @@ from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthcast.domain import ELECTRICITY, FUELS, OTHER_FUEL, THERMS_PER_KWH
-from hearthcast.features.steps import FeatureEncoder, FeatureSteps, as_matrix
+from hearthcast.domain import FUELS, THERMS_PER_KWH
+from hearthcast.features.encoding import FeatureEncoder, as_matrix
+from hearthcast.features.steps import FeatureSteps
 from hearthcast.functions.text import remap
 from hearthcast.models.regressors import Regressor, from_document, to_document
 from hearthcast.session import ship_library
@@ -34,8 +35,8 @@ class Predictor:
 
     def __init__(self, spark: SparkSession, models: Sequence["FittedModel"]):
         ship_library(spark)
-        self._encoder = FeatureEncoder([model.steps for model in models])
-        shared = spark.sparkContext.broadcast((self._encoder, [model.regressor for model in models]))
+        self.encoder = FeatureEncoder([model.steps for model in models])
+        shared = spark.sparkContext.broadcast((self.encoder, [model.regressor for model in models]))
 
         @F.arrow_udf("double")
         def predict(model_no: pa.Array, codes: pa.Array) -> pa.Array:
@@ -49,10 +50,11 @@ class Predictor:
 
         self._predict = predict
 
-    def with_prediction(self, homes: DataFrame, name: str, model_no: str = "0") -> DataFrame:
-        """Add ``name``; it is null where ``model_no`` is."""
-        coded = self._encoder.with_codes(homes, model_no=model_no)
-        return coded.withColumn(name, self._predict(F.expr(model_no), "codes")).drop("codes")
+    def with_predictions(self, homes: DataFrame, model_nos: Mapping[str, str]) -> DataFrame:
+        """Add each named prediction, by the model that its SQL expression picks; null where that is null."""
+        for name, model_no in model_nos.items():
+            homes = self.encoder.with_codes(homes, model_no).withColumnRenamed("codes", name)
+        return homes.withColumns({name: self._predict(F.expr(model_no), name) for name, model_no in model_nos.items()})
 
 
 @dataclass(frozen=True)
@@ -68,7 +70,7 @@ class FittedModel:
             encoder = FeatureEncoder([self.steps])
             vectors = encoder.with_codes(homes).withColumn("features", array_to_vector(encoder.scaled(fill_nulls=True)))
             return self.regressor.transform(vectors).drop("codes", "features")
-        return Predictor(homes.sparkSession, [self]).with_prediction(homes, "predicted_kwh")
+        return Predictor(homes.sparkSession, [self]).with_predictions(homes, {"predicted_kwh": "0"})
 
     def save(self, spark: SparkSession, folder: str) -> None:
         self.steps.save(spark, folder)
@@ -101,21 +103,25 @@ class MeasureModels:
     """The saved models of a training run, by measure code and fuel."""
 
     def __init__(self, spark: SparkSession, models: Mapping[tuple[str, str], FittedModel]):
-        self._codes = {fuel: [code for code, of_fuel in models if of_fuel == fuel] for fuel in FUELS}
-        self._predictors = {fuel: Predictor(spark, [models[code, fuel] for code in self._codes[fuel]]) for fuel in FUELS}
+        self._keys = list(models)
+        self._predictor = Predictor(spark, list(models.values()))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, only_code: str | None = None) -> "MeasureModels":
         index = [(code, fuel) for code, fuel in json.loads(read_text(spark, f"{folder}/{INDEX_FILE}")) if only_code in (None, code)]
         return cls(spark, {key: FittedModel.load(spark, model_folder(folder, *key)) for key in index})
 
+    def with_word_places(self, homes: DataFrame) -> DataFrame:
+        """Look up prepared homes' text inputs before the homes are repeated per measure or period."""
+        return self._predictor.encoder.with_word_places(homes)
+
     def predict(self, homes: DataFrame) -> DataFrame:
         """Add ``electricity_kwh`` and ``other_fuel_therms`` to prepared homes with weather.
 
         Each row's ``measure_code`` chooses its models; a fuel without a model gives null.
         """
-        for fuel, name in ((ELECTRICITY, "electricity_kwh"), (OTHER_FUEL, "other_fuel_therms")):
-            numbers = {code: number for number, code in enumerate(self._codes[fuel])}
-            numbered = homes.withColumn("model_no", remap("measure_code", numbers).cast("int"))
-            homes = self._predictors[fuel].with_prediction(numbered, name, "model_no").drop("model_no")
-        return homes.withColumn("other_fuel_therms", F.col("other_fuel_therms") * THERMS_PER_KWH)
+        for fuel in FUELS:
+            numbers = {code: number for number, (code, of_fuel) in enumerate(self._keys) if of_fuel == fuel}
+            homes = homes.withColumn(f"{fuel}_model", remap("measure_code", numbers).cast("int"))
+        kwh = self._predictor.with_predictions(homes, {f"{fuel}_kwh": f"{fuel}_model" for fuel in FUELS})
+        return kwh.withColumn("other_fuel_therms", F.col("other_fuel_kwh") * THERMS_PER_KWH)

@@ -22,15 +22,16 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from hearthcast.features.steps import FeatureEncoder
-from hearthcast.operators.sizing import partitions_for
+from hearthcast.features.encoding import FeatureEncoder
+from hearthcast.operators.sizing import parallelism, partitions_for
 from hearthcast.session import computed_once, ship_library
 
 ROWS_PER_BLOCK = 16_384
-LEAST_ROWS_PER_TASK, MOST_ROWS_PER_TASK = 2_000, 250_000
+LEAST_ROWS_PER_TASK, MOST_ROWS_PER_TASK = 15_000, 2_000_000
 
 # Sums up to this size skip the second stage of a shuffle and are added up where the job runs.
 DIRECT_SUM_BYTES = 8 * 1024 * 1024
+MOST_SUMS_PER_MERGE = 64
 STEPS_PER_CHECKPOINT = 10
 
 
@@ -80,7 +81,7 @@ class TrainingRows:
     def __init__(self, training: DataFrame, encoder: FeatureEncoder, n_folds: int, seed: int, fold: Column | None = None):
         self.spark, self.encoder, self.n_folds, self.seed = training.sparkSession, encoder, n_folds, seed
         self.sizes = [steps.n_train for steps in encoder.steps]
-        self.partitions = partitions_for(self.spark, sum(self.sizes), LEAST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
+        self.partitions = partitions_for(self.spark, sum(self.sizes), LEAST_ROWS_PER_TASK // n_folds, MOST_ROWS_PER_TASK)
         self._training = training if "model_no" in training.columns else training.withColumn("model_no", F.lit(0))
         self._fold = random_folds(n_folds, seed) if fold is None else fold
 
@@ -117,10 +118,10 @@ class TrainingRows:
             getattr(self, cached).unpersist()
 
 
-def _combine(merge: Callable, pairs: Iterable[tuple[Any, Any]]) -> Iterable[tuple[Any, Any]]:
+def _combine(pairs: Iterable[tuple[Any, Any]]) -> Iterable[tuple[Any, Any]]:
     totals = {}
     for key, value in pairs:
-        totals[key] = merge(totals[key], value) if key in totals else value
+        totals[key] = totals[key] + value if key in totals else value
     return totals.items()
 
 
@@ -129,19 +130,29 @@ def sum_by_key(
     measure: Callable[[Any], Iterable[tuple[Any, Any]]],
     bytes_per_task: int,
     finish: Callable[[Any, Any], Any] = lambda _, total: total,
-    merge: Callable = add,
 ) -> dict:
     """One pass: ``measure`` every item, add the results up by key, and ``finish`` each total.
 
     Unless all tasks together report very little, the totals are shuffled by key and finished on the
-    executors, so only what ``finish`` makes of them is collected.
+    executors, so only what ``finish`` makes of them is collected. Every task reports the same keys, so
+    on a large cluster they are salted and merged in several steps.
     """
     tasks = items.getNumPartitions()
-    partial_sums = items.flatMap(measure).mapPartitions(partial(_combine, merge))
+    partial_sums = items.flatMap(measure).mapPartitions(_combine)
     if tasks * bytes_per_task <= DIRECT_SUM_BYTES:
-        return {key: finish(key, total) for key, total in _combine(merge, partial_sums.collect())}
-    totals = partial_sums.reduceByKey(merge, min(tasks, items.context.defaultParallelism))
-    return totals.map(lambda pair: (pair[0], finish(*pair))).collectAsMap()
+        return {key: finish(key, total) for key, total in _combine(partial_sums.collect())}
+
+    salted = partial_sums.mapPartitionsWithIndex(lambda task, pairs: (((key, task), total) for key, total in pairs))
+    reducers, salts = min(tasks, parallelism(items.context)), tasks
+    while salts > 1:
+        salts = math.ceil(salts / MOST_SUMS_PER_MERGE)
+        salted = salted.map(partial(_fewer_salts, salts)).reduceByKey(add, reducers)
+    return salted.map(lambda pair: (pair[0][0], finish(pair[0][0], pair[1]))).collectAsMap()
+
+
+def _fewer_salts(salts: int, pair: tuple[tuple[Any, int], Any]) -> tuple[tuple[Any, int], Any]:
+    (key, salt), total = pair
+    return (key, salt % salts), total
 
 
 class RowState:

@@ -80,7 +80,7 @@ def sample_matches(matches: Matches, seed: int) -> DataFrame:
     numbered = number_rows(members, ["profile_id"], "bldg_id", "place", largest)
 
     drawing = matches.requests.join(sizes, "profile_id").withColumn("num_samples", F.least("num_samples", "n_matching"))
-    place = shuffled_position(F.col("draw"), F.col("n_matching"), F.xxhash64(F.lit(seed), "request_id"))
+    place = shuffled_position(members.sparkSession, "draw", "n_matching", F.xxhash64(F.lit(seed), "request_id"))
     draws = seed_homes(drawing).withColumnRenamed("bldg_id", "draw").withColumn("place", place)
     return draws.join(numbered, ["profile_id", "place"], "left").select(
         "request_id", (F.col("draw") + 1).cast("int").alias("draw_no"), "n_matching", "bldg_id"

@@ -66,15 +66,14 @@ def utility_rates(prices: DataFrame) -> DataFrame:
 def with_tariffs(homes: DataFrame, rates: DataFrame, how: str = "inner") -> DataFrame:
     """Add ``electricity_per_kwh``, ``fuel_per_therm`` (for the home's heating fuel) and ``has_rates``.
 
-    Homes in states without rates drop out, unless ``how`` is "left". The rates are broadcast: they
-    have one row per two-character code, however many prices or homes there are.
+    Homes in states without rates drop out, unless ``how`` is "left".
     """
     fuel_rate = F.lit(0.0)
     for heating_fuel, column in HEATING_FUEL_RATES.items():
         fuel_rate = F.when(F.col("in_heating_fuel") == heating_fuel, F.col(column)).otherwise(fuel_rate)
     has_rates = F.col("state_code").isNotNull()
     return (
-        homes.join(F.broadcast(rates), F.col("in_state") == F.col("state_code"), how)
+        homes.join(rates, F.col("in_state") == F.col("state_code"), how)
         .withColumns({"fuel_per_therm": F.when(has_rates, fuel_rate), "has_rates": has_rates})
         .drop("state_code", "n_filled", *HEATING_FUEL_RATES.values())
     )

@@ -9,7 +9,7 @@ from hearthcast.domain import LOCATION_FIELD, NEW_RELEASE_FIELDS, OLD_RELEASE, P
 from hearthcast.functions.json_text import object_entries, parse_tagged
 from hearthcast.operators.column_plan import ColumnPlan
 from hearthcast.operators.reshape import text_array
-from hearthcast.operators.sizing import partitions_for
+from hearthcast.operators.sizing import parallelism, partitions_for
 
 OK = "ok"
 DEFAULT_SAMPLES = 100
@@ -122,8 +122,7 @@ def seed_homes(requests: DataFrame, partitions: int | None = None) -> DataFrame:
     Requests are first cut into chunks that are dealt out over the cluster, so one huge request is
     expanded by many tasks, and only the chunks are shuffled, never the homes.
     """
-    spark = requests.sparkSession
-    partitions = partitions or spark.sparkContext.defaultParallelism
+    partitions = partitions or parallelism(requests.sparkSession.sparkContext)
     last_home = F.col("num_samples").cast("bigint") - 1
     first = F.col("first_home")
     return (

@@ -2,6 +2,7 @@
 
 import math
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField
@@ -16,7 +17,7 @@ MAX_SETTINGS_ROWS = 20_000
 MAX_INLINE_VALUES = 128
 
 # The most rows of one group that a single task is asked to sort or hold.
-MAX_GROUP_ROWS = 500_000
+MAX_GROUP_ROWS = 250_000
 
 
 def collect_settings(frame: DataFrame, what: str, max_rows: int = MAX_SETTINGS_ROWS) -> list[Row]:
@@ -55,13 +56,20 @@ def largest_group(frame: DataFrame, keys: list[str]) -> int:
     return frame.groupBy(*keys).count().agg(F.max("count")).collect()[0][0] or 0
 
 
+def parallelism(context: SparkContext) -> int:
+    """The number of tasks that keeps the cluster busy, including executors that dynamic allocation may yet add."""
+    if context.master.startswith("local"):
+        return context.defaultParallelism
+    return max(context.defaultParallelism, int(context.getConf().get("spark.sql.shuffle.partitions", "200")))
+
+
 def partitions_for(spark: SparkSession, rows: int, least_rows: int, most_rows: int) -> int:
     """Enough partitions to use every core, as long as each keeps between the two numbers of rows."""
-    cores = spark.sparkContext.defaultParallelism
+    cores = parallelism(spark.sparkContext)
     return max(1, min(cores, rows // least_rows), math.ceil(rows / most_rows))
 
 
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a small scan out over all cores before costly work on each row; a large scan stays as it is."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
+    cores = parallelism(scan.sparkSession.sparkContext)
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan

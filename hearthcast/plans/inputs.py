@@ -8,6 +8,7 @@ from hearthcast.operators import geography, population, rates, weather
 from hearthcast.operators.column_plan import ColumnPlan
 from hearthcast.operators.requests import validate_requests
 from hearthcast.operators.rules import Rulebook, measure_blocks, rule_traits
+from hearthcast.operators.sizing import as_lookup
 from hearthcast.operators.trait_graph import TraitGraph
 from hearthcast.session import computed_once
 from hearthcast.sources.storage import file_versions, work_folder
@@ -49,7 +50,7 @@ class Inputs(Tables):
 
     @computed_once
     def rates(self) -> DataFrame:
-        return rates.utility_rates(self["fuel_prices"])
+        return as_lookup(rates.utility_rates(self["fuel_prices"]), "rates")
 
     @computed_once
     def current_climate(self) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthcast.domain import DEFAULT_SEED
-from hearthcast.features.steps import FeatureEncoder, fit_steps
+from hearthcast.features.encoding import FeatureEncoder
+from hearthcast.features.steps import fit_steps
 from hearthcast.functions.numbers import at_least_zero
 from hearthcast.functions.scores import mean_squared_log_error, r_squared
 from hearthcast.functions.text import quoted, sql_text

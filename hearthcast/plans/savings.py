@@ -11,6 +11,7 @@ from hearthcast.operators.requests import accepted
 from hearthcast.operators.reshape import stack_releases
 from hearthcast.operators.sizing import largest_group
 from hearthcast.plans.inputs import Inputs
+from hearthcast.session import side_by_side
 
 # An approximate quartile's rank is off by at most one in this many values.
 SKETCH_ACCURACY = 10_000
@@ -21,7 +22,7 @@ def _simulated(inputs: Inputs) -> DataFrame:
 
 
 def _priced(inputs: Inputs) -> DataFrame:
-    return savings.priced_savings(_simulated(inputs), inputs.rates)
+    return savings.priced_savings(*side_by_side(inputs.spark, lambda: _simulated(inputs), lambda: inputs.rates))
 
 
 def _most_homes(inputs: Inputs, place: str) -> int:
@@ -30,8 +31,9 @@ def _most_homes(inputs: Inputs, place: str) -> int:
 
 
 def _county_quartiles(inputs: Inputs) -> DataFrame:
-    dollars = _priced(inputs).dropna(subset=["in_county", "dollars"])
-    return quartile_band(dollars, ["measure_id", "in_county"], "dollars", largest=_most_homes(inputs, "in_county"))
+    priced, largest = side_by_side(inputs.spark, lambda: _priced(inputs), lambda: _most_homes(inputs, "in_county"))
+    dollars = priced.dropna(subset=["in_county", "dollars"])
+    return quartile_band(dollars, ["measure_id", "in_county"], "dollars", largest=largest)
 
 
 def home_tariffs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,4 +88,5 @@ def dollar_savings_quartiles_approx(spark: SparkSession, data_dir: str) -> DataF
 def request_payback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the costs that users enter into payback years, from the dollar savings in their county."""
     inputs = Inputs(spark, data_dir)
-    return savings.county_payback(accepted(inputs.requests), inputs.rules, _county_quartiles(inputs))
+    requests, by_county = side_by_side(spark, lambda: inputs.requests, lambda: _county_quartiles(inputs))
+    return savings.county_payback(accepted(requests), inputs.rules, by_county)

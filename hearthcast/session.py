@@ -5,6 +5,7 @@ import threading
 import zipfile
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial, wraps
 from importlib import resources
 from typing import Any
@@ -13,7 +14,7 @@ from weakref import WeakSet
 from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
-from hearthcast.sources.storage import scratch_folder, write_bytes
+from hearthcast.sources.storage import work_folder, write_bytes
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -22,6 +23,11 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The streams remember every request and hour, which is too much to keep on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Model searches run hundreds of short Python tasks, and over TCP each can stall for 40 ms.
     "spark.python.unix.domain.socket.enabled": "true",
     # Recording a Python call site for every column makes wide queries several times slower to build.
@@ -52,7 +58,7 @@ def ship_library(spark: SparkSession) -> None:
                     pending.extend((f"{name}/{child.name}", child) for child in entry.iterdir())
                 elif name.endswith(".py"):
                     archive.writestr(name, entry.read_bytes())
-        path = f"{scratch_folder(spark, __package__)}.zip"
+        path = f"{work_folder(spark)}/{__package__}-library.zip"
         write_bytes(spark, path, buffer.getvalue())
         spark.sparkContext.addPyFile(path)
         _supplied.add(spark.sparkContext)
@@ -61,7 +67,7 @@ def ship_library(spark: SparkSession) -> None:
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at the same time, so that small jobs don't leave the cluster idle."""
     with ThreadPoolExecutor(max_workers=8) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
 
 

@@ -3,6 +3,9 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from urllib.parse import SplitResult, urlsplit
 from weakref import WeakKeyDictionary
 
@@ -13,6 +16,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _work_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
 _work_folder_lock = threading.Lock()
+_short_lived: ContextVar[str | None] = ContextVar("short_lived_scratch", default=None)
 
 
 def _locate(spark: SparkSession, path: str):
@@ -51,7 +55,21 @@ def work_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path inside the work folder that nothing has used yet."""
-    return f"{work_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{_short_lived.get() or work_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Put the block's scratch folders into one new folder and remove that afterwards, as a long-running stream must."""
+    folder = scratch_folder(spark, "short-lived")
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    outer = _short_lived.set(folder)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        file_system.delete(location, True)
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:

@@ -1,29 +1,57 @@
 """Reading a folder of Parquet deliveries as a stream, and running a stream batch by batch."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthcast.sources.storage import short_lived_scratch
 from hearthcast.sources.tables import SCHEMAS
 
-FILES_PER_BATCH = 1_000
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
-def read_deliveries(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
+@dataclass(frozen=True)
+class StreamOptions:
+    """How a stream runs.
+
+    Without ``follow`` it stops once it has caught up. ``state_partitions`` is fixed by a stream's first
+    run, and is the session's number of shuffle partitions unless it is given.
+    """
+
+    files_per_batch: int = 1_000
+    follow: bool = False
+    state_partitions: int | None = None
+
+
+def read_deliveries(spark: SparkSession, folder: str, table: str, options: StreamOptions) -> DataFrame:
     """The rows of an input table as its files arrive in a folder."""
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", options.files_per_batch).parquet(folder)
 
 
 def run_batches(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], progress_dir: str, mode: str, follow: bool
+    stream: DataFrame, handle: Callable[[DataFrame, int], object], progress_dir: str, mode: str, options: StreamOptions
 ) -> None:
-    """Hand every batch to ``handle``: all that has arrived so far, or for ever if ``follow`` is set.
+    """Hand every batch and its number to ``handle``.
 
     Offsets and state are kept in ``progress_dir``, so a restart takes up where the last run stopped.
     The batch that was under way is then handed over again; ``handle`` must be safe to repeat.
     """
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle).option("checkpointLocation", progress_dir)
-    query = (writer if follow else writer.trigger(availableNow=True)).start()
+    spark = stream.sparkSession
+
+    def handle_and_tidy(batch: DataFrame, number: int) -> None:
+        with short_lived_scratch(spark):
+            handle(batch, number)
+
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handle_and_tidy).option("checkpointLocation", progress_dir)
+
+    # A query copies the session's settings as it starts.
+    usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, options.state_partitions or usual)
+    try:
+        query = (writer if options.follow else writer.trigger(availableNow=True)).start()
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, usual)
     try:
         query.awaitTermination()
     finally:

@@ -12,7 +12,7 @@ from hearthcast.operators.weather import COUNTY_CLIMATE, FUTURE_KEY
 from hearthcast.plans.inputs import Inputs
 from hearthcast.plans.weather import future_climate_table, merge_files
 from hearthcast.sources.stores import KeyedTable
-from hearthcast.streaming.runner import FILES_PER_BATCH, read_deliveries, run_batches
+from hearthcast.streaming.runner import StreamOptions, read_deliveries, run_batches
 
 
 def follow_current_weather(
@@ -20,14 +20,14 @@ def follow_current_weather(
     data_dir: str,
     stream_dir: str,
     output_dir: str,
-    files_per_batch: int = FILES_PER_BATCH,
-    follow: bool = False,
+    options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Update the stored climate of each county whose hourly readings arrive, counting every hour once."""
-    hours = read_deliveries(spark, stream_dir, "weather_hours", files_per_batch)
+    hours = read_deliveries(spark, stream_dir, "weather_hours", options)
     climate = weather.current_climate(hours, as_lookup(Inputs(spark, data_dir).counties, "counties"))
     table = KeyedTable(spark, f"{output_dir}/live_climate", climate.schema, ("state_code", "gisjoin"))
-    run_batches(climate, lambda touched, _: table.replace(touched), f"{output_dir}/progress/current_weather", "update", follow)
+    progress = f"{output_dir}/progress/current_weather"
+    run_batches(climate, lambda touched, _: table.replace(touched), progress, "update", options)
     return table.read()
 
 
@@ -36,14 +36,12 @@ def follow_future_weather(
     data_dir: str,
     stream_dir: str,
     output_dir: str,
-    files_per_batch: int = FILES_PER_BATCH,
-    follow: bool = False,
+    options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
     """Keep the climate of the newest EPW file per county and period, as the files' lines arrive in any order."""
-    lines = read_deliveries(spark, stream_dir, "epw_lines", files_per_batch)
+    lines = read_deliveries(spark, stream_dir, "epw_lines", options)
     file_climates = weather.epw_file_climates(lines, as_lookup(Inputs(spark, data_dir).counties, "counties"))
     table = future_climate_table(file_climates, output_dir)
-    run_batches(
-        file_climates, lambda touched, _: merge_files(table, touched), f"{output_dir}/progress/future_weather", "update", follow
-    )
+    progress = f"{output_dir}/progress/future_weather"
+    run_batches(file_climates, lambda touched, _: merge_files(table, touched), progress, "update", options)
     return table.read().where(weather.has_hours()).select(*FUTURE_KEY, "file_path", *COUNTY_CLIMATE)

@@ -102,7 +102,7 @@ def _rules(rows: dict[str, list[dict]]) -> None:
         "always": json.dumps({"package_apply_logic": [], "options": [{"option": "A|b", "apply_logic": logics[0]}]}),
         "cut off": '{"options": [{"apply_logic": "Tenure|Owner"}',
     }
-    codes = {"odd": "2024_1_5_01", "always": "2024_1_7_02", "cut off": "2024_1_99"}
+    codes = {"odd": "2024_1_5_01", "always": "2024_1_99", "cut off": "2024_1_7_02"}
     for number, (name, text) in enumerate(blocks.items(), start=100):
         block = {"measure_info_file": "rules/odd.yml", "upgrade_name": name}
         rows["upgrade_rules"].append(block | {"block_no": number, "block_json": text})
@@ -157,6 +157,7 @@ def _settings(rows: dict[str, list[dict]]) -> None:
         {"fuel": "natural_gas", "sourcekey": "ab", "series_title": "Short Price of gas", "price": 9.0},
         {"fuel": "natural_gas", "sourcekey": "011", "series_title": "", "price": 11.0},
         {"fuel": "electricity", "state_name": "", "price": 0.5},
+        {"fuel": "electricity", "state_name": "Nowhere", "price": 0.25},
         {"fuel": "propane", "sourcekey": "12345", "series_title": 'a "title",\nin two lines', "price": 2.0},
         {"fuel": "wood", "sourcekey": "K_WOOD_SXX_GAL", "price": 1.0},
     ]
