@@ -92,10 +92,11 @@ def _add_options(parser: argparse.ArgumentParser, target: Callable) -> None:
 
 
 def _arguments(target: Callable, parsed: argparse.Namespace) -> dict[str, object]:
-    return {
-        p.name: p.annotation(**_arguments(p.annotation, parsed)) if is_dataclass(p.annotation) else getattr(parsed, p.name)
-        for p in _parameters(target)
-    }
+    def value(parameter: inspect.Parameter) -> object:
+        kind = parameter.annotation
+        return kind(**_arguments(kind, parsed)) if is_dataclass(kind) else getattr(parsed, parameter.name)
+
+    return {parameter.name: value(parameter) for parameter in _parameters(target)}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -105,7 +106,7 @@ def build_parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         _add_options(command, job)
-        command.add_argument("--result", help="write the job's rows to this new Parquet folder instead of showing the first")
+        command.add_argument("--result", help="write the job's rows to this new Parquet folder instead of showing some")
         command.set_defaults(job=job)
     return parser
 

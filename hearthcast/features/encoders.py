@@ -9,11 +9,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthcast.frames import array_of, cells, name_positions, text_array
 from hearthcast.functions.text import quoted, remap_sql
 from hearthcast.operators.column_plan import ColumnPlan
 from hearthcast.operators.homes import is_training
 from hearthcast.operators.ranking import number_rows
-from hearthcast.operators.reshape import array_of, cells, name_positions, text_array
 from hearthcast.operators.sizing import as_lookup
 from hearthcast.session import side_by_side
 from hearthcast.sources.storage import materialize
@@ -93,7 +93,11 @@ def _encoded_by(encoder: str, encodings: list[Encoding]) -> Column:
 def column_facts(counted: DataFrame, encodings: list[Encoding]) -> DataFrame:
     """Per model and column: ``n_values``, the ``width`` of its binary codes, and the code of ``unseen`` values."""
     prior = F.sum("label_sum") / F.sum("n")
-    unseen = F.when(_encoded_by(TARGET, encodings), prior).when(_encoded_by(BINARY, encodings), 0).otherwise(UNMAPPED_ORDINAL)
+    unseen = (
+        F.when(_encoded_by(TARGET, encodings), prior)
+        .when(_encoded_by(BINARY, encodings), 0)
+        .otherwise(UNMAPPED_ORDINAL)
+    )
     return counted.groupBy("model", "position").agg(
         F.count("*").alias("n_values"), F.length(F.bin(F.count("*"))).alias("width"), unseen.alias("unseen")
     )
@@ -115,7 +119,8 @@ def learn_codes(counted: DataFrame, encodings: list[Encoding], most_values: int
     for position, encoding in enumerate(encodings):
         if encoding.encoder == ORDINAL:
             by_encoder = by_encoder.when(F.expr(f"position = {position}"), F.expr(_ordinal_sql(encoding, "value_text")))
-    return counted.join(column_facts(counted, encodings), ["model", "position"]).withColumn("code", by_encoder.otherwise(code))
+    with_facts = counted.join(column_facts(counted, encodings), ["model", "position"])
+    return with_facts.withColumn("code", by_encoder.otherwise(code))
 
 
 def training_tally(homes: DataFrame, encodings: list[Encoding]) -> DataFrame:
@@ -145,7 +150,8 @@ def learned_codes(homes: DataFrame, encodings: list[Encoding]) -> DataFrame:
 def training_ranges(homes: DataFrame, encodings: list[Encoding]) -> DataFrame:
     """Every encoded feature's least and greatest value in training. A binary column is a feature per digit."""
     is_binary = _encoded_by(BINARY, encodings)
-    digits = F.transform(F.sequence(F.col("width") - 1, F.lit(0)), lambda bit: F.getbit(F.col("code").cast("bigint"), bit))
+    bits = F.sequence(F.col("width") - 1, F.lit(0))
+    digits = F.transform(bits, lambda bit: F.getbit(F.col("code").cast("bigint"), bit))
     values = F.when(is_binary, digits.cast("array<double>")).otherwise(F.array("code"))
     column = text_array(encoding.column for encoding in encodings)[F.col("position")]
     encoder = text_array(encoding.encoder for encoding in encodings)[F.col("position")]

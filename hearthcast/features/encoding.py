@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthcast.features.steps import NUMBER, Feature, FeatureSteps, source_of
+from hearthcast.frames import array_of, union_all
 from hearthcast.functions.text import quoted, sql_text
-from hearthcast.operators.reshape import array_of, union_all
 
 PLACES = "word_places"
 
@@ -52,9 +52,13 @@ class FeatureEncoder:
 
         ``with_codes`` does this when needed. Call it earlier if the homes are about to be repeated.
         """
-        lists = array_of((f"array({', '.join(map(sql_text, words))})" for words in self._words.values()), "array<string>")
-        texts = array_of((f"string({_input(homes, column)})" for column in self._words), "string")
-        places = F.zip_with(lists, texts, lambda words, text: F.coalesce(F.array_position(words, text) + 1.0, F.lit(0.0)))
+        lists = (f"array({', '.join(map(sql_text, words))})" for words in self._words.values())
+        texts = (f"string({_input(homes, column)})" for column in self._words)
+        places = F.zip_with(
+            array_of(lists, "array<string>"),
+            array_of(texts, "string"),
+            lambda words, text: F.coalesce(F.array_position(words, text) + 1.0, F.lit(0.0)),
+        )
         return homes.withColumn(PLACES, places)
 
     def with_codes(self, homes: DataFrame, model_no: str = "0") -> DataFrame:
@@ -72,14 +76,15 @@ class FeatureEncoder:
 
     def _stored_codes(self, spark: SparkSession, source: str) -> DataFrame:
         return union_all(
-            fitted.book(spark).where(F.col("source") == source).select(F.lit(number).alias("number"), "value_text", "code")
+            fitted.book(spark).where(F.col("source") == source).selectExpr(f"{number} AS number", "value_text", "code")
             for number, fitted in enumerate(self.steps)
             if source in fitted.code_lists and fitted.code_lists[source].stored
         )
 
     def _codes_by_place(self, model_no: int, feature: Feature) -> list[float]:
         listed = self.steps[model_no].code_lists[feature.source]
-        return [listed.null, listed.unseen, *(listed.codes.get(word, listed.unseen) for word in self._words[feature.column])]
+        of_words = (listed.codes.get(word, listed.unseen) for word in self._words[feature.column])
+        return [listed.null, listed.unseen, *of_words]
 
     def scaled(self, fill_nulls: bool, model_no: int = 0) -> Column:
         """A model's features as an array, from ``codes``. With ``fill_nulls``, null counts as the training mean."""
@@ -111,7 +116,8 @@ class FeatureEncoder:
         for row, feature in zip(by_feature, features):
             value = entries[self._position[feature.source]] if feature.source in self._position else None
             if feature.encoder != NUMBER:
-                listed = np.take(self._codes_by_place(model_no, feature), entries[self._position[feature.column]].astype(np.intp))
+                places = entries[self._position[feature.column]].astype(np.intp)
+                listed = np.take(self._codes_by_place(model_no, feature), places)
                 value = listed if value is None else np.where(np.isnan(value), listed, value)
             if feature.bit is not None:
                 value = value.astype(np.int64) >> feature.bit & 1

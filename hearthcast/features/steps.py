@@ -15,11 +15,11 @@ from hearthcast.features.encoders import (
     learn_codes,
     tally,
 )
+from hearthcast.frames import input_columns, number_columns, text_array
 from hearthcast.functions.climate import WEATHER_FEATURES
 from hearthcast.functions.text import quoted
 from hearthcast.operators.column_plan import ColumnPlan
 from hearthcast.operators.homes import is_training
-from hearthcast.operators.reshape import input_columns, number_columns, text_array
 from hearthcast.operators.sizing import MAX_INLINE_VALUES, collect_settings, largest_group
 from hearthcast.session import side_by_side
 from hearthcast.sources.storage import read_text, scratch_folder, write_table, write_text
@@ -96,7 +96,8 @@ class FeatureSteps:
     def save(self, spark: SparkSession, folder: str) -> None:
         if self.book_path:
             write_table(self.book(spark), f"{folder}/{BOOK_FOLDER}")
-        write_text(spark, f"{folder}/{STEPS_FILE}", json.dumps(asdict(self) | {"book_path": self.book_path and BOOK_FOLDER}))
+        saved = asdict(self) | {"book_path": self.book_path and BOOK_FOLDER}
+        write_text(spark, f"{folder}/{STEPS_FILE}", json.dumps(saved))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FeatureSteps":
@@ -117,7 +118,8 @@ def fit_steps(homes: DataFrame, plan: ColumnPlan) -> FeatureSteps:
 
 def fit_scaling(homes: DataFrame) -> FeatureSteps:
     """``fit_steps`` for the numeric inputs alone."""
-    return _fit_numbers(homes.where(is_training()).withColumn("model", F.lit(ONLY_MODEL))).get(ONLY_MODEL, _untrained(homes))
+    training = homes.where(is_training()).withColumn("model", F.lit(ONLY_MODEL))
+    return _fit_numbers(training).get(ONLY_MODEL, _untrained(homes))
 
 
 def fit_steps_per_model(homes: DataFrame, plan: ColumnPlan) -> dict[str, FeatureSteps]:
@@ -164,7 +166,8 @@ def _fit_encoders(training: DataFrame, encodings: list[Encoding]) -> tuple[dict[
     most_values = largest_group(counted, ["model", "position"])
     book = learn_codes(counted, encodings, most_values)
     is_short = F.col("n_values") <= MAX_INLINE_VALUES
-    bit_means = ", ".join(f"sum(n * getbit(try_cast(code AS bigint), {bit})) / sum(n)" for bit in range(most_values.bit_length()))
+    bits = range(most_values.bit_length())
+    bit_means = ", ".join(f"sum(n * getbit(try_cast(code AS bigint), {bit})) / sum(n)" for bit in bits)
     summaries = book.groupBy("model", "position", "n_values", "width", "unseen").agg(
         F.collect_list(F.when(is_short | F.col("value_text").isNull(), F.struct("value_text", "code"))).alias("codes"),
         F.min("code").alias("low"),

@@ -50,7 +50,8 @@ def whole_number(text: Column) -> Column:
 
 def remap_sql(text: str, mapping: Mapping[str, str | int]) -> str:
     """SQL that looks an expression up in a short mapping; null where it has no entry."""
-    pairs = (f"{sql_text(key)}, {sql_text(value) if isinstance(value, str) else value}" for key, value in mapping.items())
+    literals = (sql_text(value) if isinstance(value, str) else str(value) for value in mapping.values())
+    pairs = (f"{sql_text(key)}, {literal}" for key, literal in zip(mapping, literals))
     return f"map({', '.join(pairs)})[{text}]" if mapping else "NULL"
 
 

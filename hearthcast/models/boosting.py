@@ -46,7 +46,10 @@ def fit_boosted_trees(rows: TrainingRows, trials: Sequence[Trial]) -> dict[int,
                 if tree_no < trials[number].settings["n_trees"]
             }
             grown = grow_trees(state.current, bins, saplings, partial(_samples, trials, grids, tree_no))
-            trees = {n: replace(tree, value=tree.value * trials[n].settings["learning_rate"]) for n, tree in grown.items()}
+            trees = {
+                number: replace(tree, value=tree.value * trials[number].settings["learning_rate"])
+                for number, tree in grown.items()
+            }
             state.advance(partial(_subtract, trees))
             for number, tree in trees.items():
                 forests[number].append(bins[trials[number].group].on_values(tree))

@@ -51,7 +51,9 @@ FAMILIES = {
         _linear("elastic_net", linear.elastic_net, alpha=_STRENGTHS, l1_ratio=_steps(1, 99, 100)),
         _linear("boosted_linear", linear.boosted, n_rounds=[100], l1_penalty=_PENALTIES, l2_penalty=_PENALTIES),
         Family("boosted_trees", {"max_depth": range(4, 9), **_BOOSTING}, 50, fit_boosted_trees),
-        Family(MEASURE_TREES, {"max_depth": range(3, 13), **_BOOSTING}, 200, fit_boosted_trees, candidates_per_series=4),
+        Family(
+            MEASURE_TREES, {"max_depth": range(3, 13), **_BOOSTING}, 200, fit_boosted_trees, candidates_per_series=4
+        ),
         Family("random_forest", _FOREST, 50, fit_forests, forest_errors, candidates_per_series=2),
         Family("adaboost_trees", _ADABOOST, 50, fit_adaboost_trees, candidates_per_series=25),
         Family("adaboost_linear", _ADABOOST, 50, fit_adaboost_linear, candidates_per_series=25),
@@ -77,7 +79,9 @@ QUICK_SPACES = {
 }
 
 
-def sized_family(name: str, size: str = PRODUCTION, candidates: int | None = None, n_trees: int | None = None) -> Family:
+def sized_family(
+    name: str, size: str = PRODUCTION, candidates: int | None = None, n_trees: int | None = None
+) -> Family:
     """A family with its production or quick search, optionally with other numbers of candidates and trees."""
     if size not in (PRODUCTION, QUICK):
         raise ValueError(f"the search size must be {PRODUCTION!r} or {QUICK!r}, not {size!r}")

@@ -45,7 +45,10 @@ def fit_forests(rows: TrainingRows, trials: Sequence[Trial]) -> dict[int, Random
     return for_each(rows.spark, (number for number, trial in enumerate(trials) if folds - {trial.held_out}), fit)
 
 
-def forest_errors(rows: TrainingRows, trials: Sequence[Trial], models: Mapping[int, RandomForestRegressionModel]) -> TrialErrors:
+def forest_errors(
+    rows: TrainingRows, trials: Sequence[Trial], models: Mapping[int, RandomForestRegressionModel]
+) -> TrialErrors:
+    """Score each cross-validation forest on its own rows and on its held-out fold."""
     vectors, miss = _vectors(rows), F.col("label_kwh") - F.col("predicted_kwh")
     sums = (F.count("*"), F.sum(miss * miss), F.avg("label_kwh"), F.var_pop("label_kwh") * F.count("*"))
 

@@ -137,7 +137,9 @@ def elastic_net(moments: Moments, settings: Sequence[Mapping]) -> np.ndarray:
 
 def boosted(moments: Moments, settings: Sequence[Mapping]) -> np.ndarray:
     """Boost ``n_rounds`` times: each weight in turn moves part of the way to its best penalised value."""
-    l1, l2, n_rounds = (np.array([each[name] for each in settings]) for name in ("l1_penalty", "l2_penalty", "n_rounds"))
+    l1 = np.array([each["l1_penalty"] for each in settings])
+    l2 = np.array([each["l2_penalty"] for each in settings])
+    n_rounds = np.array([each["n_rounds"] for each in settings])
     weights = np.zeros((len(moments.xy), len(settings)))
     for sweep in range(n_rounds.max()):
         pace = BOOSTING_STEP * (sweep < n_rounds)

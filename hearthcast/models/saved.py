@@ -25,6 +25,7 @@ FOREST_FOLDER = "forest"
 INDEX_FILE = "models.json"
 SCORES_FILE = "scores.csv"
 SEARCH_FILE = "search_results.csv"
+PREDICTIONS = ("electricity_kwh", "other_fuel_therms")
 
 
 class Predictor:
@@ -108,8 +109,9 @@ class MeasureModels:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, only_code: str | None = None) -> "MeasureModels":
-        index = [(code, fuel) for code, fuel in json.loads(read_text(spark, f"{folder}/{INDEX_FILE}")) if only_code in (None, code)]
-        return cls(spark, {key: FittedModel.load(spark, model_folder(folder, *key)) for key in index})
+        index = json.loads(read_text(spark, f"{folder}/{INDEX_FILE}"))
+        keys = [(code, fuel) for code, fuel in index if only_code in (None, code)]
+        return cls(spark, {key: FittedModel.load(spark, model_folder(folder, *key)) for key in keys})
 
     def with_word_places(self, homes: DataFrame) -> DataFrame:
         """Look up prepared homes' text inputs before the homes are repeated per measure or period."""

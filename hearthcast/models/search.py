@@ -29,8 +29,10 @@ class Errors:
 
     @classmethod
     def of(cls, labels: np.ndarray, predictions: np.ndarray) -> "Errors":
+        # Measured from the first label, equal labels have a deviation of exactly 0.
         mean = labels[0] + (labels - labels[0]).mean()
-        return cls(len(labels), float(((labels - predictions) ** 2).sum()), float(mean), float(((labels - mean) ** 2).sum()))
+        error, deviation = labels - predictions, labels - mean
+        return cls(len(labels), float(error @ error), float(mean), float(deviation @ deviation))
 
     def __add__(self, other: "Errors") -> "Errors":
         n, gap = self.n + other.n, other.mean_label - self.mean_label
@@ -114,7 +116,8 @@ def search(rows: TrainingRows, family: Family) -> list[SearchResult]:
         for group in groups:
             for candidate in series:
                 folds = [number_of[group, candidate, fold] for fold in range(rows.n_folds)]
-                tables[group].append({"candidate_no": candidate, **candidates[candidate], **_fold_scores(errors, folds)})
+                scores = _fold_scores(errors, folds)
+                tables[group].append({"candidate_no": candidate, **candidates[candidate], **scores})
                 if alongside and models:
                     refits[group, candidate] = models[number_of[group, candidate, None]]
 
@@ -122,7 +125,9 @@ def search(rows: TrainingRows, family: Family) -> list[SearchResult]:
     if any(rows.sizes) and not alongside:
         models = family.fit(rows, [Trial(group, candidates[best]) for group, best in winners])
         refits = {winner: models[number] for number, winner in enumerate(winners)}
-    return [SearchResult(candidates[best], refits.get((group, best), UNTRAINED), tables[group]) for group, best in winners]
+    return [
+        SearchResult(candidates[best], refits.get((group, best), UNTRAINED), tables[group]) for group, best in winners
+    ]
 
 
 def _fold_scores(errors: TrialErrors, folds: Sequence[int]) -> dict[str, float | None]:
@@ -143,7 +148,7 @@ def _fold_scores(errors: TrialErrors, folds: Sequence[int]) -> dict[str, float |
 
 def _rank(table: list[dict[str, Any]]) -> int:
     """Add ``rank_no`` to the records, and return the best one's ``candidate_no``."""
-    ranked = sorted(table, key=lambda record: math.inf if record["mean_test_rmse"] is None else record["mean_test_rmse"])
+    ranked = sorted(table, key=lambda record: (record["mean_test_rmse"] is None, record["mean_test_rmse"] or 0.0))
     for rank_no, record in enumerate(ranked, start=1):
         record["rank_no"] = rank_no
     return ranked[0]["candidate_no"]

@@ -10,23 +10,24 @@ state from pass to pass.
 """
 
 import math
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate, batched, groupby
-from operator import add, itemgetter
+from itertools import accumulate
+from operator import add
 from typing import Any
 
 import numpy as np
+import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthcast.features.encoding import FeatureEncoder
+from hearthcast.features.encoding import FeatureEncoder, as_matrix
 from hearthcast.operators.sizing import parallelism, partitions_for
 from hearthcast.session import computed_once, ship_library
 
-ROWS_PER_BLOCK = 16_384
 LEAST_ROWS_PER_TASK, MOST_ROWS_PER_TASK = 15_000, 2_000_000
 
 # Sums up to this size skip the second stage of a shuffle and are added up where the job runs.
@@ -67,21 +68,27 @@ def random_folds(n_folds: int, seed: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), F.lit("fold"), "bldg_id"), F.lit(n_folds))
 
 
-def _to_blocks(encoder: FeatureEncoder, rows: Iterable[Row]) -> Iterator[Block]:
-    for group, members in groupby(rows, itemgetter(0)):
-        for batch in batched(members, ROWS_PER_BLOCK):
-            _, codes, labels, folds, keys = zip(*batch)
-            x = encoder.matrix(np.array(codes, dtype=float), group)
-            yield Block(group, x, np.array(labels), np.array(folds, np.int8), np.array(keys).view(np.uint64))
+def _pack_blocks(encoder: FeatureEncoder, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn batches of ``TrainingRows.frame`` into pickled blocks, so that no row is handled on its own."""
+    for batch in batches:
+        for group in batch["model_no"].unique().to_pylist():
+            own = batch.filter(batch["model_no"].to_numpy() == group)
+            labels, folds, keys = (own[name].to_numpy() for name in ("label_kwh", "fold", "key"))
+            x = encoder.matrix(as_matrix(own["codes"]), group)
+            block = Block(group, x, labels, folds.astype(np.int8), keys.view(np.uint64))
+            yield pa.RecordBatch.from_pydict({"block": [pickle.dumps(block)]})
 
 
 class TrainingRows:
     """Labelled training homes for one or more models (groups), numbered by the column ``model_no``."""
 
-    def __init__(self, training: DataFrame, encoder: FeatureEncoder, n_folds: int, seed: int, fold: Column | None = None):
+    def __init__(
+        self, training: DataFrame, encoder: FeatureEncoder, n_folds: int, seed: int, fold: Column | None = None
+    ):
         self.spark, self.encoder, self.n_folds, self.seed = training.sparkSession, encoder, n_folds, seed
         self.sizes = [steps.n_train for steps in encoder.steps]
-        self.partitions = partitions_for(self.spark, sum(self.sizes), LEAST_ROWS_PER_TASK // n_folds, MOST_ROWS_PER_TASK)
+        least_rows = LEAST_ROWS_PER_TASK // n_folds
+        self.partitions = partitions_for(self.spark, sum(self.sizes), least_rows, MOST_ROWS_PER_TASK)
         self._training = training if "model_no" in training.columns else training.withColumn("model_no", F.lit(0))
         self._fold = random_folds(n_folds, seed) if fold is None else fold
 
@@ -103,7 +110,8 @@ class TrainingRows:
     @computed_once
     def blocks(self) -> RDD:
         ship_library(self.spark)
-        return self.frame.rdd.mapPartitions(partial(_to_blocks, self.encoder)).persist(StorageLevel.MEMORY_AND_DISK)
+        packed = self.frame.mapInArrow(partial(_pack_blocks, self.encoder), "block binary")
+        return packed.rdd.map(lambda row: pickle.loads(row.block)).persist(StorageLevel.MEMORY_AND_DISK)
 
     @computed_once
     def scaled(self) -> DataFrame:

@@ -36,8 +36,9 @@ class Bins:
 
     def on_values(self, tree: Tree) -> Tree:
         """A tree grown on bin numbers, as a tree on feature values."""
-        splits = tree.threshold < NO_SPLIT
-        return replace(tree, threshold=np.where(splits, self.upper[np.where(splits, tree.threshold, 0).astype(int)], NO_SPLIT))
+        splits, threshold = tree.threshold < NO_SPLIT, tree.threshold.copy()
+        threshold[splits] = self.upper[threshold[splits].astype(int)]
+        return replace(tree, threshold=threshold)
 
 
 def find_bins(rows: TrainingRows) -> dict[int, Bins]:
@@ -141,7 +142,9 @@ class Sapling:
             self.tree.depth + bool(len(slots)),
         )
         tree.value[list(self.open_nodes)] = node_mean
-        tree.feature[parents], tree.threshold[parents], tree.left[parents] = feature_of[best], usable[best], children[::2]
+        tree.feature[parents] = feature_of[best]
+        tree.threshold[parents] = usable[best]
+        tree.left[parents] = children[::2]
         can_split = (of_children(left[0], right[0]) >= 2 * self.min_leaf_weight) & (tree.depth < self.max_depth)
         return replace(self, tree=tree, open_nodes=tuple(children[can_split].tolist()))
 

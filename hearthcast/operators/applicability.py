@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthcast.operators.reshape import array_of, from_records, union_all
+from hearthcast.frames import array_of, from_records, union_all
 from hearthcast.operators.rules import Measure, Rulebook, truth
 
 # For a measure and its homes' columns: rows of SQL aggregates, one for each column of the report.
@@ -63,13 +63,15 @@ def option_hits(homes: Mapping[str, DataFrame], rules: Rulebook) -> DataFrame:
         of_measures = (pattern(m, set(stock.columns)) for m in rules.of_release(release) if m.options)
         return stock.select(F.inline(array_of(of_measures, "struct<measure_id bigint, outcomes string>")))
 
-    counted = union_all(patterns(release, stock) for release, stock in homes.items()).groupBy("measure_id", "outcomes").count()
+    judged = union_all(patterns(release, stock) for release, stock in homes.items())
+    counted = judged.groupBy("measure_id", "outcomes").count()
     records = (
         {"measure_id": measure.id, "option_no": option.number, "option_text": option.text, "place": place}
         for measure in rules.measures
         for place, option in enumerate(measure.options, start=1)
     )
-    options = from_records(counted.sparkSession, records, "measure_id bigint, option_no int, option_text string, place int")
+    schema = "measure_id bigint, option_no int, option_text string, place int"
+    options = from_records(counted.sparkSession, records, schema)
     outcome = F.substr("outcomes", "place", F.lit(1))
     conditions = {
         "n_true": outcome == "t",
@@ -89,6 +91,7 @@ def reading_gap(homes: Mapping[str, DataFrame], rules: Rulebook) -> DataFrame:
 
     def counters(measure: Measure, columns: set[str]) -> Iterable[Sequence[str]]:
         strictly = measure.applies(columns, whole_lists=True)
-        yield _counts("true", measure.applies(columns), strictly, f"{strictly} AND {truth(measure.package_logic, columns)}")
+        as_package = f"{strictly} AND {truth(measure.package_logic, columns)}"
+        yield _counts("true", measure.applies(columns), strictly, as_package)
 
     return _count_by_measure(homes, rules, "n_homes bigint, n_first bigint, n_all bigint, n_package bigint", counters)

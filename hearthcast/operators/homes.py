@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthcast.domain import BASELINE_NAME, OLD_RELEASE
+from hearthcast.frames import input_columns
 from hearthcast.functions.numbers import at_least_zero, per_fuel
 from hearthcast.functions.randomness import uniform
 from hearthcast.functions.text import before, quoted, remap, whole_number
 from hearthcast.operators.column_plan import ColumnPlan
-from hearthcast.operators.reshape import input_columns
 
 HOME_KEY = ("bldg_id", "measure_code")
 TRAIN, TEST, HOT = "train", "test", "hot"
@@ -121,4 +121,5 @@ def with_label(homes: DataFrame, result: str, clipped: bool) -> DataFrame:
 def hold_out_counties(labelled: DataFrame, hot_counties: DataFrame) -> DataFrame:
     """Move the homes of a top-k list of counties (``in_county``) into the subset "hot"."""
     hot = F.broadcast(hot_counties.select("in_county", F.lit(HOT).alias("held_out")))
-    return labelled.join(hot, "in_county", "left").withColumn("subset", F.coalesce("held_out", "subset")).drop("held_out")
+    marked = labelled.join(hot, "in_county", "left")
+    return marked.withColumn("subset", F.coalesce("held_out", "subset")).drop("held_out")

@@ -65,7 +65,8 @@ def mean_use(matches: Matches) -> DataFrame:
         F.avg("out_electricity_kwh").alias("mean_electricity_kwh"),
         F.avg("out_site_energy_kwh").alias("mean_site_energy_kwh"),
     )
-    return matches.requests.join(summary, "profile_id", "left").fillna({"n_matching": 0}).drop("profile_id", "num_samples")
+    by_request = matches.requests.join(summary, "profile_id", "left")
+    return by_request.fillna({"n_matching": 0}).drop("profile_id", "num_samples")
 
 
 def sample_matches(matches: Matches, seed: int) -> DataFrame:

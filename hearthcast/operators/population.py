@@ -20,15 +20,15 @@ from hearthcast.domain import (
     column_of,
     field_of,
 )
+from hearthcast.frames import from_records, input_columns, text_array, union_all
 from hearthcast.functions.randomness import uniform_sql
 from hearthcast.functions.text import before, quoted, sql_text
 from hearthcast.operators.column_plan import is_kept
 from hearthcast.operators.draws import parent_values, pick_options, slot_count, slotted
 from hearthcast.operators.requests import known_facts, seed_homes
-from hearthcast.operators.reshape import from_records, input_columns, text_array, union_all
 from hearthcast.operators.sizing import MAX_BROADCAST_BYTES, collect_settings, store_and_measure
 from hearthcast.operators.trait_graph import Trait, TraitGraph, read_traits
-from hearthcast.operators.traits import FILE_KEY, LINE_KEY, trait_odds
+from hearthcast.operators.traits import FILE_KEY, trait_odds
 from hearthcast.session import for_each, ship_library, side_by_side
 from hearthcast.sources.storage import materialize
 
@@ -116,7 +116,8 @@ class StoredOdds:
         self.tables = None
         if size <= max_broadcast_bytes:
             odds = self.frame.toArrow()
-            files = odds.append_column("row", pa.array(np.arange(len(odds)))).group_by(FILE_KEY).aggregate([("row", "list")])
+            numbered = odds.append_column("row", pa.array(np.arange(len(odds))))
+            files = numbered.group_by(FILE_KEY).aggregate([("row", "list")])
             tables = {
                 (release.as_py(), file_name.as_py()): OddsTable.of(odds.take(rows.values))
                 for release, file_name, rows in zip(files["release_code"], files["file_name"], files["row_list"])
@@ -172,7 +173,8 @@ class PopulationSampler:
             f"xxhash64({sql_text(release)}, request_id, bldg_id) AS home_key",
             *(f"facts[{sql_text(field)}] AS {_column(field)}" for field in fields),
         )
-        drawn = self._draw_by_joins(homes, release) if self._odds.tables is None else self._draw_in_one_pass(homes, release)
+        draw = self._draw_by_joins if self._odds.tables is None else self._draw_in_one_pass
+        drawn = draw(homes, release)
 
         def needed(trait: Trait) -> str:
             return f"array_contains(also_needed, {sql_text(trait.name)})" if trait in optional else "true"
@@ -214,8 +216,13 @@ class PopulationSampler:
     def _draw_by_joins(self, homes: DataFrame, release: str) -> DataFrame:
         slots = slotted(self._odds.frame.where(F.col("release_code") == release))
         for number, trait in enumerate(self._orders[release], start=1):
-            line = (F.lit(release), F.lit(trait.file_name), parent_values(trait))
-            wanted = {**dict(zip(LINE_KEY, line)), "n_slots": F.lit(slot_count(trait)), "chance": F.expr(self._chance(trait))}
+            wanted = {
+                "release_code": F.lit(release),
+                "file_name": F.lit(trait.file_name),
+                "parent_values": parent_values(trait),
+                "n_slots": F.lit(slot_count(trait)),
+                "chance": F.expr(self._chance(trait)),
+            }
             homes = (
                 pick_options(homes.withColumns(wanted), slots.where(F.col("file_name") == trait.file_name), "left")
                 .withColumn(column_of(trait.field), F.coalesce(_column(trait.field), "option_text"))

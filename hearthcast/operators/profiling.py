@@ -9,11 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthcast.domain import COUNTY_FIELD, NEW_RELEASE, OLD_RELEASE, STATE_FIELD, field_of
-from hearthcast.functions.text import joined_sorted, pipe_list, quoted, remap_sql
-from hearthcast.operators.column_plan import is_kept
-from hearthcast.operators.quartiles import QUARTILES, quartiles
-from hearthcast.operators.ranking import number_rows
-from hearthcast.operators.reshape import (
+from hearthcast.frames import (
     cells,
     from_records,
     input_columns,
@@ -24,6 +20,10 @@ from hearthcast.operators.reshape import (
     union_all,
     value_counts,
 )
+from hearthcast.functions.text import joined_sorted, pipe_list, quoted, remap_sql
+from hearthcast.operators.column_plan import is_kept
+from hearthcast.operators.quartiles import QUARTILES, quartiles
+from hearthcast.operators.ranking import number_rows
 from hearthcast.operators.sizing import MAX_INLINE_VALUES, collect_settings, largest_group
 
 NUMBER_TYPE, TEXT_TYPE = "int", "category"
@@ -41,7 +41,10 @@ def _most_frequent() -> Column:
 
 def _column_types(homes: DataFrame) -> DataFrame:
     numbers = number_columns(homes)
-    types = ({"column_name": name, "column_type": NUMBER_TYPE if name in numbers else TEXT_TYPE} for name in input_columns(homes))
+    types = (
+        {"column_name": name, "column_type": NUMBER_TYPE if name in numbers else TEXT_TYPE}
+        for name in input_columns(homes)
+    )
     return from_records(homes.sparkSession, types, "column_name string, column_type string")
 
 
@@ -73,9 +76,8 @@ def typical_home(prepared: DataFrame) -> DataFrame:
     return (
         _column_types(prepared)
         .join(summary, "column_name", "left")
-        .withColumns(
-            {"mode_value": F.when(~is_number, F.col("mode_value")), "mean_value": F.when(is_number, F.col("mean_value"))}
-        )
+        .withColumn("mode_value", F.when(~is_number, F.col("mode_value")))
+        .withColumn("mean_value", F.when(is_number, F.col("mean_value")))
     )
 
 

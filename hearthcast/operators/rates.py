@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthcast.frames import text_array
 from hearthcast.functions.text import before
-from hearthcast.operators.reshape import text_array
 
 # Each fuel's rate column, and the kWh or therms in the unit that the fuel is priced by
 # (a kWh, a thousand cubic feet of gas, a gallon of oil or propane).

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthcast.domain import LOCATION_FIELD, NEW_RELEASE_FIELDS, OLD_RELEASE, PERIODS
+from hearthcast.frames import text_array
 from hearthcast.functions.json_text import object_entries, parse_tagged
 from hearthcast.operators.column_plan import ColumnPlan
-from hearthcast.operators.reshape import text_array
 from hearthcast.operators.sizing import parallelism, partitions_for
 
 OK = "ok"

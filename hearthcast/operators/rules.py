@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from hearthcast.domain import BASELINE_NAME, column_of
+from hearthcast.frames import array_of
 from hearthcast.functions.json_text import is_one_object, parse_tagged, string_values
 from hearthcast.functions.text import before, field_name, field_of_trait, joined_sorted, quoted, sql_text
-from hearthcast.operators.reshape import array_of
 from hearthcast.operators.sizing import collect_settings
 
 Statement = str | list | dict | None
@@ -84,7 +84,8 @@ def rule_traits(blocks: DataFrame) -> DataFrame:
             F.count("*").cast("int").alias("n_leaves"),
             joined_sorted(F.substr("leaf", F.instr("leaf", "|") + 1)).alias("value_list"),
         )
-        .select("measure_id", "trait", "release_code", field_name(F.col("trait")).alias("field"), "n_leaves", "value_list")
+        .withColumn("field", field_name(F.col("trait")))
+        .select("measure_id", "trait", "release_code", "field", "n_leaves", "value_list")
     )
 
 
@@ -151,10 +152,15 @@ class Measure:
 
     @classmethod
     def from_block(cls, row: Row) -> "Measure":
-        options = (Option(o.option_no, o.option_text, json.loads(o.logic)) for o in row.options if o.logic is not None)
-        package_logic = json.loads(row.package_logic or "[]")
+        with_logic = (option for option in row.options if option.logic is not None)
         return cls(
-            row.measure_id, row.release_code, row.measure_code, row.measure_name, row.description, (*options,), package_logic
+            id=row.measure_id,
+            release=row.release_code,
+            code=row.measure_code,
+            name=row.measure_name,
+            description=row.description,
+            options=tuple(Option(o.option_no, o.option_text, json.loads(o.logic)) for o in with_logic),
+            package_logic=json.loads(row.package_logic or "[]"),
         )
 
     @property

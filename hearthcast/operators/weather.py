@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthcast.domain import PERIODS
+from hearthcast.frames import text_array
 from hearthcast.functions.climate import WEATHER_FEATURES, climate_features, dew_point
 from hearthcast.functions.text import DECIMAL_NUMBER
-from hearthcast.operators.reshape import text_array
 from hearthcast.operators.sizing import as_lookup
 
 EPW_HEADER_LINES = 8

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthcast.domain import FUELS
+from hearthcast.frames import union_all
 from hearthcast.functions.scores import mean_squared_error, mean_squared_log_error, r_squared
 from hearthcast.models.saved import SCORES_FILE
 from hearthcast.models.yardsticks import with_group_means
 from hearthcast.operators.homes import SUBSETS, subset_by_id, targets_by_release
-from hearthcast.operators.reshape import union_all
 from hearthcast.plans.homes import study_homes
 from hearthcast.plans.inputs import Inputs
 from hearthcast.plans.training import SCORES_SCHEMA
@@ -25,7 +25,8 @@ def yardstick_predictions(inputs: Inputs) -> DataFrame:
     model = ["measure_code", "fuel"]
     groupings = {"like_homes": [*model, "in_geometry_floor_area", "in_heating_fuel"], "all_homes": model}
     rows = targets.withColumn("subset", subset_by_id()).withColumnRenamed("target_kwh", "label_kwh")
-    return with_group_means(rows, "label_kwh", groupings).withColumn("predicted_kwh", F.coalesce(*groupings, F.lit(0.0)))
+    prediction = F.coalesce("like_homes", "all_homes", F.lit(0.0))
+    return with_group_means(rows, "label_kwh", groupings).withColumn("predicted_kwh", prediction)
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +54,8 @@ def report_model_accuracy(spark: SparkSession, data_dir: str, models_dir: str) -
         .agg(F.max("test_r2").alias("r2"), F.max(F.sqrt("test_mse")).alias("rmse"))
     )
     columns = (f"{fuel}_{score}" for score in ("r2", "rmse") for fuel in FUELS)
-    return Inputs(spark, data_dir)["measure_list"].join(by_measure, "measure_code").select("measure_id", "measure_code", *columns)
+    measures = Inputs(spark, data_dir)["measure_list"]
+    return measures.join(by_measure, "measure_code").select("measure_id", "measure_code", *columns)
 
 
 def model_comparison_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -62,7 +64,8 @@ def model_comparison_table(spark: SparkSession, data_dir: str, output_dir: str |
     Each model's scores are added to a results file as one row, and the table is that file transposed.
     """
     homes = with_group_means(study_homes(Inputs(spark, data_dir)), "label_kwh", STUDY_YARDSTICKS)
-    predictions = F.create_map(*(part for name in STUDY_YARDSTICKS for part in (F.lit(name), F.coalesce(name, "overall"))))
+    group_means = F.array(*(F.coalesce(name, "overall") for name in STUDY_YARDSTICKS))
+    predictions = F.map_from_arrays(F.lit(list(STUDY_YARDSTICKS)), group_means)
     pair = F.col("label_kwh"), F.col("predicted_kwh")
     scores = (
         homes.select("subset", "label_kwh", F.explode(predictions).alias("model", "predicted_kwh"))

@@ -10,7 +10,8 @@ FROM (
     SELECT *, coalesce(avg(learned) OVER (PARTITION BY measure_code, fuel, in_geometry_floor_area, in_heating_fuel),
                        avg(learned) OVER (PARTITION BY measure_code, fuel), 0) AS p
     FROM (
-        SELECT *, target_kwh AS y, if(bldg_id % 4 = 0, 'test', 'train') AS subset, if(subset = 'train', y, NULL) AS learned
+        SELECT *, target_kwh AS y, if(bldg_id % 4 = 0, 'test', 'train') AS subset,
+               if(subset = 'train', y, NULL) AS learned
         FROM ({LABELLED_HOMES})
     )
 ) GROUP BY measure_code, fuel, subset

@@ -3,12 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthcast.features.encoders import BINARY, ORDINAL, TARGET, choose_encodings, learned_codes, ordinal_codes, training_ranges
+from hearthcast.features.encoders import (
+    BINARY,
+    ORDINAL,
+    TARGET,
+    choose_encodings,
+    learned_codes,
+    ordinal_codes,
+    training_ranges,
+)
 from hearthcast.features.encoding import FeatureEncoder
 from hearthcast.features.steps import FeatureSteps, fit_scaling, fit_steps
+from hearthcast.frames import name_positions
 from hearthcast.operators import weather
 from hearthcast.operators.homes import prepare, subset_by_id
-from hearthcast.operators.reshape import name_positions
 from hearthcast.plans.homes import study_homes
 from hearthcast.plans.inputs import Inputs
 from hearthcast.sources.storage import output_folder

@@ -89,7 +89,8 @@ FEATURE_MATRIX = f"""
 SELECT bldg_id, feature, {_SCALED}
 FROM (
     SELECT *, if(y IS NULL, NULL, x) AS learned
-    FROM ({_ENCODED} UNION ALL SELECT bldg_id, feature, NULL, x FROM ({_NUMBERS})) LEFT JOIN ({_TRAINING}) USING (bldg_id)
+    FROM ({_ENCODED} UNION ALL SELECT bldg_id, feature, NULL, x FROM ({_NUMBERS}))
+    LEFT JOIN ({_TRAINING}) USING (bldg_id)
 )
 WINDOW own AS (PARTITION BY feature)
 QUALIFY encoder IS NULL OR min(learned) OVER own < max(learned) OVER own

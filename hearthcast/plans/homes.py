@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthcast.domain import DEFAULT_SEED, OLD_RELEASE, RELEASES
+from hearthcast.frames import input_columns, result_columns, stack_releases, union_all
 from hearthcast.functions.numbers import at_least_zero
 from hearthcast.operators import homes, weather
 from hearthcast.operators.homes import HOME_KEY
-from hearthcast.operators.reshape import input_columns, result_columns, stack_releases, union_all
 from hearthcast.plans.inputs import Inputs
 from hearthcast.session import for_each
 from hearthcast.sources import lake
+from hearthcast.sources.raw_files import read_simulation_results
 from hearthcast.sources.storage import output_folder, write_table
 from hearthcast.sources.tables import HOME_TABLES
 
@@ -36,6 +37,14 @@ LAKE_CONTENTS = """
 """
 
 
+def ingest_simulation_results(
+    spark: SparkSession, results_dir: str, release: str, output_dir: str | None = None
+) -> DataFrame:
+    """Convert a release's simulation results, one folder per measure, to its home table."""
+    path = f"{output_folder(spark, output_dir)}/{HOME_TABLES[release]}.parquet"
+    return write_table(read_simulation_results(spark, results_dir), path, ("measure_code",))
+
+
 def homes_by_state_publish(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, state: str | None = None
 ) -> DataFrame:
@@ -51,7 +60,9 @@ def lake_county_preview(spark: SparkSession, data_dir: str, homes_per_county: in
     return spark.sql(COUNTY_PREVIEW, args={"homes_per_county": homes_per_county})
 
 
-def homes_fixture_extract(spark: SparkSession, data_dir: str, output_dir: str | None = None, rows: int = 500) -> DataFrame:
+def homes_fixture_extract(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rows: int = 500
+) -> DataFrame:
     """Write the first rows of each release as a small, repeatable table for trying out jobs."""
     inputs, output = Inputs(spark, data_dir), output_folder(spark, output_dir)
 
@@ -79,7 +90,8 @@ def training_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive each listed measure's electricity and other-fuel labels from the simulation results."""
     inputs = Inputs(spark, data_dir)
     targets = union_all(homes.targets_by_release(inputs.homes_by_release(), inputs["measure_list"]).values())
-    return targets.select("measure_code", "bldg_id", "fuel", "target_kwh", at_least_zero("target_kwh").alias("clipped_kwh"))
+    clipped = at_least_zero("target_kwh").alias("clipped_kwh")
+    return targets.select("measure_code", "bldg_id", "fuel", "target_kwh", clipped)
 
 
 def train_test_split(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:

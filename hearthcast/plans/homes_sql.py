@@ -45,7 +45,9 @@ SELECT bldg_id, measure_code, in_bedrooms, in_climate_zone,
        in_state, in_tenure, in_usage_level, in_vintage, in_water_heater_fuel, in_windows,
        out_electricity_kwh, out_site_energy_kwh, out_electricity_kwh_savings, out_site_energy_kwh_savings
 FROM homes_2022 LEFT JOIN (
-    VALUES ('Low', '80% Usage', '95% Usage'), ('Medium', '100% Usage', '100% Usage'), ('High', '120% Usage', '105% Usage')
+    VALUES ('Low', '80% Usage', '95% Usage'),
+           ('Medium', '100% Usage', '100% Usage'),
+           ('High', '120% Usage', '105% Usage')
 ) levels(in_usage_level, usual, cooled) USING (in_usage_level)
 """
 

@@ -16,7 +16,8 @@ def county_lookup_build(spark: SparkSession, data_dir: str, output_dir: str | No
     path = f"{output_folder(spark, output_dir)}/county_lookup.json"
     listed = F.sort_array(F.collect_list(F.struct("gisjoin", "county")))
     entries = F.transform(listed, lambda county: F.struct(county.county.alias("name"), county.gisjoin.alias("gisjoin")))
-    by_state = geography.counties(Tables(spark, data_dir)["tract_lookup"]).groupBy("state_code").agg(entries.alias("counties"))
+    counties = geography.counties(Tables(spark, data_dir)["tract_lookup"])
+    by_state = counties.groupBy("state_code").agg(entries.alias("counties"))
     write_json_document(by_state, json_object("state_code", "counties"), path)
     return (
         read_json_object(spark, path, "array<struct<name: string, gisjoin: string>>")

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthcast.domain import NEW_RELEASE, OLD_RELEASE
+from hearthcast.frames import input_columns, result_columns
 from hearthcast.functions.climate import WEATHER_FEATURES
 from hearthcast.functions.text import quoted, sql_text
 from hearthcast.operators import homes, profiling, weather
-from hearthcast.operators.reshape import input_columns, result_columns
 from hearthcast.plans.inputs import Inputs
 from hearthcast.session import side_by_side
 from hearthcast.sources.storage import materialize, output_folder, write_table
-from hearthcast.sources.text_files import json_object, read_csv, write_csv, write_json_document
+from hearthcast.sources.text_files import json_object, write_csv, write_json_document
 
 TYPICAL_HOME_FILE = "typical_home.json"
 
@@ -54,7 +54,8 @@ def store_typical_home(prepared: DataFrame, output_dir: str) -> str:
 
 def load_typical_home(spark: SparkSession, output_dir: str) -> DataFrame:
     """The stored typical home as one row: text for the categories and doubles for the means."""
-    document = spark.read.schema("values map<string, string>, types map<string, string>").json(f"{output_dir}/{TYPICAL_HOME_FILE}")
+    schema = "values map<string, string>, types map<string, string>"
+    document = spark.read.schema(schema).json(f"{output_dir}/{TYPICAL_HOME_FILE}")
     spark_types = {profiling.NUMBER_TYPE: "double", profiling.TEXT_TYPE: "string"}
     return document.selectExpr(
         *(
@@ -73,9 +74,10 @@ def typical_home_profile(spark: SparkSession, data_dir: str, output_dir: str | N
 def column_plan_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the column plan as CSV with the values that the baseline homes actually hold."""
     inputs, path = Inputs(spark, data_dir), f"{output_folder(spark, output_dir)}/column_plan.csv"
-    refreshed = profiling.refresh_plan(inputs["column_plan"], inputs.baseline())
+    # Stored first, because the plan that is read may be the very file that is replaced.
+    refreshed = materialize(profiling.refresh_plan(inputs["column_plan"], inputs.baseline()), "column-plan")
     write_csv(refreshed, path)
-    return read_csv(spark, path, refreshed.schema).select(
+    return refreshed.select(
         "field_name", "keep_for_model", "actual_enumerations", "num_enumerations", "n_added", "n_removed"
     )
 
@@ -113,5 +115,5 @@ def release_column_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def release_parity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that the older release, harmonised and prepared, has the same columns and values as the newer."""
     inputs = Inputs(spark, data_dir)
-    old, new = (homes.prepare_release(inputs.homes(release), release, inputs.plan) for release in (OLD_RELEASE, NEW_RELEASE))
-    return profiling.compare_releases(old, new)
+    old = homes.prepare_release(inputs.homes(OLD_RELEASE), OLD_RELEASE, inputs.plan)
+    return profiling.compare_releases(old, homes.prepare(inputs.homes(NEW_RELEASE), inputs.plan))

@@ -46,7 +46,7 @@ def _fields(table: str) -> str:
 
 REFRESHED_PLAN = f"""
 SELECT field_name, keep_for_model,
-       CASE WHEN seen IS NULL THEN 'Not observed' ELSE coalesce(array_to_string(seen, '|'), '') END AS actual_enumerations,
+       if(seen IS NULL, 'Not observed', coalesce(array_to_string(seen, '|'), '')) AS actual_enumerations,
        len(seen) AS num_enumerations, len([v FOR v IN seen IF NOT list_contains(listed, v)]) AS n_added,
        CASE WHEN seen IS NOT NULL THEN len([v FOR v IN listed IF NOT list_contains(seen, v)]) END AS n_removed
 FROM (
@@ -62,7 +62,10 @@ FROM (
 COLUMN_STATISTICS = f"""
 SELECT measure_code, column_name, sum(n)::BIGINT AS n_values, nullif(count(value_text), 0) AS n_distinct,
        first(value_text ORDER BY n DESC, value_text) AS top_value, nullif(max(n), 0) AS top_count
-FROM (SELECT measure_code, column_name, value_text, count(value_text) AS n FROM ({input_cells("FROM homes_2024")}) GROUP BY ALL)
+FROM (
+    SELECT measure_code, column_name, value_text, count(value_text) AS n
+    FROM ({input_cells("FROM homes_2024")}) GROUP BY ALL
+)
 GROUP BY ALL
 UNION ALL BY NAME
 SELECT measure_code, column_name, count(x) AS n_values, avg(x) AS mean_value, stddev_samp(x) AS std_value,
@@ -93,7 +96,9 @@ FROM (
 ) GROUP BY field
 """
 
-_OLD_PREPARED = prepared(f"SELECT *, NULL AS in_duct_location, NULL AS in_household_has_tribal_persons FROM ({HARMONISED_HOMES})")
+_OLD_PREPARED = prepared(
+    f"SELECT *, NULL AS in_duct_location, NULL AS in_household_has_tribal_persons FROM ({HARMONISED_HOMES})"
+)
 
 RELEASE_PARITY = f"""
 SELECT column_name,
@@ -102,11 +107,11 @@ SELECT column_name,
        count(value_text) FILTER (mark = 3) AS n_shared,
        string_agg(value_text, '|' ORDER BY value_text) FILTER (mark = 1) AS only_2022,
        string_agg(value_text, '|' ORDER BY value_text) FILTER (mark = 2) AS only_2024
-FROM (
+FROM ({_COLUMN_TYPES}) LEFT JOIN (
     SELECT column_name, value_text, bit_or(mark) AS mark
     FROM (
         SELECT column_name, value_text, 1 AS mark FROM ({input_cells(_OLD_PREPARED)})
         UNION ALL SELECT column_name, value_text, 2 FROM ({input_cells(PREPARED_HOMES)})
     ) GROUP BY ALL
-) GROUP BY column_name
+) USING (column_name) GROUP BY column_name
 """

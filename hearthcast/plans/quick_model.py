@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hearthcast.domain import DEFAULT_SEED
 from hearthcast.features.encoding import FeatureEncoder
 from hearthcast.features.steps import fit_steps
+from hearthcast.frames import from_records
 from hearthcast.functions.numbers import at_least_zero
 from hearthcast.functions.scores import mean_squared_log_error, r_squared
 from hearthcast.functions.text import quoted, sql_text
@@ -16,7 +17,6 @@ from hearthcast.models.saved import MODEL_FILE, SCORES_FILE, FittedModel
 from hearthcast.models.training_rows import TrainingRows, Trial
 from hearthcast.operators import profiling
 from hearthcast.operators.homes import TEST, is_training, prepare, with_label
-from hearthcast.operators.reshape import from_records
 from hearthcast.plans.features import LABELLED
 from hearthcast.plans.inputs import Inputs
 from hearthcast.plans.profiles import load_typical_home, store_typical_home
@@ -70,7 +70,9 @@ def baseline_quick_model(spark: SparkSession, data_dir: str, output_dir: str | N
     return scored
 
 
-def split_count_importance(spark: SparkSession, data_dir: str, models_dir: str | None = None, top: int = 10) -> DataFrame:
+def split_count_importance(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None, top: int = 10
+) -> DataFrame:
     """List the features that the saved small model splits on most often."""
     counts = split_counts(_saved_model(Inputs(spark, data_dir), models_dir))
     ranked = sorted(counts, key=lambda feature: (-counts[feature], feature))[:top]

@@ -27,10 +27,12 @@ WITH stated AS (
            bool_or(field = 'geoid') AS has_geoid,
            max(value_text) FILTER (field = 'geoid' AND kind = 'VARCHAR') AS geoid,
            count(*) FILTER (is_fact) AS facts,
-           bool_or(is_fact AND (kind <> 'VARCHAR' OR field NOT IN ({KEPT_FIELDS}) OR field IN {NEWER_FIELDS})) AS bad_fact
+           bool_or(kind <> 'VARCHAR' OR field NOT IN ({KEPT_FIELDS}) OR field IN {NEWER_FIELDS})
+               FILTER (is_fact) AS bad_fact
     FROM ({_ENTRIES}) GROUP BY request_id
 )
-SELECT request_id, sent_at, measure_costs, period, coalesce(samples, 100) AS homes, county_and_puma AS place, gisjoin, facts,
+SELECT request_id, sent_at, measure_costs, period, coalesce(samples, 100) AS homes,
+       county_and_puma AS place, gisjoin, facts,
        CASE WHEN body IS NULL THEN 'bad_json'
             WHEN period IS NULL OR NOT list_contains({PERIODS}, period) THEN 'bad_period'
             WHEN has_samples AND coalesce(samples, 0) < 1 THEN 'bad_samples'
@@ -66,14 +68,16 @@ WITH accepted AS ({ACCEPTED_REQUESTS}), known AS (
         THEN 'Ducted Heat Pump' ELSE value_text END, '|' ORDER BY field) AS facts
     FROM known GROUP BY ALL
 )
-SELECT request_id, release_code, unnest(range(homes)) AS bldg_id, joined.facts FROM accepted JOIN joined USING (request_id)
+SELECT request_id, release_code, unnest(range(homes)) AS bldg_id, joined.facts
+FROM accepted JOIN joined USING (request_id)
 """
 
 DRAW_PLANS = f"""
 WITH RECURSIVE headers AS ({HEADERS}),
 edges AS (SELECT *, {field_of("parent")} AS parent_field FROM ({EDGES})),
 requests AS (
-    SELECT request_id, list_sort(coalesce(list(field) FILTER (field IS NOT NULL), []) || ['in.county_and_puma']) AS known
+    SELECT request_id,
+           list_sort(coalesce(list(field) FILTER (field IS NOT NULL), []) || ['in.county_and_puma']) AS known
     FROM ({ACCEPTED_REQUESTS}) LEFT JOIN ({_FACTS}) USING (request_id) GROUP BY request_id
 ), needed(known, release_code, trait) AS (
     SELECT known, release_code, trait
@@ -100,9 +104,12 @@ SELECT request_id, release_code, origin AS trait, draw_level FROM requests JOIN
 MATCHING_PAIRS = f"""
 SELECT request_id, bldg_id, out_electricity_kwh, out_site_energy_kwh
 FROM ({ACCEPTED_REQUESTS})
-LEFT JOIN (SELECT request_id, list(field[4:] || '=' || value_text) AS wanted FROM ({_FACTS}) GROUP BY ALL) USING (request_id)
+LEFT JOIN (
+    SELECT request_id, list(field[4:] || '=' || value_text) AS wanted FROM ({_FACTS}) GROUP BY ALL
+) USING (request_id)
 JOIN (
-    SELECT bldg_id, gisjoin, out_electricity_kwh, out_site_energy_kwh, list(column_name[4:] || '=' || value_text) AS held
+    SELECT bldg_id, gisjoin, out_electricity_kwh, out_site_energy_kwh,
+           list(column_name[4:] || '=' || value_text) AS held
     FROM ({input_cells(f"SELECT *, in_county AS gisjoin FROM ({NEW_BASELINE})")}) GROUP BY ALL
 ) USING (gisjoin)
 WHERE wanted IS NULL OR list_has_all(held, wanted)

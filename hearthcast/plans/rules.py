@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthcast.domain import RELEASES
+from hearthcast.frames import stack_releases
 from hearthcast.operators import applicability
-from hearthcast.operators.reshape import stack_releases
 from hearthcast.operators.rules import logic_options, rule_traits
 from hearthcast.plans.inputs import Inputs
 from hearthcast.session import for_each

@@ -60,7 +60,7 @@ WITH RECURSIVE nodes(measure_id, release_code, reading, option_no, path, operato
     )
 )
 SELECT measure_id, release_code, reading, option_no, path, operator,
-       CASE WHEN json_type(node) = 'VARCHAR' AND contains(node::VARCHAR, '|') THEN json_extract_string(node, '$') END AS leaf,
+       if(json_type(node) = 'VARCHAR' AND contains(node::VARCHAR, '|'), json_extract_string(node, '$'), NULL) AS leaf,
        string_split(leaf, '|')[1] AS trait, {field_of("trait")} AS field, leaf[instr(leaf, '|') + 1:] AS wanted
 FROM nodes WHERE len(children) = 0
 """
@@ -117,7 +117,7 @@ def _verdicts(judged: str) -> str:
     """
 
 
-_BASELINE_BY_MEASURE = f"SELECT measure_id, homes.* FROM ({BASELINE_HOMES}) homes JOIN ({UPGRADES}) USING (release_code)"
+_BASELINE_BY_MEASURE = f"SELECT measure_id, h.* FROM ({BASELINE_HOMES}) h JOIN ({UPGRADES}) USING (release_code)"
 
 JUDGED_UPGRADE_ROWS = _verdicts(f"FROM ({ALL_HOMES}) JOIN ({UPGRADES}) USING (release_code, measure_code)")
 
@@ -130,7 +130,8 @@ FROM ({_verdicts(_BASELINE_BY_MEASURE)}) GROUP BY measure_id, in_state
 """
 
 OPTION_HITS = f"""
-SELECT measure_id, option_no, option_text, count(*) FILTER (truth = 2) AS n_true, count(*) FILTER (truth = 0) AS n_false,
+SELECT measure_id, option_no, option_text,
+       count(*) FILTER (truth = 2) AS n_true, count(*) FILTER (truth = 0) AS n_false,
        count(*) FILTER (truth = 1) AS n_unknown, count(*) FILTER (truth = 2 AND true_options = 1) AS n_sole
 FROM ({_LOGIC_OPTIONS}) LEFT JOIN (
     SELECT *, count(*) FILTER (truth = 2) OVER (PARTITION BY measure_id, bldg_id) AS true_options

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthcast.frames import stack_releases
 from hearthcast.functions.numbers import per_fuel
 from hearthcast.operators import savings
 from hearthcast.operators.quartiles import QUARTILES, quartile_band
 from hearthcast.operators.rates import with_tariffs
 from hearthcast.operators.requests import accepted
-from hearthcast.operators.reshape import stack_releases
 from hearthcast.operators.sizing import largest_group
 from hearthcast.plans.inputs import Inputs
 from hearthcast.session import side_by_side

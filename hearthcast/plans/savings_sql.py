@@ -37,7 +37,8 @@ FROM (
 """
 
 HOME_DOLLARS = f"""
-SELECT measure_id, bldg_id, in_county, out_electricity_kwh_savings AS electricity_kwh, {_THERMS_SAVED} AS other_fuel_therms,
+SELECT measure_id, bldg_id, in_county,
+       out_electricity_kwh_savings AS electricity_kwh, {_THERMS_SAVED} AS other_fuel_therms,
        electricity_kwh * electricity_per_kwh + other_fuel_therms * {_FUEL_RATE} AS dollars
 FROM ({JUDGED_UPGRADE_ROWS}) JOIN ({UTILITY_RATES}) ON in_state = state_code
 WHERE applies AND out_electricity_kwh_savings IS NOT NULL AND out_site_energy_kwh_savings IS NOT NULL

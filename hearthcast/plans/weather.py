@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthcast.frames import stack_releases
 from hearthcast.functions.climate import WEATHER_FEATURES
 from hearthcast.operators import weather
-from hearthcast.operators.reshape import stack_releases
 from hearthcast.operators.sizing import as_lookup
 from hearthcast.operators.weather import COUNTY_CLIMATE, EPW_FIELDS, FUTURE_KEY
 from hearthcast.plans.inputs import Inputs
@@ -25,18 +25,21 @@ def append_missing_counties(hours: DataFrame, counties: DataFrame, output_dir: s
     run_no = table.part_count() + 1
 
     def climate_of(some_hours: DataFrame) -> DataFrame:
-        return weather.current_climate(some_hours, counties).select("gisjoin", F.lit(run_no).alias("run_no"), *COUNTY_CLIMATE)
+        climate = weather.current_climate(some_hours, counties)
+        return climate.select("gisjoin", F.lit(run_no).alias("run_no"), *COUNTY_CLIMATE)
 
     schema = climate_of(hours).schema
     if run_no > 1:
-        progress = counties.join(table.read(schema), "gisjoin", "left").select("gisjoin", "run_no").fillna({"run_no": 0})
+        progress = counties.join(table.read(schema), "gisjoin", "left").select("gisjoin", "run_no").fillna(0)
         hours = hours.join(as_lookup(progress, "progress").where(F.col("run_no") == 0), "gisjoin", "left_semi")
     if run_no == 1 or not hours.isEmpty():
         table.append(run_no, climate_of(hours))
     return table.read(schema)
 
 
-def build_current_climate(spark: SparkSession, data_dir: str, weather_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_current_climate(
+    spark: SparkSession, data_dir: str, weather_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Build today's county climate from hourly CSV files. A rerun computes only the missing counties."""
     hours, counties = read_weather_csv(spark, weather_dir), Inputs(spark, data_dir).counties
     return append_missing_counties(hours, counties, output_folder(spark, output_dir)).drop("run_no")
@@ -110,9 +113,10 @@ def weather_future_hours(spark: SparkSession, data_dir: str, output_dir: str | N
     output = output_folder(spark, output_dir)
     hours = weather.epw_hours(Inputs(spark, data_dir)["epw_lines"])
     identity, usable = ("file_path", "line_no", "county_code", "year_range", "status"), F.col("status") == "ok"
+    readings = hours.where(usable).select(*identity, *EPW_FIELDS)
     typed, quarantined = side_by_side(
         spark,
-        lambda: write_table(hours.where(usable).select(*identity, *EPW_FIELDS), f"{output}/future_hours", ("year_range",)),
+        lambda: write_table(readings, f"{output}/future_hours", ("year_range",)),
         lambda: write_table(hours.where(~usable).select(*identity, "line_text"), f"{output}/unusable_epw_lines"),
     )
     return typed.unionByName(quarantined.drop("line_text"), allowMissingColumns=True)
@@ -126,8 +130,8 @@ def weather_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hottest_counties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the hottest counties, which the extrapolation study holds out."""
-    climate = materialize(Inputs(spark, data_dir).current_climate.select("gisjoin", "state_code", "avg_temp"), "climate")
-    return weather.hottest(climate).select("gisjoin", "rank_no", "state_code", "avg_temp")
+    temperatures = Inputs(spark, data_dir).current_climate.select("gisjoin", "state_code", "avg_temp")
+    return weather.hottest(materialize(temperatures, "climate")).select("gisjoin", "rank_no", "state_code", "avg_temp")
 
 
 def homes_current_weather(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,6 +92,9 @@ FROM ({ALL_HOMES}) LEFT JOIN ({CURRENT_CLIMATE}) ON in_county = gisjoin
 
 HOMES_WITH_FUTURE_CLIMATE = f"""
 SELECT bldg_id, year_range, {FEATURES}
-FROM (SELECT bldg_id, in_county AS gisjoin, unnest({PERIODS}) AS year_range FROM homes_2024 WHERE measure_code = '2024_1_0')
+FROM (
+    SELECT bldg_id, in_county AS gisjoin, unnest({PERIODS}) AS year_range
+    FROM homes_2024 WHERE measure_code = '2024_1_0'
+)
 LEFT JOIN ({FUTURE_CLIMATE}) USING (gisjoin, year_range)
 """

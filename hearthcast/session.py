@@ -71,7 +71,7 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [future.result() for future in running]
 
 
-def for_each[Key, Result](spark: SparkSession, keys: Iterable[Key], action: Callable[[Key], Result]) -> dict[Key, Result]:
+def for_each[Key, Value](spark: SparkSession, keys: Iterable[Key], action: Callable[[Key], Value]) -> dict[Key, Value]:
     """Run one action for each key, side by side."""
     keys = list(keys)
     return dict(zip(keys, side_by_side(spark, *(partial(action, key) for key in keys))))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hearthcast.operators.reshape import stack_releases
+from hearthcast.frames import stack_releases
 from hearthcast.session import for_each
 from hearthcast.sources.storage import read_text, write_text
 

@@ -7,7 +7,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthcast.operators.reshape import union_all
+from hearthcast.domain import column_of
+from hearthcast.frames import union_all
+from hearthcast.functions.text import quoted
 from hearthcast.session import ship_library
 from hearthcast.sources.storage import as_uri
 from hearthcast.sources.tables import SCHEMAS
@@ -21,6 +23,28 @@ PRICE_FILE_SCHEMAS = {
     "propane": _SERIES_SCHEMA,
 }
 
+# The simulations' names for the results that the models learn.
+RESULT_COLUMNS = {
+    "out.electricity.total.energy_consumption.kwh": "out_electricity_kwh",
+    "out.site_energy.total.energy_consumption.kwh": "out_site_energy_kwh",
+    "out.electricity.total.energy_consumption.kwh.savings": "out_electricity_kwh_savings",
+    "out.site_energy.total.energy_consumption.kwh.savings": "out_site_energy_kwh_savings",
+}
+
+
+def read_simulation_results(spark: SparkSession, folder: str) -> DataFrame:
+    """A release's home table from ``measure_code=<code>/*.parquet``, whose columns are named like ``in.vintage``.
+
+    Inputs become text. Of the many results only four are read; the baseline's files need not have savings.
+    """
+    results = spark.read.option("mergeSchema", True).parquet(folder)
+    inputs = (f"string({quoted(name)}) AS {quoted(column_of(name))}" for name in results.columns if name[:3] == "in.")
+    outputs = (
+        f"double({quoted(name) if name in results.columns else 'NULL'}) AS {column}"
+        for name, column in RESULT_COLUMNS.items()
+    )
+    return results.selectExpr("bigint(bldg_id) AS bldg_id", "string(measure_code) AS measure_code", *inputs, *outputs)
+
 
 def read_weather_csv(spark: SparkSession, folder: str) -> DataFrame:
     """``weather_hours`` from ``state_code=<state>/gisjoin=<county>/*.csv``."""
@@ -44,7 +68,8 @@ def _whole_files(spark: SparkSession, folder: str, names: str) -> DataFrame:
 
     Characters that a file system refuses in names, such as a colon, may be written as ``%3A``.
     """
-    below_folder = F.substr(F.parse_url("_metadata.file_path", F.lit("PATH")), F.lit(len(as_uri(spark, folder).path) + 2))
+    path = F.parse_url("_metadata.file_path", F.lit("PATH"))
+    below_folder = F.substr(path, F.lit(len(as_uri(spark, folder).path) + 2))
     return spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter=names).select(
         _unescape(_unescape(below_folder)).alias("file_path"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
@@ -69,7 +94,8 @@ def read_epw_files(spark: SparkSession, folder: str, deliveries: DataFrame | Non
     if deliveries is None:
         files = files.withColumn("delivered_at", F.col("modified_at"))
     else:
-        files = files.join(deliveries, "file_path", "left").withColumn("delivered_at", F.coalesce("delivered_at", "modified_at"))
+        listed = files.join(deliveries, "file_path", "left")
+        files = listed.withColumn("delivered_at", F.coalesce("delivered_at", "modified_at"))
     return _numbered_lines(files.select("file_path", "delivered_at", "text"))
 
 
@@ -77,7 +103,8 @@ def read_trait_files(spark: SparkSession, folder: str) -> DataFrame:
     """``trait_lines`` from the tab-separated files in ``<release>/``."""
     pieces = F.split("file_path", "/", 2)
     files = _whole_files(spark, folder, "*").where(F.size(pieces) == 2)
-    return _numbered_lines(files.select(F.get(pieces, 1).alias("file_name"), F.get(pieces, 0).alias("release_code"), "text"))
+    names = F.get(pieces, 1).alias("file_name"), F.get(pieces, 0).alias("release_code")
+    return _numbered_lines(files.select(*names, "text"))
 
 
 def _rule_blocks(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,7 +118,7 @@ def _rule_blocks(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "measure_info_file": file["file_path"],
                 "block_no": number,
                 "upgrade_name": str(block["upgrade_name"]),
-                "block_json": json.dumps({key: value for key, value in block.items() if key != "upgrade_name"}, default=str),
+                "block_json": json.dumps(block, default=str),
             }
             for file in batch.to_pylist()
             for number, block in enumerate((yaml.safe_load(file["text"]) or {}).get("upgrades") or [], start=1)

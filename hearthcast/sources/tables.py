@@ -4,8 +4,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hearthcast.domain import NEW_RELEASE, OLD_RELEASE, RELEASES, baseline_code
+from hearthcast.sources.storage import exists
+from hearthcast.sources.text_files import read_csv
 
 SCHEMAS = {
     "weather_hours": (
@@ -33,6 +36,7 @@ SCHEMAS = {
     ),
     "upgrade_rules": "measure_info_file string, block_no bigint, upgrade_name string, block_json string",
 }
+HAND_KEPT = ("column_plan", "measure_list")
 
 # The home tables' columns differ by release, so their schemas come from the files.
 HOME_TABLES = {OLD_RELEASE: "homes_2022", NEW_RELEASE: "homes_2024"}
@@ -40,17 +44,25 @@ HOME_TABLES = {OLD_RELEASE: "homes_2022", NEW_RELEASE: "homes_2024"}
 
 @dataclass(frozen=True)
 class Tables:
-    """The input tables, each a Parquet file or folder ``<name>.parquet`` inside ``folder``."""
+    """The input tables, each a file or folder ``<name>.parquet`` inside ``folder``.
+
+    The tables that are kept by hand may instead be ``<name>.csv``, with a header.
+    """
 
     spark: SparkSession
     folder: str
 
     def path(self, name: str) -> str:
-        return f"{str(self.folder).rstrip('/')}/{name}.parquet"
+        stem = f"{str(self.folder).rstrip('/')}/{name}"
+        return f"{stem}.csv" if name in HAND_KEPT and exists(self.spark, f"{stem}.csv") else f"{stem}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
+        path = self.path(name)
+        if path.endswith(".csv"):
+            typed = (F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(SCHEMAS[name]))
+            return read_csv(self.spark, path).select(*typed)
         reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
-        return reader.parquet(self.path(name))
+        return reader.parquet(path)
 
     def homes(self, release: str = NEW_RELEASE) -> DataFrame:
         """A release's simulation results: one row per home and measure."""

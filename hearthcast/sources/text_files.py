@@ -19,10 +19,10 @@ def write_csv(frame: DataFrame, path: str, mode: str = "overwrite", partition_by
     frame.write.mode(mode).options(**CSV_DIALECT).partitionBy(*partition_by).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | StructType, **options) -> DataFrame:
-    """Read CSV with a declared schema. No text, neither "None" nor "", is ever taken for null."""
+def read_csv(spark: SparkSession, path: str, schema: str | StructType | None = None, **options) -> DataFrame:
+    """Read CSV with a declared schema, or else as text. No text, neither "None" nor "", is ever taken for null."""
     settings = {**CSV_DIALECT, "multiLine": True, "nullValue": "\0", **options}
-    return spark.read.schema(schema).options(**settings).csv(path)
+    return spark.read.options(**settings).csv(path, schema)
 
 
 def write_csv_file(spark: SparkSession, path: str, records: Sequence[Mapping[str, object]]) -> None:

@@ -43,7 +43,8 @@ def run_batches(
         with short_lived_scratch(spark):
             handle(batch, number)
 
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle_and_tidy).option("checkpointLocation", progress_dir)
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", progress_dir)
+    writer = writer.foreachBatch(handle_and_tidy)
 
     # A query copies the session's settings as it starts.
     usual = spark.conf.get(_SHUFFLE_PARTITIONS)

@@ -33,7 +33,8 @@ def _homes(rows: dict[str, list[dict]]) -> None:
             if number % 7 == 0:
                 home[columns[number // 7 % len(columns)]] = ODD_TEXTS[number % len(ODD_TEXTS)]
             if number % 41 == 0:
-                home |= {"in_bedrooms": ["007", "3\n", "1234567890", "-1", "٣"][number % 5], "out_electricity_kwh": None}
+                home["in_bedrooms"] = ["007", "3\n", "1234567890", "-1", "٣"][number % 5]
+                home["out_electricity_kwh"] = None
             if number % 101 == 0:
                 home["in_state"] = ["01", "", "tv"][number % 3]
             home["in_overhangs"] = None
@@ -48,7 +49,7 @@ def _weather(rows: dict[str, list[dict]]) -> None:
     county = max(listed)
     code = f"{county[1:3]}{county[4:8]}1"
     good = "2011,1,5,23,0,A,-2.3,-1.1e1,+60,1,0,0,0,0,0,0,0,0,0,0,130,2.3"
-    bad = ["", good[:30], good.replace("-2.3", " 2"), good.replace("+60", "60."), good + "\r", good.replace("-2.3", "NaN")]
+    bad = ["", good[:30], good + "\r", *(good.replace("-2.3", text) for text in (" 2", "60.", "NaN"))]
     early, late = datetime(2025, 2, 2, tzinfo=UTC), datetime(2025, 4, 2, tzinfo=UTC)
     files = [
         (f"future/ZZ/a/x_B{code}_1980_1999.epw", early, [good]),
@@ -69,8 +70,8 @@ def _weather(rows: dict[str, list[dict]]) -> None:
 
 def _traits(rows: dict[str, list[dict]]) -> None:
     files = {
-        "Héat ÉTAGE.v2.tsv": ["Option=a\tnote\tOption=a\tOption= b ", "#skipped", "", "1\tx\t2e0\t0.0\tsurplus", "9\tx\t9\t9"],
-        "Unusable.tsv": ["Dependency=Tenure\tOption=x\tOption=y", "Owner\t1\t-1", "Owner\t1\t1", "Renter\t1", '"\t.5\t1', "\t1\t3"],
+        "Héat ÉTAGE.v2.tsv": ["Option=a\tnote\tOption=a\tOption= b ", "#", "", "1\tx\t2e0\t0.0\tsurplus", "9\tx\t9\t9"],
+        "Unusable.tsv": ["Dependency=Tenure\tOption=x\tOption=y", "a\t1\t-1", "a\t1\t1", "b\t1", '"\t.5\t1', "\t1\t3"],
         "Self.tsv": ["Dependency=Self\tOption=x", "x\t1"],
         "Empty.tsv": [""],
         "Lighting.tsv": ["Dependency=Dimmer\tOption=Diode\tOption=Filament", "Yes\t1\t1", "No\t1\t3"],
@@ -84,7 +85,7 @@ def _traits(rows: dict[str, list[dict]]) -> None:
         for name, lines in files.items()
         for number, text in enumerate(lines, start=1)
     ]
-    rows["trait_lines"].append({"file_name": "Headless.tsv", "release_code": "2024_1", "line_no": 2, "line_text": "1\t2"})
+    rows["trait_lines"].append(rows["trait_lines"][-1] | {"file_name": "Headless.tsv"})
 
 
 def _rules(rows: dict[str, list[dict]]) -> None:
@@ -98,7 +99,7 @@ def _rules(rows: dict[str, list[dict]]) -> None:
         {"or": ["Windows|a|b", 'Windows|say "hi", then\nleave', "Misc::Rain Tank|None"]},
     ]
     blocks = {
-        "odd": json.dumps({"package_apply_logic": None, "options": [{"option": None, "apply_logic": x} for x in logics[1:]]}),
+        "odd": json.dumps({"package_apply_logic": None, "options": [{"apply_logic": logic} for logic in logics[1:]]}),
         "always": json.dumps({"package_apply_logic": [], "options": [{"option": "A|b", "apply_logic": logics[0]}]}),
         "cut off": '{"options": [{"apply_logic": "Tenure|Owner"}',
     }
@@ -108,7 +109,8 @@ def _rules(rows: dict[str, list[dict]]) -> None:
         rows["upgrade_rules"].append(block | {"block_no": number, "block_json": text})
         measure = {"measure_id": number, "measure_name": name, "measure_code": codes[name], "release_code": "2024_1"}
         rows["measure_list"].append(block | measure)
-    rows["measure_list"].append(rows["measure_list"][-3] | {"measure_id": 200, "release_code": "2030_1", "measure_code": "2030_1_1"})
+    of_unknown_release = {"measure_id": 200, "release_code": "2030_1", "measure_code": "2030_1_1"}
+    rows["measure_list"].append(rows["measure_list"][-3] | of_unknown_release)
 
 
 def _requests(rows: dict[str, list[dict]]) -> None:
@@ -141,10 +143,12 @@ def _requests(rows: dict[str, list[dict]]) -> None:
         ', "": ""}',
     ]
     bodies = [*(start + ending for ending in endings), " ", "null", "7", '"text"', "[]", "{'geoid': '8000107'}"]
-    costs = [None, {"measure_code": None, "dollars": 1.0}, *({"measure_code": "2024_1_5_01", "dollars": d} for d in (5.0, 0.0, None))]
+    repeated = [{"measure_code": "2024_1_5_01", "dollars": dollars} for dollars in (5.0, 0.0, None)]
+    costs = [None, {"measure_code": None, "dollars": 1.0}, *repeated]
     sent_at = datetime(2025, 5, 3, 23, 59, 59, 999_999, tzinfo=UTC)
     for number, body in enumerate(bodies, start=10_000):
-        rows["estimate_requests"] += [{"request_id": number, "sent_at": sent_at, "request_json": body, "measure_costs": costs}] * 2
+        request = {"request_id": number, "sent_at": sent_at, "request_json": body, "measure_costs": costs}
+        rows["estimate_requests"] += [request, request]
 
 
 def _settings(rows: dict[str, list[dict]]) -> None:

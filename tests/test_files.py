@@ -10,13 +10,15 @@ from urllib.parse import quote
 import pytest
 from pyspark.sql import functions as F
 
-from hearthcast.operators.reshape import from_records, stack_releases
+from hearthcast.domain import field_of
+from hearthcast.frames import from_records, input_columns, stack_releases
 from hearthcast.plans import homes, lookups, lookups_sql, profiles, rules, traits, traits_sql, weather, weather_sql
 from hearthcast.plans.inputs import Inputs
 from hearthcast.sources import lake
+from hearthcast.sources.raw_files import RESULT_COLUMNS
 from hearthcast.sources.storage import materialize, short_lived_scratch, work_folder
 from hearthcast.sources.text_files import read_csv, write_csv
-from tests.helpers import assert_same_rows, data_files, records
+from tests.helpers import assert_same_rows, changed_tables, data_files, records
 from tests.odd_tables import ODD_TEXTS
 
 
@@ -43,7 +45,8 @@ def write_epw(folder: Path, name: str, delivered_at: int, temperatures: list) ->
 
 
 def test_csv_round_trip_keeps_every_text(spark, tmp_path):
-    frame = from_records(spark, [{"n": n, "text": text} for n, text in enumerate([*ODD_TEXTS, None])], "n int, text string")
+    texts = [{"n": n, "text": text} for n, text in enumerate([*ODD_TEXTS, None])]
+    frame = from_records(spark, texts, "n int, text string")
     write_csv(frame, str(tmp_path / "texts"))
     assert_same_rows(read_csv(spark, str(tmp_path / "texts"), frame.schema), frame)
 
@@ -101,6 +104,26 @@ def test_rule_files(spark, tmp_path):
     assert json.loads(blocks[1].block_json)["options"][0]["apply_logic"] == {"or": ["Heating Fuel|Natural Gas"]}
 
 
+def test_simulation_results_become_a_home_table(spark, small_dir, tmp_path):
+    expected = Inputs(spark, small_dir).homes()
+    dotted = {name: field_of(name) for name in input_columns(expected)} | {b: a for a, b in RESULT_COLUMNS.items()}
+    raw = expected.withColumnsRenamed(dotted).withColumn("out.unused", F.lit(1))
+    is_baseline = F.col("measure_code") == "2024_1_0"
+    savings = [name for name in raw.columns if name.endswith(".savings")]
+    for part in (raw.where(is_baseline).drop(*savings), raw.where(~is_baseline)):
+        part.write.parquet(str(tmp_path / "raw"), "append", partitionBy="measure_code")
+    homes.ingest_simulation_results(spark, str(tmp_path / "raw"), "2024_1", str(tmp_path))
+    assert_same_rows(Inputs(spark, str(tmp_path)).homes().select(*expected.columns), expected)
+
+
+def test_a_refreshed_plan_serves_as_the_next_runs_plan(spark, odd_dir, tmp_path):
+    data_dir = changed_tables(odd_dir, tmp_path / "tables")
+    first = profiles.column_plan_refresh(spark, odd_dir, data_dir)
+    assert Inputs(spark, data_dir).path("column_plan").endswith(".csv")
+    assert Inputs(spark, data_dir).plan == Inputs(spark, odd_dir).plan
+    assert_same_rows(profiles.column_plan_refresh(spark, data_dir), first)
+
+
 def test_current_climate_resumes_where_it_stopped(spark, odd_dir, odd_db, tmp_path):
     by_county = defaultdict(list)
     for hour in odd_db.records("FROM weather_hours"):
@@ -172,7 +195,8 @@ def test_the_lake_keeps_every_row_and_republishes_one_state(spark, odd_dir, tmp_
     # Made up for the test: the other states' files are damaged, so reading any of them would fail.
     for path in others:
         path.write_text("damaged")
-    assert_same_rows(lake.read_lake(spark, str(folder), "TV"), stack_releases(baseline).where(F.col("in_state") == "TV"))
+    republished = stack_releases(baseline).where(F.col("in_state") == "TV")
+    assert_same_rows(lake.read_lake(spark, str(folder), "TV"), republished)
 
 
 def test_published_documents(spark, small_dir, tmp_path):
@@ -181,7 +205,8 @@ def test_published_documents(spark, small_dir, tmp_path):
 
     dictionary = profiles.data_dictionary_build(spark, small_dir, str(tmp_path)).collect()
     published = only_document(tmp_path / "data_dictionary.json")
-    assert {name: "|".join(entry["values"]) for name, entry in published.items()} == {r[0]: r.enumerations for r in dictionary}
+    joined = {name: "|".join(entry["values"]) for name, entry in published.items()}
+    assert joined == {row.column_name: row.enumerations for row in dictionary}
 
     profiles.typical_home_profile(spark, small_dir, str(tmp_path))
     document = only_document(tmp_path / "typical_home.json")

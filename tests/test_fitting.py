@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from hearthcast.features.encoding import FeatureEncoder
 from hearthcast.features.steps import fit_scaling
+from hearthcast.frames import from_records
 from hearthcast.models import linear, training_rows
 from hearthcast.models.adaboost import fit_adaboost_linear, fit_adaboost_trees
 from hearthcast.models.boosting import MIN_LEAF_HOMES, fit_boosted_trees
@@ -13,7 +14,6 @@ from hearthcast.models.families import FAMILIES, QUICK, QUICK_SPACES, sized_fami
 from hearthcast.models.regressors import from_document, to_document
 from hearthcast.models.search import search
 from hearthcast.models.training_rows import RowState, TrainingRows, Trial
-from hearthcast.operators.reshape import from_records
 
 N_HOMES = 600
 BOOSTING = {"n_trees": 12, "max_depth": 3, "learning_rate": 0.3, "row_share": 1.0, "feature_share": 1.0}
@@ -33,7 +33,8 @@ def rows_in(spark, data, monkeypatch):
     x, y = data
     columns = [f"in_{number}" for number in range(x.shape[1])]
     homes = [{"bldg_id": n, "subset": "train", "label_kwh": y[n], **dict(zip(columns, x[n]))} for n in range(N_HOMES)]
-    frame = from_records(spark, homes, f"bldg_id bigint, subset string, label_kwh double, {' double, '.join(columns)} double")
+    doubles = ", ".join(f"{name} double" for name in ["label_kwh", *columns])
+    frame = from_records(spark, homes, f"bldg_id bigint, subset string, {doubles}")
 
     def spread_over(tasks: int) -> TrainingRows:
         monkeypatch.setattr(training_rows, "MOST_ROWS_PER_TASK", N_HOMES // tasks)
@@ -87,8 +88,10 @@ def adaboost_by_hand(fit, y: np.ndarray, n_rounds: int, rate: float) -> np.ndarr
 
 def test_boosted_trees_equal_boosting_by_hand(rows_in, data):
     with rows_in(3) as rows:
-        models = fit_boosted_trees(rows, [Trial(0, BOOSTING), Trial(0, BOOSTING | {"n_trees": 4, "max_depth": 2}, held_out=1)])
-    for model, n_trees, depth, kept in ((models[0], 12, 3, slice(None)), (models[1], 4, 2, np.arange(N_HOMES) % 3 != 1)):
+        smaller = BOOSTING | {"n_trees": 4, "max_depth": 2}
+        models = fit_boosted_trees(rows, [Trial(0, BOOSTING), Trial(0, smaller, held_out=1)])
+    other_folds = np.arange(N_HOMES) % 3 != 1
+    for model, n_trees, depth, kept in ((models[0], 12, 3, slice(None)), (models[1], 4, 2, other_folds)):
         x, y = data[0][kept], data[1][kept]
         expected = np.full(len(y), y.mean())
         for _ in range(n_trees):
@@ -137,7 +140,7 @@ def test_least_squares_copes_with_collinear_features(rows_in, data):
     np.testing.assert_allclose(result.model.predict(data[0]), line_by_hand(*data, np.ones(N_HOMES)))
 
 
-@pytest.mark.parametrize("alpha, l1_ratio", [(1e-4, 1.0), (0.5, 1.0), (15.0, 1.0), (100.0, 1.0), (0.3, 0.5), (100.0, 0.01)])
+@pytest.mark.parametrize("alpha, l1_ratio", [(1e-4, 1), (0.5, 1), (15.0, 1), (100.0, 1), (0.3, 0.5), (100.0, 0.01)])
 def test_penalised_fits_are_optimal(data, alpha, l1_ratio):
     x, y = data
     moments, l1, l2 = linear.Moments.of(linear.products(x, y)), alpha * l1_ratio, alpha * (1 - l1_ratio)

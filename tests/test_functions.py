@@ -6,12 +6,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from hearthcast.frames import array_of, from_records
 from hearthcast.functions.climate import dew_point
 from hearthcast.functions.json_text import object_entries, parse_tagged
 from hearthcast.functions.randomness import shuffled_position
 from hearthcast.functions.text import assignments, decimal_number, field_name, field_of_trait, sql_text, whole_number
 from hearthcast.operators.column_plan import ordinal_map
-from hearthcast.operators.reshape import array_of, from_records
 from hearthcast.operators.rules import Measure, Option, truth
 from hearthcast.operators.trait_graph import Trait, TraitGraph
 from tests.helpers import assert_plausible
@@ -51,9 +51,10 @@ def test_assignments_sort_by_key_not_by_joined_text(spark):
 
 def test_json_objects_are_read_strictly(spark):
     long_text = '\\"x' * 50_000
-    texts = ['{"a": 1, "b": "1", "a": null, "c": [1]}', f'{{"a": "{long_text}"}}', "{} {}", "[{}]", '{"a": NaN}', '{"a": "x']
+    faulty = ["{} {}", "[{}]", '{"a": NaN}', '{"a": "x']
+    texts = ['{"a": 1, "b": "1", "a": null, "c": [1]}', f'{{"a": "{long_text}"}}', *faulty]
     typed, long, *refused = applied(spark, lambda text: object_entries(parse_tagged(text)), texts)
-    assert {key: tuple(value) for key, value in typed.items()} == {"a": (None, None), "b": ("1", None), "c": (None, "[1]")}
+    assert typed == {"a": (None, None), "b": ("1", None), "c": (None, "[1]")}
     assert long["a"].text == '"x' * 50_000
     assert refused == [None] * 4
 
@@ -107,7 +108,8 @@ def test_rules_follow_three_valued_logic(spark):
     homes = [dict(zip(("in_a", "in_b", "in_c"), values)) for values in itertools.product(["x", "y", None], repeat=3)]
     frame = from_records(spark, homes, "in_a string, in_b string, in_c string")
     judged = frame.select(array_of((truth(statement, frame.columns) for statement in statements), "boolean")).collect()
-    assert [row[0] for row in judged] == [[judge_by_hand(statement, home) for statement in statements] for home in homes]
+    for home, (outcomes,) in zip(homes, judged, strict=True):
+        assert outcomes == [judge_by_hand(statement, home) for statement in statements]
 
 
 def test_only_the_first_listed_condition_counts_by_default(spark):

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from hearthcast.features.encoding import FeatureEncoder
 from hearthcast.features.steps import FeatureSteps, fit_steps
+from hearthcast.frames import from_records
 from hearthcast.models import training_rows
 from hearthcast.operators import profiling
 from hearthcast.operators.column_plan import ColumnPlan, PlannedField
 from hearthcast.operators.quartiles import quartiles
 from hearthcast.operators.ranking import number_rows
-from hearthcast.operators.reshape import from_records
 from hearthcast.operators.sizing import MAX_INLINE_VALUES, as_lookup, collect_settings
 from hearthcast.plans import features, features_sql
 from tests.helpers import Database, assert_same_rows, changed_tables, records
@@ -98,7 +98,7 @@ def test_long_code_lists_are_joined(spark, medium_dir, tmp_path):
     def many_values(homes: list[dict]) -> list[dict]:
         values = [None, *(f"kind {number}" for number in range(3 * MAX_INLINE_VALUES))]
         chance = random.Random(1)
-        return [home | {"in_lighting": chance.choice(values), "in_windows": chance.choice(values)} for home in homes[::3]]
+        return [home | {name: chance.choice(values) for name in ("in_lighting", "in_windows")} for home in homes[::3]]
 
     data_dir = changed_tables(medium_dir, tmp_path / "tables", homes_2024=many_values)
     matrix = features.feature_matrix(spark, data_dir, str(tmp_path / "steps"))
@@ -130,6 +130,6 @@ def test_code_book_round_trip(spark):
     book = profiling.code_book(homes)
     texts = {(row.column_name, row.code): row.value_text for row in book.collect()}
     coded = records(profiling.apply_code_book(homes, book))
-    decoded = [{name: value if name == "id" else texts.get((name, value)) for name, value in row.items()} for row in coded]
+    decoded = [row | {name: texts.get((name, row[name])) for name in ("in_many", "in_few")} for row in coded]
     assert sorted(decoded, key=lambda row: row["id"]) == records(homes)
     assert min(row["in_few"] for row in coded) == min(row["in_many"] for row in coded) == -1

@@ -53,7 +53,8 @@ def bakeoff(spark, medium_dir, tmp_path_factory):
 def arrays(spark, medium_dir, tmp_path_factory) -> StudyArrays:
     prepared = study.Study(Inputs(spark, medium_dir), str(tmp_path_factory.mktemp("steps")))
     encoder = FeatureEncoder([prepared.steps])
-    rows = records(encoder.with_codes(prepared.homes).withColumn("x", encoder.scaled(fill_nulls=True)).orderBy("bldg_id"))
+    encoded = encoder.with_codes(prepared.homes).withColumn("x", encoder.scaled(fill_nulls=True))
+    rows = records(encoded.orderBy("bldg_id"))
     return StudyArrays(*(column(rows, name) for name in ("x", "label_kwh", "bldg_id", "subset")))
 
 
@@ -96,7 +97,8 @@ def test_the_search_table_equals_cross_validation_by_hand(spark, medium_dir, arr
         scores = []
         for held in (fold == number for number in range(3)):
             predict = ridge_by_hand(x[~held], y[~held], row["alpha"])
-            scores.append([(np.sqrt(np.mean((y[s] - predict(x[s])) ** 2)), r2(y[s], predict(x[s]))) for s in (held, ~held)])
+            halves = [(y[half], predict(x[half])) for half in (held, ~held)]
+            scores.append([(np.sqrt(np.mean((label - found) ** 2)), r2(label, found)) for label, found in halves])
         found = [row[f"mean_{subset}_{score}"] for subset in ("test", "train") for score in ("rmse", "r2")]
         assert found == pytest.approx(np.mean(scores, axis=0).ravel(), rel=1e-7)
         assert row["std_test_rmse"] == pytest.approx(np.std(scores, axis=0)[0, 0], rel=1e-6)
@@ -112,7 +114,7 @@ def test_ridge_is_refitted_on_all_training_homes(spark, medium_dir, medium_db, a
     np.testing.assert_allclose(column(rows, "predicted_kwh"), predict(arrays.x), atol=1e-3)
 
 
-@pytest.mark.parametrize("job, candidates", [(study.fit_lasso, None), (study.fit_lasso, 2), (study.fit_elastic_net, None)])
+@pytest.mark.parametrize("job, candidates", [(study.fit_lasso, 50), (study.fit_lasso, 2), (study.fit_elastic_net, 50)])
 def test_coordinate_descent_cannot_improve_the_penalised_fits(spark, medium_dir, arrays, tmp_path, job, candidates):
     about = job(spark, medium_dir, str(tmp_path), candidates).first().asDict()
     weights = np.array(json.loads(next(tmp_path.glob("*/model.json")).read_text())["weights"])
@@ -138,7 +140,8 @@ def test_boosted_linear_predicts_held_out_homes(spark, medium_dir):
 
 def test_test_homes_never_shape_a_model(spark, small_dir, tmp_path):
     def other_test_labels(homes: list[dict]) -> list[dict]:
-        return [home | {"out_site_energy_kwh": 1e6, "in_windows": "New"} if home["bldg_id"] % 4 == 0 else home for home in homes]
+        change = {"out_site_energy_kwh": 1e6, "in_windows": "New"}
+        return [home | change if home["bldg_id"] % 4 == 0 else home for home in homes]
 
     folders = small_dir, changed_tables(small_dir, tmp_path, homes_2024=other_test_labels)
     assert_same_rows(*(study.fit_boosted_trees(spark, f, n_trees=3).where(F.col("subset") == "train") for f in folders))
@@ -188,15 +191,18 @@ def test_what_if_changes_one_input_at_a_time(spark, medium_dir, medium_db, quick
     rows = records(quick_model.what_if_typical_home(spark, medium_dir, str(quick[1]), str(tmp_path)))
     scenarios = f"""
         SELECT column_name, value_text, value_text = mode_value
-        FROM (SELECT *, unnest(string_split(enumerations || '|Unlisted', '|')) AS value_text FROM ({profiles_sql.DATA_DICTIONARY}))
+        FROM ({profiles_sql.DATA_DICTIONARY})
+        JOIN unnest(string_split(enumerations || '|Unlisted', '|')) AS tried(value_text) ON true
         JOIN ({profiles_sql.TYPICAL_HOME}) USING (column_name, column_type)
         WHERE column_type = 'category' AND column_name <> 'in_county'
     """
-    assert sorted(tuple(row.values())[:3] for row in rows) == sorted(tuple(r.values()) for r in medium_db.records(scenarios))
+    expected = sorted(tuple(row.values()) for row in medium_db.records(scenarios))
+    assert sorted(tuple(row.values())[:3] for row in rows) == expected
     assert {row["change_kwh"] for row in rows if row["is_typical"]} == {0}
 
     largest = max(rows, key=lambda row: row["change_kwh"])
-    changed = profiles.load_typical_home(spark, str(tmp_path)).withColumn(largest["column_name"], F.lit(largest["value_text"]))
+    typical = profiles.load_typical_home(spark, str(tmp_path))
+    changed = typical.withColumn(largest["column_name"], F.lit(largest["value_text"]))
     assert largest["change_kwh"] > 0
     assert FittedModel.load(spark, str(quick[1])).transform(changed).first().predicted_kwh == largest["predicted_kwh"]
 

@@ -11,7 +11,17 @@ import pytest
 from hearthcast.domain import LOCATION_FIELD, RELEASES, column_of
 from hearthcast.operators.population import PopulationSampler, StoredOdds
 from hearthcast.operators.requests import accepted
-from hearthcast.plans import homes, population, requests, requests_sql, rules_sql, savings, savings_sql, traits, traits_sql
+from hearthcast.plans import (
+    homes,
+    population,
+    requests,
+    requests_sql,
+    rules_sql,
+    savings,
+    savings_sql,
+    traits,
+    traits_sql,
+)
 from hearthcast.plans.inputs import Inputs
 from hearthcast.sources.storage import materialize
 from hearthcast.sources.tables import HOME_TABLES
@@ -47,7 +57,8 @@ def test_root_traits_follow_their_odds(spark, medium_dir, medium_db):
     for row in records(traits.draw_root_traits(spark, medium_dir)):
         drawn[row["release_code"], row["file_name"], ""][row["option_text"]] += 1
     stock = {release: frame.count() for release, frame in Inputs(spark, medium_dir).baseline_by_release().items()}
-    assert {line: counts.total() for line, counts in drawn.items()} == {line: stock[line[0]] for line in odds if not line[2]}
+    expected = {(release, file_name, parents): stock[release] for release, file_name, parents in odds if not parents}
+    assert {line: counts.total() for line, counts in drawn.items()} == expected
     assert_follow_odds(drawn, odds)
 
 
@@ -72,7 +83,8 @@ def test_homes_keep_their_facts_and_draw_exactly_their_plan(exported, odd_db):
     headers = {(row["release_code"], row["trait"]): row for row in odd_db.records(traits_sql.HEADERS)}
     for step in odd_db.records(requests_sql.DRAW_PLANS):
         plans[step["request_id"], step["release_code"]].append(step)
-    seeds = {(s["request_id"], s["release_code"], s["bldg_id"]): s["facts"] for s in odd_db.records(requests_sql.SEED_HOMES)}
+    seed_homes = odd_db.records(requests_sql.SEED_HOMES)
+    seeds = {(home["request_id"], home["release_code"], home["bldg_id"]): home["facts"] for home in seed_homes}
     assert len(exported[0]) == len(seeds)
 
     for home in exported[0]:
@@ -94,7 +106,8 @@ def test_homes_keep_their_facts_and_draw_exactly_their_plan(exported, odd_db):
         assert (held, home["lost"], home["gisjoin"]) == (expected, lost, expected["in.county"])
 
     assert_follow_odds(drawn, odds)
-    assert {(home["release_code"], home["lost"]) for home in exported[0]} == {(r, x) for r in RELEASES for x in (True, False)}
+    for release in RELEASES:
+        assert {home["lost"] for home in exported[0] if home["release_code"] == release} == {True, False}
 
 
 def test_drawing_by_joins_gives_the_same_homes(spark, odd_dir):
@@ -102,7 +115,8 @@ def test_drawing_by_joins_gives_the_same_homes(spark, odd_dir):
     asked = materialize(accepted(inputs.requests), "requests")
     broadcast, joined = StoredOdds(inputs["trait_lines"]), StoredOdds(inputs["trait_lines"], max_broadcast_bytes=0)
     assert broadcast.tables is not None and joined.tables is None
-    assert_same_rows(*(PopulationSampler(odds, inputs.graphs, 7).draw(asked, 3, ["2022_1"])["2022_1"] for odds in (broadcast, joined)))
+    samplers = (PopulationSampler(odds, inputs.graphs, seed=7) for odds in (broadcast, joined))
+    assert_same_rows(*(sampler.draw(asked, 3, ["2022_1"])["2022_1"] for sampler in samplers))
 
 
 def test_exported_flags_are_those_of_the_rules(exported, odd_dir, tmp_path):
@@ -193,7 +207,7 @@ def test_a_quarter_of_the_homes_test(spark, medium_dir):
 
 def test_approximate_quartiles_are_within_a_thousandth_of_their_rank(spark, medium_dir, medium_db):
     dollars = defaultdict(list)
-    for row in medium_db.records(f"SELECT * FROM ({savings_sql.HOME_DOLLARS}) WHERE dollars IS NOT NULL ORDER BY dollars"):
+    for row in medium_db.records(f"FROM ({savings_sql.HOME_DOLLARS}) WHERE dollars IS NOT NULL ORDER BY dollars"):
         dollars[row["measure_id"]].append(row["dollars"])
     found = savings.dollar_savings_quartiles_approx(spark, medium_dir).collect()
     assert {row.measure_id: row.n for row in found} == {key: len(values) for key, values in dollars.items()}
@@ -201,7 +215,8 @@ def test_approximate_quartiles_are_within_a_thousandth_of_their_rank(spark, medi
         values = dollars[row.measure_id]
         assert row.mean_dollars == pytest.approx(sum(values) / row.n)
         for share, value in ((0.25, row.q25), (0.5, row.median), (0.75, row.q75)):
-            assert values[math.floor((share - 0.001) * row.n) - 1] <= value <= values[math.ceil((share + 0.001) * row.n)]
+            lowest, highest = math.floor((share - 0.001) * row.n) - 1, math.ceil((share + 0.001) * row.n)
+            assert values[lowest] <= value <= values[highest]
 
 
 @pytest.mark.parametrize(
