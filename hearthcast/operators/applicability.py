@@ -63,8 +63,8 @@ def option_hits(homes: Mapping[str, DataFrame], rules: Rulebook) -> DataFrame:
         of_measures = (pattern(m, set(stock.columns)) for m in rules.of_release(release) if m.options)
         return stock.select(F.inline(array_of(of_measures, "struct<measure_id bigint, outcomes string>")))
 
-    judged = union_all(patterns(release, stock) for release, stock in homes.items())
-    counted = judged.groupBy("measure_id", "outcomes").count()
+    checked = union_all(patterns(release, stock) for release, stock in homes.items())
+    counted = checked.groupBy("measure_id", "outcomes").count()
     records = (
         {"measure_id": measure.id, "option_no": option.number, "option_text": option.text, "place": place}
         for measure in rules.measures

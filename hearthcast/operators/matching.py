@@ -6,83 +6,100 @@ Instead, equal requests are merged into one *profile*, and profiles that state t
 key, so the work grows with the homes and the distinct shapes, not with the requests.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthcast.domain import column_of
 from hearthcast.functions.randomness import shuffled_position
-from hearthcast.functions.text import quoted
+from hearthcast.functions.text import quoted, sql_text
 from hearthcast.operators.ranking import number_rows
 from hearthcast.operators.requests import seed_homes
-from hearthcast.operators.sizing import as_lookup, collect_settings, spread
+from hearthcast.operators.sizing import as_lookup, collect_settings, parallelism, spread
 from hearthcast.session import side_by_side
 from hearthcast.sources.storage import materialize
 
-
-@dataclass(frozen=True)
-class Matches:
-    """``requests`` with the ``profile_id`` of each, and ``homes`` once for each profile that they match."""
-
-    requests: DataFrame
-    homes: DataFrame
-
-
-def match_homes(requests: DataFrame, homes: DataFrame) -> Matches:
-    """Match accepted requests to homes. A null trait never matches a fact."""
-    requests = materialize(requests.select("request_id", "gisjoin", "num_samples", "facts"), "requests")
-    stated = requests.select(F.explode(F.map_keys("facts"))).distinct()
-    fields = sorted(row[0] for row in collect_settings(stated, "the list of stated fields"))
-    names = [f"fact_{number}" for number in range(len(fields))]
-
-    # Unstated fields are null inside the struct, where nulls compare as equal.
-    wanted = F.struct("gisjoin", *(F.col("facts")[field].alias(name) for field, name in zip(fields, names)))
-    requests = requests.withColumn("profile", wanted).drop("facts")
-    profiles = requests.groupBy("profile").agg(F.min("request_id").alias("profile_id"))
-    shapes = requests.select("gisjoin", *(F.col("profile")[name].isNotNull().alias(name) for name in names)).distinct()
-    profiles, shapes = side_by_side(
-        homes.sparkSession, lambda: as_lookup(profiles, "profiles"), lambda: as_lookup(shapes, "shapes")
-    )
-
-    traits = [quoted(column_of(field)) if column_of(field) in homes.columns else "string(NULL)" for field in fields]
-    complete = " AND ".join(["true", *(f"(NOT {name} OR {trait} IS NOT NULL)" for name, trait in zip(names, traits))])
-    projection = ["gisjoin", *(f"if({name}, {trait}, NULL) AS {name}" for name, trait in zip(names, traits))]
-    matching = (
-        spread(homes)
-        .join(shapes, F.col("in_county") == F.col("gisjoin"))
-        .where(complete)
-        .withColumn("profile", F.expr(f"struct({', '.join(projection)})"))
-        .join(profiles, "profile")
-    )
-    return Matches(requests.join(profiles, "profile").drop("profile"), matching.drop("profile", "gisjoin", *names))
-
-
-def mean_use(matches: Matches) -> DataFrame:
-    """Per request, the number of matching homes and their mean use."""
-    summary = matches.homes.groupBy("profile_id").agg(
-        F.count("*").alias("n_matching"),
-        F.avg("out_electricity_kwh").alias("mean_electricity_kwh"),
-        F.avg("out_site_energy_kwh").alias("mean_site_energy_kwh"),
+MEAN_USE = {"mean_electricity_kwh": "out_electricity_kwh", "mean_site_energy_kwh": "out_site_energy_kwh"}
+
+
+class Profiles:
+    """Accepted ``requests``, each with the ``profile_id`` that it shares with all equal ones."""
+
+    def __init__(self, requests: DataFrame):
+        requests = materialize(requests.select("request_id", "gisjoin", "num_samples", "facts"), "requests")
+        stated = requests.select(F.explode(F.map_keys("facts"))).distinct()
+        fields = sorted(row[0] for row in collect_settings(stated, "the list of stated fields"))
+        self._fields = {f"fact_{number}": field for number, field in enumerate(fields)}
+
+        # Unstated fields are null inside the struct, where nulls compare as equal.
+        facts = (F.expr(f"facts[{sql_text(field)}] AS {name}") for name, field in self._fields.items())
+        requests = requests.withColumn("profile", F.struct("gisjoin", *facts)).drop("facts")
+        profiles = requests.groupBy("profile").agg(F.min("request_id").alias("profile_id"))
+        shapes = requests.selectExpr("gisjoin", *(f"profile.{name} IS NOT NULL AS has_{name}" for name in self._fields))
+        self._profiles, self._shapes = side_by_side(
+            requests.sparkSession,
+            lambda: as_lookup(profiles, "profiles"),
+            lambda: as_lookup(shapes.distinct(), "shapes"),
+        )
+        self.requests = requests.join(self._profiles, "profile").drop("profile")
+
+    def traits_of(self, homes: DataFrame, *keep: str) -> DataFrame:
+        """The columns in ``keep``, and all that requests compare: the county and the fields that any of them states."""
+        columns = set(homes.columns)
+        traits = (
+            f"{quoted(column_of(field)) if column_of(field) in columns else 'string(NULL)'} AS {name}"
+            for name, field in self._fields.items()
+        )
+        return homes.selectExpr(*keep, "in_county AS gisjoin", *traits)
+
+    def match(self, traits: DataFrame) -> DataFrame:
+        """Rows of ``traits_of``, once for each ``profile_id`` that they match. A null trait never matches a fact."""
+        complete = " AND ".join(["true", *(f"(NOT has_{name} OR {name} IS NOT NULL)" for name in self._fields)])
+        projected = (F.expr(f"if(has_{name}, {name}, NULL) AS {name}") for name in self._fields)
+        return (
+            traits.join(self._shapes, "gisjoin")
+            .where(complete)
+            .withColumn("profile", F.struct("gisjoin", *projected))
+            .join(self._profiles, "profile")
+        )
+
+
+def mean_use(profiles: Profiles, homes: DataFrame) -> DataFrame:
+    """Per request, the number of matching homes and their mean use.
+
+    Homes that no request can tell apart are summed up first, so the matching stops growing with the stock.
+    """
+    results = list(MEAN_USE.values())
+    traits = profiles.traits_of(homes, *results)
+    alike = traits.groupBy(*traits.drop(*results).columns).agg(
+        F.count("*").alias("n"),
+        *(F.sum(name).alias(f"sum_{name}") for name in results),
+        *(F.count(name).alias(f"n_{name}") for name in results),
     )
-    by_request = matches.requests.join(summary, "profile_id", "left")
+    means = (F.try_divide(F.sum(f"sum_{name}"), F.sum(f"n_{name}")).alias(mean) for mean, name in MEAN_USE.items())
+    matched = profiles.match(alike.repartition(parallelism(homes.sparkSession.sparkContext)))
+    summary = matched.groupBy("profile_id").agg(F.sum("n").alias("n_matching"), *means)
+    by_request = profiles.requests.join(summary, "profile_id", "left")
     return by_request.fillna({"n_matching": 0}).drop("profile_id", "num_samples")
 
 
-def sample_matches(matches: Matches, seed: int) -> DataFrame:
+def sample_matches(profiles: Profiles, homes: DataFrame, seed: int) -> DataFrame:
     """Per request, ``num_samples`` different matching homes, or all if there are fewer.
 
     A profile's homes are numbered once. Each request then takes the first places of its own random
     permutation of those numbers, so it costs as much as the homes that it draws.
     """
-    members = materialize(matches.homes.select("profile_id", "bldg_id"), "matches")
+    matched = profiles.match(spread(profiles.traits_of(homes, "bldg_id")))
+    members = materialize(matched.select("profile_id", "bldg_id"), "matches")
     sizes = as_lookup(members.groupBy("profile_id").agg(F.count("*").alias("n_matching")), "match-counts")
     largest = sizes.agg(F.max("n_matching")).first()[0] or 0
     numbered = number_rows(members, ["profile_id"], "bldg_id", "place", largest)
 
-    drawing = matches.requests.join(sizes, "profile_id").withColumn("num_samples", F.least("num_samples", "n_matching"))
-    place = shuffled_position(members.sparkSession, "draw", "n_matching", F.xxhash64(F.lit(seed), "request_id"))
-    draws = seed_homes(drawing).withColumnRenamed("bldg_id", "draw").withColumn("place", place)
-    return draws.join(numbered, ["profile_id", "place"], "left").select(
-        "request_id", (F.col("draw") + 1).cast("int").alias("draw_no"), "n_matching", "bldg_id"
+    drawing = profiles.requests.join(sizes, "profile_id")
+    draws = seed_homes(drawing.withColumn("num_samples", F.least("num_samples", "n_matching")))
+    place = shuffled_position(homes.sparkSession, "draw", "n_matching", F.xxhash64(F.lit(seed), "request_id"))
+    return (
+        draws.withColumnRenamed("bldg_id", "draw")
+        .withColumn("place", place)
+        .join(numbered, ["profile_id", "place"], "left")
+        .select("request_id", (F.col("draw") + 1).cast("int").alias("draw_no"), "n_matching", "bldg_id")
     )

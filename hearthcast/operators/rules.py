@@ -1,7 +1,7 @@
 """Upgrade rules: which homes each measure applies to.
 
 A measure's block lists options, each with an and/or/not statement over ``"Trait|Value"`` leaves. The
-statements become plain column expressions, so judging any number of homes is one projection.
+statements become plain column expressions, so checking any number of homes is one projection.
 """
 
 import json

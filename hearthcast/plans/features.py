@@ -19,6 +19,7 @@ from hearthcast.operators import weather
 from hearthcast.operators.homes import prepare, subset_by_id
 from hearthcast.plans.homes import study_homes
 from hearthcast.plans.inputs import Inputs
+from hearthcast.session import side_by_side
 from hearthcast.sources.storage import output_folder
 
 LABELLED = ("bldg_id", "in_county", "subset", "label_kwh")
@@ -33,7 +34,8 @@ def _all_baseline_homes(inputs: Inputs) -> DataFrame:
 
 def prepared_study_homes(inputs: Inputs) -> DataFrame:
     """The homes of the extrapolation study, prepared and with today's climate."""
-    return weather.attach_climate(prepare(study_homes(inputs), inputs.plan, LABELLED), inputs.current_lookup)
+    homes, plan = side_by_side(inputs.spark, lambda: study_homes(inputs), lambda: inputs.plan)
+    return weather.attach_climate(prepare(homes, plan, LABELLED), inputs.current_lookup)
 
 
 def _one_row_per_feature(homes: DataFrame, steps: FeatureSteps, *keep: str) -> DataFrame:
@@ -90,8 +92,8 @@ def feature_matrix(
     The steps are always fitted on today's climate; ``year_range`` applies them to a future period's.
     """
     inputs, output = Inputs(spark, data_dir), output_folder(spark, output_dir)
-    prepared = _all_baseline_homes(inputs)
-    homes = weather.attach_climate(prepared, inputs.current_lookup)
+    prepared, climate = side_by_side(spark, lambda: _all_baseline_homes(inputs), lambda: inputs.current_lookup)
+    homes = weather.attach_climate(prepared, climate)
     fit_steps(homes, inputs.plan).save(spark, output)
     if year_range is not None:
         homes = weather.attach_climate(prepared.withColumn("year_range", F.lit(year_range)), inputs.future_lookup)

@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthcast.domain import DEFAULT_SEED, OLD_RELEASE, RELEASES
 from hearthcast.frames import input_columns, result_columns, stack_releases, union_all
 from hearthcast.functions.numbers import at_least_zero
-from hearthcast.operators import homes, weather
+from hearthcast.operators import homes
 from hearthcast.operators.homes import HOME_KEY
 from hearthcast.plans.inputs import Inputs
-from hearthcast.session import for_each
+from hearthcast.session import for_each, side_by_side
 from hearthcast.sources import lake
 from hearthcast.sources.raw_files import read_simulation_results
 from hearthcast.sources.storage import output_folder, write_table
@@ -103,8 +103,12 @@ def train_test_split(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEE
 
 def study_homes(inputs: Inputs) -> DataFrame:
     """The baseline homes of the extrapolation study, with site energy as ``label_kwh`` and their ``subset``."""
-    labelled = homes.with_label(inputs.baseline(), "out_site_energy_kwh", clipped=True)
-    return homes.hold_out_counties(labelled, weather.hottest(inputs.current_lookup, "in_county"))
+    labelled, hot_counties = side_by_side(
+        inputs.spark,
+        lambda: homes.with_label(inputs.baseline(), "out_site_energy_kwh", clipped=True),
+        lambda: inputs.hot_counties,
+    )
+    return homes.hold_out_counties(labelled, hot_counties)
 
 
 def hot_cold_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,6 +68,10 @@ class Inputs(Tables):
     def future_lookup(self) -> DataFrame:
         return weather.climate_lookup(self.future_climate)
 
+    @computed_once
+    def hot_counties(self) -> DataFrame:
+        return weather.hottest(self.current_lookup, "in_county")
+
     @computed_once
     def requests(self) -> DataFrame:
         """All requests, validated."""

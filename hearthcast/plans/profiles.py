@@ -101,7 +101,7 @@ def null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the nulls left in the model inputs after preparation and the weather lookup, for cold and hot homes."""
     inputs = Inputs(spark, data_dir)
     prepared = homes.prepare(inputs.baseline(), inputs.plan).withColumn("subset", F.lit("cold"))
-    grouped = homes.hold_out_counties(prepared, weather.hottest(inputs.current_lookup, "in_county"))
+    grouped = homes.hold_out_counties(prepared, inputs.hot_counties)
     rows = weather.attach_climate(grouped, inputs.current_lookup).withColumnRenamed("subset", "climate_group")
     return profiling.null_counts(rows, [*input_columns(prepared), *WEATHER_FEATURES], "climate_group")
 

@@ -43,18 +43,18 @@ def required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def measure_applicability(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Judge every baseline home by every measure of its release.
+    """Check every baseline home against every measure of its release.
 
     Writes each release's homes with a column per measure, and returns one row per home and measure.
     """
     inputs, output = Inputs(spark, data_dir), output_folder(spark, output_dir)
     rules = inputs.rules
 
-    def judge(release: str) -> DataFrame:
+    def flag(release: str) -> DataFrame:
         flagged = write_table(rules.with_flags(inputs.baseline(release), release), f"{output}/applicability_{release}")
         return flagged.select("bldg_id", F.inline(rules.flag_pairs(release)))
 
-    return stack_releases(for_each(spark, RELEASES, judge))
+    return stack_releases(for_each(spark, RELEASES, flag))
 
 
 def applicability_share(spark: SparkSession, data_dir: str) -> DataFrame:

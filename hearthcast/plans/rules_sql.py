@@ -89,16 +89,16 @@ GROUP BY release_code, field
 """
 
 
-def _truths(judged: str, readings: str) -> str:
-    """The truth of every option for the rows of ``judged``, which are homes with a ``measure_id``."""
+def _truths(checked: str, readings: str) -> str:
+    """The truth of every option for the rows of ``checked``, which are homes with a ``measure_id``."""
     return f"""
     WITH RECURSIVE leaves AS (SELECT * FROM ({_LEAVES}) WHERE reading IN ({readings})),
     folded(level, measure_id, bldg_id, reading, option_no, path, truth) AS (
         SELECT (SELECT max(len(path)) FROM leaves), measure_id, bldg_id, reading, option_no, path,
                CASE operator WHEN 'and' THEN 2 WHEN 'or' THEN 0 ELSE coalesce(2 * (value_text = wanted)::INT, 1) END
         FROM (SELECT *, 'in_' || field[4:] AS column_name FROM leaves)
-        JOIN (SELECT measure_id, bldg_id FROM ({judged})) USING (measure_id)
-        LEFT JOIN ({input_cells(judged)}) USING (measure_id, bldg_id, column_name)
+        JOIN (SELECT measure_id, bldg_id FROM ({checked})) USING (measure_id)
+        LEFT JOIN ({input_cells(checked)}) USING (measure_id, bldg_id, column_name)
         UNION ALL
         SELECT level - 1, measure_id, bldg_id, reading, option_no, path[:level - 1],
                CASE min(path[level][1]) WHEN 'o' THEN max(truth) WHEN 'n' THEN 2 - max(truth) ELSE min(truth) END
@@ -108,18 +108,18 @@ def _truths(judged: str, readings: str) -> str:
     """
 
 
-def _verdicts(judged: str) -> str:
+def _verdicts(checked: str) -> str:
     return f"""
     SELECT homes.*, coalesce(best = 2, false) AS applies
-    FROM ({judged}) homes
-    LEFT JOIN (SELECT measure_id, bldg_id, max(truth) AS best FROM ({_truths(judged, "'first'")}) GROUP BY ALL)
+    FROM ({checked}) homes
+    LEFT JOIN (SELECT measure_id, bldg_id, max(truth) AS best FROM ({_truths(checked, "'first'")}) GROUP BY ALL)
         USING (measure_id, bldg_id)
     """
 
 
 _BASELINE_BY_MEASURE = f"SELECT measure_id, h.* FROM ({BASELINE_HOMES}) h JOIN ({UPGRADES}) USING (release_code)"
 
-JUDGED_UPGRADE_ROWS = _verdicts(f"FROM ({ALL_HOMES}) JOIN ({UPGRADES}) USING (release_code, measure_code)")
+CHECKED_UPGRADE_ROWS = _verdicts(f"FROM ({ALL_HOMES}) JOIN ({UPGRADES}) USING (release_code, measure_code)")
 
 APPLICABILITY = f"SELECT release_code, bldg_id, measure_id, applies FROM ({_verdicts(_BASELINE_BY_MEASURE)})"
 

@@ -3,7 +3,7 @@
 from hearthcast.plans.homes_sql import BASELINE_HOMES, NEW_BASELINE
 from hearthcast.plans.lookups_sql import UTILITY_RATES
 from hearthcast.plans.requests_sql import ACCEPTED_REQUESTS
-from hearthcast.plans.rules_sql import JUDGED_UPGRADE_ROWS, UPGRADES
+from hearthcast.plans.rules_sql import CHECKED_UPGRADE_ROWS, UPGRADES
 
 _FUEL_RATE = """CASE in_heating_fuel WHEN 'Natural Gas' THEN gas_per_therm WHEN 'Fuel Oil' THEN oil_per_therm
     WHEN 'Propane' THEN propane_per_therm ELSE 0 END"""
@@ -32,7 +32,7 @@ SELECT measure_id, in_state, fuel, count(x) AS n, {_BAND}
 FROM (
     SELECT measure_id, in_state, unnest(['electricity', 'other_fuel']) AS fuel,
            unnest(if(applies, [out_electricity_kwh_savings, {_THERMS_SAVED}], [NULL, NULL])) AS x
-    FROM ({JUDGED_UPGRADE_ROWS})
+    FROM ({CHECKED_UPGRADE_ROWS})
 ) GROUP BY measure_id, in_state, fuel
 """
 
@@ -40,7 +40,7 @@ HOME_DOLLARS = f"""
 SELECT measure_id, bldg_id, in_county,
        out_electricity_kwh_savings AS electricity_kwh, {_THERMS_SAVED} AS other_fuel_therms,
        electricity_kwh * electricity_per_kwh + other_fuel_therms * {_FUEL_RATE} AS dollars
-FROM ({JUDGED_UPGRADE_ROWS}) JOIN ({UTILITY_RATES}) ON in_state = state_code
+FROM ({CHECKED_UPGRADE_ROWS}) JOIN ({UTILITY_RATES}) ON in_state = state_code
 WHERE applies AND out_electricity_kwh_savings IS NOT NULL AND out_site_energy_kwh_savings IS NOT NULL
 """
 

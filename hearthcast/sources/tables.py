@@ -1,6 +1,6 @@
 """The input tables and their declared schemas."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +51,7 @@ class Tables:
 
     spark: SparkSession
     folder: str
+    _homes: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def path(self, name: str) -> str:
         stem = f"{str(self.folder).rstrip('/')}/{name}"
@@ -59,14 +60,16 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         path = self.path(name)
         if path.endswith(".csv"):
-            typed = (F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(SCHEMAS[name]))
+            typed = (F.col(column.name).cast(column.dataType) for column in StructType.fromDDL(SCHEMAS[name]))
             return read_csv(self.spark, path).select(*typed)
         reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
         return reader.parquet(path)
 
     def homes(self, release: str = NEW_RELEASE) -> DataFrame:
         """A release's simulation results: one row per home and measure."""
-        return self[HOME_TABLES[release]]
+        if release not in self._homes:
+            self._homes[release] = self[HOME_TABLES[release]]
+        return self._homes[release]
 
     def baseline(self, release: str = NEW_RELEASE) -> DataFrame:
         """A release's homes before any upgrade."""

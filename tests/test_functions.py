@@ -80,15 +80,15 @@ def test_shuffles_are_permutations_and_all_equally_likely(spark):
         assert_plausible(count, 6_000, 1 / 24)
 
 
-def judge_by_hand(statement, home: dict) -> bool | None:
+def truth_by_hand(statement, home: dict) -> bool | None:
     if isinstance(statement, str):
         trait, value = statement.split("|")
         held = home.get(f"in_{trait.lower()}")
         return None if held is None else held == value
     operator, operands = ("and", statement) if isinstance(statement, list) else next(iter(statement.items()))
     if operator == "not":
-        return {True: False, False: True, None: None}[judge_by_hand(operands, home)]
-    outcomes, decisive = [judge_by_hand(operand, home) for operand in operands], operator == "or"
+        return {True: False, False: True, None: None}[truth_by_hand(operands, home)]
+    outcomes, decisive = [truth_by_hand(operand, home) for operand in operands], operator == "or"
     return decisive if decisive in outcomes else None if None in outcomes else not decisive
 
 
@@ -107,9 +107,9 @@ def test_rules_follow_three_valued_logic(spark):
     statements = [random_statement(chance, 4) for _ in range(200)]
     homes = [dict(zip(("in_a", "in_b", "in_c"), values)) for values in itertools.product(["x", "y", None], repeat=3)]
     frame = from_records(spark, homes, "in_a string, in_b string, in_c string")
-    judged = frame.select(array_of((truth(statement, frame.columns) for statement in statements), "boolean")).collect()
-    for home, (outcomes,) in zip(homes, judged, strict=True):
-        assert outcomes == [judge_by_hand(statement, home) for statement in statements]
+    checked = frame.select(array_of((truth(statement, frame.columns) for statement in statements), "boolean")).collect()
+    for home, (outcomes,) in zip(homes, checked, strict=True):
+        assert outcomes == [truth_by_hand(statement, home) for statement in statements]
 
 
 def test_only_the_first_listed_condition_counts_by_default(spark):
