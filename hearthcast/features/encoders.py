@@ -109,18 +109,18 @@ def learn_codes(counted: DataFrame, encodings: list[Encoding], most_values: int
     Binary codes count from 1 in order of first appearance. A target code is the value's mean label,
     smoothed by one home of the overall mean; a value that only one home holds gets the overall mean.
     """
-    code = F.lit(None)
-    if any(encoding.encoder == BINARY for encoding in encodings):
-        counted = number_rows(counted, ["model", "position"], "first_id", "appearance", most_values)
-        code = F.col("appearance") + 1
     prior = F.col("unseen")
     smoothed = F.when(F.col("n") > 1, (F.col("label_sum") + prior) / (F.col("n") + 1)).otherwise(prior)
-    by_encoder = F.when(_encoded_by(TARGET, encodings), smoothed)
+    code = F.when(_encoded_by(TARGET, encodings), smoothed)
     for position, encoding in enumerate(encodings):
         if encoding.encoder == ORDINAL:
-            by_encoder = by_encoder.when(F.expr(f"position = {position}"), F.expr(_ordinal_sql(encoding, "value_text")))
-    with_facts = counted.join(column_facts(counted, encodings), ["model", "position"])
-    return with_facts.withColumn("code", by_encoder.otherwise(code))
+            code = code.when(F.expr(f"position = {position}"), F.expr(_ordinal_sql(encoding, "value_text")))
+
+    facts = column_facts(counted, encodings)
+    if any(encoding.encoder == BINARY for encoding in encodings):
+        counted = number_rows(counted, ["model", "position"], "first_id", "appearance", most_values)
+        code = code.otherwise(F.col("appearance") + 1)
+    return counted.join(facts, ["model", "position"]).withColumn("code", code)
 
 
 def training_tally(homes: DataFrame, encodings: list[Encoding]) -> DataFrame:

@@ -81,14 +81,14 @@ class FeatureSteps:
 
     model: str
     n_train: int
-    candidates: tuple[Feature, ...]
+    all_features: tuple[Feature, ...]
     code_lists: dict[str, CodeList]
     book_path: str | None = None
 
     @property
     def features(self) -> list[Feature]:
-        """The model's features in order: the candidates less the encoded ones that never varied."""
-        return [feature for feature in self.candidates if not feature.dropped]
+        """The model's features in order: all but the encoded ones that never varied."""
+        return [feature for feature in self.all_features if not feature.dropped]
 
     def book(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(BOOK_SCHEMA).parquet(self.book_path).where(F.col("model") == self.model)
@@ -105,7 +105,7 @@ class FeatureSteps:
         return cls(
             saved["model"],
             saved["n_train"],
-            tuple(Feature(**feature) for feature in saved["candidates"]),
+            tuple(Feature(**feature) for feature in saved["all_features"]),
             {source: CodeList(**codes) for source, codes in saved["code_lists"].items()},
             saved["book_path"] and f"{folder}/{saved['book_path']}",
         )
@@ -135,7 +135,7 @@ def fit_steps_per_model(homes: DataFrame, plan: ColumnPlan) -> dict[str, Feature
         encoded = (feature for encoding, summary in own for feature in _encoded_features(encoding, summary))
         code_lists = {source_of(e.encoder, e.column): _code_list(e, summary) for e, summary in own}
         own_book = book_path if any(code_list.stored for code_list in code_lists.values()) else None
-        return FeatureSteps(scaling.model, scaling.n_train, (*encoded, *scaling.candidates), code_lists, own_book)
+        return FeatureSteps(scaling.model, scaling.n_train, (*encoded, *scaling.all_features), code_lists, own_book)
 
     return {model: with_encoders(scalings[model]) for model in sorted(scalings)}
 

@@ -55,5 +55,5 @@ def forest_errors(
     def score(number: int) -> list:
         return models[number].transform(vectors).groupBy(_is_fitted(trials[number])).agg(*sums).collect()
 
-    scored = for_each(rows.spark, (number for number in models if trials[number].held_out is not None), score)
+    scored = for_each(rows.spark, models, score)
     return {(number, seen): Errors(*values) for number, halves in scored.items() for seen, *values in halves}

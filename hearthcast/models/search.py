@@ -4,9 +4,9 @@ import math
 import random
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import batched
+from itertools import batched, product
 from statistics import fmean, pstdev
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
 
@@ -51,13 +51,16 @@ class Errors:
 # The errors of trial number n on its own rows stand under (n, True), those on its held-out fold under (n, False).
 TrialErrors = Mapping[tuple[int, bool], Errors]
 
+# A group, a candidate's number, and the fold that is held out, if any.
+TrialKey = tuple[int, int, int | None]
+
 
 def errors_on_blocks(rows: TrainingRows, trials: Sequence[Trial], models: Mapping[int, Any]) -> TrialErrors:
     """Score all trials' models in one pass."""
 
     def measure(block: Block):
         for number, trial in block.own(trials):
-            if number in models and trial.held_out is not None:
+            if number in models:
                 predictions, fitted = models[number].predict(block.x), block.fitted_by(trial)
                 for seen in np.unique(fitted).tolist():
                     yield (number, seen), Errors.of(block.y[fitted == seen], predictions[fitted == seen])
@@ -67,7 +70,10 @@ def errors_on_blocks(rows: TrainingRows, trials: Sequence[Trial], models: Mappin
 
 @dataclass(frozen=True)
 class Family:
-    """A kind of model: the values that each setting may take, and how to fit and score many trials at once."""
+    """A kind of model: the values that each setting may take, and how to fit and score many trials at once.
+
+    ``candidates_per_series`` candidates share one series of passes, which bounds a task's memory.
+    """
 
     name: str
     space: Mapping[str, Sequence]
@@ -97,52 +103,62 @@ class SearchResult:
     table: list[dict[str, Any]]
 
 
+class _Fit(NamedTuple):
+    """A trial's model, if it had rows, with its errors on those rows and on its held-out fold."""
+
+    model: Any
+    seen: Errors
+    unseen: Errors
+
+
 def search(rows: TrainingRows, family: Family) -> list[SearchResult]:
     """Find, for every group, the candidate with the lowest mean RMSE on the held-out folds.
 
     Without any training rows, the result is a model that predicts 0.
     """
-    groups, candidates = range(len(rows.sizes)), family.candidates(rows.seed)
-    alongside = len(candidates) <= REFIT_ALONGSIDE
-    held_out = [*range(rows.n_folds), *([None] if alongside else [])]
+    groups, folds, candidates = range(len(rows.sizes)), range(rows.n_folds), family.candidates(rows.seed)
+    held_out = [*folds, None] if len(candidates) <= REFIT_ALONGSIDE else folds
 
-    tables, refits = {group: [] for group in groups}, {}
+    tables, refits = [[] for _ in groups], {}
     for series in batched(range(len(candidates)), family.candidates_per_series):
-        labels = [(group, candidate, fold) for group in groups for candidate in series for fold in held_out]
-        number_of = {label: number for number, label in enumerate(labels)}
-        trials = [Trial(group, candidates[candidate], fold) for group, candidate, fold in labels]
-        models = family.fit(rows, trials) if any(rows.sizes) else {}
-        errors = family.errors(rows, trials, models) if models else {}
-        for group in groups:
-            for candidate in series:
-                folds = [number_of[group, candidate, fold] for fold in range(rows.n_folds)]
-                scores = _fold_scores(errors, folds)
-                tables[group].append({"candidate_no": candidate, **candidates[candidate], **scores})
-                if alongside and models:
-                    refits[group, candidate] = models[number_of[group, candidate, None]]
-
-    winners = [(group, _rank(tables[group])) for group in groups]
-    if any(rows.sizes) and not alongside:
-        models = family.fit(rows, [Trial(group, candidates[best]) for group, best in winners])
-        refits = {winner: models[number] for number, winner in enumerate(winners)}
+        fits = _run(rows, family, candidates, list(product(groups, series, held_out)))
+        refits |= {key: fit for key, fit in fits.items() if key[-1] is None}
+        for group, number in product(groups, series):
+            scores = _fold_scores([fits[group, number, fold] for fold in folds])
+            tables[group].append({"candidate_no": number, **candidates[number], **scores})
+
+    winners = [(group, _rank(tables[group]), None) for group in groups]
+    refits = refits or _run(rows, family, candidates, winners)
     return [
-        SearchResult(candidates[best], refits.get((group, best), UNTRAINED), tables[group]) for group, best in winners
+        SearchResult(candidates[best], refits[group, best, None].model, tables[group]) for group, best, _ in winners
     ]
 
 
-def _fold_scores(errors: TrialErrors, folds: Sequence[int]) -> dict[str, float | None]:
+def _run(
+    rows: TrainingRows, family: Family, candidates: Sequence[Mapping], keys: Sequence[TrialKey]
+) -> dict[TrialKey, _Fit]:
+    trials = [Trial(group, candidates[number], held_out) for group, number, held_out in keys]
+    models = family.fit(rows, trials) if any(rows.sizes) else {}
+    validated = {number: model for number, model in models.items() if trials[number].held_out is not None}
+    errors = family.errors(rows, trials, validated) if validated else {}
+    return {
+        key: _Fit(models.get(number, UNTRAINED), *(errors.get((number, seen), Errors()) for seen in (True, False)))
+        for number, key in enumerate(keys)
+    }
+
+
+def _fold_scores(folds: Sequence[_Fit]) -> dict[str, float | None]:
     """Scores over a candidate's folds; a score that is undefined in any fold is None."""
 
-    def over_folds(statistic: Callable, score: str, seen: bool) -> float | None:
-        scores = [getattr(errors.get((number, seen), Errors()), score) for number in folds]
+    def over(statistic: Callable, scores: list[float | None]) -> float | None:
         return None if None in scores else statistic(scores)
 
     return {
-        "mean_test_rmse": over_folds(fmean, "rmse", seen=False),
-        "std_test_rmse": over_folds(pstdev, "rmse", seen=False),
-        "mean_test_r2": over_folds(fmean, "r2", seen=False),
-        "mean_train_rmse": over_folds(fmean, "rmse", seen=True),
-        "mean_train_r2": over_folds(fmean, "r2", seen=True),
+        "mean_test_rmse": over(fmean, [fit.unseen.rmse for fit in folds]),
+        "std_test_rmse": over(pstdev, [fit.unseen.rmse for fit in folds]),
+        "mean_test_r2": over(fmean, [fit.unseen.r2 for fit in folds]),
+        "mean_train_rmse": over(fmean, [fit.seen.rmse for fit in folds]),
+        "mean_train_r2": over(fmean, [fit.seen.r2 for fit in folds]),
     }
 
 

@@ -16,6 +16,9 @@ from hearthcast.models.regressors import NO_SPLIT, Tree
 from hearthcast.models.training_rows import Block, TrainingRows, sum_by_key
 
 MAX_BINS = 32
+
+# A side with less than this share of a node's weight is only a remnant of rounding.
+NEGLIGIBLE_SHARE = 1e-9
 _HALF_FLOATS_UP_TO_ONE = 15_361
 
 
@@ -83,7 +86,7 @@ class Sample(NamedTuple):
 
 @dataclass(frozen=True)
 class Sapling:
-    """A tree that is still growing at its ``open_nodes``, on the bins in ``usable``."""
+    """A tree that is still growing at its ``open_nodes``, on the features that the mask ``features`` allows."""
 
     group: int
     features: np.ndarray
@@ -114,41 +117,56 @@ class Sapling:
     def grown(self, histogram: np.ndarray, bins: Bins) -> "Sapling":
         """Split every open node where that lowers the squared error most."""
         usable = self.usable_bins(bins)
-        feature_of = bins.feature[usable]
-        running = histogram.cumsum(axis=2, dtype=float)
-        left = running - (running - histogram)[:, :, np.searchsorted(feature_of, feature_of)]
-        whole = left[:, :, -1:]
-        right = whole - left
-        with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
-            left_mean, right_mean = left[1] / left[0], right[1] / right[0]
-            gain = left[0] / whole[0] * right[0] * (left_mean - right_mean) ** 2
-            node_mean = np.nan_to_num(whole[1] / whole[0]).ravel()
-        smaller = np.minimum(left[0], right[0])
-        gain[(smaller < self.min_leaf_weight) | (smaller <= 1e-9 * whole[0])] = 0
-
-        slots = np.flatnonzero(gain.max(axis=1) > 0)
-        best = gain[slots].argmax(axis=1)
-        parents = np.array(self.open_nodes)[slots]
-        children = len(self.tree.left) + np.arange(2 * len(slots))
-
-        def of_children(on_left: np.ndarray, on_right: np.ndarray) -> np.ndarray:
-            return np.column_stack([on_left[slots, best], on_right[slots, best]]).ravel()
-
+        splits = _best_splits(histogram, bins.feature[usable], self.min_leaf_weight)
+        parents = np.array(self.open_nodes)[splits.slots]
+        children = len(self.tree.left) + np.arange(2 * len(parents))
         tree = Tree(
-            np.append(self.tree.feature, np.zeros_like(children)),
-            np.append(self.tree.threshold, np.full(len(children), NO_SPLIT)),
-            np.append(self.tree.left, children),
-            np.append(self.tree.value, of_children(left_mean, right_mean)),
-            self.tree.depth + bool(len(slots)),
+            feature=np.append(self.tree.feature, np.zeros_like(children)),
+            threshold=np.append(self.tree.threshold, np.full(len(children), NO_SPLIT)),
+            left=np.append(self.tree.left, children),
+            value=np.append(self.tree.value, splits.child_means),
+            depth=self.tree.depth + bool(len(parents)),
         )
-        tree.value[list(self.open_nodes)] = node_mean
-        tree.feature[parents] = feature_of[best]
-        tree.threshold[parents] = usable[best]
+        tree.value[list(self.open_nodes)] = splits.node_means
+        tree.feature[parents] = bins.feature[usable[splits.cuts]]
+        tree.threshold[parents] = usable[splits.cuts]
         tree.left[parents] = children[::2]
-        can_split = (of_children(left[0], right[0]) >= 2 * self.min_leaf_weight) & (tree.depth < self.max_depth)
+        can_split = (splits.child_weights >= 2 * self.min_leaf_weight) & (tree.depth < self.max_depth)
         return replace(self, tree=tree, open_nodes=tuple(children[can_split].tolist()))
 
 
+class _Splits(NamedTuple):
+    """The nodes worth splitting (``slots``), the last bin that goes left in each (``cuts``), and their children."""
+
+    node_means: np.ndarray
+    slots: np.ndarray
+    cuts: np.ndarray
+    child_means: np.ndarray
+    child_weights: np.ndarray
+
+
+def _best_splits(histogram: np.ndarray, feature_of_bin: np.ndarray, min_leaf_weight: float) -> _Splits:
+    running = histogram.cumsum(axis=2, dtype=float)
+    first_bin_of_feature = np.searchsorted(feature_of_bin, feature_of_bin)
+    left_weight, left_sum = running - (running - histogram)[:, :, first_bin_of_feature]
+    weight, total = left_weight[:, -1:], left_sum[:, -1:]
+    right_weight = weight - left_weight
+    with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
+        left_mean, right_mean = left_sum / left_weight, (total - left_sum) / right_weight
+        gain = left_weight / weight * right_weight * (left_mean - right_mean) ** 2
+        node_means = np.nan_to_num(total / weight).ravel()
+    smaller = np.minimum(left_weight, right_weight)
+    gain[(smaller < min_leaf_weight) | (smaller <= NEGLIGIBLE_SHARE * weight)] = 0
+
+    slots = np.flatnonzero(gain.max(axis=1) > 0)
+    cuts = gain[slots].argmax(axis=1)
+
+    def of_children(on_left: np.ndarray, on_right: np.ndarray) -> np.ndarray:
+        return np.column_stack([on_left[slots, cuts], on_right[slots, cuts]]).ravel()
+
+    return _Splits(node_means, slots, cuts, of_children(left_mean, right_mean), of_children(left_weight, right_weight))
+
+
 def grow_trees(
     items: RDD, bins: Mapping[int, Bins], saplings: Mapping[int, Sapling], samples: Callable[[Any], Iterable[Sample]]
 ) -> dict[int, Tree]:

@@ -56,6 +56,7 @@ def option_hits(homes: Mapping[str, DataFrame], rules: Rulebook) -> DataFrame:
     """
 
     def pattern(measure: Measure, columns: set[str]) -> str:
+        """SQL for the measure's id and one letter per option: t for true, f for false, u for unknown."""
         letters = (f"coalesce(left(string({o.truth(columns)}), 1), 'u')" for o in measure.options)
         return f"struct({measure.id}L, concat({', '.join(letters)}))"
 

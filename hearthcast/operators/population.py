@@ -20,7 +20,7 @@ from hearthcast.domain import (
     column_of,
     field_of,
 )
-from hearthcast.frames import from_records, input_columns, text_array, union_all
+from hearthcast.frames import array_of, from_records, input_columns, text_array, union_all
 from hearthcast.functions.randomness import uniform_sql
 from hearthcast.functions.text import before, quoted, sql_text
 from hearthcast.operators.column_plan import is_kept
@@ -113,16 +113,17 @@ class StoredOdds:
 
     def __init__(self, trait_lines: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
         self.frame, size = store_and_measure(trait_odds(trait_lines).drop("probability"), "odds")
-        self.tables = None
-        if size <= max_broadcast_bytes:
-            odds = self.frame.toArrow()
-            numbered = odds.append_column("row", pa.array(np.arange(len(odds))))
-            files = numbered.group_by(FILE_KEY).aggregate([("row", "list")])
-            tables = {
-                (release.as_py(), file_name.as_py()): OddsTable.of(odds.take(rows.values))
-                for release, file_name, rows in zip(files["release_code"], files["file_name"], files["row_list"])
-            }
-            self.tables = trait_lines.sparkSession.sparkContext.broadcast(tables)
+        context = trait_lines.sparkSession.sparkContext
+        self.tables = context.broadcast(_by_file(self.frame.toArrow())) if size <= max_broadcast_bytes else None
+
+
+def _by_file(odds: pa.Table) -> dict[tuple[str, str], OddsTable]:
+    numbered = odds.append_column("row", pa.array(np.arange(len(odds))))
+    files = numbered.group_by(FILE_KEY).aggregate([("row", "list")])
+    return {
+        (release.as_py(), file_name.as_py()): OddsTable.of(odds.take(rows.values))
+        for release, file_name, rows in zip(files["release_code"], files["file_name"], files["row_list"])
+    }
 
 
 class PopulationSampler:
@@ -209,7 +210,7 @@ class PopulationSampler:
                     values[trait.field] = pc.coalesce(values[trait.field], options.cast(pa.string()))
             return pa.StructArray.from_arrays(list(values.values()), columns)
 
-        chances = F.expr(f"CAST(array({', '.join(map(self._chance, distinct))}) AS array<double>)")
+        chances = array_of(map(self._chance, distinct), "double")
         drawn = homes.withColumn("drawn", draw_traits(F.struct(*map(quoted, columns)), chances))
         return drawn.drop(*columns).select("*", "drawn.*").drop("drawn")
 

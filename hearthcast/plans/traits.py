@@ -12,10 +12,12 @@ from hearthcast.sources.tables import Tables
 from hearthcast.sources.text_files import json_object, read_csv, write_csv, write_json_document
 
 
-def build_trait_catalog(spark: SparkSession, traits_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_trait_catalog(
+    spark: SparkSession, traits_dir: str, output_dir: str | None = None, names: str = "*.tsv"
+) -> DataFrame:
     """Catalogue the probability tables in each release's folder: a CSV per release and a trait-to-field JSON."""
     output = output_folder(spark, output_dir)
-    catalog = traits.trait_catalog(read_trait_files(spark, traits_dir))
+    catalog = traits.trait_catalog(read_trait_files(spark, traits_dir, names))
     write_csv(catalog.repartition("release_code"), f"{output}/trait_catalog", partition_by=["release_code"])
     written = read_csv(spark, f"{output}/trait_catalog", catalog.schema).select(*catalog.columns)
     fields = written.select("trait", "field").distinct()
@@ -23,10 +25,12 @@ def build_trait_catalog(spark: SparkSession, traits_dir: str, output_dir: str |
     return written
 
 
-def ingest_trait_tables(spark: SparkSession, traits_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_trait_tables(
+    spark: SparkSession, traits_dir: str, output_dir: str | None = None, names: str = "*.tsv"
+) -> DataFrame:
     """Convert the probability tables to all-text Parquet, in folders by release and trait, without comments."""
     folders = ("release_code", "trait")
-    rows = traits.trait_rows(read_trait_files(spark, traits_dir))
+    rows = traits.trait_rows(read_trait_files(spark, traits_dir, names))
     stored = write_table(rows, f"{output_folder(spark, output_dir)}/trait_tables", folders)
     return stored.select(*FILE_KEY, "line_no", "parent_values", F.array_join("weight_texts", "|").alias("weights"))
 

@@ -99,10 +99,10 @@ def read_epw_files(spark: SparkSession, folder: str, deliveries: DataFrame | Non
     return _numbered_lines(files.select("file_path", "delivered_at", "text"))
 
 
-def read_trait_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``trait_lines`` from the tab-separated files in ``<release>/``."""
+def read_trait_files(spark: SparkSession, folder: str, names: str) -> DataFrame:
+    """``trait_lines`` from the tab-separated files in ``<release>/`` whose names match a glob."""
     pieces = F.split("file_path", "/", 2)
-    files = _whole_files(spark, folder, "*").where(F.size(pieces) == 2)
+    files = _whole_files(spark, folder, names).where(F.size(pieces) == 2)
     names = F.get(pieces, 1).alias("file_name"), F.get(pieces, 0).alias("release_code")
     return _numbered_lines(files.select(*names, "text"))
 
