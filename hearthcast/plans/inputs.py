@@ -11,14 +11,22 @@ from hearthcast.operators.rules import Rulebook, measure_blocks, rule_traits
 from hearthcast.operators.sizing import as_lookup
 from hearthcast.operators.trait_graph import TraitGraph
 from hearthcast.session import computed_once
-from hearthcast.sources.storage import file_versions, work_folder
+from hearthcast.sources.built import BuiltTables
+from hearthcast.sources.storage import exists, file_versions, work_folder
 from hearthcast.sources.tables import HOME_TABLES, Tables
 
 TRAINING_TABLES = (*HOME_TABLES.values(), "weather_hours", "tract_lookup", "column_plan", "measure_list")
 
 
 class Inputs(Tables):
-    """The input tables and their derived lookups. Each is worked out on first use, once per job."""
+    """The input tables and their derived lookups. Each is worked out on first use, once per job.
+
+    Climates and rates that were built into the same folder are read instead of being derived again.
+    """
+
+    @property
+    def _built(self) -> BuiltTables:
+        return BuiltTables(self.spark, self.folder)
 
     @computed_once
     def plan(self) -> ColumnPlan:
@@ -50,14 +58,21 @@ class Inputs(Tables):
 
     @computed_once
     def rates(self) -> DataFrame:
+        if exists(self.spark, self._built.utility_rates_path):
+            return as_lookup(self.spark.read.parquet(self._built.utility_rates_path), "rates")
         return as_lookup(rates.utility_rates(self["fuel_prices"]), "rates")
 
     @computed_once
     def current_climate(self) -> DataFrame:
+        for table in (self._built.live_climate, self._built.current_climate):
+            if exists(self.spark, table.folder):
+                return table.read()
         return weather.current_climate(self["weather_hours"], self.counties)
 
     @computed_once
     def future_climate(self) -> DataFrame:
+        if exists(self.spark, self._built.future_climate.folder):
+            return self._built.future_climate.read().where(weather.has_hours())
         return weather.future_climate(self["epw_lines"], self.counties)
 
     @computed_once
@@ -80,8 +95,9 @@ class Inputs(Tables):
     def default_models_dir(self, kind: str) -> str:
         """Where a training job saves, and a scoring job looks, if it is given no folder.
 
-        The folder belongs to this application and to this version of the tables, so a model is never
-        served for data that it wasn't trained on.
+        The folder belongs to this application and to this version of the tables: once they change,
+        the models are trained again.
         """
-        versions = [file_versions(self.spark, self.path(name)) for name in TRAINING_TABLES]
+        paths = [*map(self.path, TRAINING_TABLES), self._built.current_climate.folder]
+        versions = [file_versions(self.spark, path) for path in paths]
         return f"{work_folder(self.spark)}/{kind}-{hashlib.sha256(repr(versions).encode()).hexdigest()[:16]}"

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hearthcast.operators import geography, rates
 from hearthcast.session import side_by_side
+from hearthcast.sources.built import BuiltTables
 from hearthcast.sources.raw_files import read_price_csv
 from hearthcast.sources.storage import output_folder, write_table
 from hearthcast.sources.tables import Tables
@@ -51,7 +52,7 @@ def build_utility_rates(spark: SparkSession, prices_dir: str, output_dir: str |
     unplaced = rates.coded_prices(prices).where(F.col("state_code").isNull()).drop("state_code")
     table, _ = side_by_side(
         spark,
-        lambda: write_table(rates.utility_rates(prices), f"{output}/utility_rates.parquet"),
+        lambda: write_table(rates.utility_rates(prices), BuiltTables(spark, output).utility_rates_path),
         lambda: write_csv(unplaced, f"{output}/prices_without_state.csv"),
     )
     return table

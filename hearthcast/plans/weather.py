@@ -10,31 +10,26 @@ from hearthcast.operators.sizing import as_lookup
 from hearthcast.operators.weather import COUNTY_CLIMATE, EPW_FIELDS, FUTURE_KEY
 from hearthcast.plans.inputs import Inputs
 from hearthcast.session import side_by_side
+from hearthcast.sources.built import BuiltTables
 from hearthcast.sources.raw_files import read_epw_files, read_weather_csv
 from hearthcast.sources.storage import materialize, output_folder, write_table
-from hearthcast.sources.stores import AppendTable, KeyedTable
+from hearthcast.sources.stores import KeyedTable
 
 
 def append_missing_counties(hours: DataFrame, counties: DataFrame, output_dir: str) -> DataFrame:
     """Add today's climate for the counties that the output lacks, and return the whole output.
 
     Each run that finds work adds one part and stamps its rows with ``run_no``. The finished counties
-    are filtered out before the hours are shuffled; their folders aren't read if the input has any.
+    are filtered out before the hours are shuffled.
     """
-    table = AppendTable(hours.sparkSession, f"{output_dir}/current_climate")
+    table = BuiltTables(hours.sparkSession, output_dir).current_climate
     run_no = table.part_count() + 1
-
-    def climate_of(some_hours: DataFrame) -> DataFrame:
-        climate = weather.current_climate(some_hours, counties)
-        return climate.select("gisjoin", F.lit(run_no).alias("run_no"), *COUNTY_CLIMATE)
-
-    schema = climate_of(hours).schema
     if run_no > 1:
-        progress = counties.join(table.read(schema), "gisjoin", "left").select("gisjoin", "run_no").fillna(0)
+        progress = counties.join(table.read(), "gisjoin", "left").select("gisjoin", "run_no").fillna(0)
         hours = hours.join(as_lookup(progress, "progress").where(F.col("run_no") == 0), "gisjoin", "left_semi")
     if run_no == 1 or not hours.isEmpty():
-        table.append(run_no, climate_of(hours))
-    return table.read(schema)
+        table.append(run_no, weather.current_climate(hours, counties).withColumn("run_no", F.lit(run_no)))
+    return table.read()
 
 
 def build_current_climate(
@@ -45,15 +40,6 @@ def build_current_climate(
     return append_missing_counties(hours, counties, output_folder(spark, output_dir)).drop("run_no")
 
 
-def future_climate_table(file_climates: DataFrame, output_dir: str) -> KeyedTable:
-    """The stored future climate: the newest file of each county and period.
-
-    A newest file without usable hours is stored too, so that no older file can take its place later.
-    """
-    folders = ("state_code", *FUTURE_KEY)
-    return KeyedTable(file_climates.sparkSession, f"{output_dir}/future_climate", file_climates.schema, folders)
-
-
 def build_future_climate(
     spark: SparkSession, data_dir: str, epw_dir: str, output_dir: str | None = None, deliveries: str | None = None
 ) -> DataFrame:
@@ -63,7 +49,7 @@ def build_future_climate(
     """
     lines = read_epw_files(spark, epw_dir, spark.read.parquet(deliveries) if deliveries else None)
     newest = weather.newest_files(weather.epw_file_climates(lines, Inputs(spark, data_dir).counties))
-    table = future_climate_table(newest, output_folder(spark, output_dir))
+    table = BuiltTables(spark, output_folder(spark, output_dir)).future_climate
     table.replace(newest)
     return table.read().where(weather.has_hours()).select(*FUTURE_KEY, *COUNTY_CLIMATE)
 
@@ -91,9 +77,8 @@ def merge_delivery(lines: DataFrame, counties: DataFrame, output_dir: str) -> Da
 
     Returns the stored climate with each row's ``outcome``: "kept", "replaced" or "inserted".
     """
-    file_climates = weather.epw_file_climates(lines, counties)
-    table = future_climate_table(file_climates, output_dir)
-    changes = merge_files(table, file_climates)
+    table = BuiltTables(lines.sparkSession, output_dir).future_climate
+    changes = merge_files(table, weather.epw_file_climates(lines, counties))
     return (
         table.read()
         .where(weather.has_hours())

@@ -4,36 +4,36 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hearthcast.frames import from_records
 from hearthcast.sources.storage import make_folder, matching_paths, write_text
 
 COMPLETE_MARK = "_COMPLETE"
 
 
-def _empty(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
-
-
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one folder per key, so that writing some keys leaves the files of all others alone."""
 
     spark: SparkSession
     folder: str
-    schema: StructType
+    schema: str
     key: tuple[str, ...]
 
+    @property
+    def _columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
+
     def read(self) -> DataFrame:
         make_folder(self.spark, self.folder)
-        return self.spark.read.schema(self.schema).parquet(self.folder).select(*self.schema.names)
+        return self.spark.read.schema(self.schema).parquet(self.folder).select(*self._columns)
 
     def replace(self, rows: DataFrame) -> None:
         """Write the keys that ``rows`` holds, in place of whatever they held before."""
         writers = self.spark.sparkContext.defaultParallelism
         (
-            rows.select(*self.schema.names)
+            rows.select(*self._columns)
             .repartition(writers, *self.key)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -51,6 +51,7 @@ class AppendTable:
 
     spark: SparkSession
     folder: str
+    schema: str
 
     def _complete(self, number: str = "*") -> list[str]:
         marks = matching_paths(self.spark, f"{self.folder}/part-{number}-*/{COMPLETE_MARK}")
@@ -59,17 +60,15 @@ class AppendTable:
     def part_count(self) -> int:
         return len(self._complete())
 
-    def has_part(self, number: int) -> bool:
-        return bool(self._complete(f"{number:08d}"))
-
     def append(self, number: int, rows: DataFrame) -> None:
         """Add part ``number``. Adding it again, as a replayed batch does, changes nothing."""
-        if not self.has_part(number):
+        if not self._complete(f"{number:08d}"):
             part = f"{self.folder}/part-{number:08d}-{uuid.uuid4().hex[:8]}"
             rows.write.parquet(part)
             write_text(self.spark, f"{part}/{COMPLETE_MARK}", "")
 
-    def read(self, schema: StructType | str) -> DataFrame:
-        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    def read(self) -> DataFrame:
         parts = self._complete()
-        return self.spark.read.schema(schema).parquet(*parts) if parts else _empty(self.spark, schema)
+        if not parts:
+            return from_records(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*parts)

@@ -10,8 +10,8 @@ from hearthcast.operators import weather
 from hearthcast.operators.sizing import as_lookup
 from hearthcast.operators.weather import COUNTY_CLIMATE, FUTURE_KEY
 from hearthcast.plans.inputs import Inputs
-from hearthcast.plans.weather import future_climate_table, merge_files
-from hearthcast.sources.stores import KeyedTable
+from hearthcast.plans.weather import merge_files
+from hearthcast.sources.built import BuiltTables
 from hearthcast.streaming.runner import StreamOptions, read_deliveries, run_batches
 
 
@@ -25,7 +25,7 @@ def follow_current_weather(
     """Update the stored climate of each county whose hourly readings arrive, counting every hour once."""
     hours = read_deliveries(spark, stream_dir, "weather_hours", options)
     climate = weather.current_climate(hours, as_lookup(Inputs(spark, data_dir).counties, "counties"))
-    table = KeyedTable(spark, f"{output_dir}/live_climate", climate.schema, ("state_code", "gisjoin"))
+    table = BuiltTables(spark, output_dir).live_climate
     progress = f"{output_dir}/progress/current_weather"
     run_batches(climate, lambda touched, _: table.replace(touched), progress, "update", options)
     return table.read()
@@ -41,7 +41,7 @@ def follow_future_weather(
     """Keep the climate of the newest EPW file per county and period, as the files' lines arrive in any order."""
     lines = read_deliveries(spark, stream_dir, "epw_lines", options)
     file_climates = weather.epw_file_climates(lines, as_lookup(Inputs(spark, data_dir).counties, "counties"))
-    table = future_climate_table(file_climates, output_dir)
+    table = BuiltTables(spark, output_dir).future_climate
     progress = f"{output_dir}/progress/future_weather"
     run_batches(file_climates, lambda touched, _: merge_files(table, touched), progress, "update", options)
     return table.read().where(weather.has_hours()).select(*FUTURE_KEY, "file_path", *COUNTY_CLIMATE)

@@ -15,6 +15,7 @@ from hearthcast.frames import from_records, input_columns, stack_releases
 from hearthcast.plans import homes, lookups, lookups_sql, profiles, rules, traits, traits_sql, weather, weather_sql
 from hearthcast.plans.inputs import Inputs
 from hearthcast.sources import lake
+from hearthcast.sources.built import BuiltTables
 from hearthcast.sources.raw_files import RESULT_COLUMNS
 from hearthcast.sources.storage import materialize, short_lived_scratch, work_folder
 from hearthcast.sources.text_files import read_csv, write_csv
@@ -172,6 +173,19 @@ def test_newer_epw_files_replace_older_ones_and_nothing_else(spark, small_dir, t
     assert untouched and untouched < files == data_files(tmp_path / "out")
 
 
+def test_built_lookups_stand_in_for_their_raw_tables(spark, odd_dir, odd_db, tmp_path):
+    emptied = dict.fromkeys(("weather_hours", "epw_lines", "fuel_prices"), lambda _: [])
+    data_dir, raw = changed_tables(odd_dir, tmp_path, **emptied), Inputs(spark, odd_dir)
+    weather.append_missing_counties(raw["weather_hours"], raw.counties, data_dir)
+    weather.merge_delivery(raw["epw_lines"], raw.counties, data_dir)
+    raw.rates.write.parquet(BuiltTables(spark, data_dir).utility_rates_path)
+
+    assert_same_rows(weather.weather_coverage(spark, data_dir), odd_db.table(weather_sql.COVERAGE))
+    assert_same_rows(weather.hottest_counties(spark, data_dir), odd_db.table(weather_sql.HOTTEST_COUNTIES))
+    assert_same_rows(weather.homes_future_weather(spark, data_dir), odd_db.table(weather_sql.HOMES_WITH_FUTURE_CLIMATE))
+    assert_same_rows(Inputs(spark, data_dir).rates, odd_db.table(lookups_sql.UTILITY_RATES))
+
+
 def test_unusable_epw_lines_are_quarantined_with_their_text(spark, odd_dir, odd_db, tmp_path):
     weather.weather_future_hours(spark, odd_dir, str(tmp_path))
     expected = f"""

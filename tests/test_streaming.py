@@ -50,7 +50,7 @@ def test_request_intake(spark, run_with_a_crash, odd_db, tmp_path):
     counts = run_with_a_crash(take_in_requests, "estimate_requests", AppendTable, "append")
     assert_same_rows(counts, odd_db.table(requests_sql.DAILY_COUNTS))
     for name, condition in (("accepted_requests", "status = 'ok'"), ("rejected_requests", "status <> 'ok'")):
-        filed = AppendTable(spark, str(tmp_path / "out/intake" / name)).read("request_id bigint, status string")
+        filed = AppendTable(spark, str(tmp_path / "out/intake" / name), "request_id bigint, status string").read()
         expected = f"SELECT request_id, status FROM ({requests_sql.CHECKED_REQUESTS}) WHERE {condition}"
         assert_same_rows(filed, odd_db.table(expected))
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
