@@ -1,8 +1,8 @@
 """Simulated homes made ready for the models: harmonised, prepared, labelled and split."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from hearthcast.domain import BASELINE_NAME, OLD_RELEASE
@@ -72,32 +72,25 @@ def prepare_release(homes: DataFrame, release: str, plan: ColumnPlan, keep: Sequ
     return prepare(harmonise(homes) if release == OLD_RELEASE else homes, plan, keep)
 
 
-def with_targets(homes: DataFrame, release: str, measure_list: DataFrame) -> DataFrame:
-    """One row per home row of a listed measure and ``fuel``, with its label ``target_kwh``.
+def with_targets(homes: DataFrame, release: str, listed: Sequence[Row]) -> DataFrame:
+    """One row per home row of a measure in ``listed`` and ``fuel``, with its label ``target_kwh``.
 
     The baseline's label is energy use and an upgrade's is energy saved. Failed simulations give no row.
     """
-    listed = (
-        measure_list.where(F.col("release_code") == release)
-        .groupBy("measure_code")
-        .agg(F.bool_or(F.col("measure_name") == BASELINE_NAME).alias("is_baseline"))
-    )
+    code, measures = F.col("measure_code"), [measure for measure in listed if measure.release_code == release]
+    is_baseline = code.isin([measure.measure_code for measure in measures if measure.measure_name == BASELINE_NAME])
 
     def label(use: str) -> Column:
-        return F.when(F.col("is_baseline"), F.col(use)).otherwise(F.col(f"{use}_savings"))
+        return F.when(is_baseline, F.col(use)).otherwise(F.col(f"{use}_savings"))
 
     electricity, all_fuels = label("out_electricity_kwh"), label("out_site_energy_kwh")
     return (
-        homes.join(listed, "measure_code")
-        .select(*map(quoted, homes.columns), per_fuel(electricity, all_fuels - electricity, "target_kwh"))
+        homes.where(code.isin([measure.measure_code for measure in measures]))
+        .select("*", per_fuel(electricity, all_fuels - electricity, "target_kwh"))
         .dropna(subset="target_kwh")
     )
 
 
-def targets_by_release(homes: Mapping[str, DataFrame], measure_list: DataFrame) -> dict[str, DataFrame]:
-    return {release: with_targets(frame, release, measure_list) for release, frame in homes.items()}
-
-
 def subset_by_id() -> Column:
     """The fixed split that all model jobs share: every fourth id tests, the others train."""
     return F.when(F.col("bldg_id") % 4 == 0, TEST).otherwise(TRAIN)

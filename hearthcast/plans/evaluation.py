@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthcast.domain import FUELS
-from hearthcast.frames import union_all
 from hearthcast.functions.scores import mean_squared_error, mean_squared_log_error, r_squared
 from hearthcast.models.saved import SCORES_FILE
 from hearthcast.models.yardsticks import with_group_means
-from hearthcast.operators.homes import SUBSETS, subset_by_id, targets_by_release
-from hearthcast.plans.homes import study_homes
+from hearthcast.operators.homes import SUBSETS, subset_by_id
+from hearthcast.plans.homes import labelled_homes, study_homes
 from hearthcast.plans.inputs import Inputs
 from hearthcast.plans.training import SCORES_SCHEMA
 from hearthcast.sources.storage import output_folder
@@ -21,10 +20,9 @@ COMPARED_METRICS = ("msle", "rmse", "r2")
 
 def yardstick_predictions(inputs: Inputs) -> DataFrame:
     """Every measure's and fuel's labels, predicted by the training mean of homes of like size and heating fuel."""
-    targets = union_all(targets_by_release(inputs.homes_by_release(), inputs["measure_list"]).values())
     model = ["measure_code", "fuel"]
     groupings = {"like_homes": [*model, "in_geometry_floor_area", "in_heating_fuel"], "all_homes": model}
-    rows = targets.withColumn("subset", subset_by_id()).withColumnRenamed("target_kwh", "label_kwh")
+    rows = labelled_homes(inputs).withColumn("subset", subset_by_id()).withColumnRenamed("target_kwh", "label_kwh")
     prediction = F.coalesce("like_homes", "all_homes", F.lit(0.0))
     return with_group_means(rows, "label_kwh", groupings).withColumn("predicted_kwh", prediction)
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthcast.domain import DEFAULT_SEED, OLD_RELEASE, RELEASES
+from hearthcast.domain import DEFAULT_SEED, NEW_RELEASE, OLD_RELEASE, RELEASES, baseline_code
 from hearthcast.frames import input_columns, result_columns, stack_releases, union_all
 from hearthcast.functions.numbers import at_least_zero
 from hearthcast.operators import homes
@@ -23,7 +23,7 @@ COUNTY_PREVIEW = f"""
                row_number() OVER (PARTITION BY in_state, in_county ORDER BY bldg_id) AS row_no,
                in_geometry_building_type, in_heating_fuel, out_site_energy_kwh
         FROM {HOMES_VIEW}
-        WHERE measure_code = '2024_1_0' AND in_county IS NOT NULL
+        WHERE measure_code = '{baseline_code(NEW_RELEASE)}' AND in_county IS NOT NULL
     )
     WHERE row_no <= :homes_per_county
 """
@@ -86,10 +86,14 @@ def homes_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
     return homes.prepare(inputs.homes(), inputs.plan)
 
 
+def labelled_homes(inputs: Inputs) -> DataFrame:
+    """The homes of both releases, once for each fuel that has a label."""
+    return union_all(homes.with_targets(inputs.homes(release), release, inputs.listed_measures) for release in RELEASES)
+
+
 def training_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive each listed measure's electricity and other-fuel labels from the simulation results."""
-    inputs = Inputs(spark, data_dir)
-    targets = union_all(homes.targets_by_release(inputs.homes_by_release(), inputs["measure_list"]).values())
+    targets = labelled_homes(Inputs(spark, data_dir))
     clipped = at_least_zero("target_kwh").alias("clipped_kwh")
     return targets.select("measure_code", "bldg_id", "fuel", "target_kwh", clipped)
 

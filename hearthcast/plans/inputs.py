@@ -2,15 +2,15 @@
 
 import hashlib
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from hearthcast.operators import geography, population, rates, weather
 from hearthcast.operators.column_plan import ColumnPlan
 from hearthcast.operators.requests import validate_requests
 from hearthcast.operators.rules import Rulebook, measure_blocks, rule_traits
-from hearthcast.operators.sizing import as_lookup
+from hearthcast.operators.sizing import as_lookup, collect_settings
 from hearthcast.operators.trait_graph import TraitGraph
-from hearthcast.session import computed_once
+from hearthcast.session import computed_once, side_by_side
 from hearthcast.sources.built import BuiltTables
 from hearthcast.sources.storage import exists, file_versions, work_folder
 from hearthcast.sources.tables import HOME_TABLES, Tables
@@ -32,6 +32,11 @@ class Inputs(Tables):
     def plan(self) -> ColumnPlan:
         return ColumnPlan.read(self["column_plan"])
 
+    @computed_once
+    def listed_measures(self) -> list[Row]:
+        listed = self["measure_list"].select("release_code", "measure_code", "measure_name")
+        return collect_settings(listed, "the measure list")
+
     @computed_once
     def blocks(self) -> DataFrame:
         return measure_blocks(self["measure_list"], self["upgrade_rules"])
@@ -54,7 +59,7 @@ class Inputs(Tables):
 
     @computed_once
     def geoids(self) -> DataFrame:
-        return geography.geoid_lookup(self["trait_lines"])
+        return as_lookup(geography.geoid_lookup(self["trait_lines"]), "geoids")
 
     @computed_once
     def rates(self) -> DataFrame:
@@ -90,7 +95,8 @@ class Inputs(Tables):
     @computed_once
     def requests(self) -> DataFrame:
         """All requests, validated."""
-        return validate_requests(self["estimate_requests"], self.geoids, self.plan)
+        geoids, plan = side_by_side(self.spark, lambda: self.geoids, lambda: self.plan)
+        return validate_requests(self["estimate_requests"], geoids, plan)
 
     def default_models_dir(self, kind: str) -> str:
         """Where a training job saves, and a scoring job looks, if it is given no folder.

@@ -14,7 +14,7 @@ from weakref import WeakSet
 from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
-from hearthcast.sources.storage import work_folder, write_bytes
+from hearthcast.sources.storage import as_uri, work_folder, write_bytes
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -60,7 +60,7 @@ def ship_library(spark: SparkSession) -> None:
                     archive.writestr(name, entry.read_bytes())
         path = f"{work_folder(spark)}/{__package__}-library.zip"
         write_bytes(spark, path, buffer.getvalue())
-        spark.sparkContext.addPyFile(path)
+        spark.sparkContext.addPyFile(as_uri(spark, path).geturl())
         _supplied.add(spark.sparkContext)
 
 

@@ -157,10 +157,11 @@ def test_permutation_importance_agrees_with_shuffling_by_hand(spark, medium_dir,
 
     assert len(rows) == 57 and spark.read.parquet(str(tmp_path / "permutation_rises")).count() == 57 * 5
     assert rows == sorted(rows, key=lambda row: (-row["mean_rise"], row["feature"]))
+    base_rmse = rmse(arrays.x)
     for row in rows:
         own = np.array([feature.column == row["feature"] for feature in model.steps.features])
-        rises = [rmse(np.where(own, chance.permutation(arrays.x), arrays.x)) - rmse(arrays.x) for _ in range(20)]
-        assert (row["n_homes"], row["base_rmse"]) == (len(arrays.y), pytest.approx(rmse(arrays.x)))
+        rises = [rmse(np.where(own, chance.permutation(arrays.x), arrays.x)) - base_rmse for _ in range(20)]
+        assert (row["n_homes"], row["base_rmse"]) == (len(arrays.y), pytest.approx(base_rmse))
         assert abs(row["mean_rise"] - np.mean(rises)) <= 3 * np.std(rises)
 
 

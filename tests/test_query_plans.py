@@ -5,6 +5,7 @@ import re
 import pytest
 
 from hearthcast.plans import features, homes, rules, savings, traits, weather
+from hearthcast.plans.inputs import Inputs
 
 
 @pytest.fixture
@@ -22,6 +23,7 @@ def plan_of(spark, small_dir):
         homes.homes_harmonise,
         homes.train_test_split,
         homes.hot_cold_split,
+        homes.training_targets,
         weather.homes_current_weather,
         weather.homes_future_weather,
         traits.draw_root_traits,
@@ -43,6 +45,11 @@ def test_filters_and_columns_reach_the_scan(plan_of):
     assert "ReadSchema: struct<bldg_id:bigint,measure_code:string,in_county:string>" in plan
 
 
+def test_requests_are_shuffled_by_id_and_never_by_place(plan_of):
+    plan = plan_of(lambda spark, data_dir: Inputs(spark, data_dir).requests)
+    assert re.findall(r"hashpartitioning\((\w+)", plan) == ["request_id"]
+
+
 def test_the_county_preview_is_cut_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(homes.lake_county_preview))
 
