@@ -11,6 +11,9 @@ from hearthcast.models.search import Errors, TrialErrors
 from hearthcast.models.training_rows import TrainingRows, Trial
 from hearthcast.session import for_each
 
+# A smaller sample may well be empty, and its tree would predict 0. Every tree then sees all rows instead.
+LEAST_SAMPLE_ROWS = 12
+
 
 def _vectors(rows: TrainingRows) -> DataFrame:
     return rows.scaled.withColumn("features", array_to_vector("scaled"))
@@ -26,10 +29,12 @@ def fit_forests(rows: TrainingRows, trials: Sequence[Trial]) -> dict[int, Random
     Settings: ``n_trees``, ``max_depth``, ``min_leaf_homes``, ``features_per_split`` and ``row_share``.
     """
     vectors = _vectors(rows)
-    folds = {row.fold for row in vectors.select("fold").distinct().collect()}
+    fold_sizes = dict(vectors.groupBy("fold").count().collect())
+    sizes = [sum(fold_sizes.values()) - fold_sizes.get(trial.held_out, 0) for trial in trials]
 
     def fit(number: int) -> RandomForestRegressionModel:
         settings = trials[number].settings
+        resampled = sizes[number] * settings["row_share"] >= LEAST_SAMPLE_ROWS
         forest = RandomForestRegressor(
             labelCol="label_kwh",
             predictionCol="predicted_kwh",
@@ -37,12 +42,13 @@ def fit_forests(rows: TrainingRows, trials: Sequence[Trial]) -> dict[int, Random
             maxDepth=settings["max_depth"],
             minInstancesPerNode=settings["min_leaf_homes"],
             featureSubsetStrategy=settings["features_per_split"],
-            subsamplingRate=settings["row_share"],
+            subsamplingRate=settings["row_share"] if resampled else 1.0,
+            bootstrap=resampled,
             seed=rows.seed,
         )
         return forest.fit(vectors.where(_is_fitted(trials[number])))
 
-    return for_each(rows.spark, (number for number, trial in enumerate(trials) if folds - {trial.held_out}), fit)
+    return for_each(rows.spark, (number for number, size in enumerate(sizes) if size), fit)
 
 
 def forest_errors(

@@ -138,6 +138,15 @@ def test_boosted_linear_predicts_held_out_homes(spark, medium_dir):
     assert r2(column(rows, "label_kwh"), column(rows, "predicted_kwh")) >= 0.65
 
 
+def test_a_forest_of_very_few_homes_stays_within_their_labels(spark, small_dir, tmp_path):
+    def three_training_homes(homes: list[dict]) -> list[dict]:
+        training = (home for home in homes if home["measure_code"] == "2024_1_0" and home["bldg_id"] % 4)
+        return [home | {"out_site_energy_kwh": kwh} for home, kwh in zip(training, (1_000.0, 1_100.0, 1_200.0))]
+
+    rows = records(study.fit_random_forest(spark, changed_tables(small_dir, tmp_path, homes_2024=three_training_homes)))
+    assert len(rows) == 3 and all(1_000 <= row["predicted_kwh"] <= 1_200 for row in rows)
+
+
 def test_test_homes_never_shape_a_model(spark, small_dir, tmp_path):
     def other_test_labels(homes: list[dict]) -> list[dict]:
         change = {"out_site_energy_kwh": 1e6, "in_windows": "New"}
