@@ -57,6 +57,13 @@ def dense_codes(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return encoded.indices.to_numpy(), encoded.dictionary.to_numpy()
 
 
+def distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of two arrays of numbers below 2**31, sorted."""
+    pairs = np.sort((first.astype(np.int64) << 32) | second)
+    pairs = pairs[run_offsets(pairs)[:-1]]
+    return pairs >> 32, pairs & 0xFFFFFFFF
+
+
 def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut rows into consecutive slices whose sizes add up to at most ``limit``. A larger row gets its own."""
     offsets, start = offsets_of(sizes), 0

@@ -14,7 +14,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthcast.llm.arrays import GOLDEN, as_rows, dense_codes, mix, offsets_of, owners, ranges, run_offsets
+from hearthcast.llm.arrays import (
+    GOLDEN,
+    as_rows,
+    dense_codes,
+    distinct_pairs,
+    mix,
+    offsets_of,
+    owners,
+    ranges,
+    run_offsets,
+)
 from hearthcast.llm.frames import column, fingerprint, named, store, text_function
 from hearthcast.llm.links import BLOCK_ITEMS, Similarity, Verifier, distinct_items, with_groups
 from hearthcast.llm.words import Words
@@ -144,9 +154,8 @@ def jaccard_of(texts: pa.Array, shingle_words: int) -> Similarity:
     """The exact Jaccard similarity of any two of these texts."""
     hashes, offsets = shingles(texts, shingle_words)
     codes, vocabulary = dense_codes(hashes)
-    entries = np.sort((owners(np.diff(offsets)) << 32) | codes)
-    entries = entries[run_offsets(entries)[:-1]]
-    members, sizes = entries & 0xFFFFFFFF, np.bincount(entries >> 32, minlength=len(texts))
+    text, members = distinct_pairs(owners(np.diff(offsets)), codes)
+    sizes = np.bincount(text, minlength=len(texts))
     offsets, marked = offsets_of(sizes), np.zeros(len(vocabulary), np.int32)
 
     def similarity(left: np.ndarray, right: np.ndarray) -> np.ndarray:

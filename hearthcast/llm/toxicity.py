@@ -1,6 +1,6 @@
 """A toxicity classifier: a bidirectional GRU with attention over the words of overlapping windows.
 
-A word enters the network as its own embedding next to the mean embedding of its character n-grams, so unseen
+A word enters the network as its own embedding next to the summed embeddings of its character n-grams, so unseen
 spellings of a known word still count. Windows cover the whole text, and a text's odds are the sum of its windows'
 odds: one toxic passage is enough, wherever it lies. Training needs only labels of whole documents.
 """
@@ -9,78 +9,74 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthcast.llm.arrays import bounded_slices, dense_codes, mix, offsets_of, owners, ranges
+from hearthcast.llm.arrays import bounded_slices, offsets_of, owners, ranges
 from hearthcast.llm.examples import known_labels, labelled_texts, sample_labels
 from hearthcast.llm.frames import store, text_function, text_of
 from hearthcast.llm.gru import AttentiveGru, sigmoid
-from hearthcast.llm.words import Words, byte_set, read_bytes
+from hearthcast.llm.lexicon import Terms, build_lexicon, places_in
 
 WINDOW_WORDS, STRIDE_WORDS = 32, 24
-GRAM_BYTES = 4
-BUCKETS, EMBEDDING_SIZE, HIDDEN_SIZE = 1 << 17, 8, 12
+EMBEDDING_SIZE, HIDDEN_SIZE = 8, 12
 
-_SEPARATORS = byte_set(bytes(byte for byte in range(128) if not chr(byte).isalnum()))
 _WINDOWS_PER_RUN = 512
 
 # A training step takes so many documents, and learns from the highest-scoring windows of each.
 _BATCH_DOCS, _BATCH_WINDOWS = 32, 8
-_NETWORK_RATE, _EMBEDDING_RATE, _WORD_DROPOUT = 0.01, 1.0, 0.2
+_NETWORK_RATE, _EMBEDDING_RATE, _DROPOUT = 0.01, 0.003, 0.05
 
 
 @dataclass(frozen=True)
 class Windows:
-    """Texts as windows over their distinct words. Word ``len(buckets)`` is padding."""
+    """Texts as ``per_text`` windows each. ``words`` is step by window and numbers the distinct words, then padding.
 
-    buckets: np.ndarray
-    grams: np.ndarray
+    ``word_rows`` and ``gram_rows`` are the embedding rows of the distinct words and of their n-grams.
+    """
+
+    word_rows: np.ndarray
+    gram_rows: np.ndarray
     gram_counts: np.ndarray
     words: np.ndarray
     per_text: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> "Windows":
-        words = Words.split(pc.utf8_lower(texts), _SEPARATORS)
-        codes, hashes = dense_codes(words.hashes())
-        example = np.empty(len(hashes), np.int64)
-        example[codes] = np.arange(len(codes))
-
+    def of(cls, texts: pa.Array, lexicon: np.ndarray) -> "Windows":
+        terms = Terms.of(texts)
         # The last window is moved back to end with the text, so only texts shorter than one window are padded.
-        last_start = np.maximum(words.counts - WINDOW_WORDS, 0)
+        last_start = np.maximum(terms.counts - WINDOW_WORDS, 0)
         per_text = -(-last_start // STRIDE_WORDS) + 1
-        text = owners(per_text)
+        text, padding = owners(per_text), np.int32(len(terms.gram_counts))
         place = np.minimum(ranges(0, per_text) * STRIDE_WORDS, last_start[text]) + np.arange(WINDOW_WORDS)[:, None]
-        place = np.where(place < words.counts[text], place + words.offsets[text], len(codes))
-        grams = _character_grams(words.data, words.starts[example], words.ends[example])
-        return cls(_bucket(hashes), *grams, np.append(codes, np.int32(len(hashes)))[place], per_text)
+        place = np.where(place < terms.counts[text], place + offsets_of(terms.counts)[text], len(terms.codes))
+        rows = np.split(places_in(lexicon, terms.keys), [padding])
+        return cls(*rows, terms.gram_counts, np.append(terms.codes, padding)[place], per_text)
 
     def present(self, chosen: slice | np.ndarray) -> np.ndarray:
         """Which steps of the chosen windows hold a word. The first always counts, so that empty texts get a score."""
-        return (self.words[:, chosen] < len(self.buckets)) | (np.arange(WINDOW_WORDS) == 0)[:, None]
+        return (self.words[:, chosen] < len(self.word_rows)) | (np.arange(WINDOW_WORDS) == 0)[:, None]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    word_embeddings: np.ndarray
-    gram_embeddings: np.ndarray
+    """``embeddings`` has a row for each term of the lexicon, and a last one of zeros for all others."""
+
+    lexicon: np.ndarray
+    embeddings: np.ndarray
     network: AttentiveGru
 
     @classmethod
-    def untrained(cls, random: np.random.Generator, logit: float) -> "ToxicityModel":
-        network = AttentiveGru.initial(2 * EMBEDDING_SIZE, HIDDEN_SIZE, random)
+    def untrained(cls, lexicon: np.ndarray, chances: np.ndarray, logit: float, seed: int) -> "ToxicityModel":
+        """A term's embedding starts as long as its chance of marking a text, which few labels couldn't teach it."""
+        network = AttentiveGru.initial(2 * EMBEDDING_SIZE, HIDDEN_SIZE, np.random.default_rng(seed))
         network.bias[:] = logit
-        return cls(*np.zeros((2, BUCKETS, EMBEDDING_SIZE), np.float32), network)
+        return cls(lexicon, np.outer(np.append(chances, 0), np.ones(EMBEDDING_SIZE)).astype(np.float32), network)
 
     def embed(self, windows: Windows) -> np.ndarray:
         """The input vector of each distinct word, followed by zeros for padding."""
-        inputs = np.zeros((len(windows.buckets) + 1, 2 * EMBEDDING_SIZE), np.float32)
-        sums = np.add.reduceat(self.gram_embeddings.take(windows.grams, axis=0), offsets_of(windows.gram_counts)[:-1])
-        inputs[:-1, :EMBEDDING_SIZE] = self.word_embeddings.take(windows.buckets, axis=0)
-        inputs[:-1, EMBEDDING_SIZE:] = sums / np.sqrt(windows.gram_counts, dtype=np.float32)[:, None]
-        return inputs
+        grams = np.add.reduceat(self.embeddings.take(windows.gram_rows, axis=0), offsets_of(windows.gram_counts)[:-1])
+        return np.pad(np.hstack([self.embeddings.take(windows.word_rows, axis=0), grams]), ((0, 1), (0, 0)))
 
     def window_logits(self, windows: Windows, inputs: np.ndarray) -> np.ndarray:
         runs = bounded_slices(np.ones(windows.words.shape[1], int), _WINDOWS_PER_RUN)
@@ -89,7 +85,7 @@ class ToxicityModel:
         )
 
     def predict(self, texts: pa.Array) -> pa.Array:
-        windows = Windows.of(texts)
+        windows = Windows.of(texts, self.lexicon)
         return pa.array(sigmoid(_text_logits(self.window_logits(windows, self.embed(windows)), windows.per_text)))
 
     def score(self, docs: DataFrame, text_col: str = "text", score_col: str = "score") -> DataFrame:
@@ -110,7 +106,7 @@ def fit_toxicity_model(
     text_col: str = "text",
     max_examples: int = 8_000,
     max_sample_bytes: int = 32 << 20,
-    steps: int = 600,
+    steps: int = 200,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn from a random sample of the documents that ``labels`` marks 1 (toxic) or 0.
@@ -131,15 +127,16 @@ def train(clean: pa.Array, toxic: pa.Array, steps: int, seed: int) -> ToxicityMo
     """Minimise the cross-entropy of whole texts: Adam for the network, plain steps for the sparse embeddings."""
     random = np.random.default_rng(seed)
     if not len(clean) or not len(toxic):
-        return ToxicityModel.untrained(random, 100 if len(toxic) else -100)
+        return ToxicityModel.untrained(np.empty(0, np.uint64), np.empty(0), 100 if len(toxic) else -100, seed)
 
-    model, texts = ToxicityModel.untrained(random, -3), pa.concat_arrays([clean, toxic])
+    model, texts = ToxicityModel.untrained(*build_lexicon(clean, toxic), -3, seed), pa.concat_arrays([clean, toxic])
     means, squares = ([np.zeros_like(values) for values in model.network.parameters] for _ in range(2))
     labels = np.arange(_BATCH_DOCS) < _BATCH_DOCS // 3
     for step in range(1, steps + 1):
         rows = random.integers(np.where(labels, len(clean), 0), np.where(labels, len(texts), len(clean)))
         decay = min(1.0, 2 * (1 - (step - 1) / steps))
-        gradients = _learn_from(model, Windows.of(texts.take(rows)), labels, _EMBEDDING_RATE * decay, random)
+        windows = Windows.of(texts.take(rows), model.lexicon)
+        gradients = _learn_from(model, windows, labels, _EMBEDDING_RATE * decay, random)
         for values, gradient, mean, square in zip(model.network.parameters, gradients, means, squares):
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient * gradient - square)
@@ -151,22 +148,25 @@ def _learn_from(
     model: ToxicityModel, windows: Windows, labels: np.ndarray, rate: float, random: np.random.Generator
 ) -> list[np.ndarray]:
     """Move the embeddings of one batch's words, and return the gradients of the network."""
-    kept = np.repeat(random.random((len(windows.buckets) + 1, 2)) >= _WORD_DROPOUT, EMBEDDING_SIZE, axis=1)
+    kept = np.repeat(random.random((len(windows.word_rows) + 1, 2)) >= _DROPOUT, EMBEDDING_SIZE, axis=1)
     inputs, text = model.embed(windows) * kept, owners(windows.per_text)
-    ranking = np.lexsort((-model.window_logits(windows, inputs) - random.gumbel(size=len(text)), text))
-    chosen = ranking[ranges(0, windows.per_text) < _BATCH_WINDOWS]
+    window_logits = model.window_logits(windows, inputs)
+    errors = sigmoid(_text_logits(window_logits, windows.per_text)) - labels
 
+    # Windows are drawn in proportion to their odds, and share the text's error as if there were no others.
+    ranking = np.lexsort((-window_logits - random.gumbel(size=len(text)), text))
+    chosen = ranking[ranges(0, windows.per_text) < _BATCH_WINDOWS]
     run = model.network.run(inputs.take(windows.words[:, chosen], axis=0), windows.present(chosen), remember=True)
-    logits = _text_logits(run.logits, np.minimum(windows.per_text, _BATCH_WINDOWS))
-    d_logits = (sigmoid(logits) - labels)[text[chosen]] * np.exp(run.logits - logits[text[chosen]])
+    shares = np.exp(run.logits - _text_logits(run.logits, np.minimum(windows.per_text, _BATCH_WINDOWS))[text[chosen]])
+    d_logits = errors[text[chosen]] * shares
     gradients, d_steps = run.gradients(d_logits.astype(np.float32))
 
     d_inputs = np.zeros_like(inputs)
     _add_rows(d_inputs, windows.words[:, chosen].ravel(), d_steps)
     change = (-rate * d_inputs * kept)[:-1]
-    per_gram = change[:, EMBEDDING_SIZE:] / np.sqrt(windows.gram_counts, dtype=np.float32)[:, None]
-    _add_rows(model.word_embeddings, windows.buckets, change[:, :EMBEDDING_SIZE])
-    _add_rows(model.gram_embeddings, windows.grams, np.repeat(per_gram, windows.gram_counts, axis=0))
+    _add_rows(model.embeddings, windows.word_rows, change[:, :EMBEDDING_SIZE])
+    _add_rows(model.embeddings, windows.gram_rows, np.repeat(change[:, EMBEDDING_SIZE:], windows.gram_counts, axis=0))
+    model.embeddings[-1] = 0
     return gradients
 
 
