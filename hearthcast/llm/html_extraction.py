@@ -34,7 +34,7 @@ class TokenWeights:
     learned: dict[str, float] = field(default_factory=dict)
 
     def score(self, token: Token) -> float:
-        weight = self.learned.get(token.detail) or self.learned.get(token.kind) or _unseen_weight(token.kind)
+        weight = self.learned.get(token.detail) or self.learned.get(token.kind) or _unseen_weight(token)
         return weight if weight < 0 else weight * token.words
 
     def main_text(self, html: str) -> str:
@@ -94,10 +94,11 @@ def _is_tag(feature: str) -> bool:
     return feature.startswith("<")
 
 
-def _unseen_weight(kind: str) -> float:
-    if _is_tag(kind):
-        return -LEAST_TAG_COST if kind.strip("</>") in _PROSE_ELEMENTS else -UNSEEN_TAG_COST
-    return UNSEEN_LINK_SCORE if kind == "link" else 1.0
+def _unseen_weight(token: Token) -> float:
+    if not _is_tag(token.kind):
+        return UNSEEN_LINK_SCORE if token.kind == "link" else 1.0
+    within_text = token.kind.strip("</>") in _PROSE_ELEMENTS or " in article" in token.detail
+    return -LEAST_TAG_COST if within_text else -UNSEEN_TAG_COST
 
 
 def _weight(feature: str, inside: int, seen: int) -> float:
