@@ -5,6 +5,7 @@ rows at the end. So the input may have any further columns; one that is named li
 """
 
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -14,12 +15,14 @@ from pyspark.sql import functions as F
 
 from hearthcast.functions.text import quoted
 from hearthcast.llm.arrays import bounded_slices
+from hearthcast.operators.sizing import as_lookup
 from hearthcast.session import ship_library
 from hearthcast.sources.storage import materialize
 
 # Texts are worked on in slices of this size, which bounds a worker's memory whatever the Arrow batch holds.
 SLICE_BYTES = 1 << 20
 
+MAX_BROADCAST_BYTES = 64 << 20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -55,15 +58,31 @@ def unused_name(frame: DataFrame, name: str) -> str:
     return name
 
 
+def by_position(frame: DataFrame) -> DataFrame:
+    """The columns as ``c0``, ``c1`` and so on, which can be stored whatever their own names are."""
+    return frame.toDF(*(f"c{position}" for position in range(len(frame.columns))))
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def store(frame: DataFrame, label: str) -> DataFrame:
     """Write a step to the shared folder, where it outlives executors, and free the shuffle files that led to it."""
-    settings = frame.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with _freeing_shuffles(frame.sparkSession):
         return materialize(frame, label)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+
+
+def store_for_texts(frame: DataFrame, label: str) -> DataFrame:
+    """Store findings that will be joined to the texts. If they measure small enough, no text need be shuffled."""
+    with _freeing_shuffles(frame.sparkSession):
+        return as_lookup(frame, label, MAX_BROADCAST_BYTES)
 
 
 def store_with_totals(frame: DataFrame, label: str, **totals: Column) -> tuple[DataFrame, dict]:
