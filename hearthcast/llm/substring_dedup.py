@@ -19,7 +19,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthcast.llm.arrays import as_lists, offsets_of, owners, ranges, run_offsets
-from hearthcast.llm.frames import column, map_texts, named, row_keys, store, text_slices, unused_name, with_results
+from hearthcast.llm.frames import (
+    column,
+    map_texts,
+    named,
+    row_keys,
+    store,
+    store_for_texts,
+    text_slices,
+    unused_name,
+    with_results,
+)
 from hearthcast.llm.recompression import RangePrints, anchors
 from hearthcast.llm.words import Words
 
@@ -59,7 +69,8 @@ def remove_repeated_passages(
         .groupBy(*keys)
         .agg(F.collect_set(F.struct("anchor", "first", "count")).alias("stretches"))
     )
-    windows = store(map_texts(texts.join(doubtful, list(keys)), partial(_windows, window=window), _STRETCH), "windows")
+    doubtful = texts.join(store_for_texts(doubtful, "doubtful"), list(keys))
+    windows = store(map_texts(doubtful, partial(_windows, window=window), _STRETCH), "windows")
     repeats = (
         revealed.unionByName(_mark_repeats(windows), allowMissingColumns=True)
         .where("repeated")
@@ -74,7 +85,7 @@ def remove_repeated_passages(
                 yield _cut(batch[rows], found[rows], window)
 
     name, text = unused_name(docs, "cut"), column(text_col)
-    repeats = store(repeats, "repeats")
+    repeats = store_for_texts(repeats, "repeats")
     results = {field: F.col(name)[field] for field in ("n_words", "n_removed", "removed")}
     return (
         with_results(docs, keys, repeats, lambda found: {name: cut.asNondeterministic()(text, found["repeats"])})
