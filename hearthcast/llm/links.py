@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hearthcast.llm.arrays import bounded_slices, owners, ranges, row_sums, run_offsets
 from hearthcast.llm.components import connected_components, merge_roots
-from hearthcast.llm.frames import column, map_batches, store, with_results
+from hearthcast.llm.frames import column, map_batches, store, store_for_texts, with_results
 
 BLOCK_ITEMS = 2_000
 BLOCK_BYTES = 4 << 20
@@ -49,11 +49,8 @@ class Verifier:
         return store(map_batches(tiles, lambda batches: map(self._findings, _whole_tiles(batches)), _FINDINGS), "links")
 
     def _tiles(self, items: DataFrame, done_tables: int) -> DataFrame:
-        members = (
-            items.select("id", "bytes", F.posexplode("keys").alias("slot", "bucket"))
-            .where(F.col("slot") >= done_tables * self.probes)
-            .withColumn("home", F.col("slot") % self.probes == 0)
-        )
+        slots = items.select("id", "bytes", F.posexplode("keys").alias("slot", "bucket"))
+        members = slots.withColumn("home", F.col("slot") % self.probes == 0)
         blocks_needed = F.ceil(F.greatest(F.count("*") / self.block_items, F.sum("bytes") / BLOCK_BYTES))
         # Of buckets with the same members, only the one in the first table has anything to verify.
         buckets = (
@@ -67,6 +64,7 @@ class Verifier:
             .where("has_pair")
             .groupBy("membership", "blocks")
             .agg(F.min_by("bucket", "table").alias("bucket"), F.min("table").alias("table"))
+            .where(F.col("table") >= done_tables)
             .drop("membership")
         )
         blocks, tile = F.col("blocks"), F.col("tile")
@@ -150,7 +148,7 @@ def with_groups(
         group = F.coalesce(found["component"], own)
         return {"n_links": F.coalesce(found["links"], F.lit(0)), group_col: group, "kept": group.eqNullSafe(own)}
 
-    return with_results(frame, {"id": own}, results, outputs)
+    return with_results(frame, {"id": own}, store_for_texts(results, "linked-rows"), outputs)
 
 
 def _tile_offsets(rows: pa.RecordBatch) -> np.ndarray:
