@@ -12,11 +12,22 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthcast.llm.arrays import as_lists, bounded_slices, owners, ranges
-from hearthcast.llm.frames import column, fingerprint, map_texts, named, store, text_function, text_of, with_results
+from hearthcast.llm.frames import (
+    by_position,
+    column,
+    fingerprint,
+    map_texts,
+    named,
+    store,
+    text_function,
+    text_of,
+    unused_name,
+    with_results,
+)
 from hearthcast.llm.vocabulary import ENCODING_SLICE_BYTES, SharedVocabulary
 from hearthcast.session import ship_library
 
@@ -26,45 +37,63 @@ FIRST_WINDOW_CHARS = 64
 # One token would do for the merges; the others let the rule that splits words find its step after a cut.
 AGREEING_TOKENS = 8
 
+_TOKENS = "struct<ids: array<int>, decoded: string>"
+
 Encoded = tuple[str, np.ndarray]
 
 
 def encode_texts(
-    docs: DataFrame, tokenizer_path: str, text_col: str = "text", ids_col: str = "ids", leaf_chars: int = 65_536
+    docs: DataFrame,
+    tokenizer_path: str,
+    text_col: str = "text",
+    ids_col: str = "ids",
+    decoded_col: str | None = None,
+    leaf_chars: int = 65_536,
 ) -> DataFrame:
     """Add to every row the token ids of its whole text, as the tokenizer gives them without special tokens added.
 
+    With ``decoded_col``, the same workers also decode the ids, which takes half the memory of ``decode_ids``.
+
     A null or empty text gets no ids, and repeated rows stay repeated. Texts of up to ``leaf_chars`` characters
     are one leaf and are encoded where they lie. Only longer ones are shuffled, and their copies are encoded once.
     """
     if leaf_chars < 1:
         raise ValueError("leaf_chars must be at least 1")
-    vocabulary = SharedVocabulary.read(docs.sparkSession, tokenizer_path)
-    encode = text_function(
-        docs.sparkSession, lambda texts: vocabulary.load().encode(texts), "array<int>", ENCODING_SLICE_BYTES
-    )
-    text = text_of(text_col)
+    spark, text = docs.sparkSession, text_of(text_col)
+    vocabulary = SharedVocabulary.read(spark, tokenizer_path)
     keys, is_long = fingerprint(text), (F.octet_length(text) > leaf_chars) & (F.length(text) > leaf_chars)
 
+    def finish(ids: pa.ListArray) -> pa.StructArray:
+        decoded = vocabulary.load().decode(ids) if decoded_col else pa.nulls(len(ids), pa.string())
+        return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
     def join_leaves(leaves: pa.Table) -> pa.Table:
         leaves = leaves.sort_by("leaf")
         parts = [(part.as_py(), ids.values.to_numpy()) for part, ids in zip(leaves["text"], leaves["ids"])]
         _, ids = concatenate(parts, vocabulary.load().encode_one)
-        return leaves.select(["print_a", "print_b"])[:1].append_column("ids", as_lists(ids, np.array([0, len(ids)])))
+        tokens = finish(as_lists(ids, np.array([0, len(ids)])))
+        return leaves.select(["print_a", "print_b"])[:1].append_column("tokens", tokens)
+
+    def outputs(tokens: Column) -> dict[str, Column]:
+        return {name: tokens[field] for name, field in ((ids_col, "ids"), (decoded_col, "decoded")) if name}
 
+    encode_leaf = text_function(spark, lambda texts: vocabulary.load().encode(texts), "array<int>", ENCODING_SLICE_BYTES)
+    encode = text_function(spark, lambda texts: finish(vocabulary.load().encode(texts)), _TOKENS, ENCODING_SLICE_BYTES)
+    long = store(by_position(docs.where(is_long)), "long-texts").toDF(*docs.columns)
     leaves = map_texts(
-        docs.where(is_long).select(*named(keys), text.alias("text")),
+        long.select(*named(keys), text.alias("text")),
         partial(_leaves, leaf_chars=leaf_chars),
         "print_a long, print_b long, leaf long, text string",
     )
     joined = (
         leaves.distinct()
-        .withColumn("ids", encode("text"))
+        .withColumn("ids", encode_leaf("text"))
         .groupBy(*keys)
-        .applyInArrow(join_leaves, "print_a long, print_b long, ids array<int>")
+        .applyInArrow(join_leaves, f"print_a long, print_b long, tokens {_TOKENS}")
     )
-    long = with_results(docs.where(is_long), keys, store(joined, "long-texts"), lambda found: {ids_col: found["ids"]})
-    return docs.where(~is_long).withColumn(ids_col, encode(text)).union(long)
+    name = unused_name(docs, "tokens")
+    short = docs.where(~is_long).withColumn(name, encode(text)).withColumns(outputs(F.col(name))).drop(name)
+    return short.union(with_results(long, keys, store(joined, "joined"), lambda found: outputs(found["tokens"])))
 
 
 def decode_ids(frame: DataFrame, tokenizer_path: str, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthcast.llm.arrays import offsets_of, owners, ranges
-from hearthcast.llm.frames import column, map_texts, store, store_with_totals, text_of, unused_name
+from hearthcast.llm.frames import by_position, column, map_texts, store, store_with_totals, text_of, unused_name
 from hearthcast.llm.vocabulary import ENCODING_SLICE_BYTES, SharedVocabulary
 from hearthcast.session import ship_library
 
@@ -76,11 +76,10 @@ def pack_pieces(
     """
     if fan_in < 2 or partition_items < fan_in:
         raise ValueError("fan_in must be at least 2, and partition_items at least fan_in")
-    fields = [f"c{index}" for index in range(len(pieces.columns))]
-    size = F.coalesce(F.col(fields[pieces.columns.index(length_col)]).cast("long"), F.lit(0))
+    size = F.coalesce(F.col(f"c{pieces.columns.index(length_col)}").cast("long"), F.lit(0))
     # Every piece starts in a bin of its own. Storing the rows fixes those numbers against retries.
     rows, totals = store_with_totals(
-        pieces.toDF(*fields).select(
+        by_position(pieces).select(
             F.struct("*").alias("row"),
             size.alias("size"),
             F.monotonically_increasing_id().alias("bin"),

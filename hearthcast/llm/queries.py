@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthcast.llm.bpe import decode_ids, encode_texts
+from hearthcast.llm.bpe import encode_texts
 from hearthcast.llm.embedding_dedup import near_duplicate_vectors
 from hearthcast.llm.examples import is_held_out
 from hearthcast.llm.frames import text_of
@@ -100,7 +100,7 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text that they decode to."""
     path = tokenizer_file(ROUND_TRIP_TOKENIZER, tokenizer_dir)
-    return decode_ids(encode_texts(read_table(spark, data_dir, "documents"), path), path).select(
+    return encode_texts(read_table(spark, data_dir, "documents"), path, decoded_col="decoded").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         _digest(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),

@@ -6,9 +6,9 @@ distinct word is therefore encoded once and looked up from then on, which gives
 
 import json
 import os
+from array import array
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -25,7 +25,7 @@ from hearthcast.sources.storage import read_text
 # Large slices repeat more of their words.
 ENCODING_SLICE_BYTES = 3 << 20
 MAX_REMEMBERED_BYTES = 24 << 20
-_WORDS_PER_CALL = 5_000
+_WORDS_PER_CALL = 500
 
 # A splitting rule that is known to end every match at white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -94,12 +94,13 @@ class Vocabulary:
         return pa.array([tokens.get(number) for number in range(max(tokens) + 1)], pa.binary())
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        rows = []
+        ids, offsets = array("i"), [0]
         for start in range(0, len(texts), _WORDS_PER_CALL):
-            batch = texts[start : start + _WORDS_PER_CALL].to_pylist()
-            rows += [row.ids for row in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, rows), np.int64, len(rows))
-        return as_lists(np.fromiter(chain.from_iterable(rows), np.int32, lengths.sum()), offsets_of(lengths))
+            batch = texts[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+            for encoding in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False):
+                ids.extend(encoding.ids)
+                offsets.append(len(ids))
+        return as_lists(np.array(ids, np.int32), np.array(offsets))
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words. When memory is full, the later half goes: frequent words were met early."""

@@ -102,9 +102,9 @@ def test_joins_encode_only_a_little_again(tokenizer):
 def test_odd_rows_are_encoded_and_decoded(spark, path, tokenizer):
     long = prose(random.Random(2), 30_000)
     docs = [(None, "no id"), (1, None), (2, ""), (3, long), (3, long), *enumerate(tricky_texts(20, 900), start=4)]
-    found = decode_ids(encode_texts(table(spark, docs), path, leaf_chars=1_000), path)
-    expected = [(key, ids := ids_of(tokenizer, text), tokenizer.decode(ids, False)) for key, text in docs]
-    assert results(found, "doc_id", "ids", "decoded") == in_order(expected)
+    encoded = encode_texts(table(spark, docs), path, decoded_col="at_once", leaf_chars=1_000)
+    expected = [(key, ids := ids_of(tokenizer, text), *[tokenizer.decode(ids, False)] * 2) for key, text in docs]
+    assert results(decode_ids(encoded, path), "doc_id", "ids", "at_once", "decoded") == in_order(expected)
     assert results(decode_ids(encode_texts(table(spark, []), path), path), "doc_id") == []
 
 
