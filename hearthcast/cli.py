@@ -30,6 +30,7 @@ from hearthcast.plans import (
     weather,
 )
 from hearthcast.session import build_session
+from hearthcast.sources.built import BUILT_DIR_SETTING
 from hearthcast.streaming import requests as request_streams
 from hearthcast.streaming import weather as weather_streams
 
@@ -54,8 +55,8 @@ JOB_MODULES = (
     request_streams,
 )
 
-# In a program these default to folders that end with the application; a command has to name them.
-LASTING_FOLDERS = ("output_dir", "models_dir")
+# In a program this defaults to a folder that ends with the application; a command has to name it.
+OUTPUT_FOLDER = "output_dir"
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -63,7 +64,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
     def is_job(function: Callable) -> bool:
         parameters = list(inspect.signature(function).parameters)
-        return parameters[:1] == ["spark"] and parameters[1].endswith("_dir") and parameters[1] not in LASTING_FOLDERS
+        return parameters[:1] == ["spark"] and parameters[1].endswith("_dir") and parameters[1] != OUTPUT_FOLDER
 
     return {
         name: function
@@ -85,7 +86,7 @@ def _add_options(parser: argparse.ArgumentParser, target: Callable) -> None:
             _add_options(parser, kind)
         elif kind is bool:
             parser.add_argument(flag, action="store_true")
-        elif parameter.default is parameter.empty or parameter.name in LASTING_FOLDERS:
+        elif parameter.default is parameter.empty or parameter.name == OUTPUT_FOLDER:
             parser.add_argument(flag, type=kind, required=True)
         else:
             parser.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)s")
@@ -107,6 +108,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         _add_options(command, job)
         command.add_argument("--result", help="write the job's rows to this new Parquet folder instead of showing some")
+        command.add_argument("--built-dir", help="read climates and rates from this output folder of the build jobs")
         command.set_defaults(job=job)
     return parser
 
@@ -114,6 +116,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     parsed = build_parser().parse_args(argv)
     spark = spark or build_session(f"hearthcast {parsed.job.__name__}")
+    if parsed.built_dir:
+        spark.conf.set(BUILT_DIR_SETTING, parsed.built_dir)
     rows = parsed.job(spark, **_arguments(parsed.job, parsed))
     if parsed.result:
         rows.write.parquet(parsed.result)

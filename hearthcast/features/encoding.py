@@ -5,10 +5,9 @@ input in a word list, then the numeric inputs. A model's features follow from th
 lookups and arithmetic, so text is compared once per home however many models score it.
 """
 
+import json
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,14 +17,11 @@ from hearthcast.functions.text import quoted, sql_text
 
 PLACES = "word_places"
 
-
-def as_matrix(codes: pa.Array) -> np.ndarray:
-    """A batch of equally long arrays as a matrix, with NaN for null."""
-    return codes.flatten().to_numpy(zero_copy_only=False).reshape(len(codes), -1)
-
-
-def _double(value: float | None) -> str:
-    return "CAST(NULL AS double)" if value is None else f"{float(value)!r}D"
+# How a feature follows from the codes: it is the one at ``direct`` or, failing that, the entry of ``table`` that
+# the one at ``word`` names; then perhaps one ``bit`` of it; then scaled.
+_RECIPES = (
+    "array<array<struct<direct int, word int, table array<double>, bit int, low double, span double, fill double>>>"
+)
 
 
 class FeatureEncoder:
@@ -81,49 +77,30 @@ class FeatureEncoder:
             if source in fitted.code_lists and fitted.code_lists[source].stored
         )
 
-    def _codes_by_place(self, model_no: int, feature: Feature) -> list[float]:
-        listed = self.steps[model_no].code_lists[feature.source]
-        of_words = (listed.codes.get(word, listed.unseen) for word in self._words[feature.column])
-        return [listed.null, listed.unseen, *of_words]
+    def _recipe(self, fitted: FeatureSteps, feature: Feature, fill_nulls: bool) -> dict:
+        recipe = {"direct": self._position.get(feature.source), "bit": feature.bit}
+        if feature.encoder != NUMBER:
+            listed = fitted.code_lists[feature.source]
+            of_words = (listed.codes.get(word, listed.unseen) for word in self._words[feature.column])
+            recipe |= {"word": self._position[feature.column], "table": [listed.null, listed.unseen, *of_words]}
+        return recipe | {"low": feature.low, "span": feature.span, "fill": feature.scaled_mean if fill_nulls else None}
 
-    def scaled(self, fill_nulls: bool, model_no: int = 0) -> Column:
-        """A model's features as an array, from ``codes``. With ``fill_nulls``, null counts as the training mean."""
+    def scaled(self, fill_nulls: bool, model_no: str = "0") -> Column:
+        """The features of the model that a SQL expression picks, from ``codes``; none where it is null.
 
-        def unscaled(feature: Feature) -> str:
-            options = [f"get(codes, {self._position[feature.source]})"] if feature.source in self._position else []
-            if feature.encoder != NUMBER:
-                table = ", ".join(map(_double, self._codes_by_place(model_no, feature)))
-                options.append(f"get(array({table}), int(get(codes, {self._position[feature.column]})))")
-            code = f"coalesce({', '.join(options)})"
-            return code if feature.bit is None else f"getbit(bigint({code}), {feature.bit})"
-
-        def scale(feature: Feature) -> str:
-            numbers = (feature.low, feature.span, feature.scaled_mean if fill_nulls else None)
-            return f"struct({', '.join(map(_double, numbers))})"
-
-        features = self.steps[model_no].features
-        return F.zip_with(
-            array_of(map(unscaled, features), "double"),
-            array_of(map(scale, features), "struct<low double, span double, fill double>"),
-            lambda value, by: F.coalesce((value - by.low) / by.span, by.fill),
-        )
+        With ``fill_nulls``, null counts as the training mean. All models' recipes are one constant, so the plan
+        doesn't grow with their number.
+        """
 
-    def matrix(self, codes: np.ndarray, model_no: int = 0) -> np.ndarray:
-        """``scaled`` with nulls filled, for a batch of codes inside a task."""
-        features = self.steps[model_no].features
-        entries = np.ascontiguousarray(codes.T)
-        by_feature = np.zeros((len(features), len(codes)))
-        for row, feature in zip(by_feature, features):
-            value = entries[self._position[feature.source]] if feature.source in self._position else None
-            if feature.encoder != NUMBER:
-                places = entries[self._position[feature.column]].astype(np.intp)
-                listed = np.take(self._codes_by_place(model_no, feature), places)
-                value = listed if value is None else np.where(np.isnan(value), listed, value)
-            if feature.bit is not None:
-                value = value.astype(np.int64) >> feature.bit & 1
-            if feature.low is not None:
-                row[:] = np.where(np.isnan(value), feature.scaled_mean, (value - feature.low) / feature.span)
-        return by_feature.T
+        def follow(recipe: Column) -> Column:
+            listed = F.get(recipe.table, F.get("codes", recipe.word).cast("int"))
+            code = F.coalesce(F.get("codes", recipe.direct), listed)
+            value = F.when(recipe.bit.isNull(), code).otherwise(F.getbit(code.cast("long"), recipe.bit))
+            return F.coalesce((value - recipe.low) / recipe.span, recipe.fill)
+
+        recipes = [[self._recipe(fitted, feature, fill_nulls) for feature in fitted.features] for fitted in self.steps]
+        chosen = F.coalesce(F.expr(model_no), F.lit(len(recipes)))
+        return F.transform(F.from_json(F.lit(json.dumps([*recipes, []])), _RECIPES)[chosen], follow)
 
 
 def _input(homes: DataFrame, column: str) -> str:

@@ -8,31 +8,46 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultP
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthcast.domain import NEW_RELEASE
+from hearthcast.domain import NEW_RELEASE, PERIODS
 from hearthcast.features.encoding import FeatureEncoder
 from hearthcast.features.steps import FeatureSteps, fit_steps
 from hearthcast.frames import input_columns
+from hearthcast.functions.climate import WEATHER_FEATURES
 from hearthcast.functions.text import quoted
 from hearthcast.operators import weather
 from hearthcast.operators.column_plan import ColumnPlan
-from hearthcast.operators.geography import served_counties
 from hearthcast.operators.homes import TRAIN, prepare_release
-from hearthcast.sources.tables import Tables
+from hearthcast.sources.storage import write_table
 
 TODAY = "current"
+_CLIMATES = "gisjoin string, year_range string, " + ", ".join(f"{name} double" for name in WEATHER_FEATURES)
 
 
-class _ReadsTables(Params, DefaultParamsReadable, DefaultParamsWritable):
-    dataDir = Param(Params._dummy(), "dataDir", "the folder of the input tables")
+def store_climates(current: DataFrame, future: DataFrame, folder: str) -> None:
+    """Write today's and the future county climates by period, as ``AttachClimate`` reads them."""
+    columns = ["gisjoin", "year_range", *WEATHER_FEATURES]
+    today = current.withColumn("year_range", F.lit(TODAY))
+    write_table(today.select(*columns).union(future.select(*columns)), folder, ("year_range",))
 
-    def _tables(self, homes: DataFrame) -> Tables:
-        return Tables(homes.sparkSession, self.getOrDefault(self.dataDir))
 
-    def _plan(self, homes: DataFrame) -> ColumnPlan:
-        return ColumnPlan.read(self._tables(homes)["column_plan"])
+class _FollowsPlan(Params, DefaultParamsReadable, DefaultParamsWritable):
+    """The plan is saved with the stage, so a saved pipeline doesn't change when the plan's table does."""
 
+    columnPlan = Param(Params._dummy(), "columnPlan", "the column plan, as its to_json gives it")
 
-class PrepareHomes(Transformer, _ReadsTables):
+    def _plan(self) -> ColumnPlan:
+        return ColumnPlan.from_json(self.getOrDefault(self.columnPlan))
+
+
+class _Encodes(HasFeaturesCol):
+    fillNulls = Param(Params._dummy(), "fillNulls", "whether a null feature is its training mean rather than NaN")
+
+    def __init__(self):
+        super().__init__()
+        self._setDefault(fillNulls=True)
+
+
+class PrepareHomes(Transformer, _FollowsPlan):
     """Replace a release's raw ``in_`` columns by the planned model inputs; other columns pass through."""
 
     release = Param(Params._dummy(), "release", "the release that the homes come from")
@@ -44,12 +59,13 @@ class PrepareHomes(Transformer, _ReadsTables):
 
     def _transform(self, homes: DataFrame) -> DataFrame:
         others = [name for name in homes.columns if name not in input_columns(homes)]
-        return prepare_release(homes, self.getOrDefault(self.release), self._plan(homes), [*others, "in_county"])
+        return prepare_release(homes, self.getOrDefault(self.release), self._plan(), [*others, "in_county"])
 
 
-class AttachClimate(Transformer, _ReadsTables):
+class AttachClimate(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     """Add the county's climate. Change ``yearRange`` to run a fitted pipeline under a future climate."""
 
+    climateDir = Param(Params._dummy(), "climateDir", "the folder that store_climates wrote")
     yearRange = Param(Params._dummy(), "yearRange", f"a period, or {TODAY!r} for today's typical year")
 
     def __init__(self, **params):
@@ -58,16 +74,15 @@ class AttachClimate(Transformer, _ReadsTables):
         self._set(**params)
 
     def _transform(self, homes: DataFrame) -> DataFrame:
-        tables, period = self._tables(homes), self.getOrDefault(self.yearRange)
-        counties = served_counties(tables["tract_lookup"])
-        if period == TODAY:
-            climate = weather.current_climate(tables["weather_hours"], counties)
-        else:
-            climate = weather.future_climate(tables["epw_lines"], counties).where(F.col("year_range") == period)
+        period = self.getOrDefault(self.yearRange)
+        if period not in (TODAY, *PERIODS):
+            raise ValueError(f"yearRange must be {TODAY!r} or one of {PERIODS}, not {period!r}")
+        climate = homes.sparkSession.read.schema(_CLIMATES).parquet(self.getOrDefault(self.climateDir))
+        climate = climate.where(F.col("year_range") == period)
         return weather.attach_climate(homes, weather.climate_lookup(climate.drop("year_range")))
 
 
-class EncodeFeatures(Estimator, _ReadsTables, HasLabelCol, HasFeaturesCol):
+class EncodeFeatures(Estimator, _FollowsPlan, _Encodes, HasLabelCol):
     """Fit the encoders and the scaling on all the prepared homes that it is given."""
 
     def __init__(self, **params):
@@ -76,11 +91,11 @@ class EncodeFeatures(Estimator, _ReadsTables, HasLabelCol, HasFeaturesCol):
 
     def _fit(self, homes: DataFrame) -> "EncodeFeaturesModel":
         training = homes.withColumns({"label_kwh": F.col(self.getLabelCol()), "subset": F.lit(TRAIN)})
-        return self._copyValues(EncodeFeaturesModel(fit_steps(training, self._plan(homes))))
+        return self._copyValues(EncodeFeaturesModel(fit_steps(training, self._plan())))
 
 
-class EncodeFeaturesModel(Model, HasFeaturesCol, DefaultParamsReadable, DefaultParamsWritable):
-    """Add the vector of scaled features, in the order of ``steps.features``; nulls take the training mean."""
+class EncodeFeaturesModel(Model, _Encodes, DefaultParamsReadable, DefaultParamsWritable):
+    """Add the vector of scaled features, in the order of ``steps.features``."""
 
     def __init__(self, steps: FeatureSteps | None = None):
         super().__init__()
@@ -88,7 +103,7 @@ class EncodeFeaturesModel(Model, HasFeaturesCol, DefaultParamsReadable, DefaultP
 
     def _transform(self, homes: DataFrame) -> DataFrame:
         encoder = FeatureEncoder([self.steps])
-        vector = array_to_vector(encoder.scaled(fill_nulls=True)).alias(self.getFeaturesCol())
+        vector = array_to_vector(encoder.scaled(self.getOrDefault(self.fillNulls))).alias(self.getFeaturesCol())
         return encoder.with_codes(homes).select(*map(quoted, homes.columns), vector)
 
     def write(self) -> DefaultParamsWriter:

@@ -31,15 +31,17 @@ def object_entries(parsed: Column) -> Column:
     ``text`` holds a string value, ``literal`` any other value as it was written. Of repeated keys the
     last counts.
     """
-    members = F.get(parsed, 0)
-    keys = F.map_keys(members)
-    last = F.filter(
-        F.map_entries(members),
-        lambda entry, position: ~F.array_contains(F.slice(keys, position + 2, F.size(keys)), entry.key),
-    )
+    members = F.map_entries(F.get(parsed, 0))
+    numbered = F.transform(members, lambda entry, place: F.struct(entry.key, place.alias("place"), entry.value))
+    # Going through a one-element array sorts the entries once, not once per entry.
+    last = F.transform(F.array(F.sort_array(numbered)), _last_of_each_key)[0]
     return F.when(is_one_object(parsed), F.map_from_entries(F.transform(last, _untagged)))
 
 
+def _last_of_each_key(ordered: Column) -> Column:
+    return F.filter(ordered, lambda entry, place: ~F.get(ordered, place + 1).key.eqNullSafe(entry.key))
+
+
 def _untagged(entry: Column) -> Column:
     is_string = entry.value.startswith(_STRING_TAG)
     value = F.struct(

@@ -1,129 +1,62 @@
-"""AdaBoost.R2 with linear loss (Drucker, 1997) over shallow trees or linear fits, for many trials at once."""
+"""AdaBoost.R2 with linear loss (Drucker, 1997), which Spark ML lacks, over its trees or over linear fits."""
 
 import math
-from collections import defaultdict
-from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
-from functools import partial
+from collections.abc import Callable
 
-import numpy as np
-from pyspark import RDD
+from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from hearthcast.models.linear import Moments, least_squares, products, products_bytes
-from hearthcast.models.regressors import Linear, Tree, WeightedMedian
-from hearthcast.models.training_rows import Block, RowState, TrainingRows, Trial, sum_by_key
-from hearthcast.models.trees import Sample, Sapling, find_bins, grow_trees
+from hearthcast.models.linear import Moments, least_squares, sum_products
+from hearthcast.models.regressors import Formula, WeightedMedian, formula_of, with_vectors
+from hearthcast.models.training_rows import TrainingRows, Trial
+from hearthcast.sources.storage import materialize
 
 TREE_DEPTH = 3
 
-Weights = tuple[Block, dict[int, np.ndarray]]
-Member = Linear | Tree
+# Between these the rows' weights are only cached, so a lost executor costs at most this many cheap steps.
+ROUNDS_PER_STORED_COPY = 10
 
 
-@dataclass(frozen=True)
-class Misses:
-    """A member's absolute errors on the rows that carry weight, and the range of their labels."""
-
-    weight: float
-    weighted_error: float
-    largest: float
-    low: float
-    high: float
-
-    def __add__(self, other: "Misses") -> "Misses":
-        return Misses(
-            self.weight + other.weight,
-            self.weighted_error + other.weighted_error,
-            max(self.largest, other.largest),
-            min(self.low, other.low),
-            max(self.high, other.high),
-        )
-
-    @property
-    def loss(self) -> float:
-        return self.weighted_error / self.weight / self.largest if self.largest else 0.0
-
-
-def fit_adaboost_trees(rows: TrainingRows, trials: Sequence[Trial]) -> dict[int, WeightedMedian]:
+def fit_adaboost_trees(rows: TrainingRows, trial: Trial) -> WeightedMedian:
     """Boost trees of depth 3. Settings: ``n_rounds`` and ``learning_rate``."""
-    bins = find_bins(rows)
-    all_features = [np.ones(len(steps.features), bool) for steps in rows.encoder.steps]
+    learner = DecisionTreeRegressor(labelCol="label_kwh", weightCol="weight", maxDepth=TREE_DEPTH, seed=rows.seed)
+    labels = rows.labels(trial)
+    return _boost(rows, trial, lambda weighted: formula_of(learner.fit(with_vectors(weighted)), labels.low, labels.high))
 
-    def samples(item: Weights) -> Iterator[Sample]:
-        block, weights = item
-        return (Sample(number, block.x, weight > 0, block.y, weight) for number, weight in weights.items())
 
-    def fit_members(state: RDD, active: Collection[int]) -> dict[int, Tree]:
-        saplings = {n: Sapling(trials[n].group, all_features[trials[n].group], TREE_DEPTH, 0.0) for n in active}
-        return grow_trees(state, bins, saplings, samples)
-
-    def finished(trial: Trial, tree: Tree, misses: Misses) -> Tree:
-        return replace(bins[trial.group].on_values(tree), value=tree.value.clip(misses.low, misses.high))
-
-    return _boost(rows.blocks.map(lambda block: bins[block.group].of_block(block)), trials, fit_members, finished)
-
-
-def fit_adaboost_linear(rows: TrainingRows, trials: Sequence[Trial]) -> dict[int, WeightedMedian]:
+def fit_adaboost_linear(rows: TrainingRows, trial: Trial) -> WeightedMedian:
     """Boost weighted least-squares fits. Settings: ``n_rounds`` and ``learning_rate``."""
 
-    def weighted_products(item: Weights):
-        block, weights = item
-        return ((number, products(block.x, block.y, weight)) for number, weight in weights.items())
-
-    def solved(_, sums: np.ndarray) -> Linear:
-        moments = Moments.of(sums)
+    def fit_member(weighted: DataFrame) -> Formula:
+        moments = Moments.of(sum_products(weighted, rows.widths[trial.group], rows.n_folds).sum(axis=0))
         return moments.model(least_squares(moments)[0])
 
-    def fit_members(state: RDD, active: Collection[int]) -> dict[int, Linear]:
-        return sum_by_key(state, weighted_products, len(active) * products_bytes(rows), solved)
-
-    return _boost(rows.blocks, trials, fit_members, lambda trial, member, misses: member)
-
-
-def _boost(
-    blocks: RDD,
-    trials: Sequence[Trial],
-    fit_members: Callable[[RDD, Collection[int]], Mapping[int, Member]],
-    finished: Callable[[Trial, Member, Misses], Member],
-) -> dict[int, WeightedMedian]:
-    def equal_weights(block: Block) -> Weights:
-        fitted = {number: block.fitted_by(trial) for number, trial in block.own(trials)}
-        return block, {number: chosen.astype(float) for number, chosen in fitted.items() if chosen.any()}
-
-    members, votes = defaultdict(list), defaultdict(list)
-    with RowState(blocks.map(equal_weights)) as state:
-        active = sum_by_key(state.current, lambda item: ((number, 1) for number in item[1]), 64 * len(trials)).keys()
-        while active:
-            newest = fit_members(state.current, active)
-            continuing = {}
-            for number, misses in sum_by_key(state.current, partial(_misses, newest), 256 * len(active)).items():
-                trial = trials[number]
-                helps = 0 < misses.loss < 0.5
-                vote = trial.settings["learning_rate"] * math.log((1 - misses.loss) / misses.loss) if helps else 1.0
-                if misses.loss < 0.5 or number not in members:
-                    members[number].append(finished(trial, newest[number], misses))
-                    votes[number].append(vote)
-                if helps and len(members[number]) < trial.settings["n_rounds"]:
-                    continuing[number] = (newest[number], misses, vote)
-            state.advance(partial(_reweigh, continuing))
-            active = continuing.keys()
-    return {number: WeightedMedian(members[number], np.array(votes[number])) for number in members}
-
-
-def _misses(members: Mapping[int, Member], item: Weights) -> Iterator[tuple[int, Misses]]:
-    block, weights = item
-    for number, weight in weights.items():
-        if (carrying := weight > 0).any():
-            error, labels = np.abs(members[number].predict(block.x) - block.y)[carrying], block.y[carrying]
-            yield number, Misses(weight.sum(), weight[carrying] @ error, error.max(), labels.min(), labels.max())
-
-
-def _reweigh(continuing: Mapping[int, tuple[Member, Misses, float]], item: Weights) -> Weights:
-    """Take weight from each row in proportion to how well the newest member predicts it."""
-    block, weights = item
-
-    def reweighed(weight: np.ndarray, member: Member, misses: Misses, vote: float) -> np.ndarray:
-        loss = np.minimum(np.abs(member.predict(block.x) - block.y) / misses.largest, 1.0)
-        return weight / misses.weight * np.exp(vote * (loss - 1))
-
-    return block, {n: reweighed(weight, *continuing[n]) for n, weight in weights.items() if n in continuing}
+    return _boost(rows, trial, fit_member)
+
+
+def _boost(rows: TrainingRows, trial: Trial, fit_member: Callable[[DataFrame], Formula]) -> WeightedMedian:
+    kept = weighted = rows.fitted_by(trial).withColumn("weight", F.lit(1.0))
+    weight, miss, members, votes = F.col("weight"), F.col("miss"), [], []
+    for round_no in range(1, trial.settings["n_rounds"] + 1):
+        member = fit_member(weighted)
+        missed = weighted.withColumn("miss", F.abs(F.expr(member.sql()) - F.col("label_kwh")))
+        missed = missed.persist() if round_no % ROUNDS_PER_STORED_COPY else materialize(missed, "weights")
+        mean_miss, largest = missed.agg(F.sum(weight * miss) / F.sum(weight), F.max(miss)).collect()[0]
+        kept.unpersist()
+        kept = missed
+
+        loss = mean_miss / largest if largest else 0.0
+        helps = 0 < loss < 0.5
+        if loss < 0.5 or not members:
+            members.append(member)
+            votes.append(trial.settings["learning_rate"] * math.log((1 - loss) / loss) if helps else 1.0)
+        if not helps:
+            break
+
+        # Rows lose weight as far as the member predicts them well. The heaviest is scaled to 1, so some always stay.
+        log_weight = F.log(weight) + votes[-1] * miss / largest
+        heaviest = missed.agg(F.max(log_weight)).collect()[0][0]
+        weighted = missed.withColumn("weight", F.exp(log_weight - heaviest)).where(weight > 0)
+    kept.unpersist()
+    return WeightedMedian(members, votes)

@@ -1,15 +1,14 @@
 """The model families and the settings that their searches draw from."""
 
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 
 from hearthcast.models import linear
 from hearthcast.models.adaboost import fit_adaboost_linear, fit_adaboost_trees
-from hearthcast.models.boosting import fit_boosted_trees
-from hearthcast.models.forest import fit_forests, forest_errors
-from hearthcast.models.search import Family
+from hearthcast.models.ensembles import fit_boosted_trees, fit_forest
+from hearthcast.models.search import Family, run_side_by_side
 
-PRODUCTION, QUICK = "production", "quick"
 MEASURE_TREES = "measure_trees"
 
 
@@ -22,7 +21,11 @@ def _steps(first: int, last: int, denominator: int) -> list[float]:
 
 
 def _linear(name: str, solver: linear.Solver, **space: list) -> Family:
-    return Family(name, space, 50, partial(linear.fit_linear, solver), candidates_per_series=1_000)
+    return Family(name, space, 50, partial(linear.fit_linear, solver))
+
+
+def _ensemble(name: str, fit: Callable, space: Mapping[str, Sequence], n_candidates: int = 50) -> Family:
+    return Family(name, space, n_candidates, partial(run_side_by_side, fit))
 
 
 _STRENGTHS = _log_evenly(-4, 2)
@@ -30,8 +33,10 @@ _PENALTIES = _log_evenly(-6, -1)
 _BOOSTING = {
     "n_trees": [100],
     "learning_rate": _steps(1, 599, 2000),
-    "row_share": _steps(1, 99, 100),
-    "feature_share": _steps(10, 99, 100),
+    "row_share": _steps(1, 100, 100),
+    "feature_share": _steps(10, 100, 100),
+    "min_leaf_homes": range(1, 21),
+    "min_gain": [0.0, *_log_evenly(-6, -2, 9)],
 }
 _FOREST = {
     "n_trees": range(10, 100, 10),
@@ -50,46 +55,22 @@ FAMILIES = {
         _linear("lasso", linear.elastic_net, alpha=_STRENGTHS),
         _linear("elastic_net", linear.elastic_net, alpha=_STRENGTHS, l1_ratio=_steps(1, 99, 100)),
         _linear("boosted_linear", linear.boosted, n_rounds=[100], l1_penalty=_PENALTIES, l2_penalty=_PENALTIES),
-        Family("boosted_trees", {"max_depth": range(4, 9), **_BOOSTING}, 50, fit_boosted_trees),
-        Family(
-            MEASURE_TREES, {"max_depth": range(3, 13), **_BOOSTING}, 200, fit_boosted_trees, candidates_per_series=4
-        ),
-        Family("random_forest", _FOREST, 50, fit_forests, forest_errors, candidates_per_series=2),
-        Family("adaboost_trees", _ADABOOST, 50, fit_adaboost_trees, candidates_per_series=25),
-        Family("adaboost_linear", _ADABOOST, 50, fit_adaboost_linear, candidates_per_series=25),
+        _ensemble("boosted_trees", fit_boosted_trees, {"max_depth": range(4, 9), **_BOOSTING}),
+        _ensemble(MEASURE_TREES, fit_boosted_trees, {"max_depth": range(3, 13), **_BOOSTING}, n_candidates=200),
+        _ensemble("random_forest", fit_forest, _FOREST),
+        _ensemble("adaboost_trees", fit_adaboost_trees, _ADABOOST),
+        _ensemble("adaboost_linear", fit_adaboost_linear, _ADABOOST),
     )
 }
 
-# A quick search tries two small models, drawn from the part of the space where small models do well.
-# The linear families have no quick form: their search costs one scan whatever its size.
-QUICK_CANDIDATES = 2
-_QUICK_BOOSTING = {
-    "n_trees": [15],
-    "learning_rate": _steps(450, 599, 2000),
-    "row_share": _steps(60, 99, 100),
-    "feature_share": _steps(60, 99, 100),
-}
-_QUICK_ADABOOST = {"n_rounds": [30], "learning_rate": [rate for rate in _STRENGTHS if 0.1 < rate < 1.2]}
-QUICK_SPACES = {
-    "boosted_trees": {"max_depth": [4, 5], **_QUICK_BOOSTING},
-    MEASURE_TREES: {"max_depth": [3, 4], **_QUICK_BOOSTING},
-    "random_forest": {"n_trees": [10, 20], "max_depth": [5, 10], "features_per_split": ["0.5", "sqrt"]},
-    "adaboost_trees": _QUICK_ADABOOST,
-    "adaboost_linear": _QUICK_ADABOOST,
-}
 
+def sized_family(name: str, candidates: int | None = None, **counts: int | None) -> Family:
+    """A family's production search, or one with another number of candidates, ``n_trees`` or ``n_rounds``.
 
-def sized_family(
-    name: str, size: str = PRODUCTION, candidates: int | None = None, n_trees: int | None = None
-) -> Family:
-    """A family with its production or quick search, optionally with other numbers of candidates and trees."""
-    if size not in (PRODUCTION, QUICK):
-        raise ValueError(f"the search size must be {PRODUCTION!r} or {QUICK!r}, not {size!r}")
+    However small the search, its candidates come from the whole range of every other setting.
+    """
     if candidates is not None and candidates < 2:
         raise ValueError("a search needs at least two candidates")
     family = FAMILIES[name]
-    if size == QUICK and name in QUICK_SPACES:
-        family = replace(family, space={**family.space, **QUICK_SPACES[name]}, n_candidates=QUICK_CANDIDATES)
-    if n_trees is not None:
-        family = replace(family, space={**family.space, "n_trees": [n_trees]})
-    return replace(family, n_candidates=candidates or family.n_candidates)
+    fixed = {setting: [count] for setting, count in counts.items() if count is not None}
+    return replace(family, space={**family.space, **fixed}, n_candidates=candidates or family.n_candidates)

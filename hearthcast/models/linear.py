@@ -1,23 +1,32 @@
 """Least squares, ridge, lasso, elastic net and boosted linear models.
 
 All of them depend on the rows only through the products of features and label with each other. One
-pass sums those per fold; every candidate and fold is then solved from these small matrices, so a
-whole search costs one scan.
+pass sums those per fold; every candidate and fold is then solved and scored from these small matrices,
+so a whole search costs one scan, and the refit another.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hearthcast.models.regressors import Linear
-from hearthcast.models.training_rows import Block, TrainingRows, Trial, sum_by_key
+from hearthcast.models.search import Errors, Outcome
+from hearthcast.models.training_rows import TrainingRows, Trial
+from hearthcast.session import ship_library
 
 MAX_CHECKS, STEPS_PER_CHECK, TOLERANCE = 200, 100, 1e-5
 BOOSTING_STEP = 0.5
 
+# A variance below this share of the mean square is rounding error.
+ROUNDING = 1e-13
+
 
 def products(x: np.ndarray, y: np.ndarray, weight: np.ndarray | None = None) -> np.ndarray:
     """The sums of products of the columns 1, features and label."""
@@ -25,8 +34,21 @@ def products(x: np.ndarray, y: np.ndarray, weight: np.ndarray | None = None) ->
     return (columns.T if weight is None else columns.T * weight) @ columns
 
 
-def products_bytes(rows: TrainingRows) -> int:
-    return 8 * (max(len(steps.features) for steps in rows.encoder.steps) + 2) ** 2
+def sum_products(rows: DataFrame, width: int, n_folds: int) -> np.ndarray:
+    """The ``products`` of training rows with a ``weight``, per fold. Tasks sum their own; Spark adds cell by cell."""
+    shape = (n_folds, width + 2, width + 2)
+
+    def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(shape)
+        for batch in batches:
+            x = batch["scaled"].flatten().to_numpy().reshape(len(batch), width)
+            y, folds, weight = (batch[name].to_numpy() for name in ("label_kwh", "fold", "weight"))
+            sums += [products(x[own], y[own], weight[own]) for own in (folds == fold for fold in range(n_folds))]
+        yield pa.record_batch({"cell": np.arange(sums.size), "value": sums.ravel()})
+
+    ship_library(rows.sparkSession)
+    cells = rows.mapInArrow(of_partition, "cell long, value double").groupBy("cell").agg(F.sum("value"))
+    return cells.toArrow().sort_by("cell")[1].to_numpy().reshape(shape)
 
 
 @dataclass(frozen=True)
@@ -45,7 +67,7 @@ class Moments:
     def of(cls, sums: np.ndarray) -> "Moments":
         raw = sums / sums[0, 0]
         covariance = (raw - np.outer(raw[0], raw[0]))[1:-1]
-        varying = np.diag(covariance[:, 1:-1]) > 1e-13 * np.diag(raw)[1:-1]
+        varying = np.diag(covariance[:, 1:-1]) > ROUNDING * np.diag(raw)[1:-1]
         xx = covariance[:, 1:-1][np.ix_(varying, varying)]
         yy = max(raw[-1, -1] - raw[0, -1] ** 2, 0.0)
         return cls(sums[0, 0], varying, raw[0, 1:-1][varying], raw[0, -1], xx, covariance[varying, -1], yy)
@@ -62,30 +84,43 @@ class Moments:
         """The model with these weights for the varying features, and the intercept that suits them."""
         all_weights = np.zeros(len(self.varying))
         all_weights[self.varying] = weights
-        return Linear(float(self.mean_y - self.mean_x @ weights), all_weights)
+        return Linear(float(self.mean_y - self.mean_x @ weights), all_weights.tolist())
 
 
 Solver = Callable[[Moments, Sequence[Mapping]], Sequence[np.ndarray]]
 
 
-def fit_linear(solve: Solver, rows: TrainingRows, trials: Sequence[Trial]) -> dict[int, Linear]:
-    """Fit the trials that have any rows; ``solve`` gives the weights for several settings at once."""
-
-    def by_fold(block: Block):
-        for fold in np.unique(block.fold).tolist():
-            yield (block.group, fold), products(block.x[block.fold == fold], block.y[block.fold == fold])
-
-    sums = sum_by_key(rows.blocks, by_fold, len(rows.sizes) * rows.n_folds * products_bytes(rows))
+def fit_linear(solve: Solver, rows: TrainingRows, trials: Sequence[Trial]) -> list[Outcome]:
+    """Run the trials from one scan per group; ``solve`` gives the weights for several settings at once."""
     same_rows = defaultdict(list)
     for number, trial in enumerate(trials):
-        same_rows[trial.group, trial.held_out].append(number)
+        if rows.labels(trial):
+            same_rows[trial.group, trial.held_out].append(number)
+
+    @cache
+    def scan(group: int) -> tuple[float, np.ndarray]:
+        # Labels are measured from the lowest, so equal labels have errors and deviations of exactly 0.
+        lowest = rows.labels(Trial(group, {})).low
+        shifted = rows.of(group).withColumns({"label_kwh": F.col("label_kwh") - lowest, "weight": F.lit(1.0)})
+        return lowest, sum_products(shifted, rows.widths[group], rows.n_folds)
 
-    models = {}
+    outcomes = [Outcome()] * len(trials)
     for (group, held_out), numbers in same_rows.items():
-        if used := [sums[group, fold] for fold in range(rows.n_folds) if fold != held_out and (group, fold) in sums]:
-            moments = Moments.of(sum(used))
-            models |= zip(numbers, map(moments.model, solve(moments, [trials[number].settings for number in numbers])))
-    return models
+        lowest, by_fold = scan(group)
+        is_seen = np.arange(rows.n_folds) != held_out
+        seen, unseen = by_fold[is_seen].sum(axis=0), by_fold[~is_seen].sum(axis=0)
+        moments = Moments.of(seen)
+        for number, weights in zip(numbers, solve(moments, [trials[number].settings for number in numbers])):
+            fit = moments.model(weights)
+            model = Linear(fit.intercept + lowest, fit.weights)
+            outcomes[number] = Outcome(model, _errors(fit, seen), _errors(fit, unseen))
+    return outcomes
+
+
+def _errors(model: Linear, sums: np.ndarray) -> Errors:
+    n, residual = int(sums[0, 0]), np.array([model.intercept, *model.weights, -1.0])
+    squares = residual @ sums @ residual, sums[-1, -1] - sums[0, -1] ** 2 / max(n, 1)
+    return Errors(n, *(float(value) if value > ROUNDING * sums[-1, -1] else 0.0 for value in squares))
 
 
 def least_squares(moments: Moments, settings: Sequence[Mapping] = ({},)) -> list[np.ndarray]:

@@ -1,90 +1,138 @@
-"""Fitted models as plain arrays: quick to apply to a batch of rows, and saved as JSON."""
+"""Fitted models. Each adds ``predicted_kwh`` to rows with the feature array ``scaled``, without leaving the JVM."""
 
-import sys
-from dataclasses import dataclass, fields
+import json
+from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from dataclasses import dataclass
 
-import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel, RandomForestRegressionModel
+from pyspark.ml.util import MLWritable
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-NO_SPLIT = sys.float_info.max
+from hearthcast.sources.storage import read_text, write_text
 
+PREDICTION = "predicted_kwh"
+MODEL_FILE = "model.json"
+TREES_FOLDER = "trees"
+
+
+def with_vectors(rows: DataFrame) -> DataFrame:
+    """Add the features in the form that Spark ML reads."""
+    return rows.withColumn("features", array_to_vector("scaled"))
+
+
+class Formula(ABC):
+    """A model that is small enough to be one SQL expression."""
+
+    @abstractmethod
+    def sql(self) -> str: ...
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(PREDICTION, F.expr(self.sql()))
+
+
+@dataclass(frozen=True)
+class Linear(Formula):
+    """Without weights, a constant."""
 
-@dataclass(frozen=True, eq=False)
-class Linear:
     intercept: float
-    weights: np.ndarray
+    weights: list[float]
+
+    def sql(self) -> str:
+        terms = (f"{weight!r}D * get(scaled, {feature})" for feature, weight in enumerate(self.weights) if weight)
+        return f"({' + '.join([f'{self.intercept!r}D', *terms])})"
+
+
+@dataclass(frozen=True)
+class Split(Formula):
+    feature: int
+    threshold: float
+    up_to: Formula
+    above: Formula
 
-    def predict(self, x: np.ndarray) -> np.ndarray:
-        return x @ self.weights + self.intercept
+    def sql(self) -> str:
+        return f"if(get(scaled, {self.feature}) <= {self.threshold!r}D, {self.up_to.sql()}, {self.above.sql()})"
 
 
-@dataclass(frozen=True, eq=False)
-class Tree:
-    """A row goes from a node to ``left``, or to ``left + 1`` if its feature exceeds the threshold.
+def formula_of(tree: DecisionTreeRegressionModel, low: float, high: float) -> Formula:
+    """A shallow Spark ML tree as an expression, so that a hundred of them are one projection and one file.
 
-    A leaf points to itself and has a threshold that nothing exceeds.
+    Leaves are held between ``low`` and ``high``, which rounding may have left.
     """
 
-    feature: np.ndarray
-    threshold: np.ndarray
-    left: np.ndarray
-    value: np.ndarray
-    depth: int
+    def node(lines: Iterator[str]) -> Formula:
+        words = next(lines).split()
+        if words[0] == "Predict:":
+            return Linear(min(max(float(words[1]), low), high), [])
+        up_to, _, above = node(lines), next(lines), node(lines)
+        return Split(int(words[2]), float(words[4].rstrip(")")), up_to, above)
 
-    def leaves(self, x: np.ndarray) -> np.ndarray:
-        by_feature, rows = x.T.ravel(), np.arange(len(x))
-        starts = self.feature * len(x)
-        node = np.zeros(len(x), np.intp)
-        for _ in range(self.depth):
-            node = self.left[node] + (by_feature[starts[node] + rows] > self.threshold[node])
-        return node
+    return node(iter(tree.toDebugString.splitlines()[1:]))
 
-    def predict(self, x: np.ndarray) -> np.ndarray:
-        return self.value[self.leaves(x)]
 
-    @property
-    def split_features(self) -> np.ndarray:
-        return self.feature[self.threshold < NO_SPLIT]
+@dataclass(frozen=True)
+class WeightedMedian(Formula):
+    members: list[Formula]
+    votes: list[float]
 
+    def sql(self) -> str:
+        ballots = (f"struct({member.sql()} AS kwh, {vote!r}D AS votes)" for member, vote in zip(self.members, self.votes))
+        return f"""aggregate(
+            sort_array(array({", ".join(ballots)})),
+            struct(0D AS kwh, 0D AS votes),
+            (so_far, next) -> if(
+                so_far.votes >= {sum(self.votes) / 2!r}D, so_far, struct(next.kwh, so_far.votes + next.votes AS votes)
+            )
+        ).kwh"""
 
-@dataclass(frozen=True, eq=False)
+
+@dataclass(frozen=True)
 class BoostedTrees:
-    base: float
-    trees: list[Tree]
+    trees: GBTRegressionModel
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        return self.trees.transform(with_vectors(rows)).drop("features")
+
 
-    def predict(self, x: np.ndarray) -> np.ndarray:
-        return sum((tree.predict(x) for tree in self.trees), np.full(len(x), self.base))
+@dataclass(frozen=True)
+class Forest:
+    """The mean of those trees whose sample had a row. The others predict 0, and ``scale`` makes up for them."""
 
+    trees: RandomForestRegressionModel
+    scale: float
+    low: float
+    high: float
 
-@dataclass(frozen=True, eq=False)
-class WeightedMedian:
-    members: list[Linear | Tree]
-    votes: np.ndarray
+    def transform(self, rows: DataFrame) -> DataFrame:
+        mean = F.least(F.greatest(F.col(PREDICTION) * self.scale, F.lit(self.low)), F.lit(self.high))
+        return self.trees.transform(with_vectors(rows)).withColumn(PREDICTION, mean).drop("features")
 
-    def predict(self, x: np.ndarray) -> np.ndarray:
-        predictions = np.column_stack([member.predict(x) for member in self.members])
-        order = np.argsort(predictions, axis=1)
-        middle = (self.votes[order].cumsum(axis=1) >= self.votes.sum() / 2).argmax(axis=1)
-        rows = np.arange(len(x))
-        return predictions[rows, order[rows, middle]]
 
+Regressor = Formula | BoostedTrees | Forest
+UNTRAINED = Linear(0.0, [])
+_KINDS = {
+    kind.__name__: kind
+    for kind in (Linear, Split, WeightedMedian, BoostedTrees, Forest, GBTRegressionModel, RandomForestRegressionModel)
+}
 
-Regressor = Linear | Tree | BoostedTrees | WeightedMedian
-UNTRAINED = BoostedTrees(0.0, [])
-_KINDS = {kind.__name__: kind for kind in (Linear, Tree, BoostedTrees, WeightedMedian)}
 
+def save_regressor(spark: SparkSession, regressor: Regressor, folder: str) -> None:
+    """Write Spark ML trees in their own format, and last the JSON file that describes the model."""
 
-def to_document(model: Regressor) -> dict:
-    def plain(value):
-        return [to_document(part) for part in value] if isinstance(value, list) else np.asarray(value).tolist()
+    def describe(part: object) -> dict:
+        if isinstance(part, MLWritable):
+            part.write().overwrite().save(f"{folder}/{TREES_FOLDER}")
+            return {"kind": type(part).__name__}
+        return {"kind": type(part).__name__, **vars(part)}
 
-    return {"kind": type(model).__name__} | {field.name: plain(getattr(model, field.name)) for field in fields(model)}
+    write_text(spark, f"{folder}/{MODEL_FILE}", json.dumps(regressor, default=describe))
 
 
-def from_document(document: dict) -> Regressor:
-    def restored(value, declared):
-        if declared is np.ndarray:
-            return np.array(value)
-        return [from_document(part) for part in value] if isinstance(value, list) else value
+def load_regressor(spark: SparkSession, folder: str) -> Regressor:
+    def restore(description: dict) -> object:
+        kind = _KINDS[description.pop("kind")]
+        return kind.load(f"{folder}/{TREES_FOLDER}") if issubclass(kind, MLWritable) else kind(**description)
 
-    kind = _KINDS[document["kind"]]
-    return kind(*(restored(document[field.name], field.type) for field in fields(kind)))
+    return json.loads(read_text(spark, f"{folder}/{MODEL_FILE}"), object_hook=restore)

@@ -1,61 +1,41 @@
 """Saved models, and applying them to prepared homes."""
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from urllib.parse import quote
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthcast.domain import FUELS, THERMS_PER_KWH
-from hearthcast.features.encoding import FeatureEncoder, as_matrix
+from hearthcast.features.encoding import FeatureEncoder
 from hearthcast.features.steps import FeatureSteps
-from hearthcast.functions.text import remap
-from hearthcast.models.regressors import Regressor, from_document, to_document
-from hearthcast.session import ship_library
-from hearthcast.sources.storage import exists, read_text, write_text
+from hearthcast.functions.text import remap_sql, sql_text
+from hearthcast.models.regressors import (
+    MODEL_FILE,
+    PREDICTION,
+    Regressor,
+    load_regressor,
+    save_regressor,
+    with_vectors,
+)
+from hearthcast.session import for_each
+from hearthcast.sources.storage import exists, read_text
 
-MODEL_FILE = "model.json"
-FOREST_FOLDER = "forest"
 INDEX_FILE = "models.json"
 SCORES_FILE = "scores.csv"
 SEARCH_FILE = "search_results.csv"
 PREDICTIONS = ("electricity_kwh", "other_fuel_therms")
 
 
-class Predictor:
-    """Applies one of several models to each row, in one vectorised step without a shuffle.
+class NoSavedModel(FileNotFoundError):
+    """A job that only loads models was pointed at a folder in which no training has finished."""
 
-    The models are broadcast once. Their size is set by their settings, not by the data.
-    """
-
-    def __init__(self, spark: SparkSession, models: Sequence["FittedModel"]):
-        ship_library(spark)
-        self.encoder = FeatureEncoder([model.steps for model in models])
-        shared = spark.sparkContext.broadcast((self.encoder, [model.regressor for model in models]))
-
-        @F.arrow_udf("double")
-        def predict(model_no: pa.Array, codes: pa.Array) -> pa.Array:
-            encoder, regressors = shared.value
-            numbers, matrix = model_no.fill_null(-1).to_numpy(), as_matrix(codes)
-            predictions = np.zeros(len(numbers))
-            for number in np.unique(numbers[numbers >= 0]):
-                own = numbers == number
-                predictions[own] = regressors[number].predict(encoder.matrix(matrix[own], number))
-            return pa.array(predictions, mask=numbers < 0)
-
-        self._predict = predict
 
-    def with_predictions(self, homes: DataFrame, model_nos: Mapping[str, str]) -> DataFrame:
-        """Add each named prediction, by the model that its SQL expression picks; null where that is null."""
-        for name, model_no in model_nos.items():
-            homes = self.encoder.with_codes(homes, model_no).withColumnRenamed("codes", name)
-        return homes.withColumns({name: self._predict(F.expr(model_no), name) for name, model_no in model_nos.items()})
+def _require(spark: SparkSession, folder: str, file: str) -> None:
+    if not exists(spark, f"{folder}/{file}"):
+        raise NoSavedModel(f"{folder} has no {file}; run the training job with this output folder first")
 
 
 @dataclass(frozen=True)
@@ -63,15 +43,16 @@ class FittedModel:
     """Feature steps and the regressor that was trained on their features."""
 
     steps: FeatureSteps
-    regressor: Regressor | RandomForestRegressionModel
+    regressor: Regressor
+
+    def with_features(self, homes: DataFrame) -> DataFrame:
+        """Add the array ``scaled`` to prepared homes."""
+        encoder = FeatureEncoder([self.steps])
+        return encoder.with_codes(homes).withColumn("scaled", encoder.scaled(fill_nulls=True)).drop("codes")
 
     def transform(self, homes: DataFrame) -> DataFrame:
         """Add ``predicted_kwh`` to prepared homes."""
-        if isinstance(self.regressor, RandomForestRegressionModel):
-            encoder = FeatureEncoder([self.steps])
-            vectors = encoder.with_codes(homes).withColumn("features", array_to_vector(encoder.scaled(fill_nulls=True)))
-            return self.regressor.transform(vectors).drop("codes", "features")
-        return Predictor(homes.sparkSession, [self]).with_predictions(homes, {"predicted_kwh": "0"})
+        return self.regressor.transform(self.with_features(homes)).drop("scaled")
 
     def save(self, spark: SparkSession, folder: str) -> None:
         self.steps.save(spark, folder)
@@ -80,50 +61,56 @@ class FittedModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str, steps_folder: str | None = None) -> "FittedModel":
         """``steps_folder`` names feature steps that several models share."""
+        _require(spark, folder, MODEL_FILE)
         return cls(FeatureSteps.load(spark, steps_folder or folder), load_regressor(spark, folder))
 
 
-def save_regressor(spark: SparkSession, regressor: Regressor | RandomForestRegressionModel, folder: str) -> None:
-    if isinstance(regressor, RandomForestRegressionModel):
-        regressor.write().overwrite().save(f"{folder}/{FOREST_FOLDER}")
-    else:
-        write_text(spark, f"{folder}/{MODEL_FILE}", json.dumps(to_document(regressor)))
-
-
-def load_regressor(spark: SparkSession, folder: str) -> Regressor | RandomForestRegressionModel:
-    if exists(spark, f"{folder}/{FOREST_FOLDER}"):
-        return RandomForestRegressionModel.load(f"{folder}/{FOREST_FOLDER}")
-    return from_document(json.loads(read_text(spark, f"{folder}/{MODEL_FILE}")))
-
-
 def model_folder(folder: str, measure_code: str, fuel: str) -> str:
     return f"{folder}/{quote(measure_code, safe='').replace('.', '%2E')}/{fuel}"
 
 
 class MeasureModels:
-    """The saved models of a training run, by measure code and fuel."""
+    """The boosted trees of a training run, by measure code and fuel.
+
+    Spark ML broadcasts each model once per executor. Its size is bounded by its trees and depth, not by the data.
+    """
 
-    def __init__(self, spark: SparkSession, models: Mapping[tuple[str, str], FittedModel]):
-        self._keys = list(models)
-        self._predictor = Predictor(spark, list(models.values()))
+    def __init__(self, models: Mapping[tuple[str, str], FittedModel]):
+        self._numbers = {"/".join(key): number for number, key in enumerate(models)}
+        self._encoder = FeatureEncoder([model.steps for model in models.values()])
+        self._trees = [
+            (fuel, model.regressor.trees.setPredictionCol(f"_kwh_{number}"))
+            for number, ((_, fuel), model) in enumerate(models.items())
+        ]
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, only_code: str | None = None) -> "MeasureModels":
+        _require(spark, folder, INDEX_FILE)
         index = json.loads(read_text(spark, f"{folder}/{INDEX_FILE}"))
         keys = [(code, fuel) for code, fuel in index if only_code in (None, code)]
-        return cls(spark, {key: FittedModel.load(spark, model_folder(folder, *key)) for key in keys})
+        return cls(for_each(spark, keys, lambda key: FittedModel.load(spark, model_folder(folder, *key))))
 
     def with_word_places(self, homes: DataFrame) -> DataFrame:
         """Look up prepared homes' text inputs before the homes are repeated per measure or period."""
-        return self._predictor.encoder.with_word_places(homes)
+        return self._encoder.with_word_places(homes)
 
-    def predict(self, homes: DataFrame) -> DataFrame:
-        """Add ``electricity_kwh`` and ``other_fuel_therms`` to prepared homes with weather.
+    def with_kwh(self, homes: DataFrame, fuel: str | None = None) -> DataFrame:
+        """Add ``predicted_kwh`` by the model of each row's ``measure_code`` and ``fuel``, unless that is given here.
 
-        Each row's ``measure_code`` chooses its models; a fuel without a model gives null.
+        It is null without such a model. The optimizer folds all models into one choice, so a row runs only its own.
         """
+        key = f"concat(measure_code, '/', {sql_text(fuel) if fuel else 'fuel'})"
+        homes = homes.withColumn("model_no", F.expr(remap_sql(key, self._numbers)).cast("int"))
+        homes = self._encoder.with_codes(homes, "model_no").withColumn("scaled", self._encoder.scaled(True, "model_no"))
+        homes, kwh, helpers = with_vectors(homes), F.when(F.lit(False), 0.0), ["model_no", "codes", "scaled", "features"]
+        for number, (own_fuel, trees) in enumerate(self._trees):
+            if fuel in (None, own_fuel):
+                helpers.append(trees.getPredictionCol())
+                homes, kwh = trees.transform(homes), kwh.when(F.col("model_no") == number, F.col(helpers[-1]))
+        return homes.withColumn(PREDICTION, kwh).drop(*helpers)
+
+    def predict(self, homes: DataFrame) -> DataFrame:
+        """Add ``electricity_kwh`` and ``other_fuel_therms`` to prepared homes with weather and a ``measure_code``."""
         for fuel in FUELS:
-            numbers = {code: number for number, (code, of_fuel) in enumerate(self._keys) if of_fuel == fuel}
-            homes = homes.withColumn(f"{fuel}_model", remap("measure_code", numbers).cast("int"))
-        kwh = self._predictor.with_predictions(homes, {f"{fuel}_kwh": f"{fuel}_model" for fuel in FUELS})
-        return kwh.withColumn("other_fuel_therms", F.col("other_fuel_kwh") * THERMS_PER_KWH)
+            homes = self.with_kwh(homes, fuel).withColumnRenamed(PREDICTION, f"{fuel}_kwh")
+        return homes.withColumn("other_fuel_therms", F.col("other_fuel_kwh") * THERMS_PER_KWH)

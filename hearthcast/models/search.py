@@ -9,36 +9,21 @@ from statistics import fmean, pstdev
 from typing import Any, NamedTuple
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from hearthcast.models.regressors import UNTRAINED
-from hearthcast.models.training_rows import Block, TrainingRows, Trial, sum_by_key
-
-# Up to this many candidates, each is also fitted to all rows in the passes that fit its folds. That is
-# cheaper than a second series of passes for the winner.
-REFIT_ALONGSIDE = 4
+from hearthcast.models.regressors import PREDICTION, UNTRAINED, Regressor
+from hearthcast.models.training_rows import TrainingRows, Trial
+from hearthcast.session import for_each
 
 
 @dataclass(frozen=True)
 class Errors:
-    """Mergeable sums from which RMSE and R2 follow."""
+    """The sums from which RMSE and R2 follow."""
 
     n: int = 0
     squared_error: float = 0.0
-    mean_label: float = 0.0
     squared_deviation: float = 0.0
 
-    @classmethod
-    def of(cls, labels: np.ndarray, predictions: np.ndarray) -> "Errors":
-        # Measured from the first label, equal labels have a deviation of exactly 0.
-        mean = labels[0] + (labels - labels[0]).mean()
-        error, deviation = labels - predictions, labels - mean
-        return cls(len(labels), float(error @ error), float(mean), float(deviation @ deviation))
-
-    def __add__(self, other: "Errors") -> "Errors":
-        n, gap = self.n + other.n, other.mean_label - self.mean_label
-        deviation = self.squared_deviation + other.squared_deviation + gap * gap * self.n * other.n / n
-        return Errors(n, self.squared_error + other.squared_error, self.mean_label + gap * other.n / n, deviation)
-
     @property
     def rmse(self) -> float | None:
         return math.sqrt(self.squared_error / self.n) if self.n else None
@@ -48,39 +33,22 @@ class Errors:
         return 1 - self.squared_error / self.squared_deviation if self.squared_deviation else None
 
 
-# The errors of trial number n on its own rows stand under (n, True), those on its held-out fold under (n, False).
-TrialErrors = Mapping[tuple[int, bool], Errors]
-
-# A group, a candidate's number, and the fold that is held out, if any.
-TrialKey = tuple[int, int, int | None]
+class Outcome(NamedTuple):
+    """What is kept of a trial: the model if it saw all rows, or else its errors on its own rows and on the others."""
 
-
-def errors_on_blocks(rows: TrainingRows, trials: Sequence[Trial], models: Mapping[int, Any]) -> TrialErrors:
-    """Score all trials' models in one pass."""
-
-    def measure(block: Block):
-        for number, trial in block.own(trials):
-            if number in models:
-                predictions, fitted = models[number].predict(block.x), block.fitted_by(trial)
-                for seen in np.unique(fitted).tolist():
-                    yield (number, seen), Errors.of(block.y[fitted == seen], predictions[fitted == seen])
-
-    return sum_by_key(rows.blocks, measure, 512 * len(trials))
+    model: Regressor = UNTRAINED
+    seen: Errors = Errors()
+    unseen: Errors = Errors()
 
 
 @dataclass(frozen=True)
 class Family:
-    """A kind of model: the values that each setting may take, and how to fit and score many trials at once.
-
-    ``candidates_per_series`` candidates share one series of passes, which bounds a task's memory.
-    """
+    """A kind of model: the values that each setting may take, and how to run trials."""
 
     name: str
     space: Mapping[str, Sequence]
     n_candidates: int
-    fit: Callable[[TrainingRows, Sequence[Trial]], Mapping[int, Any]]
-    errors: Callable[[TrainingRows, Sequence[Trial], Mapping[int, Any]], TrialErrors] = errors_on_blocks
-    candidates_per_series: int = 8
+    run: Callable[[TrainingRows, Sequence[Trial]], list[Outcome]]
 
     def candidates(self, seed: int) -> list[dict[str, Any]]:
         """``n_candidates`` different random points of the space, or all of them in order if it has no more."""
@@ -99,55 +67,50 @@ class SearchResult:
     """The best settings, the model that they give on all rows, and one record per candidate."""
 
     settings: Mapping[str, Any]
-    model: Any
+    model: Regressor
     table: list[dict[str, Any]]
 
 
-class _Fit(NamedTuple):
-    """A trial's model, if it had rows, with its errors on those rows and on its held-out fold."""
+def run_side_by_side(
+    fit: Callable[[TrainingRows, Trial], Regressor], rows: TrainingRows, trials: Sequence[Trial]
+) -> list[Outcome]:
+    """Fit each trial on its own, a few at a time. A fold's model is scored at once and then let go."""
+    miss = F.col("label_kwh") - F.col(PREDICTION)
+    sums = F.count("*"), F.sum(miss * miss), F.var_pop("label_kwh") * F.count("*")
+
+    def run(number: int) -> Outcome:
+        trial = trials[number]
+        if not rows.labels(trial):
+            return Outcome()
+        model = fit(rows, trial)
+        if trial.held_out is None:
+            return Outcome(model)
+        halves = model.transform(rows.of(trial.group)).groupBy(trial.learns_from()).agg(*sums).collect()
+        return Outcome(**{"seen" if seen else "unseen": Errors(*values) for seen, *values in halves})
 
-    model: Any
-    seen: Errors
-    unseen: Errors
+    return list(for_each(rows.spark, range(len(trials)), run).values())
 
 
 def search(rows: TrainingRows, family: Family) -> list[SearchResult]:
-    """Find, for every group, the candidate with the lowest mean RMSE on the held-out folds.
+    """Find, for every group, the candidate with the lowest mean RMSE on the held-out folds, and fit it to all rows.
 
     Without any training rows, the result is a model that predicts 0.
     """
-    groups, folds, candidates = range(len(rows.sizes)), range(rows.n_folds), family.candidates(rows.seed)
-    held_out = [*folds, None] if len(candidates) <= REFIT_ALONGSIDE else folds
-
-    tables, refits = [[] for _ in groups], {}
-    for series in batched(range(len(candidates)), family.candidates_per_series):
-        fits = _run(rows, family, candidates, list(product(groups, series, held_out)))
-        refits |= {key: fit for key, fit in fits.items() if key[-1] is None}
-        for group, number in product(groups, series):
-            scores = _fold_scores([fits[group, number, fold] for fold in folds])
-            tables[group].append({"candidate_no": number, **candidates[number], **scores})
-
-    winners = [(group, _rank(tables[group]), None) for group in groups]
-    refits = refits or _run(rows, family, candidates, winners)
+    groups, candidates = range(len(rows.widths)), family.candidates(rows.seed)
+    trials = [Trial(*choice) for choice in product(groups, candidates, range(rows.n_folds))]
+    scores = map(_fold_scores, batched(family.run(rows, trials), rows.n_folds))
+    tables = [
+        [{"candidate_no": number, **settings, **next(scores)} for number, settings in enumerate(candidates)]
+        for _ in groups
+    ]
+    winners = [Trial(group, candidates[_rank(tables[group])]) for group in groups]
     return [
-        SearchResult(candidates[best], refits[group, best, None].model, tables[group]) for group, best, _ in winners
+        SearchResult(winner.settings, refit.model, table)
+        for winner, refit, table in zip(winners, family.run(rows, winners), tables)
     ]
 
 
-def _run(
-    rows: TrainingRows, family: Family, candidates: Sequence[Mapping], keys: Sequence[TrialKey]
-) -> dict[TrialKey, _Fit]:
-    trials = [Trial(group, candidates[number], held_out) for group, number, held_out in keys]
-    models = family.fit(rows, trials) if any(rows.sizes) else {}
-    validated = {number: model for number, model in models.items() if trials[number].held_out is not None}
-    errors = family.errors(rows, trials, validated) if validated else {}
-    return {
-        key: _Fit(models.get(number, UNTRAINED), *(errors.get((number, seen), Errors()) for seen in (True, False)))
-        for number, key in enumerate(keys)
-    }
-
-
-def _fold_scores(folds: Sequence[_Fit]) -> dict[str, float | None]:
+def _fold_scores(folds: Sequence[Outcome]) -> dict[str, float | None]:
     """Scores over a candidate's folds; a score that is undefined in any fold is None."""
 
     def over(statistic: Callable, scores: list[float | None]) -> float | None:

@@ -1,39 +1,19 @@
-"""Training homes spread over the cluster, and the one kind of pass that all fitting is made of.
-
-A search fits many models to the same rows: one per label, candidate and fold. Fitting them one at a
-time would scan the rows, and schedule jobs, thousands of times over. Here a pass serves all of them:
-every task adds up small statistics of its own rows for each fit, and Spark sums those by fit. No task
-ever needs more rows than its own partition, and no row leaves the cluster.
-
-The rows are kept as an RDD of numpy blocks because boosting reads them hundreds of times and carries
-state from pass to pass.
-"""
+"""The encoded training homes of a search, stored once for all its fits."""
 
 import math
-import pickle
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
 from itertools import accumulate
-from operator import add
 from typing import Any
 
-import numpy as np
-import pyarrow as pa
-from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthcast.features.encoding import FeatureEncoder, as_matrix
-from hearthcast.operators.sizing import parallelism, partitions_for
-from hearthcast.session import computed_once, ship_library
-
-LEAST_ROWS_PER_TASK, MOST_ROWS_PER_TASK = 15_000, 2_000_000
+from hearthcast.features.encoding import FeatureEncoder
+from hearthcast.operators.sizing import collect_settings, parallelism
+from hearthcast.sources.storage import scratch_folder, write_table
 
-# Sums up to this size skip the second stage of a shuffle and are added up where the job runs.
-DIRECT_SUM_BYTES = 8 * 1024 * 1024
-MOST_SUMS_PER_MERGE = 64
-STEPS_PER_CHECKPOINT = 10
+ROWS_PER_FILE = 100_000
 
 
 @dataclass(frozen=True)
@@ -44,149 +24,70 @@ class Trial:
     settings: Mapping[str, Any]
     held_out: int | None = None
 
+    def learns_from(self) -> Column:
+        return ~F.col("fold").eqNullSafe(F.lit(self.held_out))
 
-@dataclass(frozen=True)
-class Block:
-    """Some rows of one group: features, labels, folds, and a random 64-bit key per row."""
-
-    group: int
-    x: np.ndarray
-    y: np.ndarray
-    fold: np.ndarray
-    key: np.ndarray
 
-    def fitted_by(self, trial: Trial) -> np.ndarray:
-        """Which rows the trial learns from."""
-        return self.fold != (-1 if trial.held_out is None else trial.held_out)
+@dataclass(frozen=True)
+class Labels:
+    """How many labels there are, their range, mean and variance."""
 
-    def own(self, trials: Sequence[Trial]) -> list[tuple[int, Trial]]:
-        """The trials of this block's group, with their numbers."""
-        return [(number, trial) for number, trial in enumerate(trials) if trial.group == self.group]
+    n: int
+    low: float
+    high: float
+    mean: float
+    variance: float
 
 
 def random_folds(n_folds: int, seed: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), F.lit("fold"), "bldg_id"), F.lit(n_folds))
 
 
-def _pack_blocks(encoder: FeatureEncoder, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn batches of ``TrainingRows.frame`` into pickled blocks, so that no row is handled on its own."""
-    for batch in batches:
-        for group in batch["model_no"].unique().to_pylist():
-            own = batch.filter(batch["model_no"].to_numpy() == group)
-            labels, folds, keys = (own[name].to_numpy() for name in ("label_kwh", "fold", "key"))
-            x = encoder.matrix(as_matrix(own["codes"]), group)
-            block = Block(group, x, labels, folds.astype(np.int8), keys.view(np.uint64))
-            yield pa.RecordBatch.from_pydict({"block": [pickle.dumps(block)]})
-
-
 class TrainingRows:
-    """Labelled training homes for one or more models (groups), numbered by the column ``model_no``."""
+    """Labelled training homes for one or more models (groups), numbered by the column ``model_no``.
+
+    They are written to the shared folder by group, so a fit reads only its own and a lost executor loses none.
+    Files and their order follow from the homes' ids alone, which makes the learners' row sampling repeatable.
+    """
 
     def __init__(
         self, training: DataFrame, encoder: FeatureEncoder, n_folds: int, seed: int, fold: Column | None = None
     ):
-        self.spark, self.encoder, self.n_folds, self.seed = training.sparkSession, encoder, n_folds, seed
-        self.sizes = [steps.n_train for steps in encoder.steps]
-        least_rows = LEAST_ROWS_PER_TASK // n_folds
-        self.partitions = partitions_for(self.spark, sum(self.sizes), least_rows, MOST_ROWS_PER_TASK)
-        self._training = training if "model_no" in training.columns else training.withColumn("model_no", F.lit(0))
-        self._fold = random_folds(n_folds, seed) if fold is None else fold
-
-    @computed_once
-    def frame(self) -> DataFrame:
-        """The rows as ``model_no``, ``codes``, ``label_kwh``, ``fold`` and ``key``, in partitions of equal size.
-
-        The groups are laid end to end and cut evenly: a large group spans many tasks, and a task meets
-        few groups, which keeps the statistics that it reports small.
-        """
-        starts = F.lit([0, *accumulate(self.sizes)])[F.col("model_no")]
-        place = starts + F.pmod(F.col("key"), F.lit(self.sizes)[F.col("model_no")])
-        task = F.floor(place / max(1, math.ceil(sum(self.sizes) / self.partitions))).cast("int")
-        key = F.xxhash64(F.lit(self.seed), "bldg_id")
-        placed = self._training.withColumns({"fold": self._fold, "key": key}).repartitionById(self.partitions, task)
-        coded = self.encoder.with_codes(placed.sortWithinPartitions("model_no", "key"), model_no="model_no")
-        return coded.select("model_no", "codes", "label_kwh", "fold", "key")
-
-    @computed_once
-    def blocks(self) -> RDD:
-        ship_library(self.spark)
-        packed = self.frame.mapInArrow(partial(_pack_blocks, self.encoder), "block binary")
-        return packed.rdd.map(lambda row: pickle.loads(row.block)).persist(StorageLevel.MEMORY_AND_DISK)
-
-    @computed_once
-    def scaled(self) -> DataFrame:
-        """A single group's rows for Spark ML: the array ``scaled``, ``label_kwh`` and ``fold``."""
-        return self.frame.select(self.encoder.scaled(fill_nulls=True).alias("scaled"), "label_kwh", "fold").persist()
-
-    def __enter__(self) -> "TrainingRows":
-        return self
-
-    def __exit__(self, *_) -> None:
-        for cached in vars(self).keys() & {"blocks", "scaled"}:
-            getattr(self, cached).unpersist()
-
-
-def _combine(pairs: Iterable[tuple[Any, Any]]) -> Iterable[tuple[Any, Any]]:
-    totals = {}
-    for key, value in pairs:
-        totals[key] = totals[key] + value if key in totals else value
-    return totals.items()
-
-
-def sum_by_key(
-    items: RDD,
-    measure: Callable[[Any], Iterable[tuple[Any, Any]]],
-    bytes_per_task: int,
-    finish: Callable[[Any, Any], Any] = lambda _, total: total,
-) -> dict:
-    """One pass: ``measure`` every item, add the results up by key, and ``finish`` each total.
-
-    Unless all tasks together report very little, the totals are shuffled by key and finished on the
-    executors, so only what ``finish`` makes of them is collected. Every task reports the same keys, so
-    on a large cluster they are salted and merged in several steps.
-    """
-    tasks = items.getNumPartitions()
-    partial_sums = items.flatMap(measure).mapPartitions(_combine)
-    if tasks * bytes_per_task <= DIRECT_SUM_BYTES:
-        return {key: finish(key, total) for key, total in _combine(partial_sums.collect())}
-
-    salted = partial_sums.mapPartitionsWithIndex(lambda task, pairs: (((key, task), total) for key, total in pairs))
-    reducers, salts = min(tasks, parallelism(items.context)), tasks
-    while salts > 1:
-        salts = math.ceil(salts / MOST_SUMS_PER_MERGE)
-        salted = salted.map(partial(_fewer_salts, salts)).reduceByKey(add, reducers)
-    return salted.map(lambda pair: (pair[0][0], finish(pair[0][0], pair[1]))).collectAsMap()
-
-
-def _fewer_salts(salts: int, pair: tuple[tuple[Any, int], Any]) -> tuple[tuple[Any, int], Any]:
-    (key, salt), total = pair
-    return (key, salt % salts), total
-
-
-class RowState:
-    """Per-row values that an iterative fit updates, such as residuals.
-
-    Each version is cached, and every few steps one is checkpointed to the shared folder, so a lost
-    executor costs at most those few steps.
-    """
-
-    def __init__(self, initial: RDD):
-        self.current = initial.persist(StorageLevel.MEMORY_AND_DISK)
-        self._previous = None
-        self._steps = 0
-
-    def advance(self, update: Callable[[Any], Any]) -> None:
-        """Apply ``update`` to every item; it is computed by the next pass."""
-        if self._previous is not None:
-            self._previous.unpersist()
-        self._previous, self.current = self.current, self.current.map(update).persist(StorageLevel.MEMORY_AND_DISK)
-        self._steps += 1
-        if self._steps % STEPS_PER_CHECKPOINT == 0:
-            self.current.checkpoint()
-
-    def __enter__(self) -> "RowState":
-        return self
-
-    def __exit__(self, *_) -> None:
-        for version in filter(None, (self._previous, self.current)):
-            version.unpersist()
+        self.spark, self.n_folds, self.seed = training.sparkSession, n_folds, seed
+        self.widths = [len(steps.features) for steps in encoder.steps]
+        files = [math.ceil(steps.n_train / ROWS_PER_FILE) for steps in encoder.steps]
+        self._first_files, self._folds = [0, *accumulate(files)], []
+        if not any(files):
+            return
+
+        numbered = training if "model_no" in training.columns else training.withColumn("model_no", F.lit(0))
+        group, fold = F.col("model_no"), random_folds(n_folds, seed) if fold is None else fold
+        rows = (
+            encoder.with_codes(numbered, model_no="model_no")
+            .withColumn("file_no", F.lit(self._first_files)[group] + F.pmod(F.xxhash64("bldg_id"), F.lit(files)[group]))
+            .repartition(min(sum(files), parallelism(self.spark.sparkContext)), "file_no")
+            .withColumns({"fold": fold.cast("int"), "scaled": encoder.scaled(fill_nulls=True, model_no="model_no")})
+            .select("file_no", "model_no", "bldg_id", "scaled", "label_kwh", "fold")
+            .sortWithinPartitions("file_no", "bldg_id")
+        )
+        self._stored = write_table(rows, scratch_folder(self.spark, "training-rows"), ("file_no",))
+        label = F.col("label_kwh")
+        summaries = F.count(label), F.min(label), F.max(label), F.sum(label), F.sum(label * label)
+        self._folds = sorted(collect_settings(self._stored.groupBy(group, "fold").agg(*summaries), "the list of folds"))
+
+    def of(self, group: int) -> DataFrame:
+        """A group's rows: the array of features ``scaled``, ``label_kwh`` and ``fold``."""
+        first, stop = self._first_files[group : group + 2]
+        return self._stored.where(f"file_no >= {first} AND file_no < {stop}").select("scaled", "label_kwh", "fold")
+
+    def fitted_by(self, trial: Trial) -> DataFrame:
+        return self.of(trial.group).where(trial.learns_from())
+
+    def labels(self, trial: Trial) -> Labels | None:
+        """The labels that a trial learns from; None if it has no rows."""
+        own = [summary for group, fold, *summary in self._folds if group == trial.group and fold != trial.held_out]
+        if not own:
+            return None
+        counts, lows, highs, sums, squares = zip(*own)
+        n, mean = sum(counts), sum(sums) / sum(counts)
+        return Labels(n, min(lows), max(highs), mean, max(sum(squares) / n - mean * mean, 0.0))

@@ -1,7 +1,8 @@
 """The column plan: which fields the models use and how each is encoded."""
 
+import json
 import re
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,6 +50,13 @@ class ColumnPlan:
         rows = sorted(collect_settings(kept, "the column plan"), key=lambda row: row.field_name)
         return cls(tuple(PlannedField(name, encoder, ordinal_map(text)) for name, encoder, text in rows))
 
+    def to_json(self) -> str:
+        return json.dumps([asdict(field) for field in self.fields])
+
+    @classmethod
+    def from_json(cls, text: str) -> "ColumnPlan":
+        return cls(tuple(PlannedField(**field) for field in json.loads(text)))
+
     @property
     def names(self) -> list[str]:
         return [field.name for field in self.fields]

@@ -1,105 +1,160 @@
 """Simulated homes that match a request's county and facts.
 
-Joining requests to homes by county would pair every request of a busy county with every home in it.
-Instead, equal requests are merged into one *profile*, and profiles that state the same fields share a
-*shape*. A home is projected once onto each shape in its county, and the projection is an exact join
-key, so the work grows with the homes and the distinct shapes, not with the requests.
+Joining requests to homes by county would pair every request of a busy county with every home in it. Instead, equal
+requests are merged into one *profile*, and homes that no request can tell apart into one *group*. A county's groups
+are dealt into blocks of a bounded size. A task indexes one block by trait value and answers a bounded number of
+profiles from it: it starts from the groups that have the profile's rarest value, and filters those by the others.
+So a profile costs one row per block, and its matches are never rows at all.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator
+from functools import cache
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthcast.domain import column_of
+from hearthcast.frames import array_of
 from hearthcast.functions.randomness import shuffled_position
 from hearthcast.functions.text import quoted, sql_text
 from hearthcast.operators.ranking import number_rows
 from hearthcast.operators.requests import seed_homes
-from hearthcast.operators.sizing import as_lookup, collect_settings, parallelism, spread
-from hearthcast.session import side_by_side
+from hearthcast.operators.sizing import as_lookup, collect_settings
+from hearthcast.session import ship_library
 from hearthcast.sources.storage import materialize
 
 MEAN_USE = {"mean_electricity_kwh": "out_electricity_kwh", "mean_site_energy_kwh": "out_site_energy_kwh"}
+BLOCK_ROWS = 100_000
+_BLOCK = ["gisjoin", "block"]
+_SUMS = ["n_matching", *(f"{part}_{name}" for name in MEAN_USE.values() for part in ("sum", "n"))]
+
 
+class Matcher:
+    """Accepted requests, and the homes of their counties in groups and blocks.
 
-class Profiles:
-    """Accepted ``requests``, each with the ``profile_id`` that it shares with all equal ones."""
+    Both sides hold ``traits``, with one entry per field that any request states; null is unstated or unknown.
+    """
 
-    def __init__(self, requests: DataFrame):
+    def __init__(self, requests: DataFrame, homes: DataFrame, block_rows: int = BLOCK_ROWS):
         requests = materialize(requests.select("request_id", "gisjoin", "num_samples", "facts"), "requests")
         stated = requests.select(F.explode(F.map_keys("facts"))).distinct()
         fields = sorted(row[0] for row in collect_settings(stated, "the list of stated fields"))
-        self._fields = {f"fact_{number}": field for number, field in enumerate(fields)}
-
-        # Unstated fields are null inside the struct, where nulls compare as equal.
-        facts = (F.expr(f"facts[{sql_text(field)}] AS {name}") for name, field in self._fields.items())
-        requests = requests.withColumn("profile", F.struct("gisjoin", *facts)).drop("facts")
-        profiles = requests.groupBy("profile").agg(F.min("request_id").alias("profile_id"))
-        shapes = requests.selectExpr("gisjoin", *(f"profile.{name} IS NOT NULL AS has_{name}" for name in self._fields))
-        self._profiles, self._shapes = side_by_side(
-            requests.sparkSession,
-            lambda: as_lookup(profiles, "profiles"),
-            lambda: as_lookup(shapes.distinct(), "shapes"),
+        facts = array_of((f"facts[{sql_text(field)}]" for field in fields), "string")
+        held = array_of((quoted(name) if name in homes.columns else "NULL" for name in map(column_of, fields)), "string")
+
+        self._block_rows = block_rows
+        self._requests = requests.withColumn("traits", facts).drop("facts")
+        self._homes = homes.select(
+            "bldg_id", F.col("in_county").alias("gisjoin"), held.alias("traits"), *MEAN_USE.values()
+        ).join(as_lookup(requests.select("gisjoin").distinct(), "asked-counties"), "gisjoin")
+
+        sums = (part for name in MEAN_USE.values() for part in (F.coalesce(F.sum(name), F.lit(0.0)), F.count(name)))
+        groups = self._homes.groupBy("gisjoin", "traits").agg(F.min("bldg_id"), F.count("*"), *sums)
+        groups = materialize(groups.toDF("gisjoin", "traits", "first_id", *_SUMS), "like-homes")
+        counties = as_lookup(groups.groupBy("gisjoin").agg(F.ceil(F.count("*") / block_rows).alias("blocks")), "blocks")
+        blocks = F.col("blocks")
+        self._groups = groups.join(counties, "gisjoin").withColumn("block", F.pmod(F.xxhash64("first_id"), blocks))
+        self._profiles = (
+            self._requests.select("gisjoin", "traits")
+            .distinct()
+            .join(counties, "gisjoin")
+            .select("gisjoin", "traits", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"))
         )
-        self.requests = requests.join(self._profiles, "profile").drop("profile")
-
-    def traits_of(self, homes: DataFrame, *keep: str) -> DataFrame:
-        """The columns in ``keep``, and all that requests compare: the county and the fields that any of them states."""
-        columns = set(homes.columns)
-        traits = (
-            f"{quoted(column_of(field)) if column_of(field) in columns else 'string(NULL)'} AS {name}"
-            for name, field in self._fields.items()
+
+    def mean_use(self) -> DataFrame:
+        """Per request, the number of matching homes and their mean use."""
+        means = (F.try_divide(F.sum(f"sum_{name}"), F.sum(f"n_{name}")).alias(mean) for mean, name in MEAN_USE.items())
+        summary = self._sums_by_block().groupBy("gisjoin", "traits").agg(F.sum("n_matching").alias("n_matching"), *means)
+        by_request = self._requests.join(as_lookup(summary, "profile-use"), ["gisjoin", "traits"], "left")
+        return by_request.fillna({"n_matching": 0}).select("request_id", "gisjoin", "n_matching", *MEAN_USE)
+
+    def sample(self, seed: int) -> DataFrame:
+        """Per request, ``num_samples`` different matching homes, or all if there are fewer.
+
+        A request takes the first places of its own random permutation of its matches. Running counts turn such a
+        place into a block, then into a group, and then into a home, so it costs as much as the homes that it draws.
+        """
+        profile, matches = Window.partitionBy("gisjoin", "traits"), F.col("n_matching")
+        stretches = self._sums_by_block().select(
+            "traits",
+            *_BLOCK,
+            F.sum(matches).over(profile).alias("n_matching"),
+            (F.sum(matches).over(profile.orderBy("block")) - matches).alias("start"),
         )
-        return homes.selectExpr(*keep, "in_county AS gisjoin", *traits)
-
-    def match(self, traits: DataFrame) -> DataFrame:
-        """Rows of ``traits_of``, once for each ``profile_id`` that they match. A null trait never matches a fact."""
-        complete = " AND ".join(["true", *(f"(NOT has_{name} OR {name} IS NOT NULL)" for name in self._fields)])
-        projected = (F.expr(f"if(has_{name}, {name}, NULL) AS {name}") for name in self._fields)
-        return (
-            traits.join(self._shapes, "gisjoin")
-            .where(complete)
-            .withColumn("profile", F.struct("gisjoin", *projected))
-            .join(self._profiles, "profile")
+        profiles = stretches.where(matches > 0).groupBy("gisjoin", "traits", "n_matching")
+        profiles = as_lookup(profiles.agg(F.collect_list(F.struct("start", "block")).alias("stretches")), "profiles")
+
+        drawing = self._requests.join(profiles, ["gisjoin", "traits"])
+        place = shuffled_position(drawing.sparkSession, "bldg_id", matches, F.xxhash64(F.lit(seed), "request_id"))
+        draws = (
+            seed_homes(drawing.withColumn("num_samples", F.least("num_samples", matches)))
+            .withColumns({"place": place, "draw_no": (F.col("bldg_id") + 1).cast("int")})
+            .withColumn("own", F.array_max(F.filter("stretches", lambda stretch: stretch.start <= F.col("place"))))
+            .withColumns({"block": F.col("own.block"), "place": F.col("place") - F.col("own.start")})
+            .select("request_id", "draw_no", "n_matching", *_BLOCK, "traits", "place")
         )
-
-
-def mean_use(profiles: Profiles, homes: DataFrame) -> DataFrame:
-    """Per request, the number of matching homes and their mean use.
-
-    Homes that no request can tell apart are summed up first, so the matching stops growing with the stock.
-    """
-    results = list(MEAN_USE.values())
-    traits = profiles.traits_of(homes, *results)
-    alike = traits.groupBy(*traits.drop(*results).columns).agg(
-        F.count("*").alias("n"),
-        *(F.sum(name).alias(f"sum_{name}") for name in results),
-        *(F.count(name).alias(f"n_{name}") for name in results),
-    )
-    means = (F.try_divide(F.sum(f"sum_{name}"), F.sum(f"n_{name}")).alias(mean) for mean, name in MEAN_USE.items())
-    matched = profiles.match(alike.repartition(parallelism(homes.sparkSession.sparkContext)))
-    summary = matched.groupBy("profile_id").agg(F.sum("n").alias("n_matching"), *means)
-    by_request = profiles.requests.join(summary, "profile_id", "left")
-    return by_request.fillna({"n_matching": 0}).drop("profile_id", "num_samples")
-
-
-def sample_matches(profiles: Profiles, homes: DataFrame, seed: int) -> DataFrame:
-    """Per request, ``num_samples`` different matching homes, or all if there are fewer.
-
-    A profile's homes are numbered once. Each request then takes the first places of its own random
-    permutation of those numbers, so it costs as much as the homes that it draws.
-    """
-    matched = profiles.match(spread(profiles.traits_of(homes, "bldg_id")))
-    members = materialize(matched.select("profile_id", "bldg_id"), "matches")
-    sizes = as_lookup(members.groupBy("profile_id").agg(F.count("*").alias("n_matching")), "match-counts")
-    largest = sizes.agg(F.max("n_matching")).first()[0] or 0
-    numbered = number_rows(members, ["profile_id"], "bldg_id", "place", largest)
-
-    drawing = profiles.requests.join(sizes, "profile_id")
-    draws = seed_homes(drawing.withColumn("num_samples", F.least("num_samples", "n_matching")))
-    place = shuffled_position(homes.sparkSession, "draw", "n_matching", F.xxhash64(F.lit(seed), "request_id"))
-    return (
-        draws.withColumnRenamed("bldg_id", "draw")
-        .withColumn("place", place)
-        .join(numbered, ["profile_id", "place"], "left")
-        .select("request_id", (F.col("draw") + 1).cast("int").alias("draw_no"), "n_matching", "bldg_id")
-    )
+        located = self._ask(materialize(draws, "draws"), _locate, draws.schema.toDDL())
+        largest = self._groups.agg(F.max(matches)).first()[0] or 0
+        numbered = number_rows(self._homes, ["gisjoin", "traits"], "bldg_id", "place", largest)
+        drawn = located.join(numbered, ["gisjoin", "traits", "place"])
+        return drawn.select("request_id", "draw_no", "n_matching", "bldg_id")
+
+    def _sums_by_block(self) -> DataFrame:
+        columns = (frame.schema.toDDL() for frame in (self._profiles, self._groups.select(*_SUMS)))
+        return self._ask(self._profiles, _add_sums, ", ".join(columns))
+
+    def _ask(self, questions: DataFrame, answer: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+        """Hand each block its questions. A block with many is repeated in several lanes, which share them."""
+        ship_library(questions.sparkSession)
+        names, lanes = questions.columns, F.col("lanes")
+        busy = as_lookup(questions.groupBy(*_BLOCK).agg(F.ceil(F.count("*") / self._block_rows).alias("lanes")), "lanes")
+        asked = questions.join(busy, _BLOCK).withColumn("lane", F.pmod(F.xxhash64(*names), lanes))
+        groups = self._groups.join(busy, _BLOCK).withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+        # Both sides stem from the same tables, and naming their columns anew lets Spark tell them apart.
+        asked, groups = (side.toDF(*side.columns).groupBy(*_BLOCK, "lane") for side in (asked, groups))
+        tasks = asked.cogroup(groups)
+        nullable = schema.replace(" NOT NULL", "")
+        return tasks.applyInArrow(lambda own, block: answer(own.select(names), block.sort_by("first_id")), nullable)
+
+
+def _matches(questions: pa.Table, groups: pa.Table) -> Iterator[tuple[list[int], np.ndarray]]:
+    """For each distinct profile among the questions: its rows, and those of the groups that it matches, in order."""
+    askers: dict[tuple, list[int]] = {}
+    for row, traits in enumerate(questions["traits"].to_pylist()):
+        askers.setdefault(tuple(traits), []).append(row)
+
+    @cache
+    def having(field: int, value: str) -> np.ndarray:
+        return pc.indices_nonzero(pc.equal(pc.list_element(groups["traits"], field), value)).to_numpy().astype(np.int32)
+
+    for traits, rows in askers.items():
+        stated = (having(field, value) for field, value in enumerate(traits) if value is not None)
+        found, *others = sorted(stated, key=len) or [np.arange(len(groups))]
+        for other in others:
+            found = found[other.take(np.searchsorted(other, found), mode="clip") == found]
+        yield rows, found
+
+
+def _add_sums(profiles: pa.Table, groups: pa.Table) -> pa.Table:
+    values = np.column_stack([groups[name].to_numpy() for name in _SUMS])
+    sums = np.zeros((len(profiles), len(_SUMS)))
+    for rows, found in _matches(profiles, groups):
+        sums[rows] = values[found].sum(axis=0)
+    for name, column in zip(_SUMS, sums.T):
+        profiles = profiles.append_column(name, pa.array(column).cast(groups[name].type))
+    return profiles
+
+
+def _locate(draws: pa.Table, groups: pa.Table) -> pa.Table:
+    """Replace each draw's profile and place among the block's matches by its group's traits and its place there."""
+    sizes, place = groups["n_matching"].to_numpy(), draws["place"].to_numpy().copy()
+    group = np.zeros(len(draws), np.int64)
+    for rows, found in _matches(draws, groups):
+        starts = np.cumsum(sizes[found]) - sizes[found]
+        chosen = np.searchsorted(starts, place[rows], "right") - 1
+        group[rows], place[rows] = found[chosen], place[rows] - starts[chosen]
+    rest = draws.drop_columns(["traits", "place"])
+    return rest.append_column("traits", groups["traits"].take(group)).append_column("place", pa.array(place))

@@ -25,6 +25,7 @@ from hearthcast.operators.column_plan import is_kept
 from hearthcast.operators.quartiles import QUARTILES, quartiles
 from hearthcast.operators.ranking import number_rows
 from hearthcast.operators.sizing import MAX_INLINE_VALUES, collect_settings, largest_group
+from hearthcast.sources.storage import materialize
 
 NUMBER_TYPE, TEXT_TYPE = "int", "category"
 NOT_OBSERVED = "Not observed"
@@ -120,8 +121,8 @@ def null_counts(frame: DataFrame, columns: Sequence[str], by: str) -> DataFrame:
 def code_book(homes: DataFrame) -> DataFrame:
     """Number each text input's distinct values from 0 in code point order."""
     texts = [name for name in input_columns(homes) if name not in number_columns(homes)]
-    counts = value_counts(homes, texts).where(_is_value())
-    numbered = number_rows(counts, ["column_name"], "value_text", "code", largest=homes.count())
+    counts = materialize(value_counts(homes, texts).where(_is_value()), "value-counts")
+    numbered = number_rows(counts, ["column_name"], "value_text", "code")
     return numbered.select("column_name", "value_text", F.col("code").cast("int"), "n_homes")
 
 

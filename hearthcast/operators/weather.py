@@ -93,6 +93,13 @@ def epw_file_climates(lines: DataFrame, counties: DataFrame) -> DataFrame:
     )
 
 
+def with_delivery_times(file_climates: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Take ``delivered_at`` from ``deliveries`` where it lists the ``file_path``. Only summaries are joined."""
+    listed = deliveries.select("file_path", F.col("delivered_at").alias("listed_at"))
+    timed = file_climates.join(listed, "file_path", "left")
+    return timed.withColumn("delivered_at", F.coalesce("listed_at", "delivered_at")).select(*file_climates.columns)
+
+
 def file_recency() -> Column:
     """What decides between files of one county and period: the later delivery, then the greater path."""
     return F.struct("delivered_at", "file_path")

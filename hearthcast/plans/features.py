@@ -1,8 +1,11 @@
 """Encoding and scaling the baseline homes, step by step and as a whole."""
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthcast.domain import PERIODS
 from hearthcast.features.encoders import (
     BINARY,
     ORDINAL,
@@ -13,17 +16,21 @@ from hearthcast.features.encoders import (
     training_ranges,
 )
 from hearthcast.features.encoding import FeatureEncoder
+from hearthcast.features.stages import TODAY, AttachClimate, EncodeFeatures, PrepareHomes, store_climates
 from hearthcast.features.steps import FeatureSteps, fit_scaling, fit_steps
-from hearthcast.frames import name_positions
+from hearthcast.frames import name_positions, union_all
 from hearthcast.operators import weather
-from hearthcast.operators.homes import prepare, subset_by_id
+from hearthcast.operators.homes import is_training, prepare, subset_by_id, with_label
 from hearthcast.plans.homes import study_homes
 from hearthcast.plans.inputs import Inputs
-from hearthcast.session import side_by_side
-from hearthcast.sources.storage import output_folder
+from hearthcast.session import for_each, side_by_side
+from hearthcast.sources.storage import output_folder, write_table
 
 LABELLED = ("bldg_id", "in_county", "subset", "label_kwh")
 
+# How far a scaled value may lie outside 0 to 1 through rounding alone.
+RANGE_TOLERANCE = 1e-6
+
 
 def _all_baseline_homes(inputs: Inputs) -> DataFrame:
     """Prepared, with electricity use as the label. A home without one belongs to no subset."""
@@ -98,3 +105,42 @@ def feature_matrix(
     if year_range is not None:
         homes = weather.attach_climate(prepared.withColumn("year_range", F.lit(year_range)), inputs.future_lookup)
     return _one_row_per_feature(homes, FeatureSteps.load(spark, output))
+
+
+def climate_feature_drift(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Report how far the stock's features leave their training range, today and in each climate period.
+
+    Preparation, the climate lookup and encoding are fitted on today's climate and saved as one Spark ML pipeline
+    that takes raw homes. It is reloaded once and set to each period in turn.
+    """
+    inputs, output = Inputs(spark, data_dir), output_folder(spark, output_dir)
+    store_climates(inputs.current_climate, inputs.future_climate, f"{output}/climates")
+    stages = [
+        PrepareHomes(columnPlan=inputs.plan.to_json()),
+        AttachClimate(climateDir=f"{output}/climates"),
+        EncodeFeatures(columnPlan=inputs.plan.to_json(), labelCol="label_kwh", fillNulls=False),
+    ]
+    training = with_label(inputs.baseline(), "out_electricity_kwh", clipped=False).where(is_training())
+    Pipeline(stages=stages).fit(training).write().overwrite().save(f"{output}/feature_pipeline")
+    pipeline = PipelineModel.load(f"{output}/feature_pipeline")
+    _, climate, encoding = pipeline.stages
+
+    def cells_in(period: str) -> DataFrame:
+        homes = pipeline.transform(inputs.baseline(), {climate.yearRange: period})
+        cells = F.posexplode_outer(vector_to_array("features")).alias("position", "scaled")
+        return homes.select(F.lit(period).alias("year_range"), cells)
+
+    scaled, statistics = F.when(~F.isnan("scaled"), F.col("scaled")), {"min": F.min, "mean": F.avg, "max": F.max}
+    drift = (
+        union_all(for_each(spark, (TODAY, *PERIODS), cells_in).values())
+        .groupBy("year_range", "position")
+        .agg(
+            F.count(scaled).alias("n_values"),
+            F.count_if(scaled.isNull()).alias("n_null"),
+            *(F.round(statistic(scaled), 9).alias(f"{name}_scaled") for name, statistic in statistics.items()),
+            F.count_if(scaled < -RANGE_TOLERANCE).alias("n_below"),
+            F.count_if(scaled > 1 + RANGE_TOLERANCE).alias("n_above"),
+        )
+    )
+    names = [feature.name for feature in encoding.steps.features]
+    return write_table(name_positions(drift, names, "feature"), f"{output}/feature_drift")

@@ -1,17 +1,21 @@
 """Publishing, preparing, labelling and splitting the simulated homes."""
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthcast.domain import DEFAULT_SEED, NEW_RELEASE, OLD_RELEASE, RELEASES, baseline_code
 from hearthcast.frames import input_columns, result_columns, stack_releases, union_all
 from hearthcast.functions.numbers import at_least_zero
 from hearthcast.operators import homes
 from hearthcast.operators.homes import HOME_KEY
+from hearthcast.operators.sizing import collect_settings
 from hearthcast.plans.inputs import Inputs
 from hearthcast.session import for_each, side_by_side
 from hearthcast.sources import lake
-from hearthcast.sources.raw_files import read_simulation_results
-from hearthcast.sources.storage import output_folder, write_table
+from hearthcast.sources.results import foreign_columns, read_result_records
+from hearthcast.sources.storage import materialize, output_folder, write_table
 from hearthcast.sources.tables import HOME_TABLES
 
 HOMES_VIEW = "hearthcast_homes"
@@ -37,12 +41,31 @@ LAKE_CONTENTS = """
 """
 
 
-def ingest_simulation_results(
-    spark: SparkSession, results_dir: str, release: str, output_dir: str | None = None
-) -> DataFrame:
-    """Convert a release's simulation results, one folder per measure, to its home table."""
-    path = f"{output_folder(spark, output_dir)}/{HOME_TABLES[release]}.parquet"
-    return write_table(read_simulation_results(spark, results_dir), path, ("measure_code",))
+def ingest_simulation_results(spark: SparkSession, delivery_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the files in a delivery's ``results/<release>/<measure>/`` into the releases' home tables.
+
+    A measure that is delivered replaces what its table held for it; the others stay. Of a home that was simulated
+    twice, the record in the later file and line counts. Unusable lines are set aside with their reason. Returns
+    all that the delivered releases' tables then hold.
+    """
+    output = output_folder(spark, output_dir)
+    records = materialize(read_result_records(spark, delivery_dir), "result-records")
+    rejected = records.dropna(subset="reason").select("origin.file_path", "line_text", "reason")
+    write_table(rejected, f"{output}/rejected_results")
+    usable = records.where(F.col("reason").isNull())
+    typed = usable.drop("origin", "reason", "line_text")
+    schema = typed.drop("release_code").schema
+
+    def load(release: str) -> DataFrame:
+        path = f"{output}/{HOME_TABLES.get(release, f'homes_{quote(release)}')}.parquet"
+        home = F.max_by(F.struct(*typed.drop("release_code", *HOME_KEY, *foreign_columns(release)).columns), "origin")
+        latest = usable.where(F.col("release_code") == release).groupBy(*HOME_KEY).agg(home.alias("home"))
+        writer = latest.select(*HOME_KEY, "home.*").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(path, partitionBy="measure_code")
+        return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+    releases = collect_settings(typed.select("release_code").distinct(), "the list of releases")
+    return stack_releases(for_each(spark, (row.release_code for row in releases), load)) if releases else typed
 
 
 def homes_by_state_publish(

@@ -1,7 +1,5 @@
 """What most jobs derive from the input tables before their own work starts."""
 
-import hashlib
-
 from pyspark.sql import DataFrame, Row
 
 from hearthcast.operators import geography, population, rates, weather
@@ -11,22 +9,21 @@ from hearthcast.operators.rules import Rulebook, measure_blocks, rule_traits
 from hearthcast.operators.sizing import as_lookup, collect_settings
 from hearthcast.operators.trait_graph import TraitGraph
 from hearthcast.session import computed_once, side_by_side
-from hearthcast.sources.built import BuiltTables
-from hearthcast.sources.storage import exists, file_versions, work_folder
-from hearthcast.sources.tables import HOME_TABLES, Tables
-
-TRAINING_TABLES = (*HOME_TABLES.values(), "weather_hours", "tract_lookup", "column_plan", "measure_list")
+from hearthcast.sources.built import BUILT_DIR_SETTING, BuiltTables, read_finished
+from hearthcast.sources.tables import Tables
 
 
 class Inputs(Tables):
     """The input tables and their derived lookups. Each is worked out on first use, once per job.
 
-    Climates and rates that were built into the same folder are read instead of being derived again.
+    If the session names a folder of built tables, climates and rates are read from there instead of being
+    derived again. A table that is missing or unfinished there is an error.
     """
 
     @property
-    def _built(self) -> BuiltTables:
-        return BuiltTables(self.spark, self.folder)
+    def _built(self) -> BuiltTables | None:
+        folder = self.spark.conf.get(BUILT_DIR_SETTING, None)
+        return BuiltTables(self.spark, folder.rstrip("/")) if folder else None
 
     @computed_once
     def plan(self) -> ColumnPlan:
@@ -63,21 +60,20 @@ class Inputs(Tables):
 
     @computed_once
     def rates(self) -> DataFrame:
-        if exists(self.spark, self._built.utility_rates_path):
-            return as_lookup(self.spark.read.parquet(self._built.utility_rates_path), "rates")
+        if self._built:
+            return as_lookup(read_finished(self._built.utility_rates), "rates")
         return as_lookup(rates.utility_rates(self["fuel_prices"]), "rates")
 
     @computed_once
     def current_climate(self) -> DataFrame:
-        for table in (self._built.live_climate, self._built.current_climate):
-            if exists(self.spark, table.folder):
-                return table.read()
+        if self._built:
+            return read_finished(self._built.current_climate)
         return weather.current_climate(self["weather_hours"], self.counties)
 
     @computed_once
     def future_climate(self) -> DataFrame:
-        if exists(self.spark, self._built.future_climate.folder):
-            return self._built.future_climate.read().where(weather.has_hours())
+        if self._built:
+            return read_finished(self._built.future_climate).where(weather.has_hours())
         return weather.future_climate(self["epw_lines"], self.counties)
 
     @computed_once
@@ -97,13 +93,3 @@ class Inputs(Tables):
         """All requests, validated."""
         geoids, plan = side_by_side(self.spark, lambda: self.geoids, lambda: self.plan)
         return validate_requests(self["estimate_requests"], geoids, plan)
-
-    def default_models_dir(self, kind: str) -> str:
-        """Where a training job saves, and a scoring job looks, if it is given no folder.
-
-        The folder belongs to this application and to this version of the tables: once they change,
-        the models are trained again.
-        """
-        paths = [*map(self.path, TRAINING_TABLES), self._built.current_climate.folder]
-        versions = [file_versions(self.spark, path) for path in paths]
-        return f"{work_folder(self.spark)}/{kind}-{hashlib.sha256(repr(versions).encode()).hexdigest()[:16]}"

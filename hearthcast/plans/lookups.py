@@ -4,14 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthcast.operators import geography, rates
-from hearthcast.session import side_by_side
-from hearthcast.sources.built import BuiltTables
-from hearthcast.sources.raw_files import read_price_csv
+from hearthcast.sources.built import BuiltTables, building
+from hearthcast.sources.raw_files import read_price_csv, read_tract_csv
 from hearthcast.sources.storage import output_folder, write_table
 from hearthcast.sources.tables import Tables
 from hearthcast.sources.text_files import json_object, read_json_object, write_csv, write_json_document
 
 
+def ingest_tract_list(spark: SparkSession, tracts_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Convert the census tract list, a CSV file or a folder of them, to the table ``tract_lookup``.
+
+    A repeated tract is stored once, with its number of copies.
+    """
+    tracts = read_tract_csv(spark, tracts_dir)
+    details = F.min(F.struct(*tracts.drop("tract_gisjoin").columns)).alias("tract")
+    distinct = tracts.groupBy("tract_gisjoin").agg(details, F.count("*").alias("n_copies"))
+    path = f"{output_folder(spark, output_dir)}/tract_lookup.parquet"
+    return write_table(distinct.select("tract_gisjoin", "tract.*", "n_copies"), path)
+
+
 def county_lookup_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish each state's counties as one JSON object, and return them as read back from it."""
     path = f"{output_folder(spark, output_dir)}/county_lookup.json"
@@ -50,9 +61,8 @@ def build_utility_rates(spark: SparkSession, prices_dir: str, output_dir: str |
     output = output_folder(spark, output_dir)
     prices = read_price_csv(spark, prices_dir)
     unplaced = rates.coded_prices(prices).where(F.col("state_code").isNull()).drop("state_code")
-    table, _ = side_by_side(
-        spark,
-        lambda: write_table(rates.utility_rates(prices), BuiltTables(spark, output).utility_rates_path),
-        lambda: write_csv(unplaced, f"{output}/prices_without_state.csv"),
-    )
-    return table
+    write_csv(unplaced, f"{output}/prices_without_state.csv")
+    table = BuiltTables(spark, output).utility_rates
+    with building(table):
+        table.replace(rates.utility_rates(prices))
+    return table.read()

@@ -10,10 +10,10 @@ from hearthcast.frames import from_records
 from hearthcast.functions.numbers import at_least_zero
 from hearthcast.functions.scores import mean_squared_log_error, r_squared
 from hearthcast.functions.text import quoted, sql_text
-from hearthcast.models.boosting import fit_boosted_trees
+from hearthcast.models.ensembles import fit_boosted_trees
 from hearthcast.models.importance import split_counts
 from hearthcast.models.regressors import UNTRAINED
-from hearthcast.models.saved import MODEL_FILE, SCORES_FILE, FittedModel
+from hearthcast.models.saved import SCORES_FILE, FittedModel
 from hearthcast.models.training_rows import TrainingRows, Trial
 from hearthcast.operators import profiling
 from hearthcast.operators.homes import TEST, is_training, prepare, with_label
@@ -21,31 +21,25 @@ from hearthcast.plans.features import LABELLED
 from hearthcast.plans.inputs import Inputs
 from hearthcast.plans.profiles import load_typical_home, store_typical_home
 from hearthcast.session import side_by_side
-from hearthcast.sources.storage import exists, materialize, scratch_folder
+from hearthcast.sources.storage import materialize, output_folder, scratch_folder
 from hearthcast.sources.text_files import write_csv_file
 
-QUICK_SETTINGS = {"n_trees": 50, "max_depth": 2, "learning_rate": 0.1, "row_share": 1.0, "feature_share": 1.0}
+QUICK_SETTINGS = {
+    "n_trees": 50,
+    "max_depth": 2,
+    "learning_rate": 0.1,
+    "row_share": 1.0,
+    "feature_share": 1.0,
+    "min_leaf_homes": 1,
+    "min_gain": 0.0,
+}
 UNLISTED_VALUE = "Unlisted"
 
 
-def _labelled_homes(inputs: Inputs) -> DataFrame:
-    return prepare(with_label(inputs.baseline(), "out_electricity_kwh", clipped=True), inputs.plan, LABELLED)
-
-
-def _train(inputs: Inputs, folder: str) -> None:
-    homes = _labelled_homes(inputs)
-    steps = fit_steps(homes, inputs.plan)
-    with TrainingRows(homes.where(is_training()), FeatureEncoder([steps]), 1, DEFAULT_SEED) as rows:
-        trees = fit_boosted_trees(rows, [Trial(0, QUICK_SETTINGS)]).get(0, UNTRAINED)
-    FittedModel(steps, trees).save(inputs.spark, folder)
-
-
-def _saved_model(inputs: Inputs, models_dir: str | None) -> FittedModel:
-    """Load the model. Without a folder, that of this application is used, and trained first if there is none."""
-    folder = models_dir or inputs.default_models_dir("quick-model")
-    if not models_dir and not exists(inputs.spark, f"{folder}/{MODEL_FILE}"):
-        _train(inputs, folder)
-    return FittedModel.load(inputs.spark, folder)
+def _train(homes: DataFrame, inputs: Inputs) -> FittedModel:
+    steps, trial = fit_steps(homes, inputs.plan), Trial(0, QUICK_SETTINGS)
+    rows = TrainingRows(homes.where(is_training()), FeatureEncoder([steps]), 1, DEFAULT_SEED)
+    return FittedModel(steps, fit_boosted_trees(rows, trial) if rows.labels(trial) else UNTRAINED)
 
 
 def _predict(model: FittedModel, homes: DataFrame) -> DataFrame:
@@ -57,10 +51,10 @@ def baseline_quick_model(spark: SparkSession, data_dir: str, output_dir: str | N
 
     The test homes' mean squared log error and R2 are written beside the model.
     """
-    inputs = Inputs(spark, data_dir)
-    folder = output_dir or inputs.default_models_dir("quick-model")
-    _train(inputs, folder)
-    predicted = _predict(FittedModel.load(spark, folder), _labelled_homes(inputs))
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
+    homes = prepare(with_label(inputs.baseline(), "out_electricity_kwh", clipped=True), inputs.plan, LABELLED)
+    _train(homes, inputs).save(spark, folder)
+    predicted = _predict(FittedModel.load(spark, folder), homes)
     scored = materialize(predicted.select("bldg_id", "subset", "label_kwh", "predicted_kwh"), "predictions")
     pair = F.col("label_kwh"), F.col("predicted_kwh")
     scores = scored.where(F.col("subset") == TEST).agg(
@@ -70,11 +64,9 @@ def baseline_quick_model(spark: SparkSession, data_dir: str, output_dir: str | N
     return scored
 
 
-def split_count_importance(
-    spark: SparkSession, data_dir: str, models_dir: str | None = None, top: int = 10
-) -> DataFrame:
+def split_count_importance(spark: SparkSession, models_dir: str, top: int = 10) -> DataFrame:
     """List the features that the saved small model splits on most often."""
-    counts = split_counts(_saved_model(Inputs(spark, data_dir), models_dir))
+    counts = split_counts(FittedModel.load(spark, models_dir))
     ranked = sorted(counts, key=lambda feature: (-counts[feature], feature))[:top]
     records = [
         {"rank_no": rank_no, "feature": feature, "n_splits": counts[feature], "total_splits": counts.total()}
@@ -84,7 +76,7 @@ def split_count_importance(
 
 
 def what_if_typical_home(
-    spark: SparkSession, data_dir: str, models_dir: str | None = None, profile_dir: str | None = None
+    spark: SparkSession, data_dir: str, models_dir: str, profile_dir: str | None = None
 ) -> DataFrame:
     """Predict how the stored typical home's electricity use changes when one input takes another value.
 
@@ -96,7 +88,7 @@ def what_if_typical_home(
     def typical_home() -> DataFrame:
         return load_typical_home(spark, profile_dir or store_typical_home(prepared, scratch_folder(spark, "profile")))
 
-    model, typical = side_by_side(spark, lambda: _saved_model(inputs, models_dir), typical_home)
+    model, typical = side_by_side(spark, lambda: FittedModel.load(spark, models_dir), typical_home)
     unchanged = _predict(model, typical).first()
     scenarios = (
         profiling.data_dictionary(prepared.drop("in_county"))

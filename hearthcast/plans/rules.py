@@ -9,13 +9,24 @@ from hearthcast.operators import applicability
 from hearthcast.operators.rules import logic_options, rule_traits
 from hearthcast.plans.inputs import Inputs
 from hearthcast.session import for_each
-from hearthcast.sources.raw_files import read_rule_files
-from hearthcast.sources.storage import output_folder, write_table
+from hearthcast.sources.rule_files import list_options, read_rule_files
+from hearthcast.sources.storage import materialize, output_folder, write_table
 
 
-def ingest_rule_files(spark: SparkSession, rules_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Convert a folder of YAML rule files to the table ``upgrade_rules``."""
-    return write_table(read_rule_files(spark, rules_dir), f"{output_folder(spark, output_dir)}/upgrade_rules.parquet")
+def ingest_rule_files(
+    spark: SparkSession, rules_dir: str, output_dir: str | None = None, names: str = "*.{yml,yaml}"
+) -> DataFrame:
+    """Convert a folder of YAML rule files to the table ``upgrade_rules``, and list the stored blocks' options.
+
+    Files that can't be used are set aside with their reason.
+    """
+    output = output_folder(spark, output_dir)
+    files = materialize(read_rule_files(spark, rules_dir, names), "rule-files")
+    write_table(files.dropna(subset="reason").drop("blocks"), f"{output}/unusable_rule_files")
+    blocks = files.select("measure_info_file", F.posexplode("blocks").alias("place", "block")).select(
+        "measure_info_file", (F.col("place") + 1).cast("bigint").alias("block_no"), "block.*"
+    )
+    return list_options(write_table(blocks, f"{output}/upgrade_rules.parquet"))
 
 
 def measure_rule_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -9,8 +9,7 @@ from hearthcast.operators import weather
 from hearthcast.operators.sizing import as_lookup
 from hearthcast.operators.weather import COUNTY_CLIMATE, EPW_FIELDS, FUTURE_KEY
 from hearthcast.plans.inputs import Inputs
-from hearthcast.session import side_by_side
-from hearthcast.sources.built import BuiltTables
+from hearthcast.sources.built import BuiltTables, building, updating
 from hearthcast.sources.raw_files import read_epw_files, read_weather_csv
 from hearthcast.sources.storage import materialize, output_folder, write_table
 from hearthcast.sources.stores import KeyedTable
@@ -23,7 +22,7 @@ def append_missing_counties(hours: DataFrame, counties: DataFrame, output_dir: s
     are filtered out before the hours are shuffled.
     """
     table = BuiltTables(hours.sparkSession, output_dir).current_climate
-    run_no = table.part_count() + 1
+    run_no = (table.last_part() or 0) + 1
     if run_no > 1:
         progress = counties.join(table.read(), "gisjoin", "left").select("gisjoin", "run_no").fillna(0)
         hours = hours.join(as_lookup(progress, "progress").where(F.col("run_no") == 0), "gisjoin", "left_semi")
@@ -37,7 +36,9 @@ def build_current_climate(
 ) -> DataFrame:
     """Build today's county climate from hourly CSV files. A rerun computes only the missing counties."""
     hours, counties = read_weather_csv(spark, weather_dir), Inputs(spark, data_dir).counties
-    return append_missing_counties(hours, counties, output_folder(spark, output_dir)).drop("run_no")
+    output = output_folder(spark, output_dir)
+    with building(BuiltTables(spark, output).current_climate):
+        return append_missing_counties(hours, counties, output).drop("run_no")
 
 
 def build_future_climate(
@@ -45,12 +46,15 @@ def build_future_climate(
 ) -> DataFrame:
     """Build the climate of each county and period from EPW files, replacing what was stored for them.
 
-    ``deliveries`` may name a Parquet table of ``file_path`` and ``delivered_at``.
+    ``deliveries`` may name a Parquet table of ``file_path`` and ``delivered_at``, to use in place of the listed
+    files' modification times.
     """
-    lines = read_epw_files(spark, epw_dir, spark.read.parquet(deliveries) if deliveries else None)
-    newest = weather.newest_files(weather.epw_file_climates(lines, Inputs(spark, data_dir).counties))
+    files = weather.epw_file_climates(read_epw_files(spark, epw_dir), Inputs(spark, data_dir).counties)
+    if deliveries:
+        files = weather.with_delivery_times(files, spark.read.parquet(deliveries))
     table = BuiltTables(spark, output_folder(spark, output_dir)).future_climate
-    table.replace(newest)
+    with building(table):
+        table.replace(weather.newest_files(files))
     return table.read().where(weather.has_hours()).select(*FUTURE_KEY, *COUNTY_CLIMATE)
 
 
@@ -68,7 +72,8 @@ def merge_files(table: KeyedTable, file_climates: DataFrame) -> DataFrame:
         .withColumn("outcome", F.when(F.col("stored.hours") > 0, "replaced").otherwise("inserted")),
         "changed-climate",
     )
-    table.replace(changes)
+    with updating(table):
+        table.replace(changes)
     return changes.select(*FUTURE_KEY, "outcome")
 
 
@@ -94,17 +99,18 @@ def merge_future_climate(spark: SparkSession, data_dir: str, epw_dir: str, outpu
 
 
 def weather_future_hours(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Parse EPW lines into a typed table by period, and put the unusable ones in a quarantine."""
-    output = output_folder(spark, output_dir)
-    hours = weather.epw_hours(Inputs(spark, data_dir)["epw_lines"])
-    identity, usable = ("file_path", "line_no", "county_code", "year_range", "status"), F.col("status") == "ok"
-    readings = hours.where(usable).select(*identity, *EPW_FIELDS)
-    typed, quarantined = side_by_side(
-        spark,
-        lambda: write_table(readings, f"{output}/future_hours", ("year_range",)),
-        lambda: write_table(hours.where(~usable).select(*identity, "line_text"), f"{output}/unusable_epw_lines"),
+    """Parse EPW lines into a typed table by period, and put the unusable ones in a quarantine with their text.
+
+    Both are folders of one write, so the lines are parsed once.
+    """
+    usable = F.col("status") == "ok"
+    hours = weather.epw_hours(Inputs(spark, data_dir)["epw_lines"]).select(
+        *("file_path", "line_no", "county_code", "year_range", "status", *EPW_FIELDS),
+        F.when(~usable, F.col("line_text")).alias("line_text"),
+        F.when(usable, "readings").otherwise("quarantine").alias("table"),
     )
-    return typed.unionByName(quarantined.drop("line_text"), allowMissingColumns=True)
+    path = f"{output_folder(spark, output_dir)}/future_hours"
+    return write_table(hours, path, ("table", "year_range")).drop("table", "line_text")
 
 
 def weather_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ SESSION_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Model searches run hundreds of short Python tasks, and over TCP each can stall for 40 ms.
+    # Over TCP, each of the many short Python tasks can stall for 40 ms.
     "spark.python.unix.domain.socket.enabled": "true",
     # Recording a Python call site for every column makes wide queries several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -56,7 +56,7 @@ def ship_library(spark: SparkSession) -> None:
                 name, entry = pending.pop()
                 if entry.is_dir():
                     pending.extend((f"{name}/{child.name}", child) for child in entry.iterdir())
-                elif name.endswith(".py"):
+                elif name.endswith(".py") and not name.endswith("_sql.py"):
                     archive.writestr(name, entry.read_bytes())
         path = f"{work_folder(spark)}/{__package__}-library.zip"
         write_bytes(spark, path, buffer.getvalue())

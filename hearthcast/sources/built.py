@@ -1,15 +1,59 @@
 """The lookup tables that the build jobs and streams keep in a folder."""
 
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from hearthcast.functions.climate import WEATHER_FEATURES
-from hearthcast.sources.stores import AppendTable, KeyedTable
+from hearthcast.sources.storage import exists, read_text, write_text
+from hearthcast.sources.stores import AppendTable, KeyedTable, WholeTable
+
+# Names the output folder of the build jobs. Only then are their tables read in place of the raw ones.
+BUILT_DIR_SETTING = "spark.hearthcast.builtDir"
+
+# The state file holds a finished table's number of rows, or else what is being done to it.
+_STATE_FILE, _BUILDING, _UPDATING = "_STATE", "building", "updating"
+
+Table = AppendTable | KeyedTable | WholeTable
 
 _CLIMATE = "state_code string, county string, hours bigint, " + ", ".join(f"{name} double" for name in WEATHER_FEATURES)
 
 
+class IncompleteTable(RuntimeError):
+    """A built table may lack rows, so results from it would silently be wrong."""
+
+
+def _state(table: Table) -> str:
+    path = f"{table.folder}/{_STATE_FILE}"
+    return read_text(table.spark, path) if exists(table.spark, path) else _BUILDING
+
+
+@contextmanager
+def building(table: Table, state: str = _BUILDING) -> Iterator[None]:
+    """Mark a table as unfinished until the block has built all of it."""
+    write_text(table.spark, f"{table.folder}/{_STATE_FILE}", state)
+    yield
+    write_text(table.spark, f"{table.folder}/{_STATE_FILE}", str(table.read().count()))
+
+
+def updating(table: Table) -> AbstractContextManager:
+    """Like ``building``, for a change to some rows. That alone never makes a table finished."""
+    return nullcontext() if _state(table) == _BUILDING else building(table, _UPDATING)
+
+
+def read_finished(table: Table) -> DataFrame:
+    """A table that a build has finished and that still has all its rows."""
+    state = _state(table)
+    if not state.isdigit():
+        raise IncompleteTable(f"{table.folder} has not finished {state}; run its job to the end")
+    rows = table.read()
+    if (count := rows.count()) != int(state):
+        raise IncompleteTable(f"{table.folder} was built with {state} rows but has {count}; build it again")
+    return rows
+
+
 @dataclass(frozen=True)
 class BuiltTables:
     spark: SparkSession
@@ -22,7 +66,7 @@ class BuiltTables:
 
     @property
     def live_climate(self) -> KeyedTable:
-        """Today's climate per county, as the stream of readings keeps it."""
+        """Today's climate per county, as the stream of readings keeps it. It is never finished, so no job reads it."""
         schema = f"gisjoin string, {_CLIMATE}"
         return KeyedTable(self.spark, f"{self.folder}/live_climate", schema, ("state_code", "gisjoin"))
 
@@ -36,5 +80,5 @@ class BuiltTables:
         return KeyedTable(self.spark, f"{self.folder}/future_climate", schema, ("state_code", "gisjoin", "year_range"))
 
     @property
-    def utility_rates_path(self) -> str:
-        return f"{self.folder}/utility_rates.parquet"
+    def utility_rates(self) -> WholeTable:
+        return WholeTable(self.spark, f"{self.folder}/utility_rates.parquet")

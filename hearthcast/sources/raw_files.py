@@ -1,16 +1,10 @@
 """Readers for the raw files that the input tables come from. Each returns its table's columns."""
 
-import json
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from hearthcast.domain import column_of
 from hearthcast.frames import union_all
-from hearthcast.functions.text import quoted
-from hearthcast.session import ship_library
 from hearthcast.sources.storage import as_uri
 from hearthcast.sources.tables import SCHEMAS
 from hearthcast.sources.text_files import read_csv
@@ -23,27 +17,18 @@ PRICE_FILE_SCHEMAS = {
     "propane": _SERIES_SCHEMA,
 }
 
-# The simulations' names for the results that the models learn.
-RESULT_COLUMNS = {
-    "out.electricity.total.energy_consumption.kwh": "out_electricity_kwh",
-    "out.site_energy.total.energy_consumption.kwh": "out_site_energy_kwh",
-    "out.electricity.total.energy_consumption.kwh.savings": "out_electricity_kwh_savings",
-    "out.site_energy.total.energy_consumption.kwh.savings": "out_site_energy_kwh_savings",
-}
-
+# The columns that the census tract list names differently.
+RAW_TRACT_COLUMNS = {"state_code": "state_abbreviation", "county_gisjoin": "nhgis_2010_county_gisjoin"}
 
-def read_simulation_results(spark: SparkSession, folder: str) -> DataFrame:
-    """A release's home table from ``measure_code=<code>/*.parquet``, whose columns are named like ``in.vintage``.
 
-    Inputs become text. Of the many results only four are read; the baseline's files need not have savings.
-    """
-    results = spark.read.option("mergeSchema", True).parquet(folder)
-    inputs = (f"string({quoted(name)}) AS {quoted(column_of(name))}" for name in results.columns if name[:3] == "in.")
-    outputs = (
-        f"double({quoted(name) if name in results.columns else 'NULL'}) AS {column}"
-        for name, column in RESULT_COLUMNS.items()
-    )
-    return results.selectExpr("bigint(bldg_id) AS bldg_id", "string(measure_code) AS measure_code", *inputs, *outputs)
+def read_tract_csv(spark: SparkSession, path: str) -> DataFrame:
+    """``tract_lookup`` from CSV with a header. Columns are found by name and stay text; an empty PUMA is null."""
+    raw = read_csv(spark, path, enforceSchema=False)
+    names = {RAW_TRACT_COLUMNS.get(name, name): name for name in StructType.fromDDL(SCHEMAS["tract_lookup"]).names}
+    if missing := [name for name in names if name not in raw.columns]:
+        raise ValueError(f"the tract list {path} lacks the column {', '.join(missing)}")
+    areas = {name: F.nullif(name, F.lit("")) for name in ("puma_gisjoin", "puma_name")}
+    return raw.select(*names).toDF(*names.values()).withColumns(areas)
 
 
 def read_weather_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,15 +48,19 @@ def _unescape(path: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), path)
 
 
-def _whole_files(spark: SparkSession, folder: str, names: str) -> DataFrame:
-    """One row per matching file at any depth: ``file_path`` below the folder, ``modified_at`` and ``text``.
+def path_below(spark: SparkSession, folder: str, uri: str = "_metadata.file_path") -> Column:
+    """The path of each row's file below the folder that is being read.
 
     Characters that a file system refuses in names, such as a colon, may be written as ``%3A``.
     """
-    path = F.parse_url("_metadata.file_path", F.lit("PATH"))
-    below_folder = F.substr(path, F.lit(len(as_uri(spark, folder).path) + 2))
+    path = F.parse_url(uri, F.lit("PATH"))
+    return _unescape(_unescape(F.substr(path, F.lit(len(as_uri(spark, folder).path) + 2))))
+
+
+def whole_files(spark: SparkSession, folder: str, names: str) -> DataFrame:
+    """One row per non-empty matching file at any depth: ``file_path`` below the folder, ``modified_at`` and ``text``."""
     return spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter=names).select(
-        _unescape(_unescape(below_folder)).alias("file_path"),
+        path_below(spark, folder).alias("file_path"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("value").alias("text"),
     )
@@ -84,51 +73,17 @@ def _numbered_lines(files: DataFrame) -> DataFrame:
     return numbered.withColumn("line_no", F.col("line_no").cast("bigint") + 1)
 
 
-def read_epw_files(spark: SparkSession, folder: str, deliveries: DataFrame | None = None) -> DataFrame:
+def read_epw_files(spark: SparkSession, folder: str) -> DataFrame:
     """``epw_lines``, less ``state_code``, from the EPW files (a year of hours each) in nested folders.
 
-    A file's ``delivered_at`` comes from ``deliveries`` (``file_path``, ``delivered_at``) if it is listed
-    there, and is otherwise its modification time.
+    A file's ``delivered_at`` is its modification time.
     """
-    files = _whole_files(spark, folder, "*.epw")
-    if deliveries is None:
-        files = files.withColumn("delivered_at", F.col("modified_at"))
-    else:
-        listed = files.join(deliveries, "file_path", "left")
-        files = listed.withColumn("delivered_at", F.coalesce("delivered_at", "modified_at"))
-    return _numbered_lines(files.select("file_path", "delivered_at", "text"))
+    return _numbered_lines(whole_files(spark, folder, "*.epw").withColumnRenamed("modified_at", "delivered_at"))
 
 
 def read_trait_files(spark: SparkSession, folder: str, names: str) -> DataFrame:
     """``trait_lines`` from the tab-separated files in ``<release>/`` whose names match a glob."""
     pieces = F.split("file_path", "/", 2)
-    files = _whole_files(spark, folder, names).where(F.size(pieces) == 2)
+    files = whole_files(spark, folder, names).where(F.size(pieces) == 2)
     names = F.get(pieces, 1).alias("file_name"), F.get(pieces, 0).alias("release_code")
     return _numbered_lines(files.select(*names, "text"))
-
-
-def _rule_blocks(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    try:
-        import yaml
-    except ImportError as error:
-        raise RuntimeError("reading rule files needs PyYAML on the executors") from error
-    for batch in files:
-        blocks = [
-            {
-                "measure_info_file": file["file_path"],
-                "block_no": number,
-                "upgrade_name": str(block["upgrade_name"]),
-                "block_json": json.dumps(block, default=str),
-            }
-            for file in batch.to_pylist()
-            for number, block in enumerate((yaml.safe_load(file["text"]) or {}).get("upgrades") or [], start=1)
-        ]
-        if blocks:
-            yield pa.RecordBatch.from_pylist(blocks)
-
-
-def read_rule_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``upgrade_rules`` from the ``upgrades`` lists of YAML files; anchors and aliases are resolved."""
-    ship_library(spark)
-    files = _whole_files(spark, folder, "*.{yml,yaml}").select("file_path", "text")
-    return files.mapInArrow(_rule_blocks, SCHEMAS["upgrade_rules"])

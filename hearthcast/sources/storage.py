@@ -113,20 +113,19 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
-def file_versions(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
-    """Name, size and modification time of a file, or of a folder's entries."""
-    file_system, location = _locate(spark, path)
-    entries = file_system.listStatus(location) if file_system.exists(location) else []
-    return sorted((entry.getPath().toString(), entry.getLen(), entry.getModificationTime()) for entry in entries)
-
-
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    file_system, location = _locate(spark, path)
-    stream = file_system.create(location, True)
+    """Write under a hidden name and then rename, so that a stop never leaves a part of the file in its place."""
+    folder, _, name = path.rpartition("/")
+    file_system, unfinished = _locate(spark, f"{folder}/.{name}.{uuid.uuid4().hex[:8]}")
+    stream = file_system.create(unfinished, False)
     try:
         stream.write(content)
     finally:
         stream.close()
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    replacing = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    replacing[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileUtil.rename(file_system, unfinished, hadoop.Path(path), replacing)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

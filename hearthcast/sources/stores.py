@@ -7,9 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hearthcast.frames import from_records
-from hearthcast.sources.storage import make_folder, matching_paths, write_text
+from hearthcast.sources.storage import make_folder, matching_paths, write_table, write_text
 
 COMPLETE_MARK = "_COMPLETE"
+PARTS_PER_BUNDLE = 100
+
+
+@dataclass(frozen=True)
+class WholeTable:
+    """A table that is always written as a whole."""
+
+    spark: SparkSession
+    folder: str
+
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(self.folder)
+
+    def replace(self, rows: DataFrame) -> None:
+        write_table(rows, self.folder)
 
 
 @dataclass(frozen=True)
@@ -46,29 +61,47 @@ class AppendTable:
     """A table that grows by whole parts. A part counts once it is marked complete, and is never rewritten.
 
     Every attempt writes to a new folder, so what an interrupted attempt left behind is simply ignored.
-    There must be only one writer at a time.
+    There must be only one writer at a time, and it must add parts in rising order.
+
+    Every hundred parts are also copied into one bundle, which readers take in their place, so a stream's many
+    small files don't pile up in every scan. Bundled parts are no longer needed, and may be cleared away.
     """
 
     spark: SparkSession
     folder: str
     schema: str
 
-    def _complete(self, number: str = "*") -> list[str]:
-        marks = matching_paths(self.spark, f"{self.folder}/part-{number}-*/{COMPLETE_MARK}")
-        return [mark.removesuffix(f"/{COMPLETE_MARK}") for mark in marks]
+    def _complete(self, kind: str) -> dict[int, str]:
+        """The folders of the complete parts or bundles by number; a bundle has that of its last part."""
+        marks = matching_paths(self.spark, f"{self.folder}/{kind}-*/{COMPLETE_MARK}")
+        return {int(mark.rsplit("-", 2)[1]): mark.removesuffix(f"/{COMPLETE_MARK}") for mark in marks}
+
+    def _contents(self) -> tuple[dict[int, str], dict[int, str]]:
+        """The bundles, and the parts after the last of them."""
+        bundles = self._complete("bundle")
+        bundled = max(bundles, default=-1)
+        return bundles, {number: part for number, part in self._complete("part").items() if number > bundled}
+
+    def _write(self, kind: str, number: int, rows: DataFrame) -> str:
+        folder = f"{self.folder}/{kind}-{number:08d}-{uuid.uuid4().hex[:8]}"
+        rows.write.parquet(folder)
+        write_text(self.spark, f"{folder}/{COMPLETE_MARK}", "")
+        return folder
 
-    def part_count(self) -> int:
-        return len(self._complete())
+    def last_part(self) -> int | None:
+        bundles, loose = self._contents()
+        return max(bundles | loose, default=None)
 
     def append(self, number: int, rows: DataFrame) -> None:
         """Add part ``number``. Adding it again, as a replayed batch does, changes nothing."""
-        if not self._complete(f"{number:08d}"):
-            part = f"{self.folder}/part-{number:08d}-{uuid.uuid4().hex[:8]}"
-            rows.write.parquet(part)
-            write_text(self.spark, f"{part}/{COMPLETE_MARK}", "")
+        bundles, loose = self._contents()
+        if number > max(bundles | loose, default=-1):
+            loose[number] = self._write("part", number, rows)
+        if len(loose) >= PARTS_PER_BUNDLE:
+            self._write("bundle", max(loose), self.spark.read.parquet(*loose.values()).hint("rebalance"))
 
     def read(self) -> DataFrame:
-        parts = self._complete()
-        if not parts:
+        bundles, loose = self._contents()
+        if not bundles | loose:
             return from_records(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*parts)
+        return self.spark.read.schema(self.schema).parquet(*(bundles | loose).values())

@@ -14,9 +14,9 @@ from hearthcast.domain import field_of
 from hearthcast.frames import from_records, input_columns, stack_releases
 from hearthcast.plans import homes, lookups, lookups_sql, profiles, rules, traits, traits_sql, weather, weather_sql
 from hearthcast.plans.inputs import Inputs
-from hearthcast.sources import lake
-from hearthcast.sources.built import BuiltTables
-from hearthcast.sources.raw_files import RESULT_COLUMNS
+from hearthcast.sources import lake, stores
+from hearthcast.sources.built import BUILT_DIR_SETTING, BuiltTables, IncompleteTable, building
+from hearthcast.sources.results import RESULT_COLUMNS
 from hearthcast.sources.storage import materialize, short_lived_scratch, work_folder
 from hearthcast.sources.text_files import read_csv, write_csv
 from tests.helpers import assert_same_rows, changed_tables, data_files, records
@@ -45,6 +45,12 @@ def write_epw(folder: Path, name: str, delivered_at: int, temperatures: list) ->
     os.utime(write_file(folder / name, "\n".join(["HEADER"] * 8 + hours)), (delivered_at, delivered_at))
 
 
+@pytest.fixture
+def use_built(spark):
+    yield lambda folder: spark.conf.set(BUILT_DIR_SETTING, folder)
+    spark.conf.unset(BUILT_DIR_SETTING)
+
+
 def test_csv_round_trip_keeps_every_text(spark, tmp_path):
     texts = [{"n": n, "text": text} for n, text in enumerate([*ODD_TEXTS, None])]
     frame = from_records(spark, texts, "n int, text string")
@@ -96,11 +102,26 @@ def test_rule_files(spark, tmp_path):
         upgrades:
           - upgrade_name: Empty
           - upgrade_name: Furnace
-            options: [{option: Furnace|New, apply_logic: *gas, lifetime: 20}]
+            options: [{option: Furnace|New, apply_logic: *gas, lifetime: 20}, {apply_logic: [], costs: [{value: 1}]}]
+            package_apply_logic: Été|1
     """
     write_file(tmp_path / "in/2024/plant.yml", text)
     write_file(tmp_path / "in/notes.txt", "upgrades: [{upgrade_name: Ignored}]")
-    blocks = sorted(rules.ingest_rule_files(spark, str(tmp_path / "in")).collect())
+    # Made up for the test: files that can't be used, among them code and aliases that multiply.
+    doubling = "".join(f"k{n + 1}: &k{n + 1} [*k{n}, *k{n}]\n" for n in range(40))
+    unusable = ["", "prose", "upgrades: [", "upgrades: [*gas]", "upgrades: {}", "upgrades: &own [*own]"]
+    unusable += ["upgrades: [!!python/name:os.getcwd ]", f"k0: &k0 {'x' * 999}\n{doubling}upgrades: *k40"]
+    for number, text in enumerate(unusable):
+        write_file(tmp_path / f"in/drafts/{number}.yaml", text)
+
+    assert sorted(map(tuple, rules.ingest_rule_files(spark, str(tmp_path / "in"), str(tmp_path)).collect())) == [
+        ("2024/plant.yml", 1, 0, "Empty", None, None, None, None, 0),
+        ("2024/plant.yml", 2, 1, "Furnace", '"Été|1"', "Furnace|New", '{"or":["Heating Fuel|Natural Gas"]}', 20.0, 0),
+        ("2024/plant.yml", 2, 2, "Furnace", '"Été|1"', None, "[]", None, 1),
+    ]
+    set_aside = spark.read.parquet(str(tmp_path / "unusable_rule_files")).collect()
+    assert sorted(row.measure_info_file for row in set_aside) == [f"drafts/{n}.yaml" for n in range(len(unusable))]
+    blocks = sorted(Inputs(spark, str(tmp_path))["upgrade_rules"].collect())
     assert [block[:3] for block in blocks] == [("2024/plant.yml", 1, "Empty"), ("2024/plant.yml", 2, "Furnace")]
     assert json.loads(blocks[1].block_json)["options"][0]["apply_logic"] == {"or": ["Heating Fuel|Natural Gas"]}
 
@@ -109,12 +130,53 @@ def test_simulation_results_become_a_home_table(spark, small_dir, tmp_path):
     expected = Inputs(spark, small_dir).homes()
     dotted = {name: field_of(name) for name in input_columns(expected)} | {b: a for a, b in RESULT_COLUMNS.items()}
     raw = expected.withColumnsRenamed(dotted).withColumn("out.unused", F.lit(1))
-    is_baseline = F.col("measure_code") == "2024_1_0"
     savings = [name for name in raw.columns if name.endswith(".savings")]
-    for part in (raw.where(is_baseline).drop(*savings), raw.where(~is_baseline)):
-        part.write.parquet(str(tmp_path / "raw"), "append", partitionBy="measure_code")
-    homes.ingest_simulation_results(spark, str(tmp_path / "raw"), "2024_1", str(tmp_path))
-    assert_same_rows(Inputs(spark, str(tmp_path)).homes().select(*expected.columns), expected)
+    deliveries = [{"2024_1_0": raw.drop(*savings), "2024_1_5_01": raw.withColumn("bldg_id", F.col("bldg_id") + 1)}, {"2024_1_5_01": raw}]
+    for number, delivery in enumerate(deliveries):
+        for code, rows in delivery.items():
+            rows.where(F.col("measure_code") == code).write.parquet(f"{tmp_path}/{number}/results/2024_1/{code}")
+        homes.ingest_simulation_results(spark, f"{tmp_path}/{number}", str(tmp_path))
+    stored = Inputs(spark, str(tmp_path)).homes()
+    assert sorted(stored.dtypes) == sorted(expected.dtypes)
+    assert_same_rows(stored.select(*expected.columns), expected.where(F.col("measure_code").isin(*deliveries[0])))
+
+
+def test_result_lines_are_read_by_their_own_header_or_set_aside(spark, tmp_path):
+    label, folder = "out.electricity.total.energy_consumption.kwh", tmp_path / "in/results/2022_1/07"
+    rejected = {'4,TV,"open,1': "unclosed_quote", "5,TV,x": "cell_count", "": "cell_count", "-6,TV,x,1": "bad_id"}
+    rejected |= {'7,"",x,1': "no_state", "8,TV,x,NaN": "bad_label", "1,TV,x,1e999": "bad_label"}
+    accepted = ["1,TV,old,1", '1,TV,"say ""a, b"" \\",-2.5e1', "2,TV,first file,3", '"003",NA, None,']
+    write_file(folder / "a.csv", "\r\n".join([f"bldg_id,in.state,in.ducts,{label}", *accepted, *rejected]))
+    write_file(folder / "b.csv", '"in.state",unused,bldg_id\nBR,x,2\n')
+    for stray in ("c.csv.tmp", "deeper/d.csv"):
+        write_file(folder / stray, "bldg_id,in.state\n9,TV\n")
+    loaded = homes.ingest_simulation_results(spark, str(tmp_path / "in"), str(tmp_path))
+    assert sorted(loaded.select("measure_code", "bldg_id", "in_state", "in_ducts", "out_electricity_kwh").collect()) == [
+        ("07", 1, "TV", 'say "a, b" \\', -25.0),
+        ("07", 2, "BR", None, None),
+        ("07", 3, "NA", " None", None),
+    ]
+    quarantine = spark.read.parquet(str(tmp_path / "rejected_results")).collect()
+    assert sorted(quarantine) == sorted(("results/2022_1/07/a.csv", *pair) for pair in rejected.items())
+
+
+def test_the_tract_list(spark, tmp_path):
+    header = "puma_name,other,tract_gisjoin,state_abbreviation,state_name,county_name,nhgis_2010_county_gisjoin"
+    lines = [f"{header},puma_gisjoin", *['"",1,007,NA, None ,"O\'B, ""é""",G1,'] * 2, "Area,2,g1,AK,Aland,C,G2,P"]
+    found = lookups.ingest_tract_list(spark, str(write_file(tmp_path / "a.csv", "\n".join(lines))), str(tmp_path))
+    expected = [("007", "NA", " None ", 'O\'B, "é"', "G1", None, None, 2), ("g1", "AK", "Aland", "C", "G2", "P", "Area", 1)]
+    assert sorted(found.collect()) == expected and Inputs(spark, str(tmp_path))["tract_lookup"].count() == 2
+    with pytest.raises(ValueError, match="lacks the column puma_gisjoin"):
+        lookups.ingest_tract_list(spark, str(write_file(tmp_path / "b.csv", header)))
+
+
+def test_appended_parts_are_bundled_and_count_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stores, "PARTS_PER_BUNDLE", 3)
+    table = stores.AppendTable(spark, str(tmp_path), "id bigint")
+    for number in (0, 1, 2, 2, 3, 0, 4, 5, 6):
+        table.append(number, spark.range(number, number + 1, numPartitions=1))
+    assert sorted(row.id for row in table.read().collect()) == list(range(7))
+    assert (table.last_part(), len(table.read().inputFiles())) == (6, 3)
 
 
 def test_a_refreshed_plan_serves_as_the_next_runs_plan(spark, odd_dir, tmp_path):
@@ -136,15 +198,17 @@ def test_current_climate_resumes_where_it_stopped(spark, odd_dir, odd_db, tmp_pa
             write_records(tmp_path / f"in/state_code={state}/gisjoin={county}/year.csv", list(hours[0])[2:], hours)
         return weather.build_current_climate(spark, odd_dir, str(tmp_path / "in"), str(tmp_path / "out"))
 
-    deliver_and_run(list(by_county)[:20])
+    first_counties = {row.gisjoin for row in deliver_and_run(list(by_county)[:8]).collect()}
     first_files = data_files(tmp_path / "out")
     # Made up for the test: what an append leaves behind if it is cut off.
     write_file(tmp_path / "out/current_climate/part-00000002-0000/part-0.parquet", "cut off")
     expected = odd_db.table(weather_sql.CURRENT_CLIMATE)
-    assert_same_rows(deliver_and_run(list(by_county)[20:]), expected)
+    assert_same_rows(deliver_and_run(list(by_county)[8:]), expected)
     all_files = data_files(tmp_path / "out")
     assert_same_rows(deliver_and_run([]), expected)
     assert first_files < all_files == data_files(tmp_path / "out")
+    stored = BuiltTables(spark, str(tmp_path / "out")).current_climate.read().collect()
+    assert {(row.gisjoin in first_counties, row.run_no) for row in stored} == {(True, 1), (False, 2)}
 
 
 def test_newer_epw_files_replace_older_ones_and_nothing_else(spark, small_dir, tmp_path):
@@ -173,12 +237,15 @@ def test_newer_epw_files_replace_older_ones_and_nothing_else(spark, small_dir, t
     assert untouched and untouched < files == data_files(tmp_path / "out")
 
 
-def test_built_lookups_stand_in_for_their_raw_tables(spark, odd_dir, odd_db, tmp_path):
+def test_built_lookups_stand_in_for_their_raw_tables(spark, odd_dir, odd_db, tmp_path, use_built):
     emptied = dict.fromkeys(("weather_hours", "epw_lines", "fuel_prices"), lambda _: [])
     data_dir, raw = changed_tables(odd_dir, tmp_path, **emptied), Inputs(spark, odd_dir)
-    weather.append_missing_counties(raw["weather_hours"], raw.counties, data_dir)
-    weather.merge_delivery(raw["epw_lines"], raw.counties, data_dir)
-    raw.rates.write.parquet(BuiltTables(spark, data_dir).utility_rates_path)
+    built = BuiltTables(spark, str(tmp_path / "built"))
+    with building(built.current_climate), building(built.future_climate), building(built.utility_rates):
+        weather.append_missing_counties(raw["weather_hours"], raw.counties, built.folder)
+        built.utility_rates.replace(raw.rates)
+    weather.merge_delivery(raw["epw_lines"], raw.counties, built.folder)
+    use_built(built.folder)
 
     assert_same_rows(weather.weather_coverage(spark, data_dir), odd_db.table(weather_sql.COVERAGE))
     assert_same_rows(weather.hottest_counties(spark, data_dir), odd_db.table(weather_sql.HOTTEST_COUNTIES))
@@ -186,13 +253,36 @@ def test_built_lookups_stand_in_for_their_raw_tables(spark, odd_dir, odd_db, tmp
     assert_same_rows(Inputs(spark, data_dir).rates, odd_db.table(lookups_sql.UTILITY_RATES))
 
 
+def test_half_built_climates_are_never_read(spark, small_dir, tmp_path, use_built):
+    data_dir, raw = changed_tables(small_dir, tmp_path), Inputs(spark, small_dir)
+    built, one_county = BuiltTables(spark, data_dir), F.col("gisjoin") == "G8000010"
+    # Made up for the test: a first append that was cut off, and tables that so far hold one county.
+    write_file(tmp_path / "current_climate/part-00000001-0000/part-0.parquet", "cut off")
+    built.live_climate.replace(raw.current_climate.where(one_county))
+    weather.merge_delivery(raw["epw_lines"], raw.counties.where(one_county), data_dir)
+    whole = {job: job(spark, small_dir).toArrow() for job in (weather.homes_current_weather, weather.homes_future_weather)}
+    for job, expected in whole.items():
+        assert_same_rows(job(spark, data_dir), expected)
+
+    use_built(data_dir)
+    for job in whole:
+        with pytest.raises(IncompleteTable, match="has not finished building"):
+            job(spark, data_dir)
+    with building(built.current_climate):
+        weather.append_missing_counties(raw["weather_hours"], raw.counties, data_dir)
+    assert_same_rows(weather.homes_current_weather(spark, data_dir), whole[weather.homes_current_weather])
+    next(tmp_path.glob(f"current_climate/*/{stores.COMPLETE_MARK}")).unlink()
+    with pytest.raises(IncompleteTable, match="but has 0"):
+        weather.hottest_counties(spark, data_dir)
+
+
 def test_unusable_epw_lines_are_quarantined_with_their_text(spark, odd_dir, odd_db, tmp_path):
     weather.weather_future_hours(spark, odd_dir, str(tmp_path))
     expected = f"""
         SELECT file_path, line_no, status, line_text FROM ({weather_sql.EPW_HOURS})
         JOIN epw_lines USING (file_path, line_no) WHERE status <> 'ok'
     """
-    quarantine = spark.read.parquet(str(tmp_path / "unusable_epw_lines"))
+    quarantine = spark.read.parquet(str(tmp_path / "future_hours/table=quarantine"))
     assert_same_rows(quarantine.select("file_path", "line_no", "status", "line_text"), odd_db.table(expected))
 
 

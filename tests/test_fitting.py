@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 from hearthcast.features.encoding import FeatureEncoder
 from hearthcast.features.steps import fit_scaling
 from hearthcast.frames import from_records
-from hearthcast.models import linear, training_rows
+from hearthcast.models import adaboost, linear, training_rows
 from hearthcast.models.adaboost import fit_adaboost_linear, fit_adaboost_trees
-from hearthcast.models.boosting import MIN_LEAF_HOMES, fit_boosted_trees
-from hearthcast.models.families import FAMILIES, QUICK, QUICK_SPACES, sized_family
-from hearthcast.models.regressors import from_document, to_document
+from hearthcast.models.ensembles import fit_boosted_trees, fit_forest
+from hearthcast.models.families import FAMILIES, MEASURE_TREES, sized_family
+from hearthcast.models.regressors import Regressor, load_regressor, save_regressor
 from hearthcast.models.search import search
-from hearthcast.models.training_rows import RowState, TrainingRows, Trial
+from hearthcast.models.training_rows import TrainingRows, Trial
 
 N_HOMES = 600
+MIN_LEAF_HOMES = 5
 BOOSTING = {"n_trees": 12, "max_depth": 3, "learning_rate": 0.3, "row_share": 1.0, "feature_share": 1.0}
+BOOSTING |= {"min_leaf_homes": MIN_LEAF_HOMES, "min_gain": 0.0}
 
 
 @pytest.fixture(scope="module")
@@ -36,15 +38,28 @@ def rows_in(spark, data, monkeypatch):
     doubles = ", ".join(f"{name} double" for name in ["label_kwh", *columns])
     frame = from_records(spark, homes, f"bldg_id bigint, subset string, {doubles}")
 
-    def spread_over(tasks: int) -> TrainingRows:
-        monkeypatch.setattr(training_rows, "MOST_ROWS_PER_TASK", N_HOMES // tasks)
-        rows = TrainingRows(frame, FeatureEncoder([fit_scaling(frame)]), 3, seed=1, fold=F.col("bldg_id") % 3)
-        assert rows.blocks.count() == tasks
+    def spread_over(tasks: int, input_partitions: int = 1) -> TrainingRows:
+        monkeypatch.setattr(training_rows, "ROWS_PER_FILE", N_HOMES // tasks)
+        encoder = FeatureEncoder([fit_scaling(frame)])
+        rows = TrainingRows(frame.repartition(input_partitions), encoder, 3, seed=1, fold=F.col("bldg_id") % 3)
+        assert len(rows.of(0).inputFiles()) == tasks
         return rows
 
     return spread_over
 
 
+@pytest.fixture
+def predict(spark, tmp_path):
+    """A model's predictions after it has been saved and loaded again."""
+
+    def reloaded_predictions(model: Regressor, x: np.ndarray) -> np.ndarray:
+        save_regressor(spark, model, str(tmp_path))
+        rows = from_records(spark, ({"scaled": row} for row in x), "scaled array<double>")
+        return load_regressor(spark, str(tmp_path)).transform(rows).toArrow()["predicted_kwh"].to_numpy()
+
+    return reloaded_predictions
+
+
 def tree_by_hand(x: np.ndarray, y: np.ndarray, weight: np.ndarray, depth: int, min_leaf: int) -> np.ndarray:
     """The fitted values of the greedy regression tree, found by trying every split."""
 
@@ -86,58 +101,60 @@ def adaboost_by_hand(fit, y: np.ndarray, n_rounds: int, rate: float) -> np.ndarr
     return np.array([median(row) for row in range(len(y))])
 
 
-def test_boosted_trees_equal_boosting_by_hand(rows_in, data):
-    with rows_in(3) as rows:
-        smaller = BOOSTING | {"n_trees": 4, "max_depth": 2}
-        models = fit_boosted_trees(rows, [Trial(0, BOOSTING), Trial(0, smaller, held_out=1)])
-    other_folds = np.arange(N_HOMES) % 3 != 1
-    for model, n_trees, depth, kept in ((models[0], 12, 3, slice(None)), (models[1], 4, 2, other_folds)):
-        x, y = data[0][kept], data[1][kept]
-        expected = np.full(len(y), y.mean())
-        for _ in range(n_trees):
-            expected += 0.3 * tree_by_hand(x, y - expected, np.ones(len(y)), depth, MIN_LEAF_HOMES)
-        np.testing.assert_allclose(from_document(to_document(model)).predict(x), expected, rtol=1e-5)
+def test_boosted_trees_equal_boosting_by_hand(rows_in, data, predict):
+    rows, smaller = rows_in(3), BOOSTING | {"n_trees": 4, "max_depth": 2}
+    for trial in (Trial(0, BOOSTING), Trial(0, smaller, held_out=1)):
+        x, y = (values[np.arange(N_HOMES) % 3 != trial.held_out] for values in data)
+        expected = np.zeros(len(y))
+        # The first tree counts in full, and the gradient of the squared error is twice the residual.
+        for step in [1, *[2 * 0.3] * (trial.settings["n_trees"] - 1)]:
+            expected += step * tree_by_hand(x, y - expected, np.ones(len(y)), trial.settings["max_depth"], MIN_LEAF_HOMES)
+        np.testing.assert_allclose(predict(fit_boosted_trees(rows, trial), x), expected, rtol=1e-5)
+
 
+def test_boosted_trees_do_not_depend_on_how_the_homes_arrive(rows_in, data, predict):
+    trial = Trial(0, BOOSTING | {"n_trees": 4, "row_share": 0.6, "feature_share": 0.7})
+    first, second = (predict(fit_boosted_trees(rows_in(2, partitions), trial), data[0]) for partitions in (1, 5))
+    np.testing.assert_allclose(first, second, rtol=1e-12)
 
-def test_boosted_trees_survive_repartitioning_and_lost_caches(spark, rows_in, monkeypatch):
-    trials = [Trial(0, BOOSTING | {"row_share": 0.6, "feature_share": 0.7})]
-    with rows_in(1) as rows:
-        expected = to_document(fit_boosted_trees(rows, trials)[0])
 
-    advance = RowState.advance
+def test_adaboost_survives_lost_caches(spark, rows_in, data, predict, monkeypatch):
+    rows, trial, sum_products = rows_in(2), Trial(0, {"n_rounds": 5, "learning_rate": 1.0}), adaboost.sum_products
+    expected = predict(fit_adaboost_linear(rows, trial), data[0])
 
-    def lose_caches_and_advance(state: RowState, update) -> None:
+    def lose_caches_and_sum(*arguments) -> np.ndarray:
         for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
             cached.unpersist(True)
-        advance(state, update)
+        return sum_products(*arguments)
 
-    monkeypatch.setattr(RowState, "advance", lose_caches_and_advance)
-    monkeypatch.setattr(training_rows, "STEPS_PER_CHECKPOINT", 2)
-    monkeypatch.setattr(training_rows, "DIRECT_SUM_BYTES", 0)
-    with rows_in(4) as rows:
-        assert to_document(fit_boosted_trees(rows, trials)[0]) == expected
+    monkeypatch.setattr(adaboost, "sum_products", lose_caches_and_sum)
+    monkeypatch.setattr(adaboost, "ROUNDS_PER_STORED_COPY", 3)
+    np.testing.assert_allclose(predict(fit_adaboost_linear(rows, trial), data[0]), expected, rtol=1e-9)
+
+
+@pytest.mark.parametrize("row_share", [1e-9, 0.002])
+def test_a_forest_leaves_out_the_trees_whose_sample_is_empty(rows_in, data, predict, row_share):
+    settings = {"n_trees": 20, "max_depth": 3, "min_leaf_homes": 1, "features_per_split": "sqrt", "row_share": row_share}
+    assert predict(fit_forest(rows_in(1), Trial(0, settings)), data[0]).mean() == pytest.approx(data[1].mean(), rel=0.1)
 
 
 @pytest.mark.parametrize("learner", ["trees", "linear"])
-def test_adaboost_equals_adaboost_by_hand(rows_in, data, learner):
+def test_adaboost_equals_adaboost_by_hand(rows_in, data, predict, learner):
     x, y = data
     fit, by_hand = {
         "trees": (fit_adaboost_trees, lambda weight: tree_by_hand(x, y, weight, 3, 1)),
         "linear": (fit_adaboost_linear, lambda weight: line_by_hand(x, y, weight)),
     }[learner]
-    rates = [0.05, 1.0, 100.0]
-    with rows_in(3) as rows:
-        models = fit(rows, [Trial(0, {"n_rounds": 11, "learning_rate": rate}) for rate in rates])
-    for number, rate in enumerate(rates[:2]):
-        reloaded = from_document(to_document(models[number]))
-        np.testing.assert_allclose(reloaded.predict(x), adaboost_by_hand(by_hand, y, 11, rate), rtol=1e-7)
-    assert np.isfinite(models[2].predict(x)).all()
+    rows = rows_in(3)
+    found = {rate: predict(fit(rows, Trial(0, {"n_rounds": 11, "learning_rate": rate})), x) for rate in (0.05, 1, 100)}
+    for rate in (0.05, 1):
+        np.testing.assert_allclose(found[rate], adaboost_by_hand(by_hand, y, 11, rate), rtol=1e-7)
+    assert np.isfinite(found[100]).all()
 
 
-def test_least_squares_copes_with_collinear_features(rows_in, data):
-    with rows_in(3) as rows:
-        (result,) = search(rows, sized_family("least_squares"))
-    np.testing.assert_allclose(result.model.predict(data[0]), line_by_hand(*data, np.ones(N_HOMES)))
+def test_least_squares_copes_with_collinear_features(rows_in, data, predict):
+    (result,) = search(rows_in(3), sized_family("least_squares"))
+    np.testing.assert_allclose(predict(result.model, data[0]), line_by_hand(*data, np.ones(N_HOMES)))
 
 
 @pytest.mark.parametrize("alpha, l1_ratio", [(1e-4, 1), (0.5, 1), (15.0, 1), (100.0, 1), (0.3, 0.5), (100.0, 0.01)])
@@ -150,9 +167,10 @@ def test_penalised_fits_are_optimal(data, alpha, l1_ratio):
     ]
     for (weights,) in solutions:
         model = moments.model(weights)
-        pull = x.T @ (y - model.predict(x)) / N_HOMES - l2 * model.weights
-        active = np.abs(model.weights) > 1e-9
-        np.testing.assert_allclose(pull[active], l1 * np.sign(model.weights[active]), atol=1e-5)
+        weights = np.array(model.weights)
+        pull = x.T @ (y - x @ weights - model.intercept) / N_HOMES - l2 * weights
+        active = np.abs(weights) > 1e-9
+        np.testing.assert_allclose(pull[active], l1 * np.sign(weights[active]), atol=1e-5)
         assert (np.abs(pull[~active]) <= l1 + 1e-5).all()
 
 
@@ -164,7 +182,14 @@ def test_candidates_are_distinct_points_of_the_space(name):
     assert all(candidate[setting] in values for candidate in candidates for setting, values in family.space.items())
 
 
-@pytest.mark.parametrize("name", QUICK_SPACES)
-def test_quick_searches_stay_within_the_production_space(name):
-    for setting, values in sized_family(name, QUICK).space.items():
-        assert setting == "n_trees" or set(values) <= set(FAMILIES[name].space[setting])
+def test_production_searches_reach_the_ends_of_their_ranges():
+    trees, boosts = (sized_family(name).candidates(seed=1) for name in (MEASURE_TREES, "adaboost_trees"))
+    assert (len(trees), len(boosts)) == (200, 50)
+    assert {candidate["max_depth"] for candidate in trees} == set(range(3, 13))
+    rates = [candidate["learning_rate"] for candidate in boosts]
+    assert min(rates) < 0.001 and max(rates) > 10
+
+
+@pytest.mark.parametrize("name", FAMILIES)
+def test_a_small_search_keeps_the_whole_space(name):
+    assert sized_family(name, candidates=2).space == FAMILIES[name].space

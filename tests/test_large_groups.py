@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 from hearthcast.features.encoding import FeatureEncoder
 from hearthcast.features.steps import FeatureSteps, fit_steps
 from hearthcast.frames import from_records
-from hearthcast.models import training_rows
+from hearthcast.models.linear import sum_products
 from hearthcast.operators import profiling
 from hearthcast.operators.column_plan import ColumnPlan, PlannedField
+from hearthcast.operators.matching import Matcher
 from hearthcast.operators.quartiles import quartiles
 from hearthcast.operators.ranking import number_rows
+from hearthcast.operators.requests import accepted
 from hearthcast.operators.sizing import MAX_INLINE_VALUES, as_lookup, collect_settings
-from hearthcast.plans import features, features_sql
+from hearthcast.plans import features, features_sql, requests_sql
+from hearthcast.plans.inputs import Inputs
 from tests.helpers import Database, assert_same_rows, changed_tables, records
 
 
@@ -86,12 +89,13 @@ def test_data_sized_settings_are_refused(spark):
         collect_settings(spark.range(11), "the plan", max_rows=10)
 
 
-def test_sums_are_the_same_through_salted_shuffles(spark, monkeypatch):
-    monkeypatch.setattr(training_rows, "MOST_SUMS_PER_MERGE", 3)
-    items = spark.sparkContext.parallelize(range(100), 11)
-    for size in (1, 10**9):
-        totals = training_rows.sum_by_key(items, lambda n: [(n % 2, n)], size, lambda key, total: (key, total))
-        assert totals == {0: (0, 2450), 1: (1, 2500)}
+def test_products_are_the_same_in_any_partitions(spark):
+    for partitions in (1, 11):
+        rows = spark.range(4, numPartitions=partitions).selectExpr(
+            "array(double(id)) AS scaled", "10D AS label_kwh", "id % 2 AS fold", "2D AS weight"
+        )
+        even, odd = [[4, 4, 40], [4, 8, 40], [40, 40, 400]], [[4, 8, 40], [8, 20, 80], [40, 80, 400]]
+        assert sum_products(rows, width=1, n_folds=2).tolist() == [even, odd]
 
 
 def test_long_code_lists_are_joined(spark, medium_dir, tmp_path):
@@ -107,7 +111,7 @@ def test_long_code_lists_are_joined(spark, medium_dir, tmp_path):
     assert {source for source in code_lists if code_lists[source].stored} == {"binary:in_lighting", "target:in_windows"}
 
 
-def test_features_in_tasks_equal_features_as_columns(spark):
+def test_a_models_features_are_the_same_alone_and_among_others(spark):
     homes = spark.range(900).selectExpr(
         "id AS bldg_id",
         "if(id < 700, 'train', 'test') AS subset",
@@ -118,9 +122,13 @@ def test_features_in_tasks_equal_features_as_columns(spark):
         "int(NULL) AS in_blank",
     )
     plan = ColumnPlan((PlannedField("in.few", "Binary", {}), PlannedField("in.many", "CatBoost", {})))
-    encoder = FeatureEncoder([fit_steps(homes, plan)])
-    codes, scaled = zip(*encoder.with_codes(homes).select("codes", encoder.scaled(fill_nulls=True)).collect())
-    np.testing.assert_array_equal(encoder.matrix(np.array(codes, dtype=float)), np.array(scaled))
+    steps = [fit_steps(homes.where("bldg_id < 50"), plan), fit_steps(homes, plan)]
+
+    def scaled(encoder: FeatureEncoder, model_no: str) -> list:
+        return encoder.with_codes(homes, model_no).orderBy("bldg_id").select(encoder.scaled(True, model_no)).collect()
+
+    alone = [scaled(FeatureEncoder([own]), "0") for own in steps]
+    assert scaled(FeatureEncoder(steps), "int(bldg_id % 2)") == [alone[number % 2][number] for number in range(900)]
 
 
 def test_code_book_round_trip(spark):
@@ -133,3 +141,15 @@ def test_code_book_round_trip(spark):
     decoded = [row | {name: texts.get((name, row[name])) for name in ("in_many", "in_few")} for row in coded]
     assert sorted(decoded, key=lambda row: row["id"]) == records(homes)
     assert min(row["in_few"] for row in coded) == min(row["in_many"] for row in coded) == -1
+
+
+def test_a_busy_county_is_matched_in_blocks_and_lanes(spark, medium_dir, medium_db):
+    inputs = Inputs(spark, medium_dir)
+    wanting_all = accepted(inputs.requests).withColumn("num_samples", F.lit(10_000))
+    matcher = Matcher(wanting_all, inputs.baseline(), block_rows=12)
+    assert_same_rows(matcher.mean_use(), medium_db.table(requests_sql.MATCHING_HOMES))
+    few_facts = Matcher(wanting_all.where("request_id % 9 = 0 AND size(facts) <= 1"), inputs.baseline(), block_rows=12)
+    pairs = f"SELECT request_id, bldg_id FROM ({requests_sql.MATCHING_PAIRS}) SEMI JOIN asked USING (request_id)"
+    expected = medium_db.table(pairs, asked=few_facts.mean_use())
+    assert len(expected) > 100
+    assert_same_rows(few_facts.sample(seed=1).select("request_id", "bldg_id"), expected)

@@ -2,13 +2,16 @@
 
 import csv
 import json
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from hearthcast.domain import PERIODS
 from hearthcast.features.encoding import FeatureEncoder
 from hearthcast.models.saved import FittedModel
 from hearthcast.plans import features, homes_sql, profiles, profiles_sql, quick_model, study
@@ -35,6 +38,25 @@ def column(rows: list[dict], name: str) -> np.ndarray:
     return np.array([row[name] for row in rows])
 
 
+def saved_trees(folder: Path) -> list[np.ndarray]:
+    """The trees in a model's files, each with a row per node: feature, threshold, the two children, and value."""
+    trees = defaultdict(dict)
+    for row in pq.read_table(folder / "trees/data").to_pylist():
+        node, split = row["nodeData"], row["nodeData"]["split"]
+        children = (node["id"] if child < 0 else child for child in (node["leftChild"], node["rightChild"]))
+        threshold = sum(split["leftCategoriesOrThreshold"])
+        trees[row["treeID"]][node["id"]] = (split["featureIndex"], threshold, *children, node["prediction"])
+    return [np.array([nodes[number] for number in sorted(nodes)]) for _, nodes in sorted(trees.items())]
+
+
+def walk(tree: np.ndarray, x: np.ndarray) -> np.ndarray:
+    nodes = tree[np.zeros(len(x), int)]
+    while (nodes[:, 0] >= 0).any():
+        goes_left = x[np.arange(len(x)), nodes[:, 0].astype(int)] <= nodes[:, 1]
+        nodes = tree[np.where(goes_left, nodes[:, 2], nodes[:, 3]).astype(int)]
+    return nodes[:, 4]
+
+
 @dataclass
 class StudyArrays:
     x: np.ndarray
@@ -46,7 +68,8 @@ class StudyArrays:
 @pytest.fixture(scope="module")
 def bakeoff(spark, medium_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("bakeoff")
-    return {row["model"]: row for row in records(study.extrapolation_bakeoff(spark, medium_dir, str(folder)))}, folder
+    scores = study.extrapolation_bakeoff(spark, medium_dir, str(folder), candidates=2, n_trees=10, n_rounds=4)
+    return {row["model"]: row for row in records(scores)}, folder
 
 
 @pytest.fixture(scope="module")
@@ -143,7 +166,8 @@ def test_a_forest_of_very_few_homes_stays_within_their_labels(spark, small_dir,
         training = (home for home in homes if home["measure_code"] == "2024_1_0" and home["bldg_id"] % 4)
         return [home | {"out_site_energy_kwh": kwh} for home, kwh in zip(training, (1_000.0, 1_100.0, 1_200.0))]
 
-    rows = records(study.fit_random_forest(spark, changed_tables(small_dir, tmp_path, homes_2024=three_training_homes)))
+    data_dir = changed_tables(small_dir, tmp_path, homes_2024=three_training_homes)
+    rows = records(study.fit_random_forest(spark, data_dir, candidates=2))
     assert len(rows) == 3 and all(1_000 <= row["predicted_kwh"] <= 1_200 for row in rows)
 
 
@@ -153,16 +177,82 @@ def test_test_homes_never_shape_a_model(spark, small_dir, tmp_path):
         return [home | change if home["bldg_id"] % 4 == 0 else home for home in homes]
 
     folders = small_dir, changed_tables(small_dir, tmp_path, homes_2024=other_test_labels)
-    assert_same_rows(*(study.fit_boosted_trees(spark, f, n_trees=3).where(F.col("subset") == "train") for f in folders))
+    fits = (study.fit_boosted_trees(spark, folder, candidates=2, n_trees=3) for folder in folders)
+    assert_same_rows(*(predicted.where(F.col("subset") == "train") for predicted in fits))
+
+
+def test_least_squares_has_the_least_squares(spark, medium_dir, arrays):
+    rows, train = records(study.fit_least_squares(spark, medium_dir).orderBy("bldg_id")), arrays.subset == "train"
+    design = np.column_stack([np.ones(train.sum()), arrays.x[train]])
+    best = design @ np.linalg.lstsq(design, arrays.y[train])[0]
+    assert r2(arrays.y[train], column(rows, "predicted_kwh")[train]) == pytest.approx(r2(arrays.y[train], best))
+
+
+@pytest.mark.parametrize("job", [study.fit_adaboost_trees, study.fit_adaboost_linear])
+def test_adaboost_jobs_report_their_best_candidate(spark, small_dir, tmp_path, job):
+    rows = records(job(spark, small_dir, str(tmp_path), candidates=2, n_rounds=2))
+    searched = list(csv.DictReader(next(tmp_path.glob("*/search_results.csv")).read_text().splitlines()))
+    best = min(searched, key=lambda candidate: float(candidate["mean_test_rmse"]))
+    assert {tuple(row.values())[4:] for row in rows} == {(2, float(best["learning_rate"]), len(searched))}
+    train = [row for row in rows if row["subset"] == "train"]
+    assert r2(column(train, "label_kwh"), column(train, "predicted_kwh")) > 0.5
+
+
+def test_nothing_trains_while_a_prediction_is_timed_and_a_stop_leaves_whole_rows(spark, small_dir, tmp_path, monkeypatch):
+    events, tune, score = [], study.Study.tune, study._subset_scores
+
+    def watched(name: str, action):
+        def run(*arguments):
+            if len(events) == 8:
+                raise KeyboardInterrupt
+            events.append(name)
+            result = action(*arguments)
+            events.append(name)
+            return result
+
+        return run
+
+    monkeypatch.setattr(study, "BAKEOFF_MODELS", ("least_squares", "ridge", "lasso"))
+    monkeypatch.setattr(study.Study, "tune", watched("tune", tune))
+    monkeypatch.setattr(study, "_subset_scores", watched("score", score))
+    with pytest.raises(KeyboardInterrupt):
+        study.extrapolation_bakeoff(spark, small_dir, str(tmp_path))
+    assert events == ["tune", "tune", "score", "score"] * 2
+    # Made up for the test: what a stop in the middle of writing a row leaves behind.
+    (tmp_path / "full_results.csv/.part-lasso.csv.0000").write_text("model,n_train\nlasso,1")
+    kept = spark.read.csv(str(tmp_path / "full_results.csv"), study.BAKEOFF_SCHEMA, header=True).collect()
+    assert sorted(row.model for row in kept) == ["least_squares", "ridge"] and all(row.score_seconds for row in kept)
+
+
+def test_a_sweep_is_a_line_for_ridge_and_levels_off_for_trees(spark, medium_dir, bakeoff):
+    folder, homes = str(bakeoff[1]), features.prepared_study_homes(Inputs(spark, medium_dir))
+    curves = study.extrapolation_sweep(spark, medium_dir, folder).toPandas().sort_values("step_no")
+    slopes = []
+    for name, of_model in curves.groupby("model"):
+        own = FittedModel.load(spark, f"{folder}/{name}", folder).transform(homes).toPandas()
+        low, high = own[own.subset == "train"].avg_temp.agg(["min", "max"])
+        assert set(of_model.gisjoin) >= set(own.dropna(subset="avg_temp").in_county)
+        for county, curve in of_model.groupby("gisjoin"):
+            here = own[own.in_county == county]
+            assert list(curve.swept_value) == pytest.approx(np.linspace(low, 2 * high - low, 11))
+            assert set(curve.n_homes) == {len(here)} and np.allclose(curve.today_kwh, here.predicted_kwh.mean())
+            if name == "boosted_trees":
+                assert np.allclose(curve.mean_kwh[6:], curve.mean_kwh.iloc[-1])
+            elif here.avg_temp.notna().all():
+                slopes.append(np.polyfit(curve.swept_value, curve.mean_kwh, 1)[0])
+                line = curve.today_kwh + slopes[0] * (curve.swept_value - here.avg_temp.iloc[0])
+                assert np.allclose(curve.mean_kwh, line)
+    assert set(curves.model) == {"boosted_trees", "ridge"} and slopes[0] != 0
 
 
 def test_permutation_importance_agrees_with_shuffling_by_hand(spark, medium_dir, bakeoff, arrays, tmp_path):
     folder = bakeoff[1]
-    rows = records(study.permutation_importance(spark, medium_dir, str(tmp_path), str(folder)).orderBy("rank_no"))
+    rows = records(study.permutation_importance(spark, medium_dir, str(folder), str(tmp_path)).orderBy("rank_no"))
     model, chance = FittedModel.load(spark, str(folder / "boosted_trees"), str(folder)), np.random.default_rng(0)
+    trees = list(zip(model.regressor.trees.treeWeights, saved_trees(folder / "boosted_trees")))
 
     def rmse(x: np.ndarray) -> float:
-        return np.sqrt(np.mean((model.regressor.predict(x) - arrays.y) ** 2))
+        return np.sqrt(np.mean((sum(weight * walk(tree, x) for weight, tree in trees) - arrays.y) ** 2))
 
     assert len(rows) == 57 and spark.read.parquet(str(tmp_path / "permutation_rises")).count() == 57 * 5
     assert rows == sorted(rows, key=lambda row: (-row["mean_rise"], row["feature"]))
@@ -182,17 +272,13 @@ def test_the_quick_model_predicts_held_out_homes(quick):
     assert float(scores["test_msle"]) == pytest.approx(np.mean((np.log1p(y) - np.log1p(predicted)) ** 2))
 
 
-def test_split_counts_are_those_of_the_saved_trees(spark, medium_dir, quick):
+def test_split_counts_are_those_of_the_saved_trees(spark, quick):
     model = FittedModel.load(spark, str(quick[1]))
-    assert len(model.regressor.trees) == 50 and {tree.depth for tree in model.regressor.trees} == {2}
-    counts = Counter(
-        model.steps.features[tree.feature[node]].name
-        for tree in model.regressor.trees
-        for node, child in enumerate(tree.left)
-        if child != node
-    )
+    assert [tree.depth for tree in model.regressor.trees.trees] == [2] * 50
+    split_on = [int(feature) for tree in saved_trees(quick[1]) for feature in tree[:, 0] if feature >= 0]
+    counts = Counter(model.steps.features[feature].name for feature in split_on)
     top = sorted(counts.items(), key=lambda pair: (-pair[1], pair[0]))[:10]
-    found = quick_model.split_count_importance(spark, medium_dir, str(quick[1])).collect()
+    found = quick_model.split_count_importance(spark, str(quick[1])).collect()
     assert list(map(tuple, found)) == [(rank, *pair, counts.total()) for rank, pair in enumerate(top, start=1)]
 
 
@@ -222,3 +308,17 @@ def test_a_future_period_changes_only_the_weather_features(spark, small_dir):
     rounded = (frame.withColumn("scaled", F.round("scaled", 9)) for frame in (future, today))
     changed = {row.feature for row in next(rounded).subtract(next(rounded)).collect()}
     assert "avg_temp" in changed and not any(name.startswith("in_") for name in changed)
+
+
+def test_the_drift_report_summarises_each_periods_feature_matrix(spark, odd_dir, odd_db):
+    drift = features.climate_feature_drift(spark, odd_dir)
+    summary = """
+        SELECT feature, count(scaled) AS n_values, count(*) - n_values AS n_null,
+               min(scaled) AS min_scaled, avg(scaled) AS mean_scaled, max(scaled) AS max_scaled,
+               count(*) FILTER (scaled < -1e-6) AS n_below, count(*) FILTER (scaled > 1.000001) AS n_above
+        FROM matrix GROUP BY feature
+    """
+    for period in (None, "2080-2099"):
+        expected = odd_db.table(summary, matrix=features.feature_matrix(spark, odd_dir, year_range=period))
+        assert_same_rows(drift.where(F.col("year_range") == (period or "current")).drop("year_range"), expected)
+    assert {row.year_range for row in drift.collect()} == {"current", *PERIODS}

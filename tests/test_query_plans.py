@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from hearthcast.operators.weather import epw_file_climates, with_delivery_times
 from hearthcast.plans import features, homes, rules, savings, traits, weather
 from hearthcast.plans.inputs import Inputs
+from hearthcast.sources.raw_files import read_epw_files
 
 
 @pytest.fixture
@@ -57,3 +59,14 @@ def test_the_county_preview_is_cut_before_the_shuffle(plan_of):
 @pytest.mark.parametrize("job", [rules.applicability_share, rules.rule_option_hits, rules.rule_full_reading_gap])
 def test_all_rules_share_one_scan_per_release(plan_of, job):
     assert plan_of(job).count("FileScan") == 2
+
+
+def test_weather_files_are_summed_up_before_anything_is_shuffled(plan_of, tmp_path):
+    def timed_files(spark, data_dir):
+        inputs = Inputs(spark, data_dir)
+        files = epw_file_climates(read_epw_files(spark, str(tmp_path)), inputs.counties)
+        return with_delivery_times(files, inputs["epw_lines"].where("line_no = 1"))
+
+    plan = plan_of(timed_files)
+    assert plan.count("FileScan text") == 1
+    assert "partial_count(temp" in plan.split("FileScan text")[0].rsplit("Exchange", 1)[1]

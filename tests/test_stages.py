@@ -3,20 +3,22 @@ from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
-from hearthcast.features.stages import AttachClimate, EncodeFeatures, PrepareHomes
-from hearthcast.sources.tables import Tables
+from hearthcast.features.stages import AttachClimate, EncodeFeatures, PrepareHomes, store_climates
+from hearthcast.plans.inputs import Inputs
 from tests.helpers import assert_same_rows
 
 LABEL = "out_site_energy_kwh"
 
 
 def test_a_pipeline_of_the_stages_is_saved_and_run_under_another_climate(spark, medium_dir, tmp_path):
-    homes = Tables(spark, medium_dir).baseline("2022_1").dropna(subset=LABEL)
+    inputs, climates = Inputs(spark, medium_dir), str(tmp_path / "climates")
+    store_climates(inputs.current_climate, inputs.future_climate, climates)
+    homes = inputs.baseline("2022_1").dropna(subset=LABEL)
     train, test = homes.where("bldg_id % 4 <> 0"), homes.where("bldg_id % 4 = 0")
     stages = [
-        PrepareHomes(dataDir=medium_dir, release="2022_1"),
-        AttachClimate(dataDir=medium_dir),
-        EncodeFeatures(dataDir=medium_dir, labelCol=LABEL, featuresCol="x"),
+        PrepareHomes(columnPlan=inputs.plan.to_json(), release="2022_1"),
+        AttachClimate(climateDir=climates),
+        EncodeFeatures(columnPlan=inputs.plan.to_json(), labelCol=LABEL, featuresCol="x"),
         LinearRegression(featuresCol="x", labelCol=LABEL, regParam=100.0),
     ]
     fitted = Pipeline(stages=stages).fit(train)
