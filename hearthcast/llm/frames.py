@@ -21,8 +21,10 @@ from hearthcast.sources.storage import materialize
 
 # Texts are worked on in slices of this size, which bounds a worker's memory whatever the Arrow batch holds.
 SLICE_BYTES = 1 << 20
-
+BATCH_BYTES = 3_000_000
 MAX_BROADCAST_BYTES = 64 << 20
+
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -92,9 +94,16 @@ def store_with_totals(frame: DataFrame, label: str, **totals: Column) -> tuple[D
     return stored, observed.get
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library, and keep Arrow batches of long texts small unless the session has a limit of its own."""
+    ship_library(spark)
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, BATCH_BYTES)
+
+
 def map_batches(frame: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator], schema: str) -> DataFrame:
     """``mapInArrow`` with a function that may use this library."""
-    ship_library(frame.sparkSession)
+    prepare_workers(frame.sparkSession)
     return frame.mapInArrow(compute, schema)
 
 
@@ -125,7 +134,7 @@ def text_function(
             for rows in text_slices(texts, slice_bytes):
                 yield compute(texts[rows])
 
-    ship_library(spark)
+    prepare_workers(spark)
     # The result is deterministic, but the optimizer would then repeat the call in every expression that uses it.
     return F.arrow_udf(run, returns).asNondeterministic()
 

@@ -52,7 +52,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that are within one edit of an earlier line."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = Tables(spark, data_dir)["documents"]
     return remove_repeated_lines(docs).select("doc_id", "text", "n_lines", "n_removed")
 
 
