@@ -63,6 +63,9 @@ def encode_texts(
     vocabulary = SharedVocabulary.read(spark, tokenizer_path)
     keys, is_long = fingerprint(text), (F.octet_length(text) > leaf_chars) & (F.length(text) > leaf_chars)
 
+    def ids_of(texts: pa.Array) -> pa.ListArray:
+        return vocabulary.load().encode(texts)
+
     def finish(ids: pa.ListArray) -> pa.StructArray:
         decoded = vocabulary.load().decode(ids) if decoded_col else pa.nulls(len(ids), pa.string())
         return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
@@ -77,8 +80,8 @@ def encode_texts(
     def outputs(tokens: Column) -> dict[str, Column]:
         return {name: tokens[field] for name, field in ((ids_col, "ids"), (decoded_col, "decoded")) if name}
 
-    encode_leaf = text_function(spark, lambda texts: vocabulary.load().encode(texts), "array<int>", ENCODING_SLICE_BYTES)
-    encode = text_function(spark, lambda texts: finish(vocabulary.load().encode(texts)), _TOKENS, ENCODING_SLICE_BYTES)
+    encode_leaf = text_function(spark, ids_of, "array<int>", ENCODING_SLICE_BYTES)
+    encode = text_function(spark, lambda texts: finish(ids_of(texts)), _TOKENS, ENCODING_SLICE_BYTES)
     long = store(by_position(docs.where(is_long)), "long-texts").toDF(*docs.columns)
     leaves = map_texts(
         long.select(*named(keys), text.alias("text")),

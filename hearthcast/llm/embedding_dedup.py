@@ -48,7 +48,8 @@ class CrossPolytope:
         trial = cls(width, hashes, 1, min(probes, _AXES_PER_HASH**hashes), seed)
         first, noise = np.random.default_rng(seed).standard_normal((2, _TRIAL_PAIRS, vertices // 2))
         first = _unit(first)
-        second = threshold * first + math.sqrt(1 - threshold**2) * _unit(noise - np.vecdot(noise, first)[:, None] * first)
+        sideways = _unit(noise - np.vecdot(noise, first)[:, None] * first)
+        second = threshold * first + math.sqrt(1 - threshold**2) * sideways
         hits = (trial.keys(first) == trial.keys(second)[:, :1]).any(axis=1).sum()
         chance = max(hits - 2 * math.sqrt(hits), 1) / _TRIAL_PAIRS
         return replace(trial, tables=math.ceil(math.log1p(-target_recall) / math.log1p(-chance)))

@@ -59,7 +59,8 @@ class Forest:
     def nodes(self, prefix: int) -> Column:
         """The node that each of a document's ``paths`` passes after ``prefix`` digits."""
         shift = self.digit_bits * (self.depth - prefix)
-        nodes = (f"xxhash64({prefix}, {tree}, shiftrightunsigned(paths[{tree}], {shift}))" for tree in range(self.trees))
+        prefixes = (f"shiftrightunsigned(paths[{tree}], {shift})" for tree in range(self.trees))
+        nodes = (f"xxhash64({prefix}, {tree}, {digits})" for tree, digits in enumerate(prefixes))
         return F.expr(f"array({', '.join(nodes)})")
 
     def chance(self, similarity: np.ndarray, prefix: int) -> np.ndarray:

@@ -11,7 +11,7 @@ from hearthcast.llm.arrays import dense_codes, distinct_pairs, offsets_of, owner
 from hearthcast.llm.frames import text_slices
 from hearthcast.llm.words import Words, byte_set, read_bytes
 
-GRAM_BYTES = 4
+GRAM_BYTES, MAX_STEM_BYTES = 4, 8
 MAX_TERMS = 100_000
 
 _SEPARATORS = byte_set(bytes(byte for byte in range(128) if not chr(byte).isalnum()))
@@ -25,7 +25,7 @@ _DOUBT = 1.0
 class Terms:
     """Lower-cased texts as ``codes`` of their distinct words, ``counts`` per text, and the terms of those words.
 
-    ``keys`` holds a key for each distinct word, and then for the n-grams of each, ``gram_counts`` per word.
+    ``keys`` holds a key for each distinct word, and then for the n-grams and stems of each, ``gram_counts`` per word.
     """
 
     codes: np.ndarray
@@ -40,17 +40,21 @@ class Terms:
         example = np.empty(len(hashes), np.int64)
         example[codes] = np.arange(len(codes))
         starts, lengths = words.starts[example], words.ends[example] - words.starts[example]
-        gram_counts = np.maximum(lengths - GRAM_BYTES + 1, 1)
-        grams = read_bytes(words.data, ranges(starts, gram_counts), np.repeat(lengths.clip(max=GRAM_BYTES), gram_counts))
-        grams[offsets_of(gram_counts)[:-1]] |= np.uint64(1 << 63)
-        return cls(codes, words.counts, np.append(hashes, grams), gram_counts)
+        inner = np.maximum(lengths - GRAM_BYTES + 1, 1)
+        gram_counts = inner + (lengths - GRAM_BYTES).clip(0, MAX_STEM_BYTES - GRAM_BYTES + 1)
+        # Numbers below 0 stand for the n-grams inside a word, and those from 0 for its ever longer stems.
+        word, number = owners(gram_counts), ranges(-inner, gram_counts)
+        first = starts[word] + np.where(number < 0, inner[word] + number, 0)
+        grams = read_bytes(words.data, first, np.minimum(GRAM_BYTES + number.clip(0), lengths[word]))
+        return cls(codes, words.counts, np.append(hashes, np.where(number < 0, grams, ~grams)), gram_counts)
 
     def per_text(self) -> tuple[np.ndarray, np.ndarray]:
         """Each text's distinct terms, as text numbers and keys."""
         term, keys = dense_codes(self.keys)
         text, word = distinct_pairs(owners(self.counts), self.codes)
         grams = ranges(len(self.gram_counts) + offsets_of(self.gram_counts)[word], self.gram_counts[word])
-        text, term = distinct_pairs(np.append(text, np.repeat(text, self.gram_counts[word])), term[np.append(word, grams)])
+        text = np.append(text, np.repeat(text, self.gram_counts[word]))
+        text, term = distinct_pairs(text, term[np.append(word, grams)])
         return text, keys[term]
 
 
@@ -67,7 +71,8 @@ def build_lexicon(unmarked: pa.Array, marked: pa.Array) -> tuple[np.ndarray, np.
     """
     counts = [pc.value_counts(keys) for _, keys in _occurrences(pa.concat_arrays([unmarked, marked]))]
     totals = pa.Table.from_struct_array(pa.concat_arrays(counts)).group_by("values").aggregate([("counts", "sum")])
-    widespread = totals.filter(pc.field("counts_sum") > 1).sort_by([("counts_sum", "descending"), ("values", "ascending")])
+    repeated = totals.filter(pc.field("counts_sum") > 1)
+    widespread = repeated.sort_by([("counts_sum", "descending"), ("values", "ascending")])
     lexicon, texts_with = (widespread[name][:MAX_TERMS].to_numpy() for name in ("values", "counts_sum"))
 
     pairs = [(text, places_in(lexicon, keys)) for text, keys in _occurrences(marked)]

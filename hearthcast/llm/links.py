@@ -45,7 +45,8 @@ class Verifier:
 
         Pairs that meet in one of the first ``done_tables`` are taken as verified before.
         """
-        tiles = self._tiles(items, done_tables).repartition("bucket", "tile").sortWithinPartitions("bucket", "tile", "id")
+        tiles = self._tiles(items, done_tables).repartition("bucket", "tile")
+        tiles = tiles.sortWithinPartitions("bucket", "tile", "id")
         return store(map_batches(tiles, lambda batches: map(self._findings, _whole_tiles(batches)), _FINDINGS), "links")
 
     def _tiles(self, items: DataFrame, done_tables: int) -> DataFrame:

@@ -167,6 +167,7 @@ class _Outline:
             furniture -= {"header"}
         parent = self._current
         self._articles += name == "article"
+        names_a_place = name in ("article", "main") or (label and name not in INLINE)
         element = _Element(
             name,
             label,
@@ -174,7 +175,7 @@ class _Outline:
             suspect=bool(furniture) and name not in ("body", "html", "main"),
             landmark=name in ("h1", "main") or (name == "article" and self._articles == 1 and not furniture),
             block=parent.block if name in INLINE else name,
-            container=name + label if name in ("article", "main") or (label and name not in INLINE) else parent.container,
+            container=name + label if names_a_place else parent.container,
         )
         self.events.append((element, _OPEN))
         if name not in VOID and not (name == "svg" and attributes.endswith("/")):

@@ -29,7 +29,8 @@ DEDUPLICATED_LINES = r"""
         WHERE length(line) >= 10
     ),
     staying AS (
-        SELECT place FROM firsts EXCEPT SELECT place FROM variants QUALIFY place > min(place) OVER (PARTITION BY variant)
+        SELECT place FROM firsts
+        EXCEPT SELECT place FROM variants QUALIFY place > min(place) OVER (PARTITION BY variant)
     ),
     judged AS (SELECT *, place IN (FROM staying) OR NOT regexp_matches(line, '[^\s\v]') AS stays FROM lines)
     SELECT doc_id,
@@ -56,7 +57,9 @@ NEAR_DUPLICATE_CLASSES = f"""
 """
 
 BEST_INNER_PRODUCTS = f"""
-    WITH quantised AS (SELECT vec_id, list_transform(vector, lambda x: floor(256 * x)) AS vector FROM ({_USABLE_VECTORS})),
+    WITH quantised AS (
+        SELECT vec_id, list_transform(vector, lambda x: floor(256 * x)) AS vector FROM ({_USABLE_VECTORS})
+    ),
     scored AS (
         SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.vector, c.vector)::BIGINT AS score
         FROM quantised q JOIN quantised c ON q.vec_id <> c.vec_id WHERE q.vec_id % 50 = 0

@@ -16,7 +16,8 @@ import numpy as np
 
 from hearthcast.llm.arrays import GOLDEN, mix, run_offsets
 
-_BEYOND = np.iinfo(np.int32).max
+# Context that reaches past the words at hand, and so lies in no window.
+_BEFORE, _BEYOND = np.int32(-1), np.int32(2**31 - 1)
 
 
 @dataclass(frozen=True)
@@ -54,7 +55,7 @@ class Symbols:
 
     def _decided_by(self, names: np.ndarray, first_gap: np.ndarray, last_gap: np.ndarray) -> "Symbols":
         """New symbols that depend on the old ones around the gaps from ``first_gap`` to ``last_gap``."""
-        return Symbols(names, np.append(np.int32(-1), self.starts)[first_gap], np.append(self.stops, np.int32(_BEYOND))[last_gap])
+        return Symbols(names, np.append(_BEFORE, self.starts)[first_gap], np.append(self.stops, _BEYOND)[last_gap])
 
 
 class RangePrints:

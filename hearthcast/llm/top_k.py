@@ -83,7 +83,8 @@ def top_inner_products(
     block_rows = max(block_values // width, 1)
     query_blocks = math.ceil(n_queries / block_rows)
     queries = queries.withColumn("query_block", F.pmod(F.xxhash64("id"), F.lit(query_blocks)).cast("int"))
-    candidates, numbers, longest = _by_length(candidates, partitions_for(spark, n_candidates, MIN_BLOCK_ROWS, block_rows))
+    blocks = partitions_for(spark, n_candidates, MIN_BLOCK_ROWS, block_rows)
+    candidates, numbers, longest = _by_length(candidates, blocks)
     rotation, leading = _singular_directions(candidates, width, leading_energy)
 
     def search_tile(asking: pa.Table, offered: pa.Table) -> pa.Table:
@@ -169,7 +170,8 @@ def _usable_rows(frame: DataFrame, id_col: str, vector_col: str, number: str) ->
     """``id``, ``vector`` and ``norm`` of the rows that take part, their number, and the most components of any."""
     square = F.aggregate(F.col("vector").cast("array<double>"), F.lit(0.0), lambda total, x: total + x * x)
     rows = (
-        frame.select(column(id_col).cast("long").alias("id"), column(vector_col).cast(f"array<{number}>").alias("vector"))
+        frame.select(column(id_col).cast("long"), column(vector_col).cast(f"array<{number}>"))
+        .toDF("id", "vector")
         .where(F.col("id").isNotNull() & is_usable(F.col("vector")))
         .groupBy("id")
         .agg(F.min("vector").alias("vector"))

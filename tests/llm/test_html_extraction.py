@@ -11,6 +11,7 @@ from hearthcast.llm.html_extraction import TokenWeights, best_region, extract_ma
 from tests.llm.helpers import by_sql, in_order, prose, results, table
 
 PAGES = "page_id long, html string, content string"
+ARTICLE = ["Fish & chips", "One bold word, a link and 1 < 2.", "Second block.", "First item", "Second item", "End."]
 FURNISHED = """<!DOCTYPE html><html><head><title>Title words</title><style>p > b {}</style>
 <script>let end = "</p>" < 3;</script></head><body class="has-sidebar">
 <header><h1>Site name</h1></header><div id="cookieNotice">We use cookies, many of them, all day long.</div>
@@ -34,7 +35,7 @@ def test_the_scan_finds_the_best_of_all_ranges(scores):
 @pytest.mark.parametrize(
     "page, blocks",
     [
-        (FURNISHED, ["Fish & chips", "One bold word, a link and 1 < 2.", "Second block.", "First item", "Second item", "End."]),
+        (FURNISHED, ARTICLE),
         ("<form><h1>All in</h1><p>one form</p><nav>menu</nav></form>", ["All in", "one form"]),
         ("<div>one<br> <br>two &lt;b&gt; &amp;amp;</div>", ["one", "two <b> &amp;"]),
         ("no markup at all", ["no markup at all"]),
@@ -75,7 +76,8 @@ def test_odd_rows(spark):
 def test_the_query_gives_each_pages_article(spark, medium_dir):
     expected = []
     for page in by_sql(medium_dir, "FROM pages ORDER BY page_id").to_pylist():
-        blocks = re.sub("</?b>", "", re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1])
-        text = "\n\n".join(" ".join(html.unescape(block).split()) for block in re.split("<.*?>", blocks) if block.strip())
+        article = re.sub("</?b>", "", re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1])
+        blocks = (html.unescape(block).split() for block in re.split("<.*?>", article))
+        text = "\n\n".join(" ".join(words) for words in blocks if words)
         expected.append((page["page_id"], page["url"], text, len(text)))
     assert sorted(map(tuple, queries.main_texts(spark, medium_dir).collect())) == expected

@@ -47,7 +47,7 @@ def edited(chance: random.Random, line: str) -> str:
 def test_lines_go_exactly_if_an_earlier_one_is_close_enough(spark, max_edits, min_edit_chars):
     chance = random.Random(3)
     originals = ["", " ", "a", "ab", "ba", "a" * 40, *(prose(chance, size) for size in range(1, 24))]
-    docs = [(number, "\n".join(edited(chance, line) for line in chance.choices(originals, k=5))) for number in range(45)]
+    docs = [(n, "\n".join(edited(chance, line) for line in chance.choices(originals, k=5))) for n in range(45)]
     found = results(remove_repeated_lines(table(spark, docs), max_edits, min_edit_chars), *COLUMNS)
     assert found == by_hand(docs, max_edits, min_edit_chars)
 
@@ -58,7 +58,8 @@ def test_odd_rows(spark):
     docs = [(None, line), (1, None), (2, ""), (3, f"{line}\n\n{line}"), (4, long), (5, f"own\n{changed}")]
     docs += [(6, "twice"), (6, "twice"), (7, f"{line}!\nfirst"), (7, "second\nthird")]
     expected = [(None, line, 1, 0), (1, None, 0, 0), (2, "", 0, 0), (3, f"{line}\n", 3, 1), (4, long, 1, 0)]
-    expected += [(5, "own", 2, 1), (6, "twice", 1, 0), (6, "twice", 1, 0), (7, "first", 2, 1), (7, "second\nthird", 2, 0)]
+    expected += [(5, "own", 2, 1), (6, "twice", 1, 0), (6, "twice", 1, 0)]
+    expected += [(7, "first", 2, 1), (7, "second\nthird", 2, 0)]
     assert results(remove_repeated_lines(table(spark, docs)), *COLUMNS) == in_order(expected)
 
 

@@ -69,7 +69,8 @@ def test_rules_that_look_across_white_space_get_whole_texts(path):
 
 def test_any_ids_decode_as_in_the_library(path, tokenizer):
     chance, size = random.Random(1), tokenizer.get_vocab_size()
-    lists = [[chance.choice([chance.randrange(256), chance.randrange(size + 999), size - 1]) for _ in range(n % 9)] for n in range(900)]
+    pool = [*range(256), *chance.sample(range(size), 256), *range(size - 9, size + 9)]
+    lists = [chance.choices(pool, k=number % 9) for number in range(900)]
     decoded = Vocabulary(Path(path).read_text()).decode(pa.array([*lists, None, [None]], pa.list_(pa.int32())))
     assert decoded.to_pylist() == [*(tokenizer.decode(ids, skip_special_tokens=False) for ids in lists), "", ""]
 
@@ -145,7 +146,8 @@ def test_odd_pieces(spark):
 
 def test_sequences_hold_every_document_in_full(spark):
     path, chance = tokenizer_file(queries.PACKING_TOKENIZER), random.Random(3)
-    docs = [(None, "no id"), (1, None), (2, ""), (3, " a" * 15), (4, " a" * 16), (5, " a" * 31), (6, prose(chance, 9_000))]
+    docs = [(None, "no id"), (1, None), (2, ""), (3, " a" * 15), (4, " a" * 16), (5, " a" * 31)]
+    docs.append((6, prose(chance, 9_000)))
     packed = pack_pieces(cut_pieces(table(spark, [*docs, docs[2]]), path, capacity=16, end_id=2), 16)
     sequences = {row.sequence_id: np.frombuffer(row.tokens, "<u4") for row in assemble_sequences(packed).collect()}
     restored, tokenizer = defaultdict(list), Tokenizer.from_file(path)

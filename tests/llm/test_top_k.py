@@ -53,7 +53,8 @@ def test_odd_rows_take_no_part_and_few_candidates_are_all_returned(spark):
 
 def test_integer_scores_are_exact_up_to_the_limit_of_their_type(spark):
     rows = [(0, [2**31 + 1]), (1, [2**31 + 3]), (2, [2**40])]
-    assert search(spark, rows, INTEGERS, 2, "vec_id = 0") == [(0, 1, 2, 2**63 - 1), (0, 2, 1, (2**31 + 1) * (2**31 + 3))]
+    expected = [(0, 1, 2, 2**63 - 1), (0, 2, 1, (2**31 + 1) * (2**31 + 3))]
+    assert search(spark, rows, INTEGERS, 2, "vec_id = 0") == expected
 
 
 @pytest.mark.parametrize("rows", [[], [(1, [1])]])
