@@ -32,7 +32,7 @@ def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the passages of 50 words or more that an earlier document has, and the documents that have nothing else."""
+    """Remove passages of 50 words or more that an earlier document has, and the documents that have nothing else."""
     return _shortened(remove_repeated_passages(_boxed(docs)), docs)
 
 
