@@ -103,7 +103,9 @@ class EncodeFeaturesModel(Model, _Encodes, DefaultParamsReadable, DefaultParamsW
 
     def _transform(self, homes: DataFrame) -> DataFrame:
         encoder = FeatureEncoder([self.steps])
-        vector = array_to_vector(encoder.scaled(self.getOrDefault(self.fillNulls))).alias(self.getFeaturesCol())
+        scaled = encoder.scaled(self.getOrDefault(self.fillNulls))
+        numbers = F.transform(scaled, lambda value: F.coalesce(value, F.lit(float("nan"))))
+        vector = array_to_vector(numbers).alias(self.getFeaturesCol())
         return encoder.with_codes(homes).select(*map(quoted, homes.columns), vector)
 
     def write(self) -> DefaultParamsWriter:

@@ -22,7 +22,11 @@ def fit_adaboost_trees(rows: TrainingRows, trial: Trial) -> WeightedMedian:
     """Boost trees of depth 3. Settings: ``n_rounds`` and ``learning_rate``."""
     learner = DecisionTreeRegressor(labelCol="label_kwh", weightCol="weight", maxDepth=TREE_DEPTH, seed=rows.seed)
     labels = rows.labels(trial)
-    return _boost(rows, trial, lambda weighted: formula_of(learner.fit(with_vectors(weighted)), labels.low, labels.high))
+
+    def fit_member(weighted: DataFrame) -> Formula:
+        return formula_of(learner.fit(with_vectors(weighted)), labels.low, labels.high)
+
+    return _boost(rows, trial, fit_member)
 
 
 def fit_adaboost_linear(rows: TrainingRows, trial: Trial) -> WeightedMedian:

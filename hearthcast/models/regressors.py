@@ -78,7 +78,7 @@ class WeightedMedian(Formula):
     votes: list[float]
 
     def sql(self) -> str:
-        ballots = (f"struct({member.sql()} AS kwh, {vote!r}D AS votes)" for member, vote in zip(self.members, self.votes))
+        ballots = (f"struct({own.sql()} AS kwh, {vote!r}D AS votes)" for own, vote in zip(self.members, self.votes))
         return f"""aggregate(
             sort_array(array({", ".join(ballots)})),
             struct(0D AS kwh, 0D AS votes),

@@ -102,7 +102,8 @@ class MeasureModels:
         key = f"concat(measure_code, '/', {sql_text(fuel) if fuel else 'fuel'})"
         homes = homes.withColumn("model_no", F.expr(remap_sql(key, self._numbers)).cast("int"))
         homes = self._encoder.with_codes(homes, "model_no").withColumn("scaled", self._encoder.scaled(True, "model_no"))
-        homes, kwh, helpers = with_vectors(homes), F.when(F.lit(False), 0.0), ["model_no", "codes", "scaled", "features"]
+        homes, kwh = with_vectors(homes), F.when(F.col("model_no").isNull(), F.lit(None).cast("double"))
+        helpers = ["model_no", "codes", "scaled", "features"]
         for number, (own_fuel, trees) in enumerate(self._trees):
             if fuel in (None, own_fuel):
                 helpers.append(trees.getPredictionCol())

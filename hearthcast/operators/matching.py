@@ -43,7 +43,8 @@ class Matcher:
         stated = requests.select(F.explode(F.map_keys("facts"))).distinct()
         fields = sorted(row[0] for row in collect_settings(stated, "the list of stated fields"))
         facts = array_of((f"facts[{sql_text(field)}]" for field in fields), "string")
-        held = array_of((quoted(name) if name in homes.columns else "NULL" for name in map(column_of, fields)), "string")
+        columns = (quoted(name) if name in homes.columns else "NULL" for name in map(column_of, fields))
+        held = array_of(columns, "string")
 
         self._block_rows = block_rows
         self._requests = requests.withColumn("traits", facts).drop("facts")
@@ -67,7 +68,8 @@ class Matcher:
     def mean_use(self) -> DataFrame:
         """Per request, the number of matching homes and their mean use."""
         means = (F.try_divide(F.sum(f"sum_{name}"), F.sum(f"n_{name}")).alias(mean) for mean, name in MEAN_USE.items())
-        summary = self._sums_by_block().groupBy("gisjoin", "traits").agg(F.sum("n_matching").alias("n_matching"), *means)
+        by_profile = self._sums_by_block().groupBy("gisjoin", "traits")
+        summary = by_profile.agg(F.sum("n_matching").alias("n_matching"), *means)
         by_request = self._requests.join(as_lookup(summary, "profile-use"), ["gisjoin", "traits"], "left")
         return by_request.fillna({"n_matching": 0}).select("request_id", "gisjoin", "n_matching", *MEAN_USE)
 
@@ -110,7 +112,8 @@ class Matcher:
         """Hand each block its questions. A block with many is repeated in several lanes, which share them."""
         ship_library(questions.sparkSession)
         names, lanes = questions.columns, F.col("lanes")
-        busy = as_lookup(questions.groupBy(*_BLOCK).agg(F.ceil(F.count("*") / self._block_rows).alias("lanes")), "lanes")
+        needed = F.ceil(F.count("*") / self._block_rows).alias("lanes")
+        busy = as_lookup(questions.groupBy(*_BLOCK).agg(needed), "lanes")
         asked = questions.join(busy, _BLOCK).withColumn("lane", F.pmod(F.xxhash64(*names), lanes))
         groups = self._groups.join(busy, _BLOCK).withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
         # Both sides stem from the same tables, and naming their columns anew lets Spark tell them apart.

@@ -58,7 +58,7 @@ def path_below(spark: SparkSession, folder: str, uri: str = "_metadata.file_path
 
 
 def whole_files(spark: SparkSession, folder: str, names: str) -> DataFrame:
-    """One row per non-empty matching file at any depth: ``file_path`` below the folder, ``modified_at`` and ``text``."""
+    """Per non-empty matching file at any depth: ``file_path`` below the folder, ``modified_at`` and ``text``."""
     return spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter=names).select(
         path_below(spark, folder).alias("file_path"),
         F.col("_metadata.file_modification_time").alias("modified_at"),

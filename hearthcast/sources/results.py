@@ -118,8 +118,8 @@ def _csv_records(spark: SparkSession, folder: str) -> DataFrame:
         .join(as_lookup(headers, "result-headers"), "file")
         .where(F.col("line_text") != F.col("header"))
         .withColumn("cells", _cells(F.col("line_text")))
-        .withColumns({"values": F.transform("places", lambda place: _unquoted(F.get("cells", place))), "reason": reason})
-        .select("file_path", "block", "serial", "line_text", "values", "reason")
+        .withColumn("values", F.transform("places", lambda place: _unquoted(F.get("cells", place))))
+        .select("file_path", "block", "serial", "line_text", "values", reason.alias("reason"))
     )
 
 

@@ -131,7 +131,8 @@ def test_simulation_results_become_a_home_table(spark, small_dir, tmp_path):
     dotted = {name: field_of(name) for name in input_columns(expected)} | {b: a for a, b in RESULT_COLUMNS.items()}
     raw = expected.withColumnsRenamed(dotted).withColumn("out.unused", F.lit(1))
     savings = [name for name in raw.columns if name.endswith(".savings")]
-    deliveries = [{"2024_1_0": raw.drop(*savings), "2024_1_5_01": raw.withColumn("bldg_id", F.col("bldg_id") + 1)}, {"2024_1_5_01": raw}]
+    misnumbered = raw.withColumn("bldg_id", F.col("bldg_id") + 1)
+    deliveries = [{"2024_1_0": raw.drop(*savings), "2024_1_5_01": misnumbered}, {"2024_1_5_01": raw}]
     for number, delivery in enumerate(deliveries):
         for code, rows in delivery.items():
             rows.where(F.col("measure_code") == code).write.parquet(f"{tmp_path}/{number}/results/2024_1/{code}")
@@ -151,7 +152,8 @@ def test_result_lines_are_read_by_their_own_header_or_set_aside(spark, tmp_path)
     for stray in ("c.csv.tmp", "deeper/d.csv"):
         write_file(folder / stray, "bldg_id,in.state\n9,TV\n")
     loaded = homes.ingest_simulation_results(spark, str(tmp_path / "in"), str(tmp_path))
-    assert sorted(loaded.select("measure_code", "bldg_id", "in_state", "in_ducts", "out_electricity_kwh").collect()) == [
+    shown = loaded.select("measure_code", "bldg_id", "in_state", "in_ducts", "out_electricity_kwh")
+    assert sorted(shown.collect()) == [
         ("07", 1, "TV", 'say "a, b" \\', -25.0),
         ("07", 2, "BR", None, None),
         ("07", 3, "NA", " None", None),
@@ -164,7 +166,8 @@ def test_the_tract_list(spark, tmp_path):
     header = "puma_name,other,tract_gisjoin,state_abbreviation,state_name,county_name,nhgis_2010_county_gisjoin"
     lines = [f"{header},puma_gisjoin", *['"",1,007,NA, None ,"O\'B, ""é""",G1,'] * 2, "Area,2,g1,AK,Aland,C,G2,P"]
     found = lookups.ingest_tract_list(spark, str(write_file(tmp_path / "a.csv", "\n".join(lines))), str(tmp_path))
-    expected = [("007", "NA", " None ", 'O\'B, "é"', "G1", None, None, 2), ("g1", "AK", "Aland", "C", "G2", "P", "Area", 1)]
+    expected = [("007", "NA", " None ", 'O\'B, "é"', "G1", None, None, 2)]
+    expected += [("g1", "AK", "Aland", "C", "G2", "P", "Area", 1)]
     assert sorted(found.collect()) == expected and Inputs(spark, str(tmp_path))["tract_lookup"].count() == 2
     with pytest.raises(ValueError, match="lacks the column puma_gisjoin"):
         lookups.ingest_tract_list(spark, str(write_file(tmp_path / "b.csv", header)))
@@ -260,7 +263,8 @@ def test_half_built_climates_are_never_read(spark, small_dir, tmp_path, use_buil
     write_file(tmp_path / "current_climate/part-00000001-0000/part-0.parquet", "cut off")
     built.live_climate.replace(raw.current_climate.where(one_county))
     weather.merge_delivery(raw["epw_lines"], raw.counties.where(one_county), data_dir)
-    whole = {job: job(spark, small_dir).toArrow() for job in (weather.homes_current_weather, weather.homes_future_weather)}
+    jobs = weather.homes_current_weather, weather.homes_future_weather
+    whole = {job: job(spark, small_dir).toArrow() for job in jobs}
     for job, expected in whole.items():
         assert_same_rows(job(spark, data_dir), expected)
 

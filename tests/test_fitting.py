@@ -105,10 +105,10 @@ def test_boosted_trees_equal_boosting_by_hand(rows_in, data, predict):
     rows, smaller = rows_in(3), BOOSTING | {"n_trees": 4, "max_depth": 2}
     for trial in (Trial(0, BOOSTING), Trial(0, smaller, held_out=1)):
         x, y = (values[np.arange(N_HOMES) % 3 != trial.held_out] for values in data)
-        expected = np.zeros(len(y))
+        expected, depth = np.zeros(len(y)), trial.settings["max_depth"]
         # The first tree counts in full, and the gradient of the squared error is twice the residual.
         for step in [1, *[2 * 0.3] * (trial.settings["n_trees"] - 1)]:
-            expected += step * tree_by_hand(x, y - expected, np.ones(len(y)), trial.settings["max_depth"], MIN_LEAF_HOMES)
+            expected += step * tree_by_hand(x, y - expected, np.ones(len(y)), depth, MIN_LEAF_HOMES)
         np.testing.assert_allclose(predict(fit_boosted_trees(rows, trial), x), expected, rtol=1e-5)
 
 
@@ -134,8 +134,9 @@ def test_adaboost_survives_lost_caches(spark, rows_in, data, predict, monkeypatc
 
 @pytest.mark.parametrize("row_share", [1e-9, 0.002])
 def test_a_forest_leaves_out_the_trees_whose_sample_is_empty(rows_in, data, predict, row_share):
-    settings = {"n_trees": 20, "max_depth": 3, "min_leaf_homes": 1, "features_per_split": "sqrt", "row_share": row_share}
-    assert predict(fit_forest(rows_in(1), Trial(0, settings)), data[0]).mean() == pytest.approx(data[1].mean(), rel=0.1)
+    settings = {"n_trees": 20, "max_depth": 3, "min_leaf_homes": 1, "features_per_split": "sqrt"}
+    forest = fit_forest(rows_in(1), Trial(0, settings | {"row_share": row_share}))
+    assert predict(forest, data[0]).mean() == pytest.approx(data[1].mean(), rel=0.1)
 
 
 @pytest.mark.parametrize("learner", ["trees", "linear"])

@@ -198,7 +198,7 @@ def test_adaboost_jobs_report_their_best_candidate(spark, small_dir, tmp_path, j
     assert r2(column(train, "label_kwh"), column(train, "predicted_kwh")) > 0.5
 
 
-def test_nothing_trains_while_a_prediction_is_timed_and_a_stop_leaves_whole_rows(spark, small_dir, tmp_path, monkeypatch):
+def test_nothing_trains_during_a_timing_and_a_stop_leaves_whole_rows(spark, small_dir, tmp_path, monkeypatch):
     events, tune, score = [], study.Study.tune, study._subset_scores
 
     def watched(name: str, action):

@@ -177,12 +177,14 @@ def test_payback(spark, tables):
         out_site_energy_kwh_savings=saved,
     )
     block = {"measure_info_file": "lamps.yml", "upgrade_name": "Lamps"}
-    costs = [{"measure_code": name, "dollars": dollars} for name, dollars in [(code, 1), (code, 120), (code, None), ("x", 5)]]
+    measure = block | {"measure_id": 9, "measure_name": "Lamps", "measure_code": code, "release_code": "2024_1"}
+    entered = [(code, 1), (code, 120), (code, None), ("unknown", 5)]
+    costs = [{"measure_code": name, "dollars": dollars} for name, dollars in entered]
     data_dir = tables(
         homes_2024=raw,
         homes_2022=[],
         fuel_prices=PRICES,
-        measure_list=[block | {"measure_id": 9, "measure_name": "Lamps", "measure_code": code, "release_code": "2024_1"}],
+        measure_list=[measure],
         upgrade_rules=[block | {"block_no": 1, "block_json": '{"options":[{"apply_logic":"Lighting|Bulb"}]}'}],
         estimate_requests=asking(json.dumps(BODY), "{}", measure_costs=costs),
     )
