@@ -25,7 +25,7 @@ _WINDOWS_PER_RUN = 512
 
 # A training step takes so many documents, and learns from the highest-scoring windows of each.
 _BATCH_DOCS, _BATCH_WINDOWS = 32, 8
-_NETWORK_RATE, _EMBEDDING_RATE, _DROPOUT = 0.01, 0.003, 0.05
+_NETWORK_RATE, _EMBEDDING_RATE, _DROPOUT = 0.01, 0.0002, 0.05
 
 
 @dataclass(frozen=True)
