@@ -2,5 +2,6 @@
 
 A job is called as ``job(spark, data_dir)`` and returns a DataFrame. Jobs that write files also take
 ``output_dir``; without it they write to a scratch folder that lasts as long as the application.
+Jobs that predict need ``models_dir``, the output of a training job.
 The ``*_sql`` modules state the same results in DuckDB SQL, for the tests to compare against.
 """

@@ -123,9 +123,11 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     finally:
         stream.close()
     hadoop = spark._jvm.org.apache.hadoop.fs
-    replacing = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    replacing[0] = hadoop.Options.Rename.OVERWRITE
-    hadoop.FileUtil.rename(file_system, unfinished, hadoop.Path(path), replacing)
+    # Some file systems replace an earlier version only if they are told to.
+    if not file_system.rename(unfinished, hadoop.Path(path)):
+        replacing = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        replacing[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileUtil.rename(file_system, unfinished, hadoop.Path(path), replacing)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
