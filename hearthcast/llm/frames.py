@@ -108,7 +108,10 @@ def map_batches(frame: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]],
 
 
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    return bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy(), slice_bytes)
+    """Bounded slices of texts. Afterwards the memory that they needed goes back, since workers outlive their tasks."""
+    yield from bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy(), slice_bytes)
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def map_texts(

@@ -138,6 +138,8 @@ class SharedVocabulary:
 def _loaded(definition: str) -> Vocabulary:
     # Spark already runs one worker per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    # Arrow's own allocator would hold on to the large buffers that every slice needs only briefly.
+    pa.set_memory_pool(pa.system_memory_pool())
     return Vocabulary(definition)
 
 
