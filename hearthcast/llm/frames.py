@@ -81,8 +81,8 @@ def store(frame: DataFrame, label: str) -> DataFrame:
         return materialize(frame, label)
 
 
-def store_for_texts(frame: DataFrame, label: str) -> DataFrame:
-    """Store findings that will be joined to the texts. If they measure small enough, no text need be shuffled."""
+def store_lookup(frame: DataFrame, label: str) -> DataFrame:
+    """Store the small side of a join. If it measures small enough to broadcast, the other side isn't shuffled."""
     with _freeing_shuffles(frame.sparkSession):
         return as_lookup(frame, label, MAX_BROADCAST_BYTES)
 

@@ -25,7 +25,7 @@ from hearthcast.llm.arrays import (
     ranges,
     run_offsets,
 )
-from hearthcast.llm.frames import column, fingerprint, named, store, store_for_texts, text_function
+from hearthcast.llm.frames import column, fingerprint, named, store, store_lookup, text_function
 from hearthcast.llm.links import BLOCK_ITEMS, Similarity, Verifier, distinct_items, with_groups
 from hearthcast.llm.words import Words
 
@@ -105,11 +105,11 @@ def jaccard_classes(
     # No round goes below the prefix that would do if all links lay at the threshold, so texts are fetched once.
     shortest = forest.longest_prefix(np.array([threshold]), np.ones(1), target_recall)
     nodes = items.select("id", F.explode(forest.nodes(shortest)).alias("node"))
-    shared = store(nodes.groupBy("node").count().where(F.col("count") > 1), "shared-nodes")
+    shared = store_lookup(nodes.groupBy("node").count().where(F.col("count") > 1).select("node"), "shared-nodes")
     identity = ["id", "print_a", "print_b"]
     wanted = items.join(nodes.join(shared, "node").select("id").distinct(), "id").select(identity)
     crowded = store(
-        texts.join(store_for_texts(wanted, "crowded"), identity)
+        texts.join(store_lookup(wanted, "crowded"), identity)
         .dropDuplicates(identity)
         .join(items, identity)
         .select("id", "copies", "paths", "content", F.octet_length("content").alias("bytes")),

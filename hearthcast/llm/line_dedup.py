@@ -13,7 +13,7 @@ variants left out have no partner.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthcast.llm.frames import column, fingerprint, named, row_keys, store, store_for_texts, with_results
+from hearthcast.llm.frames import column, fingerprint, named, row_keys, store, store_lookup, with_results
 
 
 def remove_repeated_lines(
@@ -54,11 +54,11 @@ def remove_repeated_lines(
     )
     if max_edits:
         half_keys = distinct.select(F.col("earliest").alias("place"), F.explode("halves").alias("key"))
-        suspects = store_for_texts(_with_shared_key(half_keys).select("place").distinct(), "suspects")
+        suspects = store_lookup(_with_shared_key(half_keys).select("place").distinct(), "suspects")
         repeats = repeats.union(_near_repeats(store(lines.join(suspects, "place").distinct(), "suspect-lines")))
 
     removed = repeats.select("place.*").groupBy(*keys).agg(F.collect_set("line_no").alias("line_numbers"))
-    removed = store_for_texts(removed, "removed-lines")
+    removed = store_lookup(removed, "removed-lines")
     return with_results(docs, keys, removed, lambda found: _without_lines(text_col, found["line_numbers"]))
 
 

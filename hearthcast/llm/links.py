@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hearthcast.llm.arrays import bounded_slices, owners, ranges, row_sums, run_offsets
 from hearthcast.llm.components import connected_components, merge_roots
-from hearthcast.llm.frames import column, map_batches, store, store_for_texts, with_results
+from hearthcast.llm.frames import column, map_batches, store, store_lookup, with_results
 
 BLOCK_ITEMS = 2_000
 BLOCK_BYTES = 4 << 20
@@ -149,7 +149,7 @@ def with_groups(
         group = F.coalesce(found["component"], own)
         return {"n_links": F.coalesce(found["links"], F.lit(0)), group_col: group, "kept": group.eqNullSafe(own)}
 
-    return with_results(frame, {"id": own}, store_for_texts(results, "linked-rows"), outputs)
+    return with_results(frame, {"id": own}, store_lookup(results, "linked-rows"), outputs)
 
 
 def _tile_offsets(rows: pa.RecordBatch) -> np.ndarray:

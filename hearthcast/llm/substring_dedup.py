@@ -25,7 +25,7 @@ from hearthcast.llm.frames import (
     named,
     row_keys,
     store,
-    store_for_texts,
+    store_lookup,
     text_slices,
     unused_name,
     with_results,
@@ -61,7 +61,7 @@ def remove_repeated_passages(
         .agg((F.min("doc_id") < F.max("doc_id")).alias("shared"), (F.min("print") < F.max("print")).alias("varied"))
         .where("shared")
     )
-    revealed = store(stretches.join(store(shared, "shared-anchors"), "anchor"), "revealed")
+    revealed = store(stretches.join(store_lookup(shared, "shared-anchors"), "anchor"), "revealed")
     revealed = store(_mark_repeats(revealed), "verified")
 
     doubtful = (
@@ -69,7 +69,7 @@ def remove_repeated_passages(
         .groupBy(*keys)
         .agg(F.collect_set(F.struct("anchor", "first", "count")).alias("stretches"))
     )
-    doubtful = texts.join(store_for_texts(doubtful, "doubtful"), list(keys))
+    doubtful = texts.join(store_lookup(doubtful, "doubtful"), list(keys))
     windows = store(map_texts(doubtful, partial(_windows, window=window), _STRETCH), "windows")
     repeats = (
         revealed.unionByName(_mark_repeats(windows), allowMissingColumns=True)
@@ -85,7 +85,7 @@ def remove_repeated_passages(
                 yield _cut(batch[rows], found[rows], window)
 
     name, text = unused_name(docs, "cut"), column(text_col)
-    repeats = store_for_texts(repeats, "repeats")
+    repeats = store_lookup(repeats, "repeats")
     results = {field: F.col(name)[field] for field in ("n_words", "n_removed", "removed")}
     return (
         with_results(docs, keys, repeats, lambda found: {name: cut.asNondeterministic()(text, found["repeats"])})
