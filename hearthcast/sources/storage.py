@@ -117,17 +117,18 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write under a hidden name and then rename, so that a stop never leaves a part of the file in its place."""
     folder, _, name = path.rpartition("/")
     file_system, unfinished = _locate(spark, f"{folder}/.{name}.{uuid.uuid4().hex[:8]}")
+    if file_system.getUri().getScheme() == "file":
+        # The local file system would add a checksum file that doesn't follow the rename.
+        file_system = file_system.getRawFileSystem()
     stream = file_system.create(unfinished, False)
     try:
         stream.write(content)
     finally:
         stream.close()
     hadoop = spark._jvm.org.apache.hadoop.fs
-    # Some file systems replace an earlier version only if they are told to.
-    if not file_system.rename(unfinished, hadoop.Path(path)):
-        replacing = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-        replacing[0] = hadoop.Options.Rename.OVERWRITE
-        hadoop.FileUtil.rename(file_system, unfinished, hadoop.Path(path), replacing)
+    replacing = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    replacing[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileUtil.rename(file_system, unfinished, hadoop.Path(path), replacing)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
