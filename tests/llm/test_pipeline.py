@@ -52,13 +52,13 @@ def test_without_labels_odd_rows_pass_every_stage(spark, tmp_path, docs):
     assert stage_results(spark, docs, [], tmp_path) == [dict(docs)] * 4 + [set(dict(docs))]
 
 
-def test_the_whole_run_keeps_good_originals_only(spark, small_dir):
-    packed = {row.doc_id for row in corpus_pipeline.run(spark, small_dir).collect()}
+def test_the_whole_run_keeps_good_originals_only(spark, medium_dir):
+    packed = {row.doc_id for row in corpus_pipeline.run(spark, medium_dir).collect()}
     sql = """
         SELECT doc_id, quality, doc_id > min(doc_id) OVER (PARTITION BY text) AS is_copy
         FROM documents LEFT JOIN labels USING (doc_id)
     """
-    docs = by_sql(small_dir, sql).to_pylist()
+    docs = by_sql(medium_dir, sql).to_pylist()
     good = {doc["doc_id"] for doc in docs if doc["quality"] == 1 and not doc["is_copy"]}
     assert packed.isdisjoint(doc["doc_id"] for doc in docs if doc["quality"] == 0 or doc["is_copy"])
     assert len(packed & good) >= 0.9 * len(good)
