@@ -179,18 +179,6 @@ def _text_logits(window_logits: np.ndarray, per_text: np.ndarray) -> np.ndarray:
     return np.logaddexp.reduceat(window_logits.astype(float), offsets_of(per_text)[:-1])
 
 
-def _bucket(hashes: np.ndarray) -> np.ndarray:
-    return (hashes & np.uint64(BUCKETS - 1)).view(np.int64)
-
-
-def _character_grams(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets of all words' n-grams, and each word's number of them. A word's first n-gram is marked as such."""
-    counts = np.maximum(ends - starts - GRAM_BYTES + 1, 1)
-    grams = read_bytes(data, ranges(starts, counts), np.repeat(np.minimum(ends - starts, GRAM_BYTES), counts))
-    grams[offsets_of(counts)[:-1]] |= np.uint64(1 << 63)
-    return _bucket(mix(grams)), counts
-
-
 def _texts_within(examples: DataFrame, max_bytes: int) -> pa.Array:
     """The texts in the order of their draw, leaving out each that would no longer fit."""
     left_out = []
