@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthcast.llm.arrays import GOLDEN, as_matrix, as_rows, mix
+from hearthcast.llm.cliques import Similarity, find_cliques
 from hearthcast.llm.frames import column, fingerprint, named, store
-from hearthcast.llm.links import BLOCK_ITEMS, Similarity, Verifier, distinct_items, with_groups
+from hearthcast.llm.links import BLOCK_ITEMS, Verifier, distinct_items, with_groups
 from hearthcast.llm.vectors import is_usable
 from hearthcast.session import ship_library
 
@@ -112,8 +113,10 @@ def near_duplicate_vectors(
 
     ship_library(vectors.sparkSession)
     items = store(items.withColumns({"keys": buckets("content"), "bytes": F.lit(8 * width)}), "hashed-vectors")
-    findings = Verifier(partial(cosine_of, width=width), threshold, hashing.probes, block_items).verify(items)
-    return with_groups(vectors, id_col, "component_id", rows, items, findings)
+    verifier = Verifier(partial(cosine_of, width=width), threshold, hashing.probes, block_items)
+    homes = F.filter("keys", lambda _, slot: slot % hashing.probes == 0)
+    cliques = find_cliques(items, homes, verifier.prepare, closeness=math.cos(math.acos(threshold) / 2))
+    return with_groups(vectors, id_col, "component_id", rows, items, cliques, verifier.verify(items, cliques))
 
 
 def hadamard(columns: np.ndarray) -> np.ndarray:

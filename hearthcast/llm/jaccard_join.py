@@ -25,8 +25,9 @@ from hearthcast.llm.arrays import (
     ranges,
     run_offsets,
 )
+from hearthcast.llm.cliques import Similarity, find_cliques
 from hearthcast.llm.frames import column, fingerprint, named, store, store_lookup, text_function
-from hearthcast.llm.links import BLOCK_ITEMS, Similarity, Verifier, distinct_items, with_groups
+from hearthcast.llm.links import BLOCK_ITEMS, Verifier, distinct_items, with_groups
 from hearthcast.llm.words import Words
 
 _SIMILARITY_STEPS = 200
@@ -117,14 +118,15 @@ def jaccard_classes(
     )
 
     verifier = Verifier(partial(jaccard_of, shingle_words=shingle_words), threshold, block_items=block_items)
+    cliques = find_cliques(crowded, forest.nodes(shortest), verifier.prepare, closeness=(1 + threshold) / 2)
     prefixes, rounds = [forest.depth], []
     while True:
         keys = F.concat(*map(forest.nodes, prefixes[-2:]))
-        rounds.append(verifier.verify(crowded.withColumn("keys", keys), forest.trees if rounds else 0))
+        rounds.append(verifier.verify(crowded.withColumn("keys", keys), cliques, forest.trees if rounds else 0))
         findings = reduce(DataFrame.union, rounds)
         needed = forest.longest_prefix(*_estimated_links(findings, forest, prefixes[-1], threshold), target_recall)
         if needed >= prefixes[-1]:
-            return with_groups(docs, id_col, "class_id", rows, items, findings)
+            return with_groups(docs, id_col, "class_id", rows, items, cliques, findings)
         prefixes.append(needed)
 
 

@@ -5,11 +5,13 @@ buckets that it probes. Two items are candidates if the one with the larger id p
 verified once, in the first table where that happens.
 
 Pairs never become rows. A large bucket is cut into blocks, a task verifies one block against another, and it
-returns one row per item: how many links it found, and the smallest id that those links reach.
+returns one row per item: how many links it found, and the smallest id that those links reach. Members of one
+clique are known to be linked, so the blocks of a clique that fills most of a bucket meet only the other blocks.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthcast.llm.arrays import bounded_slices, owners, ranges, row_sums, run_offsets
+from hearthcast.llm.cliques import Similarity
 from hearthcast.llm.components import connected_components, merge_roots
 from hearthcast.llm.frames import column, map_batches, store, store_lookup, with_results
 
@@ -28,8 +31,6 @@ _PAIR_STEP = 250_000
 # ``links`` counts copies and both directions; ``pairs`` counts each linked pair of items once, at its larger id.
 _FINDINGS = "id long, root long, links long, pairs long, weakest double"
 
-Similarity = Callable[[np.ndarray, np.ndarray], np.ndarray]
-
 
 @dataclass(frozen=True)
 class Verifier:
@@ -40,45 +41,80 @@ class Verifier:
     probes: int = 1
     block_items: int = BLOCK_ITEMS
 
-    def verify(self, items: DataFrame, done_tables: int = 0) -> DataFrame:
+    def verify(self, items: DataFrame, cliques: DataFrame, done_tables: int = 0) -> DataFrame:
         """The findings among stored items with ``id``, ``copies``, ``bytes``, ``keys`` and ``content``.
 
-        Pairs that meet in one of the first ``done_tables`` are taken as verified before.
+        Pairs inside one of the ``cliques``, or that meet in one of the first ``done_tables``, are left out.
         """
-        tiles = self._tiles(items, done_tables).repartition("bucket", "tile")
+        tiles = self._tiles(items, cliques, done_tables).repartition("bucket", "tile")
         tiles = tiles.sortWithinPartitions("bucket", "tile", "id")
         return store(map_batches(tiles, lambda batches: map(self._findings, _whole_tiles(batches)), _FINDINGS), "links")
 
-    def _tiles(self, items: DataFrame, done_tables: int) -> DataFrame:
-        slots = items.select("id", "bytes", F.posexplode("keys").alias("slot", "bucket"))
-        members = slots.withColumn("home", F.col("slot") % self.probes == 0)
-        blocks_needed = F.ceil(F.greatest(F.count("*") / self.block_items, F.sum("bytes") / BLOCK_BYTES))
-        # Of buckets with the same members, only the one in the first table has anything to verify.
-        buckets = (
+    def _buckets(self, members: DataFrame, done_tables: int) -> DataFrame:
+        """The buckets that have a pair. Of those with the same members, only the one in the first table counts."""
+        return (
             members.groupBy("bucket")
             .agg(
                 (F.min(F.when(F.col("home"), F.col("id"))) < F.max("id")).alias("has_pair"),
                 F.bit_xor(F.xxhash64("id", "home")).alias("membership"),
                 F.floor(F.min("slot") / self.probes).alias("table"),
-                F.least(blocks_needed, F.count("*")).alias("blocks"),
+                F.count("*").alias("size"),
+                F.sum("bytes").alias("bytes"),
             )
             .where("has_pair")
-            .groupBy("membership", "blocks")
+            .groupBy("membership", "size", "bytes")
             .agg(F.min_by("bucket", "table").alias("bucket"), F.min("table").alias("table"))
             .where(F.col("table") >= done_tables)
-            .drop("membership")
         )
-        blocks, tile = F.col("blocks"), F.col("tile")
-        block, others = F.pmod(F.xxhash64("id"), blocks), F.sequence(F.lit(0), blocks - 1)
+
+    def _layouts(self, buckets: DataFrame, clique_members: DataFrame) -> DataFrame:
+        """Each bucket's number of ``blocks``. The clique ``core``, if any, fills all but the first ``outer_blocks``."""
+        largest = (
+            clique_members.groupBy("bucket", "clique")
+            .agg(F.count("*").alias("size"), F.sum("bytes").alias("bytes"))
+            .groupBy("bucket")
+            .agg(F.max(F.struct("size", "bytes", "clique")).alias("core"))
+        )
+
+        def blocks_for(size: Column, n_bytes: Column) -> Column:
+            return F.least(F.ceil(F.greatest(size / self.block_items, n_bytes / BLOCK_BYTES)), size)
+
+        size, n_bytes, core = F.col("size"), F.col("bytes"), F.col("core")
+        core_size, core_bytes = (F.coalesce(core[field], F.lit(0)) for field in ("size", "bytes"))
+        outer_blocks = blocks_for(size - core_size, n_bytes - core_bytes)
+        return (
+            buckets.join(largest, "bucket", "left")
+            .where(core_size < size)
+            .withColumn("core", F.when((blocks_for(size, n_bytes) > 1) & (2 * core_size >= size), core))
+            .select(
+                "bucket",
+                "table",
+                core["clique"].alias("core"),
+                outer_blocks.alias("outer_blocks"),
+                (outer_blocks + blocks_for(core_size, core_bytes)).alias("blocks"),
+            )
+        )
+
+    def _members(self, items: DataFrame, *carried: str) -> DataFrame:
+        slots = items.select("id", "bytes", *carried, F.posexplode("keys").alias("slot", "bucket"))
+        return slots.withColumn("home", F.col("slot") % self.probes == 0)
+
+    def _tiles(self, items: DataFrame, cliques: DataFrame, done_tables: int) -> DataFrame:
+        members = self._members(items)
+        layouts = self._layouts(self._buckets(members, done_tables), self._members(items.join(cliques, "id"), "clique"))
+        blocks, outer, tile, draw = F.col("blocks"), F.col("outer_blocks"), F.col("tile"), F.xxhash64("id")
+        in_core = F.col("clique") == F.col("core")
+        block = F.when(in_core, outer + F.pmod(draw, blocks - outer)).otherwise(F.pmod(draw, outer))
+        others = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(blocks) - 1)
         asking = F.transform(others, lambda other: block * blocks + other)
         hosting = F.transform(others, lambda other: other * blocks + block)
         return (
             members.select("id", "bucket", "home")
-            .join(store(buckets, "buckets"), "bucket")
-            .join(items, "id")
+            .join(store(layouts, "buckets"), "bucket")
+            .join(items.join(cliques, "id", "left").withColumn("clique", F.coalesce("clique", "id")), "id")
             .withColumn("tile", F.explode(F.when(F.col("home"), F.array_union(asking, hosting)).otherwise(asking)))
             .withColumns({"asks": F.floor(tile / blocks) == block, "hosts": F.col("home") & (tile % blocks == block)})
-            .select("bucket", "tile", "table", "asks", "hosts", "id", "copies", "bytes", "keys", "content")
+            .select("bucket", "tile", "table", "asks", "hosts", "id", "clique", "copies", "bytes", "keys", "content")
         )
 
     def _findings(self, tiles: pa.RecordBatch) -> pa.RecordBatch:
@@ -99,12 +135,14 @@ class Verifier:
     def _new_pairs(self, tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Row numbers of the candidates that no earlier table has, a bounded number at a time, by ascending left."""
         askers, hosts = (np.flatnonzero(tiles[role].to_numpy(zero_copy_only=False)) for role in ("asks", "hosts"))
-        offsets, table = _tile_offsets(tiles), tiles["table"].to_numpy()
+        offsets, table, clique = _tile_offsets(tiles), tiles["table"].to_numpy(), tiles["clique"].to_numpy()
         keys = tiles["keys"].flatten().to_numpy().reshape(len(tiles), -1, self.probes).transpose(1, 2, 0).copy()
         first_host = np.searchsorted(hosts, offsets)[owners(np.diff(offsets))[askers]]
         partners = np.searchsorted(hosts, askers) - first_host
         for step in bounded_slices(partners, _PAIR_STEP):
             left, right = np.repeat(askers[step], partners[step]), hosts[ranges(first_host[step], partners[step])]
+            apart = clique[left] != clique[right]
+            left, right = left[apart], right[apart]
             for earlier, probed in enumerate(keys[: table.max()]):
                 new = (probed[:, left] != probed[0, right]).all(axis=0) | (table[left] <= earlier)
                 left, right = left[new], right[new]
@@ -127,13 +165,17 @@ def distinct_items(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def with_groups(
-    frame: DataFrame, id_col: str, group_col: str, rows: DataFrame, items: DataFrame, findings: DataFrame
+    frame: DataFrame, id_col: str, group_col: str, rows: DataFrame, items: DataFrame, *findings: DataFrame
 ) -> DataFrame:
-    """Add ``n_links``, ``group_col`` (the smallest id that links reach) and ``kept`` to every row of ``frame``."""
-    totals = findings.groupBy("id").agg(F.sum("links").alias("links"))
+    """Add ``n_links``, ``group_col`` (the smallest id that links reach) and ``kept`` to every row of ``frame``.
+
+    Each of the ``findings`` begins with an id, an id that it reaches, and a number of links that no other counts.
+    """
+    found = reduce(DataFrame.union, (part.select(part.columns[:3]).toDF("id", "root", "links") for part in findings))
+    totals = found.groupBy("id").agg(F.sum("links").alias("links"))
     linked = (
         items.join(totals, "id", "left")
-        .join(connected_components(findings.select("id", "root")), "id", "left")
+        .join(connected_components(found.select("id", "root")), "id", "left")
         .select(
             "print_a",
             "print_b",
