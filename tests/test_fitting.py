@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from hearthcast.features.encoding import FeatureEncoder
 from hearthcast.features.steps import fit_scaling
 from hearthcast.frames import from_records
-from hearthcast.models import adaboost, linear, training_rows
+from hearthcast.models import adaboost, ensembles, linear, training_rows
 from hearthcast.models.adaboost import fit_adaboost_linear, fit_adaboost_trees
+from hearthcast.models.branches import Bootstrap
 from hearthcast.models.ensembles import fit_boosted_trees, fit_forest
 from hearthcast.models.families import FAMILIES, MEASURE_TREES, sized_family
-from hearthcast.models.regressors import Regressor, load_regressor, save_regressor
+from hearthcast.models.regressors import Regressor, StoredForest, load_regressor, save_regressor
 from hearthcast.models.search import search
 from hearthcast.models.training_rows import TrainingRows, Trial
 
@@ -139,6 +140,32 @@ def test_a_forest_leaves_out_the_trees_whose_sample_is_empty(rows_in, data, pred
     assert predict(forest, data[0]).mean() == pytest.approx(data[1].mean(), rel=0.1)
 
 
+@pytest.mark.parametrize("rows_per_task", [N_HOMES, 150])
+def test_a_forest_kept_as_a_table_equals_the_tree_by_hand(spark, rows_in, data, tmp_path, monkeypatch, rows_per_task):
+    monkeypatch.setattr(ensembles, "MAX_NODES_IN_MEMORY", 0)
+    monkeypatch.setattr(ensembles, "MAX_GROUP_ROWS", rows_per_task)
+    settings = {"n_trees": 1, "max_depth": 6, "min_leaf_homes": 3, "features_per_split": "all", "row_share": 0.4}
+    rows = rows_in(2)
+    forest = fit_forest(rows, Trial(0, settings))
+    assert isinstance(forest, StoredForest) and (len(forest.crowns[0]) > 1) == (rows_per_task < N_HOMES)
+    drawn = [row.bldg_id for row in Bootstrap(0.4, rows.seed).sample(rows.vectors_of(0), 0).collect()]
+    assert len(set(drawn)) < len(drawn) == pytest.approx(0.4 * N_HOMES, rel=0.2)
+    x, y = (values[drawn] for values in data)
+    save_regressor(spark, forest, str(tmp_path))
+    scored = load_regressor(spark, str(tmp_path)).transform(rows.vectors_of(0)).toArrow().sort_by("bldg_id")
+    np.testing.assert_allclose(scored["predicted_kwh"].to_numpy()[drawn], tree_by_hand(x, y, np.ones(len(y)), 6, 3))
+
+
+def test_a_forest_kept_as_a_table_averages_its_trees(rows_in, data, predict, monkeypatch):
+    monkeypatch.setattr(ensembles, "MAX_NODES_IN_MEMORY", 0)
+    settings = {"n_trees": 3, "max_depth": 0, "min_leaf_homes": 1, "features_per_split": "sqrt", "row_share": 0.1}
+    rows = rows_in(2)
+    samples = (Bootstrap(0.1, rows.seed).sample(rows.vectors_of(0), tree) for tree in range(3))
+    means = [sample.agg(F.avg("label_kwh")).first()[0] for sample in samples]
+    assert len(set(means)) == 3
+    np.testing.assert_allclose(predict(fit_forest(rows, Trial(0, settings)), data[0]), np.mean(means))
+
+
 @pytest.mark.parametrize("learner", ["trees", "linear"])
 def test_adaboost_equals_adaboost_by_hand(rows_in, data, predict, learner):
     x, y = data
