@@ -4,6 +4,7 @@ import pytest
 
 from hearthcast.features.encoding import FeatureEncoder
 from hearthcast.features.steps import fit_scaling
+from hearthcast.models.adaboost import fit_adaboost_trees
 from hearthcast.models.regressors import UNTRAINED
 from hearthcast.models.search import run_side_by_side
 from hearthcast.models.training_rows import TrainingRows, Trial
@@ -26,3 +27,16 @@ def test_fits_read_vectors_that_are_decoded_once_and_let_go_afterwards(rows):
     trials = [Trial(0, {}, held_out) for held_out in range(3)]
     assert sum(outcome.unseen.n for outcome in run_side_by_side(fit, rows, trials)) == 90
     assert not is_in_memory(trials[0])
+
+
+def test_adaboost_over_trees_does_not_copy_the_features_for_every_member(rows, monkeypatch):
+    frame_type, copied = type(rows.of(0)), set()
+    persist = frame_type.persist
+
+    def watched(frame):
+        copied.update(frame.columns)
+        return persist(frame)
+
+    monkeypatch.setattr(frame_type, "persist", watched)
+    fit_adaboost_trees(rows, Trial(0, {"n_rounds": 2, "learning_rate": 0.1}))
+    assert copied == {"weight", "miss"}
