@@ -245,6 +245,13 @@ def test_a_sweep_is_a_line_for_ridge_and_levels_off_for_trees(spark, medium_dir,
     assert set(curves.model) == {"boosted_trees", "ridge"} and slopes[0] != 0
 
 
+def test_a_sweep_looks_words_up_before_it_repeats_the_homes(spark, medium_dir, bakeoff, monkeypatch):
+    monkeypatch.setattr(study, "write_table", lambda curves, _: curves)
+    curves = study.extrapolation_sweep(spark, medium_dir, str(bakeoff[1]))
+    after, before = curves._jdf.queryExecution().optimizedPlan().toString().split("Generate explode")
+    assert "array_position" in before and "array_position" not in after
+
+
 def test_permutation_importance_agrees_with_shuffling_by_hand(spark, medium_dir, bakeoff, arrays, tmp_path):
     folder = bakeoff[1]
     rows = records(study.permutation_importance(spark, medium_dir, str(folder), str(tmp_path)).orderBy("rank_no"))
