@@ -5,8 +5,8 @@ import pytest
 from hearthcast.features.encoding import FeatureEncoder
 from hearthcast.features.steps import fit_scaling
 from hearthcast.models.adaboost import fit_adaboost_trees
-from hearthcast.models.regressors import UNTRAINED
-from hearthcast.models.search import run_side_by_side
+from hearthcast.models.regressors import PREDICTION, UNTRAINED, Linear, WeightedMedian
+from hearthcast.models.search import Errors, Family, Outcome, run_side_by_side, search
 from hearthcast.models.training_rows import TrainingRows, Trial
 
 
@@ -40,3 +40,32 @@ def test_adaboost_over_trees_does_not_copy_the_features_for_every_member(rows, m
     monkeypatch.setattr(frame_type, "persist", watched)
     fit_adaboost_trees(rows, Trial(0, {"n_rounds": 2, "learning_rate": 0.1}))
     assert copied == {"weight", "miss"}
+
+
+@pytest.mark.parametrize(
+    "cores, errors, waves", [(8, [3.0, 1.0], [8]), (2, [3.0, 1.0], [6, 1]), (8, [3.0, 1.0, 2.0], [9, 1])]
+)
+def test_the_winner_is_fitted_alongside_its_folds_only_where_there_is_room(rows, monkeypatch, cores, errors, waves):
+    started = []
+
+    def outcome(trial: Trial) -> Outcome:
+        error = trial.settings["error"]
+        return Outcome(Linear(error, [])) if trial.held_out is None else Outcome(unseen=Errors(1, error))
+
+    def run(_: TrainingRows, trials: list[Trial]) -> list[Outcome]:
+        started.append(len(trials))
+        return list(map(outcome, trials))
+
+    monkeypatch.setattr(type(rows.spark.sparkContext), "defaultParallelism", cores)
+    (result,) = search(rows, Family("constant", {"error": errors}, len(errors), run))
+    assert (result.settings, result.model, started) == ({"error": 1.0}, Linear(1.0, []), waves)
+
+
+@pytest.mark.parametrize("votes", [[1.0, 1.0, 1.0, 1.0], [0.3, 2.0, 0.9, 1.1]])
+def test_a_median_of_linear_models_equals_its_formula_without_interpreting_it(spark, votes):
+    members = [Linear(0.1, [0.7, 0.0]), Linear(3.0, [-0.3, 0.1]), Linear(0.1, [0.7, 0.0]), Linear(-2.0, [0.2, 0.9])]
+    model, homes = WeightedMedian(members, votes), spark.range(60).selectExpr("array(id % 7, sqrt(id)) AS scaled")
+    scored = model.transform(homes)
+    assert "aggregate(" not in scored._jdf.queryExecution().optimizedPlan().toString()
+    found, expected = zip(*scored.selectExpr(PREDICTION, model.sql()).collect())
+    assert found == expected
