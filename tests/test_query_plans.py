@@ -5,7 +5,7 @@ import re
 import pytest
 
 from hearthcast.operators.weather import epw_file_climates, with_delivery_times
-from hearthcast.plans import features, homes, rules, savings, traits, weather
+from hearthcast.plans import features, homes, population, rules, savings, traits, weather
 from hearthcast.plans.inputs import Inputs
 from hearthcast.sources.raw_files import read_epw_files
 
@@ -70,3 +70,14 @@ def test_weather_files_are_summed_up_before_anything_is_shuffled(plan_of, tmp_pa
     plan = plan_of(timed_files)
     assert plan.count("FileScan text") == 1
     assert "partial_count(temp" in plan.split("FileScan text")[0].rsplit("Exchange", 1)[1]
+
+
+def test_facts_are_looked_up_before_a_request_is_repeated_per_home(spark, small_dir, monkeypatch):
+    monkeypatch.setattr("hearthcast.operators.population.materialize", lambda drawn, _: drawn)
+    requests = spark.createDataFrame(
+        [(1, "2040-2059", 3, "G0800010, G08000107", {"in.bedrooms": "2"})],
+        "request_id bigint, year_range string, num_samples int, county_and_puma string, facts map<string, string>",
+    )
+    for drawn in population.build_sampler(Inputs(spark, small_dir), 1).draw(requests, 2).values():
+        per_home, per_request = drawn._jdf.queryExecution().optimizedPlan().toString().split("Generate explode", 1)
+        assert "facts#" in per_request and "facts#" not in per_home
