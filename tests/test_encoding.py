@@ -31,3 +31,14 @@ def test_each_model_gets_its_own_features_without_a_lambda_per_feature(spark):
     assert [row.scaled for row in scaled.collect()] == [features for _, features in cases]
     plan = scaled._jdf.queryExecution().optimizedPlan().toString()
     assert "transform(" not in plan and "zip_with(" not in plan
+
+
+def test_what_the_possible_models_agree_on_is_not_looked_up_per_row(spark):
+    digit = Feature("in_wall_0", BINARY, "in_wall", 0, 0.0, 1.0, 0.5)
+    shared, other = ({digit.source: CodeList({"Brick": code}, 0.0, 0.0)} for code in (1.0, 2.0))
+    encoder = FeatureEncoder([FeatureSteps("", 9, (digit,), codes) for codes in (shared, other, shared)])
+    homes = spark.createDataFrame([(0, "Brick"), (2, "Brick"), (2, None)], "model_no int, in_wall string")
+    scaled = encoder.with_codes(homes).select(encoder.scaled(True, "model_no", among=[0, 2]).alias("scaled"))
+    assert [row.scaled for row in scaled.collect()] == [[1.0], [1.0], [0.0]]
+    features = scaled._jdf.queryExecution().optimizedPlan().expressions().head().sql()
+    assert features.count("model_no") == 1, "only the array's length depends on the model"
